@@ -46,7 +46,10 @@ def cluster_clients(
     ]
     points = clients.withColumn("features", array_to_vector(F.array(*standardised)))
     # The tolerance is in standard deviations. Once no centre moves by more, hardly a client does.
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster_no")
+    # The block solver is avoided because it fails on fewer distinct points than clusters.
+    k_means = KMeans(
+        k=clusters, seed=seed, maxIter=100, tol=0.005, solver="row", predictionCol="cluster_no"
+    )
     return k_means.fit(spread_for_fitting(points, count)).transform(points).select(*output)
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
+# Salts reach their tasks by hashing, so it takes several per task to load the tasks evenly.
+_SALTS_PER_TASK = 4
 _HOT_KEYS = 1_000
 _TRACKED_KEYS = 20_000
 
@@ -40,8 +42,9 @@ def lookup_join(
     if measured_bytes(lookup) <= limit:
         return facts.join(F.broadcast(lookup), list(on), how)
 
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*on).isin(_hot_key_hashes(facts, on, share=1 / (2 * salts)))
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_TASK * tasks
+    is_hot = F.xxhash64(*on).isin(_hot_key_hashes(facts, on, share=1 / (2 * tasks)))
     # The partition id tells identical rows apart and, unlike a random salt, survives a retry.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

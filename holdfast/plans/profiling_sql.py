@@ -70,6 +70,16 @@ UNPIVOT (entity_id FOR column_name IN (branch_id, client_id, product_id))
 GROUP BY column_name, entity_id
 """
 
+DISTINCT_ENTITY_COUNTS = """
+SELECT period, count(*) AS line_count, count(DISTINCT client_id) AS clients,
+       count(DISTINCT product_id) AS products, count(DISTINCT branch_id) AS branches
+FROM (SELECT *, unnest([strftime(date_order, '%Y-%m'), 'all']) AS period FROM transaction_lines)
+WHERE period IS NOT NULL
+GROUP BY period
+UNION ALL
+SELECT 'all', 0, 0, 0, 0 FROM transaction_lines HAVING count(*) = 0
+"""
+
 TOP_ENTITIES = f"""
 SELECT column_name,
        (row_number() OVER (PARTITION BY column_name ORDER BY line_count DESC, entity_id))::INT

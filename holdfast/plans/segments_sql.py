@@ -1,6 +1,12 @@
 """DuckDB statements of the exact queries in :mod:`holdfast.plans.segments`, at their defaults."""
 
-from holdfast.plans.features_sql import IN_TEST_WINDOW, PURCHASES, RETAINED_CLIENTS, TEST_CUTOFF
+from holdfast.plans.features_sql import (
+    IN_TEST_WINDOW,
+    PURCHASES,
+    RETAINED_CLIENTS,
+    TEST_CUTOFF,
+    TRAIN_TEST_SETS,
+)
 
 ACTIVE_CLIENTS = f"""
 SELECT client_id, sum(sales_net) AS window_sales, client_id NOT IN {RETAINED_CLIENTS} AS churn
@@ -85,3 +91,17 @@ FROM transaction_lines JOIN clients USING (client_id) LEFT JOIN product_catalog
 WHERE sales_net <> 0 AND {IN_TEST_WINDOW}
 GROUP BY 1, 2
 """
+
+CLUSTER_MEASURES = f"""
+SELECT client_id, ln(1 + sales_net) AS log_sales, perc_sales_net AS recent_share,
+       coalesce(ln(1 + avg_time_purchase), 0) AS log_cadence, least(ret_pct_now, 1) AS return_rate,
+       family_count, churn
+FROM ({TRAIN_TEST_SETS})
+JOIN (
+    SELECT client_id, count(DISTINCT product_family)::INT AS family_count
+    FROM ({PURCHASES}) LEFT JOIN product_catalog USING (product_id)
+    WHERE {IN_TEST_WINDOW}
+    GROUP BY client_id
+) USING (client_id)
+WHERE split = 'test'
+"""

@@ -67,6 +67,13 @@ LEFT JOIN {TIER_RULES}
     ON rating = quali_relation AND upper_band = (potential_revenue >= revenue_limit)
 """
 
+TARGETABLE_TEST_CLIENTS = f"""
+SELECT client_id, quali_relation, tier AS client_rank, cost AS cost_intervention, potential_revenue
+FROM ({CLIENT_POTENTIAL_REVENUE})
+JOIN client_relations USING (client_id)
+JOIN {TIER_RULES} ON rating = quali_relation AND upper_band = (potential_revenue >= revenue_limit)
+"""
+
 CLIENT_TIERS = f"SELECT * EXCLUDE (preds, at_risk) FROM ({TIERED_CLIENTS})"
 
 QUANTILE_BASED_TIERS = f"""

@@ -32,7 +32,7 @@ class FileFormat:
 SALES_FILES = FileFormat(";", schemas.SALES_LINES)
 RATING_FILES = FileFormat(",", schemas.RATINGS)
 
-_REJECTION_COLUMNS = ("line_text", "reason", "bad_column")
+REJECTION_COLUMNS = ("line_text", "reason", "bad_column")
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
@@ -170,7 +170,7 @@ class LoadedFiles:
 
     def lines(self) -> DataFrame:
         """Accepted and quarantined lines together, with the columns of :func:`parse_lines`."""
-        described_by = ("file_name", *_REJECTION_COLUMNS, "status")
+        described_by = ("file_name", *REJECTION_COLUMNS, "status")
         schema = T.StructType(
             [*self.file_format.schema, *[T.StructField(n, T.StringType()) for n in described_by]]
         )
@@ -183,7 +183,7 @@ class LoadedFiles:
 
     def quarantined(self) -> DataFrame:
         """The lines that were set aside, with the reason."""
-        return self.lines().where("status = 'quarantined'").select("file_name", *_REJECTION_COLUMNS)
+        return self.lines().where("status = 'quarantined'").select("file_name", *REJECTION_COLUMNS)
 
 
 def load_files(

@@ -8,13 +8,26 @@ from pyspark.sql import types as T
 from holdfast import schemas
 from holdfast.errors import SetupError
 from holdfast.sources import folders
-from holdfast.sources.delimited import RATING_FILES, SALES_FILES, FileFormat, is_parquet, load_files
+from holdfast.sources.delimited import (
+    RATING_FILES,
+    REJECTION_COLUMNS,
+    SALES_FILES,
+    FileFormat,
+    is_parquet,
+    load_files,
+)
 from holdfast.workspace import scratch_folder
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The declared columns of a Parquet table, after checking that it has them."""
-    return schemas.conform(spark.read.parquet(path), schema, path)
+    """The declared columns of a Parquet table, after checking that it has them.
+
+    Of a table that was loaded from files, only the accepted lines are read.
+    """
+    rows = spark.read.parquet(path)
+    if {"status", *REJECTION_COLUMNS} <= set(rows.columns):
+        rows = rows.where("status = 'accepted'")
+    return schemas.conform(rows, schema, path)
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:

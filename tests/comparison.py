@@ -19,9 +19,15 @@ def open_duckdb(data_dir) -> duckdb.DuckDBPyConnection:
 
 
 def _sort_key(row):
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    close = [(math.isnan(v), float(f"{v:.7g}")) for v in row if isinstance(v, float)]
-    return exact, [(is_nan, 0 if is_nan else value) for is_nan, value in close]
+    """Order by the exact values first, so that rounding error cannot pair up the wrong rows."""
+    exact, close = [], []
+    for value in row:
+        if isinstance(value, float):
+            exact.append((0,))
+            close.append((1,) if math.isnan(value) else (0, float(f"{value:.7g}")))
+        else:
+            exact.append((1,) if value is None else (2, value))
+    return exact, close
 
 
 def _same(left, right) -> bool:
