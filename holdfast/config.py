@@ -10,8 +10,8 @@ FOLDS = 5
 # Seed of every fitted model.
 SEED = 0
 # Size of the boosted trees. Every level of every tree costs one pass over the train set.
-TREES = 20
-MAX_DEPTH = 4
+TREES = 12
+MAX_DEPTH = 3
 LEARNING_RATE = 0.3
 # A client is at risk when its churn probability is strictly above this.
 SCORE_THRESHOLD = 0.2
