@@ -13,7 +13,7 @@ from holdfast import config, schemas
 from holdfast.errors import HoldfastError, SetupError
 from holdfast.jobs.backfill import backfill_features
 from holdfast.jobs.backtest import run_backtest
-from holdfast.jobs.campaign import CampaignTerms, run_campaign
+from holdfast.jobs.campaign import CampaignTerms, plan_for_today, run_campaign
 from holdfast.jobs.rating_table import CurrentRatings
 from holdfast.jobs.rollup import DailyRollupTable
 from holdfast.jobs.scoring import refit_and_score, score_with_stored_model
@@ -60,6 +60,7 @@ _OPTIONS = {
     "--horizon": {"type": int, "default": config.HORIZON_DAYS, "help": "silent days until churn"},
     "--folds": {"type": int, "default": config.FOLDS},
     "--budget": {"type": int, "default": config.BUDGET},
+    "--today": {"action": "store_true", "help": "plan for today's clients, not the held-out ones"},
     "--channels": {"nargs": "+", "default": config.CHANNELS, "help": "channels that get features"},
     "--trees": {"type": int, "default": config.TREES, "help": "number of boosted trees"},
     "--max-depth": {"type": int, "default": config.MAX_DEPTH, "help": "depth of each tree"},
@@ -84,9 +85,8 @@ def _command(name: str, options: str) -> Callable[[Command], Command]:
 @_command("load-sales", "--input --output --strict")
 def _load_sales(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Load sales files into a typed table with a quarantine."""
-    table, strict_column = ResultsFolder(args.output).locate("lines"), None
-    if args.strict:
-        strict_column = "date_order"
+    table = ResultsFolder(args.output).locate("lines")
+    strict_column = "date_order" if args.strict else None
     loaded = load_files(spark, args.input, table, SALES_FILES, strict_column)
     return {"lines": loaded.lines().groupBy("status", "reason").count()}
 
@@ -140,16 +140,17 @@ def _backtest(spark: SparkSession, args: argparse.Namespace) -> Report:
 
 @_command(
     "campaign",
-    "--lines --ratings --output --format --budget --horizon --channels --trees --max-depth",
+    "--lines --ratings --output --format --budget --today --horizon --channels --trees --max-depth",
 )
 def _campaign(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Plan whom to contact within a budget."""
     ratings, lines = _ratings(spark, args), read_transactions(spark, args.lines)
     terms = CampaignTerms(args.budget, args.horizon)
     learner = boosted_trees(args.trees, args.max_depth)
-    tables = run_campaign(lines, ratings, _results(args), terms, learner, args.channels)
+    plan = plan_for_today if args.today else run_campaign
+    tables = plan(lines, ratings, _results(args), terms, learner, args.channels)
     shown = ("confusion", "tier_mix", "value_at_budget", "optimal_budget")
-    return {name: tables[name] for name in shown}
+    return {name: tables[name] for name in shown if name in tables}
 
 
 @_command("score", "--lines --output --model --horizon --channels --trees --max-depth")

@@ -1,15 +1,17 @@
 """A stored history of churn features, with one partition per monthly cutoff."""
 
+import zlib
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.config import CHANNELS, HORIZON_DAYS
+from holdfast.errors import SetupError
 from holdfast.operators.features import feature_schema, snapshot_features
 from holdfast.operators.folds import monthly_snapshots
 from holdfast.sources import folders
-from holdfast.sources.results import read_stored
+from holdfast.sources.results import read_stored, replace_partitions
 
 
 def backfill_features(
@@ -27,7 +29,7 @@ def backfill_features(
     replaces.
     """
     spark, schema = lines.sparkSession, feature_schema(channels)
-    markers = folders.join(path, "_done")
+    markers = _marker_folder(spark, path, horizon, channels)
     done = {date.fromisoformat(name) for name in folders.list_names(spark, markers)}
     settled = done.difference(redo)
     pending = [s for s in monthly_snapshots(lines, horizon) if s.cutoff not in settled]
@@ -35,9 +37,16 @@ def backfill_features(
     for start in range(0, len(pending), cutoffs_per_pass):
         snapshots = pending[start : start + cutoffs_per_pass]
         features = snapshot_features(lines, snapshots, channels).selectExpr(*schema.names)
-        features.hint("rebalance", "cutoff").write.option("partitionOverwriteMode", "dynamic").parquet(
-            path, mode="overwrite", partitionBy="cutoff"
-        )
+        replace_partitions(features, path, "cutoff")
         for cutoff in {snapshot.cutoff for snapshot in snapshots} - done:
             folders.touch(spark, folders.join(markers, cutoff.isoformat()))
     return read_stored(spark, path, schema)
+
+
+def _marker_folder(spark: SparkSession, path: str, horizon: int, channels: Sequence[str]) -> str:
+    """Where finished cutoffs are marked. Its name keeps a table to one definition of features."""
+    checksum = zlib.crc32(repr(sorted(channels)).encode())
+    definition = f"horizon-{horizon}-channels-{checksum:08x}"
+    if set(folders.list_names(spark, folders.join(path, "_done"))) - {definition}:
+        raise SetupError(f"{path} was filled with another horizon or other channels")
+    return folders.join(path, "_done", definition)

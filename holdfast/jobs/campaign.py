@@ -1,6 +1,6 @@
 """From sales lines and ratings to a list of clients that sales should contact."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from holdfast import config
 from holdfast.config import TierRule
 from holdfast.jobs.backtest import quality_tables
+from holdfast.jobs.scoring import fit_for_today
 from holdfast.models.backtest import FoldSets
 from holdfast.models.classifier import boosted_trees
 from holdfast.operators import budget, tiers
-from holdfast.operators.valuation import valuation_dates, value_clients
+from holdfast.operators.folds import newest_fold
+from holdfast.operators.valuation import ValuationDates, valuation_dates, value_clients
 from holdfast.sources.results import ResultsFolder
 
 PLAN_COLUMNS = (
@@ -68,6 +70,34 @@ def run_campaign(
         {"campaign": learner or boosted_trees()}, threshold=terms.score_threshold
     )
     clients = tiers.risk_value_table(value_clients(lines, dates), trial.scored, ratings)
+    return _store_plan(clients, results, terms, quality_tables(trial))
+
+
+def plan_for_today(
+    lines: DataFrame,
+    ratings: DataFrame,
+    results: ResultsFolder,
+    terms: CampaignTerms = STANDARD_TERMS,
+    learner: Estimator | None = None,
+    channels: Sequence[str] = config.CHANNELS,
+) -> dict[str, DataFrame]:
+    """Like :func:`run_campaign`, but for the clients that can still be kept: those active today.
+
+    The model learns from the newest known outcomes, so none are left to judge it by.
+    """
+    fold = newest_fold(lines, terms.horizon)
+    model, features = fit_for_today(lines, fold, learner, channels)
+    valued = value_clients(lines, ValuationDates.for_today(fold))
+    clients = tiers.risk_value_table(valued, model.score(features), ratings)
+    return _store_plan(clients, results, terms, {})
+
+
+def _store_plan(
+    clients: DataFrame,
+    results: ResultsFolder,
+    terms: CampaignTerms,
+    model_tables: Mapping[str, Callable[[], DataFrame]],
+) -> dict[str, DataFrame]:
     ranked = budget.budget_curve(terms.price_contacts(clients)).selectExpr(*PLAN_COLUMNS)
     curve = results.write(
         "budget_curve", ranked.withColumn("contacted", budget.is_contacted(terms.budget))
@@ -78,6 +108,6 @@ def run_campaign(
         "tier_mix": lambda: budget.tier_mix(contacts),
         "value_at_budget": lambda: budget.value_at_budgets(curve, [terms.budget]),
         "optimal_budget": lambda: budget.optimal_budget(curve),
-        **quality_tables(trial),
+        **model_tables,
     }
-    return {"budget_curve": curve, **results.write_all(lines.sparkSession, reports)}
+    return {"budget_curve": curve, **results.write_all(clients.sparkSession, reports)}

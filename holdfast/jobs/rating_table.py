@@ -26,7 +26,7 @@ class CurrentRatings:
         self.table.upsert(columns.unionByName(base_ratings(ratings), allowMissingColumns=True))
 
     def apply(self, edits: DataFrame) -> None:
-        """Apply a batch of inserts, updates and withdrawals, in any order and any number of times."""
+        """Apply a batch of inserts, updates and withdrawals. Order and repeats do not matter."""
         self.table.upsert(conform(edits, RATING_EDITS, "rating edits"))
 
     def read(self) -> DataFrame:

@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.days import first_of_next_month
 from holdfast.functions.lines import is_purchase, is_return, units
 from holdfast.functions.numbers import money_sum
 from holdfast.operators.lines import client_activity
@@ -15,6 +14,7 @@ _COLUMNS = """
     client_id bigint, date_order date, sales_net decimal(38,4), quantity double,
     nr_orders bigint, return_count bigint, last_load_date date, order_month date
 """
+_THROUGH = "through-"
 
 
 class DailyRollupTable:
@@ -51,15 +51,19 @@ class DailyRollupTable:
     def load_by_month(self, delivered_lines: DataFrame, monthly_from: date) -> None:
         """Merge what was delivered before a date as one batch, then each later month in order.
 
-        Months that were merged before are skipped, so a stopped run can simply be started again.
-        A month must have been delivered in full.
+        Each batch is named for its last delivery day, and a run starts after the latest day that
+        was merged. It can thus be repeated after a stop, or once more days have been delivered.
         """
         loaded = F.col("load_date")
-        self.merge(delivered_lines.where(loaded < monthly_from), f"before-{monthly_from}")
-        later = delivered_lines.where(loaded >= monthly_from)
-        for (month,) in sorted(later.select(F.trunc(loaded, "month")).distinct().collect()):
-            in_month = (loaded >= month) & (loaded < first_of_next_month(month))
-            self.merge(later.where(in_month), f"{month:%Y-%m}")
+        merged = [name for name in self.table.batches() if name.startswith(_THROUGH)]
+        pending = delivered_lines
+        if merged:
+            pending = pending.where(loaded > date.fromisoformat(max(merged).removeprefix(_THROUGH)))
+        month = F.when(loaded >= monthly_from, F.trunc(loaded, "month"))
+        batches = pending.groupBy(month).agg(F.max(loaded).alias("last_day")).collect()
+        for last_day in sorted(batch.last_day for batch in batches):
+            self.merge(pending.where(loaded <= last_day), f"{_THROUGH}{last_day}")
+            pending = delivered_lines.where(loaded > last_day)
 
 
 def _add_up(rows: DataFrame) -> DataFrame:

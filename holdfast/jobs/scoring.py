@@ -13,7 +13,7 @@ from holdfast.operators.features import snapshot_features
 from holdfast.operators.folds import Fold, newest_fold
 from holdfast.operators.metrics import flag_at_risk
 from holdfast.operators.sets import split_rows
-from holdfast.sources.results import ResultsFolder, read_stored
+from holdfast.sources.results import ResultsFolder, read_stored, replace_partitions
 
 
 def fit_for_today(
@@ -61,8 +61,6 @@ def _publish(
         "client_id", "cutoff AS score_date", "sales_net", "avg_time_purchase", "preds", "at_risk"
     )
     path = results.locate("scores")
-    scores.write.option("partitionOverwriteMode", "dynamic").parquet(
-        path, mode="overwrite", partitionBy="score_date"
-    )
+    replace_partitions(scores, path, "score_date")
     stored = read_stored(scores.sparkSession, path, scores.schema)
     return stored.where(F.col("score_date") == score_date)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from holdfast.concurrency import map_concurrently
 from holdfast.config import HORIZON_DAYS
 from holdfast.operators import cadence, profiling
 from holdfast.sources.results import ResultsFolder
@@ -10,15 +11,19 @@ from holdfast.workspace import materialize
 
 def profile_transactions(lines: DataFrame, results: ResultsFolder) -> dict[str, DataFrame]:
     """Store a profile of the sales lines, and return its tables by name."""
+    spark, numeric = lines.sparkSession, profiling.numeric_columns(lines)
+    lazy_counts = profiling.column_counts(lines, numeric).values()
+    numbers = dict(zip(numeric, map_concurrently(spark, materialize, lazy_counts)))
+    entities = {name: numbers[name] for name in profiling.ENTITY_COLUMNS}
     return results.write_all(
-        lines.sparkSession,
+        spark,
         {
-            "column_profile": lambda: profiling.column_profile(lines, profiling.ENTITY_COLUMNS),
+            "column_profile": lambda: profiling.column_profile(lines, entities),
             "earliest_lines": lambda: profiling.earliest_rows(lines),
-            "numeric_summary": lambda: profiling.numeric_summary(lines),
+            "numeric_summary": lambda: profiling.numeric_summary(numbers),
             "return_line_share": lambda: profiling.return_line_share(lines),
             "channel_counts": lambda: profiling.value_counts(lines, "order_channel"),
-            "top_entities": lambda: profiling.top_entities(lines),
+            "top_entities": lambda: profiling.top_entities(entities),
         },
     )
 

@@ -10,7 +10,6 @@ from typing import Any
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.concurrency import map_concurrently
 from holdfast.config import CHANNELS, FOLDS, HORIZON_DAYS, SCORE_THRESHOLD
@@ -18,8 +17,8 @@ from holdfast.functions.constants import constant_table
 from holdfast.models.classifier import ChurnModel, boosted_trees, random_forest, train_classifier
 from holdfast.operators.features import snapshot_features
 from holdfast.operators.folds import Fold, latest_purchase, rolling_folds, snapshots_of
-from holdfast.operators.joins import stack
 from holdfast.operators.metrics import CONFUSION_CELLS, evaluate
+from holdfast.operators.reshape import stack
 from holdfast.operators.sets import split_rows
 from holdfast.workspace import materialize
 

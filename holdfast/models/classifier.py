@@ -17,7 +17,7 @@ from holdfast.errors import NotEnoughHistoryError
 from holdfast.functions.constants import constant_table
 from holdfast.operators.features import feature_columns
 from holdfast.sources import folders
-from holdfast.workspace import shared_folder
+from holdfast.workspace import materialize
 
 # Declaring both classes keeps a model two-class when its train set holds only one of them.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -42,7 +42,7 @@ def boosted_trees(
     )
 
 
-def random_forest(trees: int = 50, max_depth: int = 7, seed: int = SEED) -> RandomForestClassifier:
+def random_forest(trees: int = 30, max_depth: int = 6, seed: int = SEED) -> RandomForestClassifier:
     """An alternative learner whose trees all grow in the same passes."""
     return RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, minInstancesPerNode=10, maxBins=64, seed=seed
@@ -122,9 +122,8 @@ def train_classifier(
     labelled = examples.select(
         "features", F.col("churn").cast("double").alias("label", metadata=_BINARY_LABEL)
     )
-    # Boosting cuts its growing lineage with checkpoints only if the session has a folder for them.
-    shared_folder(train.sparkSession)
-    classifier = (learner or boosted_trees()).copy().fit(labelled)
+    # A fit plans its input several times and ships that plan with every task of every pass.
+    classifier = (learner or boosted_trees()).copy().fit(materialize(labelled))
     pipeline = PipelineModel([assembler, classifier])
     return ChurnModel(pipeline, list(channels), horizon, clients, churned)
 

@@ -18,5 +18,5 @@ def split_into_batches(rows: DataFrame, position: Column, count: int = BATCHES)
     if lowest is None:
         return [rows]
     starts = sorted({lowest + (highest - lowest + 1) * part // count for part in range(count)})
-    earlier = [rows.where((position >= start) & (position < end)) for start, end in pairwise(starts)]
+    earlier = [rows.where(position.between(start, end - 1)) for start, end in pairwise(starts)]
     return [*earlier, rows.where((position >= starts[-1]) | position.isNull())]

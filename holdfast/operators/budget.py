@@ -1,14 +1,17 @@
 """Spending a sales budget on the contacts that return the most for their cost."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import BUDGET, GAIN_FACTOR, MODEL_ACCURACY
+from holdfast.functions.constants import constant
 from holdfast.functions.numbers import or_zero
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.ordering import in_order
+from holdfast.operators.reshape import report_rows
 from holdfast.operators.tiers import expected_values
 from holdfast.workspace import materialize
 
@@ -63,8 +66,7 @@ def value_at_budgets(curve: DataFrame, budgets: Sequence[int]) -> DataFrame:
             F.max_by("expected_value_sum", spend).alias("expected_value_sum"),
         )
 
-    readings = F.array(*[read_off(budget) for budget in budgets])
-    return curve.agg(readings.alias("readings")).select(F.inline("readings"))
+    return report_rows(curve, map(read_off, budgets))
 
 
 def optimal_budget(curve: DataFrame) -> DataFrame:
@@ -77,6 +79,38 @@ def optimal_budget(curve: DataFrame) -> DataFrame:
     return totals.where(F.col("peak_value") == totals.agg(F.max("peak_value")).scalar())
 
 
+def sensitivity(
+    curve: DataFrame,
+    gain_factors: Sequence[float],
+    model_accuracies: Sequence[float],
+    budget: int = BUDGET,
+) -> DataFrame:
+    """Value a curve again under each pair of assumptions. Neither of them changes its order.
+
+    ``value_at_budget`` and ``losing_contacts`` describe the contact list. The ``paying`` columns
+    describe all contacts of positive value, which is what the best budget would buy.
+    """
+    scenarios = constant(
+        [
+            {"gain_factor": gain, "model_accuracy": accuracy}
+            for gain, accuracy in product(set(gain_factors), set(model_accuracies))
+        ],
+        "array<struct<gain_factor double, model_accuracy double>>",
+    )
+    cases = curve.withColumn("contacted", is_contacted(budget)).select("*", F.inline(scenarios))
+    return (
+        expected_values(cases, F.col("gain_factor"), F.col("model_accuracy"))
+        .groupBy("gain_factor", "model_accuracy")
+        .agg(
+            F.expr("sum(IF(contacted, expected_value, 0)) AS value_at_budget"),
+            F.expr("count_if(contacted AND expected_value < 0) AS losing_contacts"),
+            F.expr("count_if(expected_value > 0) AS paying_contacts"),
+            F.expr("sum(IF(expected_value > 0, cost_intervention, 0)) AS paying_spend"),
+            F.expr("sum(greatest(expected_value, 0)) AS paying_value"),
+        )
+    )
+
+
 def branch_lists(contacts: DataFrame, main_branches: DataFrame) -> DataFrame:
     """Give each contact its client's ``branch_id``, and its place and running cost there."""
     assigned = lookup_join(contacts, materialize(main_branches), ["client_id"])
@@ -94,7 +128,7 @@ def hindsight(
     gain_factor: float = GAIN_FACTOR,
     model_accuracy: float = MODEL_ACCURACY,
 ) -> DataFrame:
-    """Value chosen and skipped contacts again, with each client's ``churn`` in place of its score."""
+    """Value chosen and skipped contacts again, with each client's ``churn`` as its score."""
     known = lookup_join(curve, materialize(outcomes.select("client_id", "churn")), ["client_id"])
     certain = known.withColumns(
         {"planned_value": F.col("expected_value"), "preds": F.expr("double(churn)")}

@@ -16,6 +16,7 @@ from holdfast.functions.numbers import MONEY, money_sum, or_zero, ratio
 from holdfast.operators.folds import Snapshot
 from holdfast.operators.lines import before_cutoff, client_purchases, purchase_days, purchase_lines
 from holdfast.operators.ordering import over_summary
+from holdfast.operators.reshape import report_rows
 from holdfast.workspace import materialize
 
 
@@ -175,8 +176,7 @@ def threshold_impact(buyers: DataFrame, thresholds: Sequence[int]) -> DataFrame:
             ratio(revenue, F.sum("revenue")).alias("revenue_share_beyond"),
         )
 
-    readings = F.array(*[read_off(threshold) for threshold in thresholds])
-    return _cadence_points(buyers).agg(readings.alias("readings")).select(F.inline("readings"))
+    return report_rows(_cadence_points(buyers), map(read_off, thresholds))
 
 
 def definition_agreement(lines: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.ordering import in_order
-from holdfast.operators.profiling import as_long_table
+from holdfast.operators.reshape import as_long_table
 
 _SPLITS = ("train", "test")
 

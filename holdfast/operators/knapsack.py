@@ -29,7 +29,7 @@ from holdfast.workspace import materialize
 
 
 def best_value_contacts(curve: DataFrame, budget: int = BUDGET) -> DataFrame:
-    """The rows of a budget curve with the greatest total value at a cost strictly below the budget."""
+    """The rows of a budget curve with the most value in all at a cost strictly below the budget."""
     offers = materialize(_offers(curve, budget))
     upgrades = materialize(_upgrades(offers))
     fits = F.col("spend") < budget
@@ -87,17 +87,17 @@ def _upgrades(offers: DataFrame) -> DataFrame:
 
     An offer is on the hull if reaching it pays a better rate than going beyond it does.
     """
-    rates = "transform(filter(offers, o -> o.cost {} cost), o -> (o.value - value) / (o.cost - cost))"
+    rate_to = "other -> (other.value - value) / (other.cost - cost)"
     previous_cost = F.lag("cost", default=0).over(Window.partitionBy("client_id").orderBy("cost"))
     steps = (
         offers.select("client_id", "offers", F.inline("offers"))
         .selectExpr(
             "client_id",
             "cost",
-            f"array_min({rates.format('<')}) AS rate",
-            f"greatest(array_max({rates.format('>')}), 0) AS rate_beyond",
+            f"array_min(transform(filter(offers, o -> o.cost < cost), {rate_to})) AS rate",
+            f"array_max(transform(filter(offers, o -> o.cost > cost), {rate_to})) AS rate_beyond",
         )
-        .where("rate > rate_beyond")
+        .where("rate > greatest(rate_beyond, 0)")
         .withColumn("extra_cost", F.col("cost") - previous_cost)
     )
     return (

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.config import HORIZON_DAYS
-from holdfast.functions.days import month_number
-from holdfast.functions.numbers import ratio
+from holdfast.functions.days import month_number, shift
+from holdfast.functions.lines import ordered_in
+from holdfast.functions.numbers import money_sum, or_zero, ratio
 from holdfast.operators.cadence import merged_blocks, purchase_blocks
-from holdfast.operators.lines import client_purchases, purchase_days
+from holdfast.operators.folds import Snapshot
+from holdfast.operators.lines import before_cutoff, client_purchases, purchase_days
 from holdfast.operators.ordering import over_summary
 
 
@@ -59,13 +61,10 @@ def daily_movements(lines: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     )
     today = F.max("last_day").over(over_summary())
     eve_of_next_event = F.date_sub(F.lead("day").over(over_summary().orderBy("day")), 1)
+    active = F.sum(F.expr("new + won_back - lapsed")).over(over_summary("day"))
     return (
-        by_day.withColumns(
-            {
-                "active_clients": F.sum(F.expr("new + won_back - lapsed")).over(over_summary("day")),
-                "holds_until": F.least(eve_of_next_event, today),
-            }
-        )
+        by_day.withColumn("active_clients", active)
+        .withColumn("holds_until", F.least(eve_of_next_event, today))
         .where("day <= holds_until")
         .withColumn("calendar_day", F.explode(F.sequence("day", "holds_until")))
         .selectExpr(
@@ -76,6 +75,41 @@ def daily_movements(lines: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     )
 
 
+def revenue_bridge(lines: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Explain the change in purchases from the window before a snapshot's to its own.
+
+    Each client that bought in either is one ``movement``: ``new``, ``won_back``, ``expanded``,
+    ``steady``, ``contracted`` or ``churned``. Their changes add up to the change in the total.
+    """
+    previous_start = shift(snapshot.window_start, -snapshot.horizon)
+    amount, day = F.col("sales_net"), F.col("date_order")
+    clients = (
+        before_cutoff(client_purchases(lines), snapshot.cutoff)
+        .groupBy("client_id")
+        .agg(
+            F.sum(F.when(ordered_in(previous_start, snapshot.window_start), amount)).alias("was"),
+            F.sum(F.when(ordered_in(*snapshot.window), amount)).alias("now"),
+            F.bool_or(day < previous_start).alias("bought_earlier"),
+        )
+    )
+    movement = F.expr(
+        """CASE WHEN now IS NULL THEN 'churned'
+                WHEN was IS NULL THEN IF(bought_earlier, 'won_back', 'new')
+                WHEN now > was THEN 'expanded' WHEN now < was THEN 'contracted'
+                ELSE 'steady' END"""
+    )
+    return (
+        clients.dropna("all", subset=["was", "now"])
+        .groupBy(movement.alias("movement"))
+        .agg(
+            F.count("*").alias("client_count"),
+            money_sum("was").alias("previous_sales"),
+            money_sum("now").alias("current_sales"),
+            money_sum(or_zero("now") - or_zero("was")).alias("sales_change"),
+        )
+    )
+
+
 def cohort_retention(lines: DataFrame) -> DataFrame:
     """For each month's first-time buyers, the share that buys in each later calendar month."""
     # The calendar bounds a client's set of months, and a cohort's map of them.

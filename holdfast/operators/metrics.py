@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.config import SCORE_THRESHOLD
 from holdfast.functions.numbers import or_zero, ratio
 from holdfast.operators.ordering import OrderedRows, in_order, over_summary
-from holdfast.operators.profiling import as_long_table
+from holdfast.operators.reshape import as_long_table
 from holdfast.workspace import materialize
 
 # The cells of the confusion matrix, churn being the positive class.
@@ -167,6 +167,7 @@ def lift_deciles(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     )
     group = Window.partitionBy(*groups)
     all_churners = F.sum("churners").over(group)
+    captured = F.sum("churners").over(group.orderBy("decile"))
     churn_rate = ratio("churners", "client_count")
     return deciles.select(
         *groups,
@@ -175,7 +176,7 @@ def lift_deciles(scored: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         "mean_preds",
         churn_rate.alias("churn_rate"),
         ratio(churn_rate, ratio(all_churners, F.sum("client_count").over(group))).alias("lift"),
-        ratio(F.sum("churners").over(group.orderBy("decile")), all_churners).alias("captured_share"),
+        ratio(captured, all_churners).alias("captured_share"),
     )
 
 

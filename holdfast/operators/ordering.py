@@ -1,8 +1,8 @@
 """Running totals, ranks and exact quantiles over orders that are too long for one task.
 
 A window without a partition, or partitioned by a few large groups, sorts each group in a single
-task. Here the order is cut into consecutive ranges instead. Each range accumulates on its own and
-then adds the totals of the ranges before it, of which there is one short row per range and group.
+task. Here the order is cut into consecutive ranges instead. Each *piece*, the part of a group that
+lies in one range, accumulates on its own and then adds the totals of the pieces before it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +12,12 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import nan_to_null, or_zero
 from holdfast.workspace import materialize
 
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+_EARLIER = (Window.unboundedPreceding, -1)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 @dataclass(frozen=True)
 class OrderedRows:
@@ -29,52 +32,57 @@ class OrderedRows:
         The first gets the term's name and the second that name with ``_total`` appended. Terms
         must not be null. A running total of ``lit(1)`` numbers the rows from 1.
         """
-        per_range = self._ranges().agg(*[F.sum(term).alias(f"_{n}") for n, term in terms.items()])
-        earlier = self._across_ranges().rowsBetween(Window.unboundedPreceding, -1)
-        whole = self._across_ranges().rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing
-        )
-        offsets = {f"_{n}_offset": or_zero(F.sum(f"_{n}").over(earlier)) for n in terms}
-        totals = {f"{n}_total": F.sum(f"_{n}").over(whole) for n in terms}
-
-        so_far = self._within_range().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = self.rows.withColumns({n: F.sum(term).over(so_far) for n, term in terms.items()})
-        return (
-            self._attach(local, per_range, {**offsets, **totals})
-            .withColumns({n: F.expr(f"_{n}_offset + {n}") for n in terms})
-            .drop("_range", "_row", *offsets)
+        piece, group = self._within_piece(), self._across_pieces()
+        sums, local, handed_over = {}, {}, {}
+        for name, term in terms.items():
+            sums[name] = F.sum(term)
+            local[f"_{name}"] = sums[name].over(piece.rowsBetween(*_SO_FAR))
+            local[f"_{name}_piece"] = sums[name].over(piece.rowsBetween(*_WHOLE))
+            handed_over[f"_{name}_before"] = F.sum(name).over(group.rowsBetween(*_EARLIER))
+            handed_over[f"_{name}_group"] = F.sum(name).over(group.rowsBetween(*_WHOLE))
+        return self._combine(local, sums, handed_over).selectExpr(
+            *[f"`{name}`" for name in self.rows.columns if name not in ("_range", "_row")],
+            *[f"coalesce(_{name}_before, 0) + _{name} AS {name}" for name in terms],
+            *[f"coalesce(_{name}_group, _{name}_piece) AS {name}_total" for name in terms],
         )
 
     def with_next(self, name: str, value: Column) -> "OrderedRows":
         """Add ``value``, which must not be null, as it is on the next row of the group."""
-        firsts = self._ranges().agg(F.min_by(value, "_row").alias("_first"))
-        local = self.rows.withColumn(name, F.lead(value).over(self._within_range()))
-        handed_back = {"_following": F.lead("_first").over(self._across_ranges())}
-        rows = self._attach(local, firsts, handed_back)
-        return replace(
-            self, rows=rows.withColumn(name, F.coalesce(name, "_following")).drop("_following")
+        rows = self._combine(
+            local={name: F.lead(value).over(self._within_piece())},
+            per_piece={"_first": F.min_by(value, "_row")},
+            handed_over={"_next": F.lead("_first").over(self._across_pieces())},
         )
+        return replace(self, rows=rows.withColumn(name, F.coalesce(name, "_next")).drop("_next"))
 
-    def _ranges(self):
-        return self.rows.groupBy("_range", *self.groups)
-
-    def _within_range(self) -> WindowSpec:
+    def _within_piece(self) -> WindowSpec:
         return Window.partitionBy("_range", *self.groups).orderBy("_row")
 
-    def _across_ranges(self) -> WindowSpec:
+    def _across_pieces(self) -> WindowSpec:
         return Window.partitionBy(*self.groups).orderBy("_range")
 
-    def _attach(
-        self, rows: DataFrame, per_range: DataFrame, columns: Mapping[str, Column]
+    def _combine(
+        self,
+        local: Mapping[str, Column],
+        per_piece: Mapping[str, Column],
+        handed_over: Mapping[str, Column],
     ) -> DataFrame:
-        """Give every row the ``columns`` that are worked out on its range's summary row."""
-        keys = ["_range", *self.groups]
-        summary = per_range.select(
-            *[F.col(key).alias(f"_of_{key}") for key in keys],
-            *[column.alias(name) for name, column in columns.items()],
+        """Add the ``local`` windows, and windows over each piece's ``per_piece`` aggregates.
+
+        The latter are null in a group that has only one piece. Only a range's first and last group
+        can have more, so at most two rows per range are broadcast, however many groups there are.
+        """
+        piece_count = F.count("*").over(self._across_pieces().rowsBetween(*_WHOLE))
+        handovers = (
+            self.rows.groupBy("_range", *self.groups)
+            .agg(F.min("_row").alias("_piece"), *[c.alias(name) for name, c in per_piece.items()])
+            .withColumns({**handed_over, "_pieces": piece_count})
+            .where("_pieces > 1")
+            .selectExpr("_piece", *handed_over)
         )
-        same_range = F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in keys))
-        return rows.join(summary, same_range, "left").drop(*[f"_of_{key}" for key in keys])
+        piece = F.min("_row").over(self._within_piece().rowsBetween(*_SO_FAR))
+        rows = self.rows.withColumns({**local, "_piece": piece})
+        return rows.join(F.broadcast(handovers), "_piece", "left").drop("_piece")
 
 
 def in_order(
@@ -93,18 +101,12 @@ def in_order(
     return OrderedRows(materialize(placed), tuple(groups))
 
 
-def value_ranks(rows: DataFrame, value: Column | str, groups: Sequence[str]) -> DataFrame:
-    """Count each group's distinct numeric values and place them in ascending order.
+def value_ranks(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Place each group's distinct numbers, given as ``value`` and ``copies``, in ascending order.
 
-    ``copies`` counts the rows with that ``value``, ``rank`` the rows up to and including them and
-    ``rank_total`` all rows with a value; ``amount_total`` is the sum of the values. Null and NaN
-    are gathered in one row with no copies, which keeps groups that have no values.
+    ``rank`` counts the copies up to and including a value's own and ``rank_total`` all of them;
+    ``amount_total`` is their sum. A null value with no copies keeps a group that has no values.
     """
-    counts = (
-        rows.select(*groups, nan_to_null(value).alias("value"))
-        .groupBy(*groups, "value")
-        .agg(F.count("value").alias("copies"))
-    )
     return in_order(counts, ["value"], groups).running_totals(
         rank=F.col("copies"), amount=F.expr("coalesce(value * copies, 0)")
     )
@@ -135,4 +137,4 @@ def over_summary(*order: Column | str) -> WindowSpec:
     """
     if not order:
         return Window.partitionBy()
-    return Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return Window.orderBy(*order).rowsBetween(*_SO_FAR)

@@ -1,6 +1,10 @@
-"""A first look at any table: missing values, distributions and dominant keys. All are exact."""
+"""A first look at any table: missing values, distributions and dominant keys. All are exact.
 
-from collections.abc import Sequence
+Most of these work on counts per value rather than on rows, so that a job which wants several of
+them counts each column once.
+"""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +12,17 @@ from pyspark.sql import types as T
 
 from holdfast.functions.lines import is_purchase, is_return
 from holdfast.functions.numbers import nan_to_null, ratio
-from holdfast.operators.joins import lookup_join, stack
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.ordering import exact_quantile, over_summary, value_ranks
+from holdfast.operators.reshape import report_rows, stack, with_blank_row
 from holdfast.workspace import materialize
 
 # The columns of a sales line that name an entity.
 ENTITY_COLUMNS = ("branch_id", "client_id", "product_id")
 
+# Tables of ``value_counts`` by the name of their column.
+ColumnCounts = Mapping[str, DataFrame]
+
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """The table with NaN turned into null in every floating-point column."""
@@ -22,15 +30,20 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: nan_to_null(name) for name in floats})
 
 
-def as_long_table(rows: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
-    """One row per numeric cell, as ``column_name`` and a double ``value``.
+def numeric_columns(rows: DataFrame) -> list[str]:
+    """Names of the columns that hold numbers."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, T.NumericType)]
 
-    A row of nulls is added first, so that every column is represented even in an empty table.
-    """
-    numbers = rows.selectExpr(*ids, *[f"double(`{name}`) AS `{name}`" for name in columns])
-    blank_row = rows.sparkSession.range(0, 1, 1, 1).select()
-    padded = numbers.unionByName(blank_row, allowMissingColumns=True)
-    return padded.unpivot(list(ids), list(columns), "column_name", "value")
+
+def value_counts(rows: DataFrame, column: str) -> DataFrame:
+    """The ``row_count`` of each ``value`` of a column, other than null and NaN."""
+    values = without_nan(rows.selectExpr(f"`{column}` AS value")).where("value IS NOT NULL")
+    return values.groupBy("value").agg(F.expr("count(*) AS row_count"))
+
+
+def column_counts(rows: DataFrame, columns: Iterable[str]) -> ColumnCounts:
+    """:func:`value_counts` of several columns. Each reads its own column only."""
+    return {column: value_counts(rows, column) for column in columns}
 
 
 def earliest_rows(rows: DataFrame, count: int = 10, by: str = "date_order") -> DataFrame:
@@ -40,40 +53,37 @@ def earliest_rows(rows: DataFrame, count: int = 10, by: str = "date_order") -> D
     return first.select(F.row_number().over(over_summary(*order)).alias("row_no"), "*")
 
 
-def column_profile(rows: DataFrame, count_distinct: Sequence[str] = ()) -> DataFrame:
-    """Type and missing values of each column, and the distinct values of the chosen ones."""
-    rows = without_nan(rows)
-    types = dict(rows.dtypes)
+def column_profile(rows: DataFrame, counted: ColumnCounts | None = None) -> DataFrame:
+    """Type and missing values of each column, and the distinct values of the ``counted`` ones."""
 
-    def describe(name: str) -> Column:
-        distinct = f"count(DISTINCT `{name}`)" if name in count_distinct else "bigint(NULL)"
+    def describe(name: str, data_type: str) -> Column:
+        distinct = F.lit(None).cast("bigint")
+        if counted and name in counted:
+            distinct = counted[name].agg(F.count("*")).scalar()
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.lit(types[name]).alias("data_type"),
+            F.lit(data_type).alias("data_type"),
             F.expr("count(*) AS row_count"),
             F.expr(f"count(`{name}`) AS non_null_count"),
             F.expr(f"try_divide(count(*) - count(`{name}`), count(*)) AS null_fraction"),
-            F.expr(f"{distinct} AS distinct_count"),
+            distinct.alias("distinct_count"),
         )
 
-    # Several distinct counts in one aggregation would copy every row once for each. Apart, each
-    # reads its own column only.
-    passes = [[name] for name in count_distinct]
-    passes.append([name for name in rows.columns if name not in count_distinct])
-    return stack(
-        rows.agg(F.array(*map(describe, names)).alias("profiles")).select(F.inline("profiles"))
-        for names in passes
-        if names
-    )
+    return report_rows(without_nan(rows), [describe(*column) for column in rows.dtypes])
 
 
-def numeric_summary(rows: DataFrame) -> DataFrame:
+def numeric_summary(counted: ColumnCounts) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and quartiles of each numeric column."""
-    numeric = [field.name for field in rows.schema if isinstance(field.dataType, T.NumericType)]
-    ranked = value_ranks(as_long_table(rows, numeric), "value", ["column_name"])
+    counts = stack(
+        with_blank_row(values)
+        .selectExpr("double(value) AS value", "coalesce(row_count, 0) AS copies")
+        .withColumn("column_name", F.lit(name))
+        for name, values in counted.items()
+    )
     squares = F.expr("sum(copies * pow(value - mean, 2))")
     return (
-        ranked.withColumn("mean", ratio("amount_total", "rank_total"))
+        value_ranks(counts, ["column_name"])
+        .withColumn("mean", ratio("amount_total", "rank_total"))
         .groupBy("column_name")
         .agg(
             F.sum("copies").alias("value_count"),
@@ -98,11 +108,6 @@ def return_line_share(lines: DataFrame) -> DataFrame:
     )
 
 
-def value_counts(rows: DataFrame, column: str) -> DataFrame:
-    """The ``row_count`` of each non-null value of a column."""
-    return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("row_count"))
-
-
 def ranked_value_counts(rows: DataFrame, column: str) -> DataFrame:
     """:func:`value_counts` as text, ranked from the most frequent value; ties share a rank.
 
@@ -117,25 +122,23 @@ def ranked_value_counts(rows: DataFrame, column: str) -> DataFrame:
     )
     return lookup_join(counts, materialize(ranks), ["row_count"]).select(
         F.lit(column).alias("column_name"),
-        F.col(column).cast("string").alias("value_text"),
+        F.expr("string(value) AS value_text"),
         "row_count",
         "frequency_rank",
     )
 
 
-def top_entities(
-    lines: DataFrame, columns: Sequence[str] = ENTITY_COLUMNS, count: int = 30
-) -> DataFrame:
+def top_entities(counted: ColumnCounts, count: int = 30) -> DataFrame:
     """For each id column, the ids that are on the most lines; ties go to the smaller id."""
-
-    def top_of(column: str) -> DataFrame:
-        order = [F.desc("row_count"), column]
-        busiest = value_counts(lines, column).orderBy(*order).limit(count)
-        return busiest.select(
-            F.lit(column).alias("column_name"),
+    order = [F.desc("row_count"), "value"]
+    return stack(
+        ids.orderBy(*order)
+        .limit(count)
+        .select(
+            F.lit(name).alias("column_name"),
             F.row_number().over(over_summary(*order)).alias("place"),
-            F.col(column).alias("entity_id"),
-            F.col("row_count").alias("line_count"),
+            F.expr("value AS entity_id"),
+            F.expr("row_count AS line_count"),
         )
-
-    return stack(map(top_of, columns))
+        for name, ids in counted.items()
+    )

@@ -5,10 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.functions.numbers import MONEY, money_sum
+from holdfast.functions.numbers import MONEY, money_sum, ratio
 from holdfast.operators.folds import Snapshot
-from holdfast.operators.joins import stack
 from holdfast.operators.lines import client_purchases, time_window
+from holdfast.operators.ordering import over_summary
+from holdfast.operators.reshape import report_rows, stack
 from holdfast.schemas import SALES_LINES
 
 
@@ -60,7 +61,27 @@ def key_coverage(lines: DataFrame, key: str, lookups: Mapping[str, DataFrame]) -
         )
 
     reports = [coverage(name, f"rows_{n}") for n, name in enumerate(lookups, start=1)]
-    return per_key.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+    return report_rows(per_key, reports)
+
+
+def delivery_delays(delivered_lines: DataFrame) -> DataFrame:
+    """The purchases per day of delay, and the shares of lines and amount delivered by then.
+
+    It says how long to wait before trusting a window, and how late a stream should accept lines.
+    """
+    by_delay = (
+        client_purchases(delivered_lines)
+        .groupBy(F.datediff("load_date", "date_order").alias("delay_days"))
+        .agg(F.count("*").alias("line_count"), money_sum("sales_net").alias("sales_net"))
+    )
+
+    def share_by_then(measure: str) -> Column:
+        total = F.sum(measure)
+        return ratio(total.over(over_summary("delay_days")), total.over(over_summary()))
+
+    return by_delay.withColumn("line_share_cum", share_by_then("line_count")).withColumn(
+        "sales_share_cum", share_by_then("sales_net")
+    )
 
 
 def late_corrections(delivered_lines: DataFrame, snapshot: Snapshot) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.constants import constant
 from holdfast.functions.numbers import nan_to_null, or_zero
-from holdfast.operators.joins import stack
 from holdfast.operators.profiling import ENTITY_COLUMNS
+from holdfast.operators.reshape import stack, with_blank_row
 
 # A quantile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 10_000
@@ -53,15 +53,13 @@ def approx_monthly_entities(lines: DataFrame) -> DataFrame:
         F.count("*").alias("line_count"),
         *[F.theta_sketch_agg(f"{name}_id", THETA_SIZE_LOG2).alias(name) for name in entities],
     )
-    # The blank row keeps the overall row when there are no lines.
-    blank_row = lines.sparkSession.range(0, 1, 1, 1).select()
     periods = F.array_compact(F.array(F.date_format("month", "yyyy-MM"), F.lit("all")))
     estimates = [
         F.theta_sketch_estimate(F.theta_union_agg(name, THETA_SIZE_LOG2)).alias(f"{name}_estimate")
         for name in entities
     ]
     return (
-        monthly.unionByName(blank_row, allowMissingColumns=True)
+        with_blank_row(monthly)
         .withColumn("period", F.explode(periods))
         .groupBy("period")
         .agg(or_zero(F.sum("line_count")).alias("line_count"), *estimates)

@@ -37,9 +37,13 @@ def risk_value_table(
 
 def revenue_quantiles(clients: DataFrame, quantile: float = TIER_QUANTILE) -> DataFrame:
     """The exact ``revenue_quantile`` of potential revenue for each rating."""
-    rated = clients.where("quali_relation IS NOT NULL")
+    counts = (
+        clients.where("quali_relation IS NOT NULL")
+        .groupBy("quali_relation", F.col("potential_revenue").alias("value"))
+        .agg(F.count("potential_revenue").alias("copies"))
+    )
     return (
-        value_ranks(rated, "potential_revenue", ["quali_relation"])
+        value_ranks(counts, ["quali_relation"])
         .groupBy("quali_relation")
         .agg(
             F.sum("copies").alias("value_count"),
@@ -73,15 +77,17 @@ def targetable_clients(tiered: DataFrame) -> DataFrame:
 
 
 def expected_values(
-    tiered: DataFrame, gain_factor: float = GAIN_FACTOR, model_accuracy: float = MODEL_ACCURACY
+    tiered: DataFrame,
+    gain_factor: float | Column = GAIN_FACTOR,
+    model_accuracy: float | Column = MODEL_ACCURACY,
 ) -> DataFrame:
     """What contacting each targetable client should bring in, before and after its cost.
 
     The cost is divided by the model's accuracy to pay for the contacts that it wrongly calls for.
     """
     cost = F.col("cost_intervention")
-    gain = F.lit(float(gain_factor)) * F.col("preds") * F.col("potential_revenue")
-    value = gain - cost / float(model_accuracy)
+    gain = F.lit(gain_factor) * F.col("preds") * F.col("potential_revenue")
+    value = gain - cost / model_accuracy
     return targetable_clients(tiered).withColumns(
         {"expected_gain": gain, "expected_value": value, "return_per_cost": value / cost}
     )
@@ -90,7 +96,7 @@ def expected_values(
 def rules_at_quantile(
     clients: DataFrame, rules: Sequence[TierRule] = TIER_RULES, quantile: float = TIER_QUANTILE
 ) -> list[TierRule]:
-    """The rules with each limit moved to its rating's quantile; ratings without clients drop out."""
+    """The rules of the ratings that have clients, each with its limit at the rating's quantile."""
     ruled = clients.where(F.col("quali_relation").isin([rule.rating for rule in rules]))
     limits = {
         row.quali_relation: row.revenue_quantile

@@ -75,9 +75,9 @@ def history_shares(lines: DataFrame, start: date, end: date) -> DataFrame:
 
 
 def return_stats(lines: DataFrame, start: date, end: date) -> DataFrame:
-    """Return lines, and return lines per purchase line: before ``end``, and ``_now`` from ``start``.
+    """Each client's return lines before ``end``, and its return lines per purchase line.
 
-    A ratio can exceed 1, and is null without purchases.
+    The ``_now`` columns count from ``start``. A ratio can exceed 1, and is null without purchases.
     """
     recent = ordered_in(start, end)
     returns, returns_now = F.count_if(is_return()), F.count_if(is_return() & recent)

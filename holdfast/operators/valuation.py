@@ -11,7 +11,7 @@ from holdfast.functions.days import day_block, distinct_days_in_block, shift
 from holdfast.functions.lines import is_attributed, is_purchase, ordered_in
 from holdfast.functions.numbers import MONEY, or_zero
 from holdfast.operators.cadence import impute_cadence, with_cadence
-from holdfast.operators.folds import NO_PURCHASE, Fold
+from holdfast.operators.folds import NO_PURCHASE, Fold, Snapshot
 from holdfast.operators.lines import before_cutoff, time_window
 
 
@@ -19,14 +19,21 @@ from holdfast.operators.lines import before_cutoff, time_window
 class ValuationDates:
     """The dates that a valuation rests on.
 
-    The fold's test clients are valued from their lines before ``history_end``. ``anchor`` is
-    the last day on which any of them has such a line; tenure and the trailing year end there.
+    The clients of ``snapshot``, which belongs to ``fold``, are valued from their lines before
+    ``history_end``. ``anchor`` is the last day on which any of them has such a line; tenure and
+    the trailing year end there.
     """
 
     fold: Fold
+    snapshot: Snapshot
     history_end: date
     anchor: date
 
+    @classmethod
+    def for_today(cls, fold: Fold) -> "ValuationDates":
+        """The dates for valuing the clients that are active on the day after a fold ends."""
+        return cls(fold, fold.current, fold.current.cutoff, fold.last_purchase)
+
 
 def valuation_dates(
     lines: DataFrame, horizon: int = HORIZON_DAYS, stop_at_cutoff: bool = False
@@ -56,7 +63,7 @@ def valuation_dates(
         )
     )
     anchor = recent.where("active").agg(F.max("last_line")).first()[0]
-    return ValuationDates(fold, history_end, anchor or NO_PURCHASE)
+    return ValuationDates(fold, snapshot, history_end, anchor or NO_PURCHASE)
 
 
 def client_tenure(first_line: Column, anchor: date, year_days: int = YEAR_DAYS) -> Column:
@@ -65,13 +72,13 @@ def client_tenure(first_line: Column, anchor: date, year_days: int = YEAR_DAYS)
 
 
 def trailing_year_sales(anchor: date, year_days: int = YEAR_DAYS) -> Column:
-    """Aggregate: sales net of returns from a year before the anchor up to it, both days included."""
+    """Aggregate: sales net of returns over the anchor day and the year before it."""
     in_year = ordered_in(shift(anchor, -year_days), shift(anchor, 1))
     return F.sum(F.when(in_year, or_zero("sales_net")))
 
 
 def potential_revenue(year_days: int = YEAR_DAYS) -> Column:
-    """Net sales per day of tenure, times the number of purchases that the cadence gives in a year."""
+    """Net sales per day of tenure, times the purchases that the cadence gives in a year."""
     daily_sales = F.expr("double(sales_last_year) / nr_days_client")
     return daily_sales * (year_days / (F.col("avg_time_purchase") + 1))
 
@@ -79,7 +86,7 @@ def potential_revenue(year_days: int = YEAR_DAYS) -> Column:
 def value_clients(lines: DataFrame, dates: ValuationDates, year_days: int = YEAR_DAYS) -> DataFrame:
     """Tenure, trailing-year sales, cadence and potential revenue of each client of the snapshot."""
     day = F.col("date_order")
-    purchase_day = F.when(is_purchase() & (day < dates.fold.test.cutoff), day)
+    purchase_day = F.when(is_purchase() & (day < dates.snapshot.cutoff), day)
     blocks = (
         before_cutoff(lines.where(is_attributed()), dates.history_end)
         .groupBy("client_id", day_block(day))
@@ -100,7 +107,7 @@ def value_clients(lines: DataFrame, dates: ValuationDates, year_days: int = YEAR
     )
     return (
         impute_cadence(with_cadence(clients))
-        .where(F.col("last_day") >= dates.fold.test.window_start)
+        .where(F.col("last_day") >= dates.snapshot.window_start)
         .selectExpr("client_id", "nr_days_client", "sales_last_year", "avg_time_purchase")
         .withColumn("potential_revenue", potential_revenue(year_days))
     )

@@ -8,6 +8,7 @@ from holdfast.config import HORIZON_DAYS
 from holdfast.jobs.studies import study_threshold
 from holdfast.operators import cadence, lifecycle
 from holdfast.operators import lines as line_filters
+from holdfast.operators.folds import newest_fold
 from holdfast.sources.inputs import DataFolder
 from holdfast.sources.results import results_folder
 
@@ -83,6 +84,12 @@ def daily_client_movements(
     return lifecycle.daily_movements(DataFolder(spark, data_dir).lines(), horizon)
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Split the change in sales between the last two windows into churn, growth and new clients."""
+    lines = DataFolder(spark, data_dir).lines()
+    return lifecycle.revenue_bridge(lines, newest_fold(lines, horizon).current)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each month's first-time buyers, and see what share buys in later months."""
     return lifecycle.cohort_retention(DataFolder(spark, data_dir).lines())

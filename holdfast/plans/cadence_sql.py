@@ -143,6 +143,24 @@ FROM calendar LEFT JOIN changes USING (day)
 GROUP BY day
 """
 
+REVENUE_BRIDGE = f"""
+WITH clients AS (
+    SELECT max(age) AS tenure,
+           coalesce(sum(sales_net) FILTER (age BETWEEN 60 AND 119), 0) AS earlier,
+           coalesce(sum(sales_net) FILTER (age < 60), 0) AS later
+    FROM (SELECT *, {LATEST_PURCHASE} - date_order AS age FROM ({PURCHASES}))
+    GROUP BY client_id
+    HAVING min(age) < 120
+)
+SELECT CASE WHEN tenure < 60 THEN 'new' WHEN earlier = 0 THEN 'won_back'
+            WHEN later = 0 THEN 'churned' WHEN later > earlier THEN 'expanded'
+            WHEN later < earlier THEN 'contracted' ELSE 'steady' END AS movement,
+       count(*) AS client_count, sum(earlier) AS previous_sales, sum(later) AS current_sales,
+       current_sales - previous_sales AS sales_change
+FROM clients
+GROUP BY movement
+"""
+
 COHORT_RETENTION = f"""
 WITH months AS (
     SELECT *, min(month) OVER (PARTITION BY client_id) AS cohort_month

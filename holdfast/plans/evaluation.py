@@ -78,7 +78,8 @@ def monotone_score_calibration(
 def relationship_as_of_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to every score the rating that held on its date, so later edits cannot leak in."""
     data = DataFolder(spark, data_dir)
-    return ratings_as_of(scores.valid_scores(data.score_feed()), data.ratings(), data.rating_edits())
+    feed = scores.valid_scores(data.score_feed())
+    return ratings_as_of(feed, data.ratings(), data.rating_edits())
 
 
 def _outcomes(

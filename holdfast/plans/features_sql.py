@@ -137,7 +137,8 @@ WITH bought AS (
 ), fills AS (
     SELECT cutoff, avg(cadence) AS mean_cadence FROM cadences GROUP BY cutoff
 ), returned AS (
-    SELECT cutoff, client_id, count(*) AS ever, count(*) FILTER (date_order >= cutoff - 60) AS lately
+    SELECT cutoff, client_id, count(*) AS ever,
+           count(*) FILTER (date_order >= cutoff - 60) AS lately
     FROM cutoffs JOIN transaction_lines ON date_order < cutoff
     WHERE sales_net < 0
     GROUP BY cutoff, client_id

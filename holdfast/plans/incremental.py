@@ -15,6 +15,7 @@ from holdfast.jobs.rating_table import CurrentRatings
 from holdfast.jobs.rollup import DailyRollupTable
 from holdfast.operators.batches import split_into_batches
 from holdfast.sources import folders
+from holdfast.sources.delimited import is_parquet
 from holdfast.sources.inputs import DataFolder
 from holdfast.sources.results import results_folder
 from holdfast.streaming.churn_alerts import ChurnAlertStream
@@ -54,8 +55,14 @@ def stream_file_ingest(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Load sales files as they land, each exactly once, and keep a ledger per file."""
-    job = FileIngestStream(spark, *_new_stream_folders(spark, output), archived=True)
-    return replay(job, DataFolder(spark, data_dir).sales_file_archive(), F.xxhash64("file_name"))
+    data = DataFolder(spark, data_dir)
+    source = data.locate("transaction_export")
+    if is_parquet(spark, source):
+        job = FileIngestStream(spark, *_new_stream_folders(spark, output), archived=True)
+        return replay(job, data.sales_file_archive(), F.xxhash64("file_name"))
+    job = FileIngestStream(spark, source, results_folder(spark, output).path)
+    job.catch_up()
+    return job.result()
 
 
 def stream_client_state(

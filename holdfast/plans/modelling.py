@@ -81,7 +81,7 @@ def churn_backtest(
 def backtest_summary(
     spark: SparkSession, data_dir: str, *, folds: int = FOLDS, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Say how good and how steady the classifier is: its metrics' mean and spread over the folds."""
+    """Say how good and how steady the classifier is: its metrics' mean and spread over folds."""
     trials = backtest.backtest(DataFolder(spark, data_dir).lines(), folds, horizon)
     return metric_summary(backtest.report(trials)).withColumnRenamed("run_count", "fold_count")
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.concurrency import map_concurrently
 from holdfast.jobs.studies import profile_transactions
 from holdfast.operators import profiling, quality, sketches
-from holdfast.operators.joins import stack
+from holdfast.operators.reshape import stack
 from holdfast.sources.inputs import DataFolder
 from holdfast.sources.results import results_folder
 
@@ -27,7 +27,9 @@ def earliest_lines(spark: SparkSession, data_dir: str, *, count: int = 10) -> Da
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every numeric column of the sales lines, with exact quartiles."""
-    return profiling.numeric_summary(DataFolder(spark, data_dir).lines())
+    lines = DataFolder(spark, data_dir).lines()
+    numbers = profiling.column_counts(lines, profiling.numeric_columns(lines))
+    return profiling.numeric_summary(numbers)
 
 
 def return_line_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +41,15 @@ def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank the rows per order channel, per client and per rating."""
     data = DataFolder(spark, data_dir)
     lines = data.lines()
-    tables = {"order_channel": lines, "client_id": lines, "quali_relation": data.ratings()}
-    return stack(
-        map_concurrently(spark, lambda name: profiling.ranked_value_counts(tables[name], name), tables)
-    )
+    columns = [(lines, "order_channel"), (lines, "client_id"), (data.ratings(), "quali_relation")]
+    ranked = map_concurrently(spark, lambda column: profiling.ranked_value_counts(*column), columns)
+    return stack(ranked)
 
 
 def top_entities(spark: SparkSession, data_dir: str, *, count: int = 30) -> DataFrame:
     """Find the branches, clients and products with the most sales lines."""
-    return profiling.top_entities(DataFolder(spark, data_dir).lines(), count=count)
+    lines = DataFolder(spark, data_dir).lines()
+    return profiling.top_entities(profiling.column_counts(lines, profiling.ENTITY_COLUMNS), count)
 
 
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,11 @@ def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_lines(DataFolder(spark, data_dir).delivered_lines())
 
 
+def delivery_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of the purchases has been delivered a number of days after the order."""
+    return quality.delivery_delays(DataFolder(spark, data_dir).delivered_lines())
+
+
 def unmatched_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how well the sales lines match the rating, account, product and branch tables."""
     data = DataFolder(spark, data_dir)

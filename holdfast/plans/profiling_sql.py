@@ -1,6 +1,6 @@
 """DuckDB statements of the exact queries in :mod:`holdfast.plans.profiling`, at their defaults."""
 
-from holdfast.plans.features_sql import LINE_COLUMNS
+from holdfast.plans.features_sql import LINE_COLUMNS, PURCHASES
 
 LINES_WITHOUT_NAN = """
 SELECT * EXCLUDE (load_date) REPLACE (CASE WHEN NOT isnan(quantity) THEN quantity END AS quantity)
@@ -103,6 +103,17 @@ FROM (
 GROUP BY load_date
 """
 
+DELIVERY_DELAY_PROFILE = f"""
+SELECT *, sum(line_count) OVER by_then / sum(line_count) OVER () AS line_share_cum,
+       (sum(sales_net) OVER by_then)::DOUBLE / (sum(sales_net) OVER ())::DOUBLE AS sales_share_cum
+FROM (
+    SELECT (load_date - date_order)::INT AS delay_days, count(*) AS line_count,
+           sum(sales_net) AS sales_net
+    FROM ({PURCHASES}) GROUP BY delay_days
+)
+WINDOW by_then AS (ORDER BY delay_days)
+"""
+
 UNMATCHED_KEY_REPORT = " UNION ALL ".join(
     f"""
     SELECT '{lookup}' AS lookup_table,

@@ -1,7 +1,7 @@
 """Queries that value the clients and decide whom sales should contact.
 
-``retention_campaign`` trains its own model. The others take each client's score from the score
-feed, as it stood at the newest test cutoff.
+``retention_campaign`` and ``current_contact_plan`` train their own model. The others take each
+client's score from the score feed, as it stood at the newest test cutoff.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.config import HORIZON_DAYS, TIER_QUANTILE
-from holdfast.jobs.campaign import STANDARD_TERMS, CampaignTerms, run_campaign
+from holdfast.jobs.campaign import STANDARD_TERMS, CampaignTerms, plan_for_today, run_campaign
 from holdfast.operators import budget, tiers
 from holdfast.operators.cadence import cadence_curves
 from holdfast.operators.knapsack import best_value_contacts
@@ -35,7 +35,7 @@ class _FeedCampaign:
         self.terms = terms
         self.lines = self.data.lines()
         self.dates = valuation_dates(self.lines, terms.horizon)
-        self.snapshot = self.dates.fold.test
+        self.snapshot = self.dates.snapshot
 
     def clients(self) -> DataFrame:
         return tiers.risk_value_table(
@@ -68,13 +68,26 @@ def retention_campaign(
     return stored["budget_curve"]
 
 
+def current_contact_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    terms: CampaignTerms = STANDARD_TERMS,
+    output: str | None = None,
+) -> DataFrame:
+    """Store a contact plan for today's active clients, whose outcome is still open."""
+    data = DataFolder(spark, data_dir)
+    stored = plan_for_today(data.lines(), data.ratings(), results_folder(spark, output), terms)
+    return stored["budget_curve"]
+
+
 def scored_client_history(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """Extract the lines that the active clients are valued from, to audit a valuation."""
     lines = DataFolder(spark, data_dir).lines()
     dates = valuation_dates(lines, horizon)
-    history = client_history(lines, active_clients(lines, dates.fold.test), dates.history_end)
+    history = client_history(lines, active_clients(lines, dates.snapshot), dates.history_end)
     return history.select(*lines.columns)
 
 
@@ -198,6 +211,19 @@ def optimal_budget(
     return budget.optimal_budget(_FeedCampaign(spark, data_dir, terms).curve())
 
 
+def campaign_sensitivity(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    terms: CampaignTerms = STANDARD_TERMS,
+    gain_factors: Sequence[float] = (0.05, 0.1, 0.25, 0.5),
+    model_accuracies: Sequence[float] = (0.6, 0.78, 0.9),
+) -> DataFrame:
+    """Show how the plan's value and the best budget move if its two assumptions are wrong."""
+    curve = _FeedCampaign(spark, data_dir, terms).curve()
+    return budget.sensitivity(curve, gain_factors, model_accuracies, terms.budget)
+
+
 def best_value_contact_list(
     spark: SparkSession, data_dir: str, *, terms: CampaignTerms = STANDARD_TERMS
 ) -> DataFrame:
@@ -212,17 +238,15 @@ def branch_contact_lists(
     terms: CampaignTerms = STANDARD_TERMS,
     output: str | None = None,
 ) -> DataFrame:
-    """Hand the contact list out to the branches where the clients buy most, and store it.
-
-    The stored table is clustered by branch, so reading one branch skips the others' files.
-    """
+    """Hand the contact list out to the clients' main branches, and store it by branch."""
     campaign = _FeedCampaign(spark, data_dir, terms)
     contacts = materialize(campaign.contacts().select(*_CONTACT, "cost_intervention"))
     history = client_history(campaign.lines, contacts, campaign.snapshot.cutoff)
     lists = budget.branch_lists(contacts, main_branches(history))
-    return results_folder(spark, output).write(
-        "branch_lists", lists.orderBy("branch_id", "branch_priority")
-    )
+    # Hundreds of short lists are worth writing in parallel, and a long one is worth splitting.
+    tasks = spark.sparkContext.defaultParallelism
+    laid_out = lists.repartitionByRange(tasks, "branch_id", "priority")
+    return results_folder(spark, output).write("branch_lists", laid_out, partition_by=["branch_id"])
 
 
 def campaign_hindsight(

@@ -3,8 +3,10 @@
 from holdfast.plans.cadence_sql import CHURN_THRESHOLD_STUDY
 from holdfast.plans.evaluation_sql import CONFUSION_BY_RUN, ROC_CURVE_POINTS, RUN_SCORES
 from holdfast.plans.features_sql import (
+    FEATURE_SNAPSHOT,
     IMPUTED_CADENCE,
     IN_TEST_WINDOW,
+    LATEST_PURCHASE,
     LINE_COLUMNS,
     PURCHASES,
     RETAINED_CLIENTS,
@@ -67,12 +69,28 @@ LEFT JOIN {TIER_RULES}
     ON rating = quali_relation AND upper_band = (potential_revenue >= revenue_limit)
 """
 
-TARGETABLE_TEST_CLIENTS = f"""
-SELECT client_id, quali_relation, tier AS client_rank, cost AS cost_intervention, potential_revenue
-FROM ({CLIENT_POTENTIAL_REVENUE})
-JOIN client_relations USING (client_id)
-JOIN {TIER_RULES} ON rating = quali_relation AND upper_band = (potential_revenue >= revenue_limit)
-"""
+CURRENT_POTENTIAL_REVENUE = f"""
+SELECT client_id,
+       ((sum(sales_net) FILTER (age <= 365))::DOUBLE / greatest(1, least(365, max(age))))
+           * (365 / (avg_time_purchase + 1)) AS potential_revenue
+FROM (SELECT client_id, avg_time_purchase FROM ({FEATURE_SNAPSHOT}))
+JOIN (SELECT *, {LATEST_PURCHASE} - date_order AS age FROM transaction_lines) USING (client_id)
+WHERE age >= 0
+GROUP BY client_id, avg_time_purchase
+"""
+
+# The rows of the two plans that train a model, with the columns that do not depend on it.
+TARGETABLE_TEST_CLIENTS, TARGETABLE_CURRENT_CLIENTS = (
+    f"""
+    SELECT client_id, quali_relation, tier AS client_rank, cost AS cost_intervention,
+           potential_revenue
+    FROM ({valued_clients})
+    JOIN client_relations USING (client_id)
+    JOIN {TIER_RULES}
+        ON rating = quali_relation AND upper_band = (potential_revenue >= revenue_limit)
+    """
+    for valued_clients in (CLIENT_POTENTIAL_REVENUE, CURRENT_POTENTIAL_REVENUE)
+)
 
 CLIENT_TIERS = f"SELECT * EXCLUDE (preds, at_risk) FROM ({TIERED_CLIENTS})"
 
@@ -134,6 +152,24 @@ FROM ({BUDGET_CURVE})
 QUALIFY expected_value_sum = max(expected_value_sum) OVER ()
 """
 
+CAMPAIGN_SENSITIVITY = f"""
+WITH cases AS (
+    SELECT *, unnest([0.6, 0.78, 0.9])::DOUBLE AS model_accuracy
+    FROM (SELECT *, unnest([0.05, 0.1, 0.25, 0.5])::DOUBLE AS gain_factor FROM ({RANKED_TARGETS}))
+)
+SELECT gain_factor, model_accuracy,
+       coalesce(sum(net) FILTER (cost_sum < 100000), 0) AS value_at_budget,
+       count(*) FILTER (cost_sum < 100000 AND net < 0) AS losing_contacts,
+       count(*) FILTER (net > 0) AS paying_contacts,
+       coalesce(sum(cost_intervention) FILTER (net > 0), 0)::BIGINT AS paying_spend,
+       coalesce(sum(net) FILTER (net > 0), 0) AS paying_value
+FROM (
+    SELECT *, gain_factor * preds * potential_revenue - cost_intervention / model_accuracy AS net
+    FROM cases
+)
+GROUP BY gain_factor, model_accuracy
+"""
+
 BRANCH_CONTACT_LISTS = f"""
 WITH homes AS (
     SELECT client_id, branch_id

@@ -22,6 +22,9 @@ SALES_LINES = _schema(
     branch_id=T.LongType(),
 )
 
+# The part of a sales line that says who bought or returned something, and when.
+CLIENT_LINES = T.StructType([SALES_LINES[n] for n in ("client_id", "date_order", "sales_net")])
+
 # Sales lines with the day of the delivery that brought them.
 DELIVERED_LINES = T.StructType([*SALES_LINES, T.StructField("load_date", T.DateType())])
 

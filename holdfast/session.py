@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Let Spark drop a checkpoint once no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job plans dozens of small queries from the same expressions. These two let it reuse their
+    # compiled code, also across the sessions that streams clone for themselves.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes plans ten times slower
     # to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdfast.concurrency import map_concurrently
-from holdfast.operators.joins import stack
+from holdfast.operators.reshape import stack
 from holdfast.sources import folders
 from holdfast.workspace import scratch_folder
 
@@ -38,6 +38,12 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions of a Parquet table that ``rows`` fall in, and keep the others."""
+    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=column)
+
+
 @dataclass(frozen=True)
 class ResultsFolder:
     """A folder with one subfolder per result table. It is created by the first write."""

@@ -74,8 +74,12 @@ class PartitionedTable(_VersionedTable):
         """The newest folder of every partition."""
         return list(self._partitions(self._versions()).values())
 
+    def batches(self) -> list[str]:
+        """Names of the batches that were merged, in order."""
+        return [version.label for version in self._versions()]
+
     def merge(self, rows: DataFrame, batch: str) -> bool:
-        """Add a batch to the totals, unless one of that name was added before; say if it was new."""
+        """Add a batch, unless one of that name was added before; say whether it was new."""
         versions = self._versions()
         if any(version.label == batch for version in versions):
             return False

@@ -1,6 +1,7 @@
 """What all streaming jobs share: an inbox to watch, and a folder for their tables and progress."""
 
 from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -16,6 +17,9 @@ class StreamJob(ABC):
     stop, the last batch may be handed over a second time, so :meth:`store` is idempotent.
     """
 
+    # The columns that the job reads from the Parquet files of its inbox.
+    schema: ClassVar[T.StructType]
+
     def __init__(self, spark: SparkSession, inbox: str, output: str) -> None:
         self.spark = spark
         self.inbox = inbox
@@ -53,6 +57,6 @@ class StreamJob(ABC):
         """Where the job keeps the table of that name."""
         return folders.join(self.output, name)
 
-    def arrivals(self, schema: T.StructType) -> DataFrame:
-        """The Parquet files of the inbox, as a stream with a declared schema."""
-        return self.spark.readStream.schema(schema).parquet(self.inbox)
+    def arrivals(self) -> DataFrame:
+        """The Parquet files of the inbox, as a stream with the declared schema."""
+        return self.spark.readStream.schema(self.schema).parquet(self.inbox)

@@ -14,7 +14,7 @@ from holdfast.config import HORIZON_DAYS
 from holdfast.functions.days import shift
 from holdfast.operators.cadence import purchase_blocks
 from holdfast.operators.lines import client_purchases
-from holdfast.schemas import SALES_LINES
+from holdfast.schemas import CLIENT_LINES
 from holdfast.sources.stored_tables import KeyedTable
 from holdfast.streaming.base import StreamJob
 from holdfast.workspace import materialize
@@ -32,6 +32,8 @@ class ChurnAlertStream(StreamJob):
     it. Only the rows that a batch changes are written.
     """
 
+    schema = CLIENT_LINES
+
     def __init__(
         self, spark: SparkSession, inbox: str, output: str, horizon: int = HORIZON_DAYS
     ) -> None:
@@ -46,7 +48,7 @@ class ChurnAlertStream(StreamJob):
         )
 
     def updates(self) -> DataFrame:
-        return client_purchases(self.arrivals(SALES_LINES))
+        return client_purchases(self.arrivals())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         fresh = purchase_blocks(batch, block_days=self.horizon).selectExpr(

@@ -7,7 +7,7 @@ from holdfast.functions.days import floored_mean_gap
 from holdfast.functions.lines import is_purchase, is_return
 from holdfast.functions.numbers import money_sum
 from holdfast.operators.lines import client_activity
-from holdfast.schemas import SALES_LINES
+from holdfast.schemas import CLIENT_LINES
 from holdfast.sources.stored_tables import KeyedTable
 from holdfast.streaming.base import StreamJob
 
@@ -24,6 +24,8 @@ class ClientStateStream(StreamJob):
     few numbers and its set of purchase days, which the calendar bounds.
     """
 
+    schema = CLIENT_LINES
+
     def __init__(self, spark: SparkSession, inbox: str, output: str) -> None:
         super().__init__(spark, inbox, output)
         self.clients = KeyedTable(spark, self.locate("clients"), _COLUMNS, key=["client_id"])
@@ -32,7 +34,7 @@ class ClientStateStream(StreamJob):
         purchase_day = F.when(is_purchase(), F.col("date_order"))
         cadence = floored_mean_gap("first_purchase", "last_purchase", F.col("purchase_days"))
         return (
-            client_activity(self.arrivals(SALES_LINES))
+            client_activity(self.arrivals())
             .groupBy("client_id")
             .agg(
                 F.count_if(is_purchase()).alias("nr_orders"),

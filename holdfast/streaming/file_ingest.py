@@ -17,6 +17,8 @@ class FileIngestStream(StreamJob):
     numbered lines. Either way a file must arrive whole, since its lines need its header.
     """
 
+    schema = FILE_ARCHIVE
+
     def __init__(
         self, spark: SparkSession, inbox: str, output: str, archived: bool = False
     ) -> None:
@@ -26,7 +28,7 @@ class FileIngestStream(StreamJob):
 
     def updates(self) -> DataFrame:
         if self.archived:
-            return delimited.archived_lines(self.arrivals(FILE_ARCHIVE))
+            return delimited.archived_lines(self.arrivals())
         return delimited.with_file_origin(self.spark.readStream.text(self.inbox))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -16,6 +16,6 @@ def replay(job: StreamJob, history: DataFrame, order: Column, batches: int = BAT
     The job stops after every delivery and resumes from its checkpoint for the next.
     """
     for delivery in split_into_batches(history, order, batches):
-        delivery.write.parquet(job.inbox, mode="append")
+        delivery.select(*job.schema.names).write.parquet(job.inbox, mode="append")
         job.catch_up()
     return job.result()

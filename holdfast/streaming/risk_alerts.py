@@ -26,6 +26,8 @@ class RiskAlertStream(StreamJob):
     and in pieces.
     """
 
+    schema = SCORE_FEED
+
     def __init__(
         self,
         spark: SparkSession,
@@ -43,7 +45,7 @@ class RiskAlertStream(StreamJob):
 
     def updates(self) -> DataFrame:
         return (
-            valid_scores(self.arrivals(SCORE_FEED))
+            valid_scores(self.arrivals())
             .where(is_at_risk(self.threshold))
             .groupBy("client_id")
             .agg(

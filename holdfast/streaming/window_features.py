@@ -28,6 +28,8 @@ class WindowFeatureStream(StreamJob):
     the few that are still open.
     """
 
+    schema = DELIVERED_LINES
+
     def __init__(
         self,
         spark: SparkSession,
@@ -48,7 +50,7 @@ class WindowFeatureStream(StreamJob):
         )
 
     def updates(self) -> DataFrame:
-        return self.arrivals(DELIVERED_LINES).where(is_attributed())
+        return self.arrivals().where(is_attributed())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         too_late = (F.datediff("load_date", "date_order") > self.lateness_days).eqNullSafe(True)

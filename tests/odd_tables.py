@@ -32,6 +32,8 @@ HOT_CLIENT = 7
 CLIENTS = [*range(-2, 90), 2**63 - 1]
 NAN = float("nan")
 
+PURCHASE_AMOUNTS = ["0.0001", "250", "250", "9000.5", "480000.1234", "900000"]
+TRADES = ["roofer", "(all)", "(unknown)", None]
 CHANNELS = ["counter", "phone", "web", "rep", "edi", "Web", "web ", "", "télé;vente", None]
 RATINGS = [
     *["Agreeable client", "Demanding client", "Difficult client"] * 4,
@@ -101,8 +103,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "relation_updates": _rating_edits(rng),
         "score_feed": _scores(rng),
         "client_accounts": [
-            (client, rng.choice(["roofer", "(all)", "(unknown)", None]), rng.choice(["S", "", None]))
-            for client in range(5, 99)
+            (client, rng.choice(TRADES), rng.choice(["S", "", None])) for client in range(5, 99)
         ],
         "product_catalog": [
             (product, rng.choice(["wood", "Wood", "Ａ", "\U0001f600", None]))
@@ -129,7 +130,7 @@ def _sales_lines(rng: random.Random) -> list[tuple]:
             (day or FIRST_DAY) + timedelta(delay),
         )
 
-    amounts = ["0.0001", "250", "250", "9000.5", "480000.1234", "900000", "-250", "-700000", "0", None]
+    amounts = [*PURCHASE_AMOUNTS, "-250", "-700000", "0", None]
     lines = []
     for client in [*CLIENTS, None]:
         day = FIRST_DAY + timedelta(rng.choice([0, 3, 200, 430, 500, 540, 552]))
@@ -138,7 +139,7 @@ def _sales_lines(rng: random.Random) -> list[tuple]:
             lines += [line(client, day, rng.choice(amounts)) for _ in range(rng.randint(1, 3))]
             day += timedelta(rng.choice(gaps))
     days = [FIRST_DAY + timedelta(n) for n in range((LAST_DAY - FIRST_DAY).days) if n % 9 > 2]
-    lines += [line(HOT_CLIENT, rng.choice(days), rng.choice(amounts[:6])) for _ in lines[::2]]
+    lines += [line(HOT_CLIENT, rng.choice(days), rng.choice(PURCHASE_AMOUNTS)) for _ in lines[::2]]
     lines += [line(client, None, "12") for client in (1, 2, 500)]
     lines += [line(501, day, "-5") for day in days[::50]] + [line(502, days[-90], "0")]
     lines += [line(1, LAST_DAY, "1"), line(2, LAST_DAY + timedelta(4), "-1")]
@@ -200,7 +201,7 @@ def _sales_files(rng: random.Random, lines: list[tuple]) -> list[tuple]:
     for number in range(3):
         order = rng.sample(range(8), 8)
         header = ";".join(['"re;mark"', *[f'"{names[column]}"' for column in order]])
-        body = [";".join(["x", *[text(row[column]) for column in order]]) for row in lines[number::6]]
+        body = [";".join(["x", *[text(row[n]) for n in order]]) for row in lines[number::6]]
         files[f"sales+{number} 100%.csv"] = [header, *body]
     return [*_numbered(files), ("headless.csv", 2, ";;;;;;;")]
 

@@ -34,6 +34,7 @@ def paths(odd_dir, tmp_path_factory):
         ("backfill --lines {lines} --redo 2025-01-01", "features"),
         ("backtest --lines {sales_files} --folds 2 --horizon 45 " + SMALL_MODEL, "roc"),
         ("campaign --lines {sales_files} --ratings {rating_files} " + SMALL_MODEL, "contact_list"),
+        ("campaign --today --lines {lines} --ratings {rating_files} " + SMALL_MODEL, "tier_mix"),
         ("score --lines {lines} " + SMALL_MODEL, "scores"),
         ("merge-rollup --lines {lines} --batch first", "daily_rollup"),
         ("apply-edits --edits {edits} --ratings {rating_files}", "current_ratings"),

@@ -28,7 +28,8 @@ def test_each_line_is_typed_or_set_aside_with_its_reason(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("name", "file_format"), [("transaction_export", SALES_FILES), ("relation_export", RATING_FILES)]
+    ("name", "file_format"),
+    [("transaction_export", SALES_FILES), ("relation_export", RATING_FILES)],
 )
 def test_files_split_over_tasks_load_like_their_archive(
     spark, odd_dir, tmp_path, as_on_a_cluster, name, file_format
@@ -50,7 +51,8 @@ def test_files_of_the_same_name_keep_their_own_headers(spark, tmp_path):
 
 
 def test_a_table_survives_the_trip_through_text_files(spark, small_dir, tmp_path):
-    lines = DataFolder(spark, small_dir).lines().where("NOT isnan(quantity) AND order_channel != ''")
+    not_read_as_missing = "NOT isnan(quantity) AND order_channel != ''"
+    lines = DataFolder(spark, small_dir).lines().where(not_read_as_missing)
     lines.select(sorted(lines.columns)).repartition(3).write.csv(
         str(tmp_path / "transaction_lines"), sep=";", header=True, ignoreTrailingWhiteSpace=False
     )

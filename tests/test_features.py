@@ -78,9 +78,9 @@ def test_cadence_stays_null_if_nobody_has_one(spark):
 
 def test_snapshots_built_together_equal_those_built_alone(odd_lines):
     # The 30-day train cutoff is also the 60-day test cutoff, and 150 days span several day blocks.
-    folds = [Fold(LAST_DAY, horizon) for horizon in (30, 60, 150)]
-    together = snapshot_features(odd_lines, snapshots_of(folds))
-    alone = [row for s in snapshots_of(folds) for row in snapshot_features(odd_lines, [s]).collect()]
+    snapshots = snapshots_of([Fold(LAST_DAY, horizon) for horizon in (30, 60, 150)])
+    together = snapshot_features(odd_lines, snapshots)
+    alone = [row for one in snapshots for row in snapshot_features(odd_lines, [one]).collect()]
     assert_same_rows(together, alone)
 
 

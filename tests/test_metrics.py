@@ -74,7 +74,8 @@ def test_the_roc_curve_with_and_without_intermediate_points(spark, as_on_a_clust
 
 def test_the_area_equals_counting_pairs_and_the_unbinned_evaluator(spark, as_on_a_cluster):
     cases = random_cases(400)
-    wins = [(a > b) + (a == b) / 2 for a, churn in cases if churn for b, other in cases if not other]
+    stayers = [score for score, churn in cases if not churn]
+    wins = [(a > b) + (a == b) / 2 for a, churn in cases if churn for b in stayers]
     scored = table(spark, SCORED, cases)
     area = metrics.evaluate(scored).first().auroc
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="preds", numBins=0)

@@ -211,9 +211,10 @@ def test_contributions_add_up_to_the_log_odds(sets, model):
 def test_the_reason_given_is_the_feature_that_was_planted(sets):
     train, test = (rows.withColumn("churn", F.expr("return_count_now > 0")) for rows in sets)
     reasons = risk_reasons(train_classifier(train, small_trees()), test).where("reason_rank = 1")
+    churners = test.where("churn").collect()
     assert_same_rows(
         reasons.select("client_id", "feature", "feature_value"),
-        test.where("churn").selectExpr("client_id", "'return_count_now'", "double(return_count_now)"),
+        [(row.client_id, "return_count_now", row.return_count_now) for row in churners],
     )
 
 
@@ -225,7 +226,7 @@ def test_reasons_are_ranked_by_their_contribution(spark, small_dir):
         assert rows.contribution.is_monotonic_decreasing and (rows.contribution > 0).all()
 
 
-def test_the_campaign_ranks_every_targetable_client_and_stores_its_reports(spark, odd_dir, tmp_path):
+def test_the_campaign_ranks_all_targets_and_stores_its_reports(spark, odd_dir, tmp_path):
     terms = CampaignTerms(budget=3_000)
     plan = targeting.retention_campaign(spark, odd_dir, terms=terms, output=str(tmp_path))
     expected = open_duckdb(odd_dir).sql(targeting_sql.TARGETABLE_TEST_CLIENTS)
@@ -245,6 +246,14 @@ def test_the_campaign_ranks_every_targetable_client_and_stores_its_reports(spark
         assert spark.read.parquet(f"{tmp_path}/{name}").count() > 0
 
 
+def test_the_plan_for_today_uses_the_scores_and_values_of_today(spark, small_dir):
+    plan = targeting.current_contact_plan(spark, small_dir)
+    expected = open_duckdb(small_dir).sql(targeting_sql.TARGETABLE_CURRENT_CLIENTS)
+    assert_same_rows(plan.select(expected.columns), expected.fetchall())
+    scores = modelling.score_current_clients(spark, small_dir).select("client_id", "preds")
+    assert set(plan.select(scores.columns).collect()) <= set(scores.collect())
+
+
 def test_clusters_are_a_settled_k_means_solution(spark, medium_dir, sql, tmp_path):
     clustered = segments.churn_pattern_clusters(spark, medium_dir, output=str(tmp_path))
     assert_same_rows(clustered.drop("cluster_no"), sql(segments_sql.CLUSTER_MEASURES).fetchall())

@@ -24,6 +24,10 @@ def in_groups(rows):
         yield sorted((row for row in rows if row[0] == group), key=lambda row: -row[1])
 
 
+def ranks(rows, group):
+    return value_ranks(rows.groupBy(group, "value").agg(F.count("value").alias("copies")), [group])
+
+
 @pytest.mark.parametrize("ranges", [1, 3, 40])
 def test_running_totals_do_not_depend_on_the_ranges(spark, as_on_a_cluster, ranges):
     rows = sample_rows()
@@ -57,8 +61,8 @@ def test_a_large_group_is_spread_over_several_ranges(spark, as_on_a_cluster):
 def test_exact_quantiles_equal_numpy(spark, as_on_a_cluster):
     shares = [0, 0.01, 1 / 3, 0.5, 0.8, 1]
     rows = [(group, float(x * abs(x))) for group, _, x in sample_rows()] + [("single", 4.0)]
-    missing = [("large", float("nan")), ("large", None), ("no values", None)]
-    ranked = value_ranks(table(spark, "g string, x double", rows + missing), "x", ["g"])
+    missing = [("large", None), ("no values", None)]
+    ranked = ranks(table(spark, "g string, value double", rows + missing), "g")
     expected = [
         (group, *np.quantile([x for g, x in rows if g == group], shares).tolist())
         for group in {group for group, _ in rows}
@@ -71,6 +75,6 @@ def test_exact_quantiles_equal_numpy(spark, as_on_a_cluster):
 
 def test_a_quantile_that_falls_on_a_value_is_that_value_exactly(spark):
     rows = [(size, 0.1 * n) for size in range(6, 200, 5) for n in range(size)]
-    ranked = value_ranks(table(spark, "size int, x double", rows), "x", ["size"])
+    ranked = ranks(table(spark, "size int, value double", rows), "size")
     for size, quantile in ranked.groupBy("size").agg(exact_quantile(0.8)).collect():
         assert quantile == 0.1 * ((size - 1) * 4 // 5)

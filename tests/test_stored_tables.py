@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from holdfast.errors import SetupError
 from holdfast.jobs.backfill import backfill_features
 from holdfast.jobs.rating_table import CurrentRatings
 from holdfast.jobs.rollup import DailyRollupTable
@@ -93,6 +94,14 @@ def test_a_stopped_merge_is_invisible_and_is_done_once_on_resuming(spark, tmp_pa
     assert_same_rows(rollup.read(), [(1, day(0), 30, 3.0, 3, 0, day(70))])
 
 
+def test_a_month_that_was_merged_in_part_is_completed_by_the_next_run(spark, tmp_path):
+    rows = [line(1, 0, loaded=loaded) for loaded in (35, 36)]
+    rollup = DailyRollupTable(spark, str(tmp_path))
+    rollup.load_by_month(lines_table(spark, rows[:1]), day(31))
+    rollup.load_by_month(lines_table(spark, rows), day(31))
+    assert_same_rows(rollup.read(), [(1, day(0), 20, 2.0, 2, 0, day(36))])
+
+
 def test_a_stopped_backfill_resumes_and_one_cutoff_can_be_redone(spark, tmp_path):
     rows = [line(client, n) for client in (1, 2) for n in range(client, 130, 9 * client)]
     lines, path = lines_table(spark, rows), str(tmp_path / "resumed")
@@ -105,6 +114,8 @@ def test_a_stopped_backfill_resumes_and_one_cutoff_can_be_redone(spark, tmp_path
     redone = backfill_features(corrected, path, redo=[day("2024-03-01")])
     assert_same_rows(redone.where("client_id = 3").select("cutoff"), [(day("2024-03-01"),)])
     assert_same_rows(redone.where("client_id != 3"), at_once)
+    with pytest.raises(SetupError, match="another horizon"):
+        backfill_features(lines, path, horizon=30)
 
 
 @pytest.mark.parametrize("order", [*permutations(range(3))][::2], ids=str)
@@ -116,7 +127,8 @@ def test_ratings_do_not_depend_on_the_order_or_repeats_of_batches(spark, tmp_pat
         [(5, 4, noon, False, "new"), (6, 5, noon, True, None)],
     ]
     ratings = CurrentRatings(spark, str(tmp_path))
-    ratings.start_from(table(spark, RATINGS, [(1, "a"), (3, "b"), (3, "B"), (3, None), (None, "a")]))
+    listed = [(1, "a"), (3, "b"), (3, "B"), (3, None), (None, "a")]
+    ratings.start_from(table(spark, RATINGS, listed))
     for number in (*order, order[0]):
         ratings.apply(table(spark, RATING_EDITS, batches[number]))
     assert_same_rows(ratings.read(), [(2, None, noon), (3, "B", None), (4, "new", noon)])

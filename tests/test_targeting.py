@@ -87,7 +87,8 @@ def test_all_rows_of_a_flat_peak_are_returned(spark, as_on_a_cluster):
     columns = "client_id int, client_rank string, cost_intervention int, expected_value double"
     targets = table(spark, columns, [(n, "", 1, value) for n, value in enumerate(values)])
     curve = budget.budget_curve(targets.selectExpr("*", "expected_value AS return_per_cost"))
-    assert sorted(row.contacts for row in budget.optimal_budget(curve).collect()) == [*range(29, 60)]
+    peak = budget.optimal_budget(curve).collect()
+    assert sorted(row.contacts for row in peak) == [*range(29, 60)]
 
 
 def test_rules_and_factors_are_parameters(clients):
