@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from holdfast.operators import joins
 from holdfast.schemas import DELIVERED_LINES
 from holdfast.sources import folders
 
@@ -67,6 +68,20 @@ def session_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def cluster_conditions(spark):
+    """Make small tables take the paths of large ones: many splits and ranges, and no broadcast."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.openCostInBytes": "16k",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+    }
+    with session_settings(spark, settings), patch.object(joins, "BROADCAST_BYTES", 0):
+        yield
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 

@@ -5,11 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from holdfast.operators import joins
 from holdfast.session import build_session
-from tests.builders import session_settings
+from tests.builders import cluster_conditions
 from tests.odd_tables import odd_tables, write_tables
 
+# The tests run thousands of tiny stages, for which the optimising compiler never pays.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +20,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -47,17 +50,6 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
-    """Make small tables take the paths of large ones: many splits and ranges, and no broadcast."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    with session_settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.files.openCostInBytes": "16k",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.session.timeZone": "America/Sao_Paulo",
-        },
-    ):
+def as_on_a_cluster(spark):
+    with cluster_conditions(spark):
         yield

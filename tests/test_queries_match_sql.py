@@ -2,11 +2,14 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from holdfast.errors import NotEnoughHistoryError
 from holdfast.plans.catalog import named_queries
+from tests.builders import cluster_conditions
 from tests.comparison import assert_matches_sql, open_duckdb
 
 QUERIES = named_queries()
@@ -23,24 +26,26 @@ def statement_of(name: str) -> str | None:
 EXACT = [name for name in QUERIES if statement_of(name)]
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_matches_sql(QUERIES[name](spark, data_dir), open_duckdb(data_dir), statement_of(name))
+@pytest.fixture(scope="module", params=["small", "odd", "empty"])
+def comparisons(request, spark):
+    """The finished comparison of each selected query on one folder; they run side by side."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
 
+    def compare(name: str) -> None:
+        if request.param == "empty" and name in NEED_HISTORY:
+            with pytest.raises(NotEnoughHistoryError):
+                QUERIES[name](spark, data_dir)
+        else:
+            rows = QUERIES[name](spark, data_dir)
+            assert_matches_sql(rows, open_duckdb(data_dir), statement_of(name))
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_shared_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_odd_tables_spread_over_many_tasks(spark, odd_dir, as_on_a_cluster, name):
-    check(spark, name, odd_dir)
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    conditions = cluster_conditions(spark) if request.param == "odd" else nullcontext()
+    with conditions, ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in NEED_HISTORY:
-        with pytest.raises(NotEnoughHistoryError):
-            QUERIES[name](spark, empty_dir)
-    else:
-        check(spark, name, empty_dir)
+def test_a_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()
