@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -25,3 +25,8 @@ def map_concurrently(
         # Each call gets its own wrapper, and with it its own copy of the caller's properties.
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in pending]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run different actions at the same time, and return their results in order."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -7,6 +7,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
 from holdfast import config
+from holdfast.concurrency import side_by_side
 from holdfast.config import TierRule
 from holdfast.jobs.backtest import quality_tables
 from holdfast.jobs.scoring import fit_for_today
@@ -66,10 +67,15 @@ def run_campaign(
     for. The other tables say how good the model is and what this or a better budget brings in.
     """
     dates = valuation_dates(lines, terms.horizon)
-    (trial,) = FoldSets(lines, [dates.fold], channels).run_trials(
-        {"campaign": learner or boosted_trees()}, threshold=terms.score_threshold
+    learners = {"campaign": learner or boosted_trees()}
+    (trial,), valued = side_by_side(
+        lines.sparkSession,
+        lambda: FoldSets(lines, [dates.fold], channels).run_trials(
+            learners, threshold=terms.score_threshold
+        ),
+        lambda: value_clients(lines, dates),
     )
-    clients = tiers.risk_value_table(value_clients(lines, dates), trial.scored, ratings)
+    clients = tiers.risk_value_table(valued, trial.scored, ratings)
     return _store_plan(clients, results, terms, quality_tables(trial))
 
 
@@ -86,8 +92,11 @@ def plan_for_today(
     The model learns from the newest known outcomes, so none are left to judge it by.
     """
     fold = newest_fold(lines, terms.horizon)
-    model, features = fit_for_today(lines, fold, learner, channels)
-    valued = value_clients(lines, ValuationDates.for_today(fold))
+    (model, features), valued = side_by_side(
+        lines.sparkSession,
+        lambda: fit_for_today(lines, fold, learner, channels),
+        lambda: value_clients(lines, ValuationDates.for_today(fold)),
+    )
     clients = tiers.risk_value_table(valued, model.score(features), ratings)
     return _store_plan(clients, results, terms, {})
 

@@ -15,12 +15,13 @@ from holdfast.concurrency import map_concurrently
 from holdfast.config import CHANNELS, FOLDS, HORIZON_DAYS, SCORE_THRESHOLD
 from holdfast.functions.constants import constant_table
 from holdfast.models.classifier import ChurnModel, boosted_trees, random_forest, train_classifier
-from holdfast.operators.features import snapshot_features
+from holdfast.operators.features import SNAPSHOT_COLUMNS, snapshot_features
 from holdfast.operators.folds import Fold, latest_purchase, rolling_folds, snapshots_of
 from holdfast.operators.metrics import CONFUSION_CELLS, evaluate
 from holdfast.operators.reshape import stack
 from holdfast.operators.sets import split_rows
-from holdfast.workspace import materialize
+from holdfast.sources.results import ResultsFolder
+from holdfast.workspace import materialize, scratch_folder
 
 _REPORT_COLUMNS = """
     model_family string, horizon_days int, fold int, test_cutoff date,
@@ -56,6 +57,10 @@ class FoldSets:
         self.folds = list(folds)
         self.channels = channels
         self._rows = snapshot_features(lines, snapshots_of(folds), channels)
+        if len(self.folds) > 1:
+            # As partitions of a table, each set is read without scanning those of the other folds.
+            scratch = ResultsFolder(scratch_folder(lines.sparkSession, "folds"))
+            self._rows = scratch.write("sets", self._rows, partition_by=SNAPSHOT_COLUMNS)
 
     def of(self, fold: Fold) -> tuple[DataFrame, DataFrame]:
         """The train and the test set of one fold."""

@@ -21,10 +21,8 @@ def budget_curve(targets: DataFrame) -> DataFrame:
 
     Adds ``priority`` from 1, ``cost_sum``, ``expected_value_sum`` and ``return_per_cost_sum``.
     """
-    # A client that is rated many times has identical rows; an id lets them span several ranges.
-    distinct_rows = materialize(targets.withColumn("row_id", F.monotonically_increasing_id()))
-    order = [F.desc("return_per_cost"), "client_id", "client_rank", "row_id"]
-    curve = in_order(distinct_rows, order).running_totals(
+    order = [F.desc("return_per_cost"), "client_id", "client_rank"]
+    curve = in_order(targets, order).running_totals(
         priority=F.lit(1),
         cost_sum=F.col("cost_intervention"),
         expected_value_sum=F.col("expected_value"),

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from holdfast.operators.sketches import frequent_values
+
 # A lookup table is broadcast only after it was measured to be smaller than this.
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 32
 # Salts reach their tasks by hashing, so it takes several per task to load the tasks evenly.
 _SALTS_PER_TASK = 4
-_HOT_KEYS = 1_000
-_TRACKED_KEYS = 20_000
+# Keys with less than this share of the rows are left to Spark's adaptive handling of skew.
+_SMALLEST_HOT_SHARE = 0.001
 
 
 def lookup_join(
@@ -59,9 +61,6 @@ def measured_bytes(rows: DataFrame) -> int:
 
 def _hot_key_hashes(facts: DataFrame, on: Sequence[str], share: float) -> list[int]:
     """Hashes of the keys, null included, that hold at least ``share`` of the rows."""
-    rows, frequent = (
-        facts.select(F.xxhash64(*on).alias("key"))
-        .selectExpr("count(*)", f"approx_top_k(key, {_HOT_KEYS}, {_TRACKED_KEYS})")
-        .first()
-    )
-    return [entry["item"] for entry in frequent if entry["count"] >= share * rows]
+    hashes = facts.select(F.xxhash64(*on).alias("key"))
+    frequent = frequent_values(hashes, "key", max(share, _SMALLEST_HOT_SHARE))
+    return [row.value for row in frequent.collect()]

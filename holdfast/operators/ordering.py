@@ -90,10 +90,12 @@ def in_order(
 ) -> OrderedRows:
     """Sort rows within ``groups`` across the cluster. A large group spans many ranges.
 
-    Rows that tie on the whole order share a range, so end the order with a unique key.
+    So does a large set of tied rows, which are told apart by the task that they come from. Their
+    order among themselves is arbitrary.
     """
-    keys = [*groups, *order]
-    ranged = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    keys = [*groups, *order, "_range"]
+    tagged = rows.withColumn("_range", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # Range bounds are sampled anew whenever a plan runs; the checkpoint pins them.
     placed = ranged.withColumns(
         {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}

@@ -1,17 +1,21 @@
-"""Estimates for tables too large to profile exactly. They shuffle sketches, never rows."""
+"""Estimates for tables too large to profile exactly. They shuffle sketches, never rows.
+
+Every task builds its own sketches, and a large scan has too many tasks for one to merge them all.
+So the tasks are dealt out to ``MERGE_LANES`` lanes, which merge in parallel before the final merge.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from holdfast.functions.constants import constant
 from holdfast.functions.numbers import nan_to_null, or_zero
-from holdfast.operators.profiling import ENTITY_COLUMNS
 from holdfast.operators.reshape import stack, with_blank_row
 
-# A quantile's rank is off by at most one in this many values.
-QUANTILE_ACCURACY = 10_000
+MERGE_LANES = 512
+# A KLL sketch of this size misses a quantile's rank by about 0.02% of the values at worst.
+QUANTILE_SKETCH_SIZE = 16_384
 # A theta sketch of 2**14 hashes is exact up to that many ids, and within about 0.8% beyond.
 THETA_SIZE_LOG2 = 14
 
@@ -20,15 +24,22 @@ def approx_quantiles(
     rows: DataFrame, column: str, percent_points: Sequence[int], groups: Sequence[str] = ()
 ) -> DataFrame:
     """Estimated percentiles of a column, per group. Each estimate is a value that occurs."""
-    value = nan_to_null(F.col(column).cast("double"))
-    shares = [point / 100 for point in percent_points]
-    estimated = rows.groupBy(*groups).agg(
-        F.count(value).alias("value_count"),
-        F.percentile_approx(value, shares, QUANTILE_ACCURACY).alias("estimates"),
+    values = rows.select(*groups, nan_to_null(F.col(column).cast("double")).alias("value"))
+    lanes = _by_lane(values, *groups).agg(
+        F.count("value").alias("value_count"),
+        F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"),
+    )
+    merged = lanes.groupBy(*groups).agg(
+        or_zero(F.sum("value_count")).alias("value_count"),
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
+    shares = F.lit([point / 100 for point in percent_points])
+    estimates = F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", shares))
     points = F.posexplode(constant(list(percent_points), "array<int>"))
-    return estimated.select("*", points.alias("position", "percent_point")).selectExpr(
-        *groups, "percent_point", "value_count", "estimates[position] AS estimate"
+    return (
+        merged.withColumn("estimates", estimates)
+        .select("*", points.alias("position", "percent_point"))
+        .selectExpr(*groups, "percent_point", "value_count", "estimates[position] AS estimate")
     )
 
 
@@ -49,7 +60,7 @@ def approx_monthly_entities(lines: DataFrame) -> DataFrame:
     their estimate depends on the set of ids alone, not on repeats or on how tasks were merged.
     """
     entities = ("client", "product", "branch")
-    monthly = lines.groupBy(F.trunc("date_order", "month").alias("month")).agg(
+    monthly = _by_lane(lines.withColumn("month", F.trunc("date_order", "month")), "month").agg(
         F.count("*").alias("line_count"),
         *[F.theta_sketch_agg(f"{name}_id", THETA_SIZE_LOG2).alias(name) for name in entities],
     )
@@ -66,28 +77,42 @@ def approx_monthly_entities(lines: DataFrame) -> DataFrame:
     )
 
 
-def approx_frequent_entities(
-    lines: DataFrame, columns: Sequence[str] = ENTITY_COLUMNS, min_share: float = 0.01
-) -> DataFrame:
-    """The ids that are on at least ``min_share`` of the lines, with estimated line counts.
+def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
+    """Each ``value`` on at least ``min_share`` of a column's non-null rows, with an ``estimate``.
 
     None is missed, and none with less than half that share is reported: the sketch tracks enough
-    ids to keep its error far below a quarter of the share, and the cut is made at three quarters.
+    values to keep its error below a tenth of the share, and the cut is made at three quarters.
     """
     reported, tracked = round(2 / min_share), round(40 / min_share)
+    lanes = _by_lane(rows.where(F.isnotnull(column))).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr(f"approx_top_k_accumulate(`{column}`, {tracked}) AS sketch"),
+    )
+    # Without a grouping key, Spark fails to combine these sketches in a task that has no rows.
+    merged = lanes.groupBy(F.lit("all")).agg(
+        F.expr("sum(row_count) AS row_count"),
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+    )
+    return (
+        merged.selectExpr("row_count", f"inline(approx_top_k_estimate(sketch, {reported}))")
+        .where(F.col("count") >= F.col("row_count") * (0.75 * min_share))
+        .selectExpr("item AS value", "count AS estimate")
+    )
 
-    def frequent_in(column: str) -> DataFrame:
-        sketch = lines.where(F.isnotnull(column)).selectExpr(
-            "count(*) AS lines", f"approx_top_k(`{column}`, {reported}, {tracked}) AS top"
-        )
-        return (
-            sketch.select("lines", F.inline("top"))
-            .where(F.col("count") >= F.col("lines") * (0.75 * min_share))
-            .select(
-                F.lit(column).alias("column_name"),
-                F.col("item").alias("entity_id"),
-                F.col("count").alias("line_estimate"),
-            )
+
+def approx_frequent_entities(
+    lines: DataFrame, columns: Sequence[str], min_share: float = 0.01
+) -> DataFrame:
+    """:func:`frequent_values` of several id columns, named in ``column_name``."""
+    return stack(
+        frequent_values(lines, name, min_share).select(
+            F.lit(name).alias("column_name"),
+            F.expr("value AS entity_id"),
+            F.expr("estimate AS line_estimate"),
         )
+        for name in columns
+    )
+
 
-    return stack(map(frequent_in, columns))
+def _by_lane(rows: DataFrame, *groups: str) -> GroupedData:
+    return rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES).groupBy("_lane", *groups)

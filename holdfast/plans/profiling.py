@@ -92,4 +92,4 @@ def approx_frequent_entities(
 ) -> DataFrame:
     """Find the branches, clients and products that dominate the lines, with estimated counts."""
     lines = DataFolder(spark, data_dir).lines()
-    return sketches.approx_frequent_entities(lines, min_share=min_share)
+    return sketches.approx_frequent_entities(lines, profiling.ENTITY_COLUMNS, min_share)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdfast import schemas
-from holdfast.errors import UnreadableValueError
+from holdfast.errors import SetupError, UnreadableValueError
 from holdfast.functions.text import parse_value, present, split_fields
 from holdfast.operators.joins import lookup_join
 from holdfast.sources import folders
@@ -43,7 +43,7 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``is_header`` and ``line_text`` of text files or of an archive of them."""
+    """The lines of text files or of an archive of them, each with its file and ``is_header``."""
     if is_parquet(spark, path):
         return archived_lines(spark.read.parquet(path))
     return mark_headers(with_file_origin(spark.read.text(path, recursiveFileLookup=True)))
@@ -67,15 +67,31 @@ def with_file_origin(text: DataFrame) -> DataFrame:
 
 
 def mark_headers(text: DataFrame) -> DataFrame:
-    """Find the first line of every file among the rows of :func:`with_file_origin`."""
-    # Row ids depend on how a scan splits the files, so they are fixed before being used twice.
-    numbered = materialize(text.withColumn("row_id", F.monotonically_increasing_id()))
-    firsts = numbered.where("in_first_block").groupBy("file_id").agg(F.min("row_id").alias("first"))
-    return lookup_join(numbered, materialize(firsts), ["file_id"]).selectExpr(
-        "file_id", "file_name", "row_id = first AS is_header", "line_text"
+    """Find the first line of every file among the rows of :func:`with_file_origin`.
+
+    Row ids give the order of lines within one scan but differ between scans. So the first scan
+    notes only a hash of each header, and the few lines with that hash are then told apart.
+    """
+    lines = text.withColumn("line_hash", F.xxhash64("line_text"))
+    hashes = _on_first_lines(_with_row_id(lines), "line_hash", "header_hash")
+    lines = lookup_join(lines, hashes, ["file_id"])
+    suspects = materialize(_with_row_id(lines.where("line_hash = header_hash")))
+    settled = lookup_join(suspects, _on_first_lines(suspects, "row_id", "header_id"), ["file_id"])
+    columns = ["file_id", "file_name", "line_text"]
+    return settled.selectExpr(*columns, "row_id = header_id AS is_header").unionByName(
+        lines.where("line_hash != header_hash").selectExpr(*columns, "false AS is_header")
     )
 
 
+def _with_row_id(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("row_id", F.monotonically_increasing_id())
+
+
+def _on_first_lines(lines: DataFrame, column: str, alias: str) -> DataFrame:
+    firsts = lines.where("in_first_block").groupBy("file_id")
+    return materialize(firsts.agg(F.min_by(column, "row_id").alias(alias)))
+
+
 def parse_lines(text_lines: DataFrame, file_format: FileFormat) -> DataFrame:
     """Give each non-empty line below a header its typed values, or the reason why it has none.
 
@@ -163,7 +179,10 @@ class LoadedFiles:
     file_format: FileFormat
 
     def replace(self, parsed: DataFrame) -> None:
-        """Store the output of :func:`parse_lines` in place of what was there."""
+        """Store the output of :func:`parse_lines` in place of an earlier load, and nothing else."""
+        for name in folders.list_names(self.spark, self.path):
+            if not name.startswith(("status=", "_", ".")):
+                raise SetupError(f"{self.path} holds {name}, which is not part of an earlier load")
         parsed.write.option("partitionOverwriteMode", "static").parquet(
             self.path, mode="overwrite", partitionBy="status"
         )

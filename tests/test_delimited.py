@@ -67,6 +67,13 @@ def test_a_second_load_replaces_the_first(spark, tmp_path):
     assert_same_rows(loaded.lines().select("client_id", "status"), [(2, "accepted")])
 
 
+def test_a_load_never_replaces_files_that_it_did_not_write(spark, tmp_path):
+    source = sales_folder(tmp_path, [";;;1;;;;"])
+    with pytest.raises(SetupError, match="a.csv"):
+        load_files(spark, source, source, SALES_FILES)
+    assert (tmp_path / "a.csv").exists()
+
+
 def test_a_loaded_table_is_an_input_without_its_quarantine(spark, tmp_path):
     output = str(tmp_path / "out")
     load_files(spark, sales_folder(tmp_path / "in", [";;;1;;;;", "x"]), output, SALES_FILES)

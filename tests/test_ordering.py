@@ -58,6 +58,13 @@ def test_a_large_group_is_spread_over_several_ranges(spark, as_on_a_cluster):
     assert max(size["count"] for size in sizes) < 100
 
 
+def test_identical_rows_are_spread_over_ranges_and_still_numbered(spark, as_on_a_cluster):
+    ordered = in_order(spark.range(0, 400, 1, 8).selectExpr("id DIV 400 AS key"), ["key"])
+    assert ordered.rows.select(F.spark_partition_id()).distinct().count() == 4
+    places = ordered.running_totals(place=F.lit(1)).select("place")
+    assert_same_rows(places, [(place,) for place in range(1, 401)])
+
+
 def test_exact_quantiles_equal_numpy(spark, as_on_a_cluster):
     shares = [0, 0.01, 1 / 3, 0.5, 0.8, 1]
     rows = [(group, float(x * abs(x))) for group, _, x in sample_rows()] + [("single", 4.0)]
