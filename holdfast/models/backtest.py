@@ -86,7 +86,7 @@ class FoldSets:
 
         fits = map_concurrently(self._rows.sparkSession, fit_and_score, range(len(pairs)))
         scored = materialize(stack(scores for _, scores in fits))
-        results = _judge(scored, threshold)
+        results = _test_figures(scored, threshold)
         return [
             Trial(
                 fold,
@@ -185,7 +185,7 @@ def _describe(name: str, fold: Fold, model: ChurnModel) -> dict[str, Any]:
     }
 
 
-def _judge(scored: DataFrame, threshold: float) -> dict[int, dict[str, Any]]:
+def _test_figures(scored: DataFrame, threshold: float) -> dict[int, dict[str, Any]]:
     """The test figures of each trial that has test clients."""
     rankings = scored.selectExpr(
         "trial", "churn", "stack(2, true, preds, false, -double(sales_net)) AS (by_model, preds)"

@@ -21,6 +21,17 @@ from holdfast.workspace import materialize
 MAX_DISCOVERED_CHANNELS = 200
 
 
+def parse_order_date(lines: DataFrame, pattern: str | None = None) -> DataFrame:
+    """Make a date of ``date_order`` in lines that hold it as text or as a timestamp.
+
+    ``pattern`` is a Spark datetime pattern; the default is ISO. Unreadable text fails the job.
+    """
+    given = F.col("date_order")
+    unreadable = F.raise_error(F.concat(F.lit("unreadable order date: "), given.cast("string")))
+    parsed = F.coalesce(F.try_to_date(given, pattern), F.when(given.isNotNull(), unreadable))
+    return lines.withColumn("date_order", parsed)
+
+
 def before_cutoff(lines: DataFrame, cutoff: date | None) -> DataFrame:
     """The lines ordered strictly before ``cutoff``; all lines if there is none."""
     return lines if cutoff is None else lines.where(F.col("date_order") < cutoff)

@@ -27,3 +27,9 @@ def as_long_table(rows: DataFrame, columns: Sequence[str], ids: Sequence[str] =
 def report_rows(rows: DataFrame, reports: Iterable[Column]) -> DataFrame:
     """Aggregate a table once into several rows, each given as a struct of aggregates."""
     return rows.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
+
+
+def spread_over_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a scan that has fewer splits than there are cores, ahead of costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() < cores else scan

@@ -3,7 +3,7 @@
 from holdfast.plans.features_sql import LINE_COLUMNS, TRAIN_TEST_SETS
 
 # One row per line of ``{archive}`` and column of ``{columns}``, with the field's text and faults.
-JUDGED_FIELDS = r"""
+CHECKED_FIELDS = r"""
 WITH split_lines AS (
     SELECT *, CASE WHEN regexp_full_match(terminated, '(?:' || pattern || ')*') THEN [
                CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
@@ -45,11 +45,11 @@ SELECT file_name, line_no, line_text, name, text, strpos('{columns}', name) AS p
 FROM texts
 """
 
-SALES_FIELDS = JUDGED_FIELDS.format(
+SALES_FIELDS = CHECKED_FIELDS.format(
     archive="transaction_export", separator=";", columns=LINE_COLUMNS
 )
 
-RATING_FIELDS = JUDGED_FIELDS.format(
+RATING_FIELDS = CHECKED_FIELDS.format(
     archive="relation_export", separator=",", columns="client_id, quali_relation"
 )
 

@@ -16,6 +16,7 @@ from holdfast import schemas
 from holdfast.errors import SetupError, UnreadableValueError
 from holdfast.functions.text import parse_value, present, split_fields
 from holdfast.operators.joins import lookup_join
+from holdfast.operators.reshape import spread_over_cores
 from holdfast.sources import folders
 from holdfast.sources.results import read_stored
 from holdfast.workspace import materialize
@@ -37,9 +38,10 @@ REJECTION_COLUMNS = ("line_text", "reason", "bad_column")
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Tell a Parquet table from text files by the name of the path or of a file in it."""
-    if str(path).rstrip("/").endswith(".parquet"):
-        return True
-    return (folders.first_data_file(spark, path) or "").endswith(".parquet")
+    file_name = folders.first_data_file(spark, path)
+    if file_name is None:
+        raise SetupError(f"there are no files at {path}")
+    return file_name.endswith(".parquet") or path.rstrip("/").endswith(".parquet")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -51,7 +53,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def archived_lines(archive: DataFrame) -> DataFrame:
     """The text lines of files that are kept as a table of numbered lines."""
-    return schemas.conform(archive, schemas.FILE_ARCHIVE, "file archive").selectExpr(
+    archive = schemas.conform(archive, schemas.FILE_ARCHIVE, "file archive")
+    return spread_over_cores(archive, "file_name", "line_no").selectExpr(
         "file_name AS file_id", "file_name", "line_no = 1 AS is_header", "line_text"
     )
 
@@ -116,7 +119,7 @@ def parse_lines(text_lines: DataFrame, file_format: FileFormat) -> DataFrame:
             for column in file_format.schema
         }
     )
-    judged = values.withColumn("unfit", _first_unfit_column(names)).withColumn(
+    checked = values.withColumn("unfit", _first_unfit_column(names)).withColumn(
         "reason",
         F.expr(
             """CASE WHEN field_count IS NULL THEN 'bad_header'
@@ -124,7 +127,7 @@ def parse_lines(text_lines: DataFrame, file_format: FileFormat) -> DataFrame:
                     WHEN unfit IS NOT NULL THEN 'bad_value' END"""
         ),
     )
-    return judged.selectExpr(
+    return checked.selectExpr(
         "file_name",
         *[f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in names],
         "IF(reason IS NULL, NULL, line_text) AS line_text",

@@ -1,5 +1,6 @@
 """Looking at folders through Spark's own file systems, so that any path Spark reads will do."""
 
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -25,18 +26,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """Name of some file at or below ``path`` that Spark would read, if there is one."""
+    """Name of some file that Spark would read at or below ``path``, which may be a pattern."""
     file_system, location = _locate(spark, path)
-    entries = file_system.listStatusIterator(location)
-    while entries.hasNext():
-        status = entries.next()
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        found = name if status.isFile() else first_data_file(spark, status.getPath().toString())
-        if found:
-            return found
-    return None
+
+    def children(folder: Any) -> Iterator[Any]:
+        entries = file_system.listStatusIterator(folder)
+        while entries.hasNext():
+            yield entries.next()
+
+    def data_files(entries: Iterable[Any]) -> Iterator[str]:
+        for entry in entries:
+            if entry.isFile():
+                yield entry.getPath().getName()
+            else:
+                yield from data_files(filter(_is_visible, children(entry.getPath())))
+
+    return next(data_files(file_system.globStatus(location) or ()), None)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -45,6 +50,10 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def _is_visible(entry: Any) -> bool:
+    return not entry.getPath().getName().startswith(("_", "."))
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,5 +1,6 @@
 """Opening the input tables, whether they come as Parquet or as delimited files."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from holdfast.sources.delimited import (
 )
 from holdfast.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The declared columns of a Parquet table, after checking that it has them.
@@ -45,6 +48,8 @@ def _read_table_or_files(spark: SparkSession, path: str, file_format: FileFormat
         return read_table(spark, path, file_format.schema)
     # Jobs scan their input more than once, so text is parsed into a columnar table first.
     loaded = load_files(spark, path, scratch_folder(spark, "loaded"), file_format)
+    if rejected := loaded.quarantined().count():
+        log.warning("%d lines of %s were set aside in %s", rejected, path, loaded.path)
     return loaded.accepted().drop("file_name")
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from holdfast.sources import folders
 from holdfast.sources.results import empty_table
-from holdfast.workspace import materialize
 
 
 class _Version(NamedTuple):
@@ -58,7 +57,7 @@ class _VersionedTable:
 
 @dataclass(frozen=True)
 class PartitionedTable(_VersionedTable):
-    """Totals that are partitioned by time. A batch rewrites only the partitions that it touches.
+    """Totals partitioned by a date. A batch rewrites only the partitions that it touches.
 
     ``combine`` adds up rows with the table's ``columns`` to one row per key.
     """
@@ -83,15 +82,13 @@ class PartitionedTable(_VersionedTable):
         versions = self._versions()
         if any(version.label == batch for version in versions):
             return False
-        incoming = self.combine(rows)
         if versions:
-            incoming = materialize(incoming)
-            values = incoming.selectExpr(f"string({self.partition_column})").distinct().collect()
+            values = rows.select(self.partition_column).distinct().collect()
             touched = {f"{self.partition_column}={value}" for (value,) in values}
             stored = [path for name, path in self._partitions(versions).items() if name in touched]
-            incoming = self.combine(self._scan(stored).drop("version").unionByName(incoming))
+            rows = self._scan(stored).drop("version").unionByName(rows)
         # Rebalancing gathers a small partition into one file and spreads a large one over many.
-        laid_out = incoming.hint("rebalance", self.partition_column)
+        laid_out = self.combine(rows).hint("rebalance", self.partition_column)
         self._commit(laid_out, _Version(len(versions), batch), [self.partition_column])
         return True
 

@@ -28,16 +28,15 @@ class FileIngestStream(StreamJob):
 
     def updates(self) -> DataFrame:
         if self.archived:
-            return delimited.archived_lines(self.arrivals())
+            return self.arrivals()
         return delimited.with_file_origin(self.spark.readStream.text(self.inbox))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        text_lines = batch if self.archived else delimited.mark_headers(batch)
+        find_headers = delimited.archived_lines if self.archived else delimited.mark_headers
+        parsed = delimited.parse_lines(find_headers(batch), SALES_FILES)
         # Each batch owns one partition of the table, so a repeated batch replaces itself.
         partition = folders.join(self.loaded.path, f"batch={batch_id}")
-        LoadedFiles(self.spark, partition, SALES_FILES).replace(
-            delimited.parse_lines(text_lines, SALES_FILES)
-        )
+        LoadedFiles(self.spark, partition, SALES_FILES).replace(parsed)
 
     def result(self) -> DataFrame:
         """The ledger: per file, what was accepted and rejected, its amount and its dates."""

@@ -1,14 +1,20 @@
 """Loading delimited files. The damaged lines in these tests are made up for them."""
 
+import csv
 import gzip
+from itertools import product
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from holdfast.errors import SetupError, UnreadableValueError
+from holdfast.functions.text import split_fields
+from holdfast.operators.lines import parse_order_date
 from holdfast.plans import ingest
 from holdfast.sources.delimited import RATING_FILES, SALES_FILES, load_files
 from holdfast.sources.inputs import DataFolder, read_relationships, read_transactions
-from tests.builders import session_settings, write_text_files
+from tests.builders import day, session_settings, table, write_text_files
 from tests.comparison import assert_same_rows
 from tests.odd_tables import DAMAGED_LINES, SALES_HEADER, UNUSUAL_LINES, odd_tables
 
@@ -93,3 +99,32 @@ def test_a_strict_load_stops_only_at_an_order_date_and_keeps_the_old_table(spark
 def test_a_missing_input_is_named(spark, tmp_path):
     with pytest.raises(SetupError, match="no input named score_feed"):
         DataFolder(spark, str(tmp_path)).score_feed()
+    with pytest.raises(SetupError, match="no files at"):
+        read_transactions(spark, str(tmp_path / "nowhere"))
+
+
+def test_files_can_be_named_by_a_pattern_and_rejections_are_logged(spark, tmp_path, caplog):
+    sales_folder(tmp_path, [";;;1;;;;", "x"])
+    (tmp_path / "notes.txt").write_text("not\nsales")
+    assert read_transactions(spark, f"{tmp_path}/*.csv").count() == 1
+    assert "1 lines of" in caplog.text
+
+
+def test_order_dates_are_parsed_by_a_pattern_or_fail_the_job(spark):
+    lines = table(spark, "date_order string", [("17/03/2024",), (None,)])
+    assert_same_rows(parse_order_date(lines, "dd/MM/yyyy"), [(day("2024-03-17"),), (None,)])
+    with pytest.raises(SparkRuntimeException, match="unreadable order date: 17/03/2024"):
+        parse_order_date(lines).collect()
+
+
+def test_splitting_agrees_with_the_csv_module_on_every_short_line(spark):
+    def expected(text: str) -> list[str] | None:
+        try:
+            return next(csv.reader([text], delimiter=";", strict=True))
+        except csv.Error:
+            return None
+
+    texts = ["".join(chars) for size in range(1, 8) for chars in product('a;"', repeat=size)]
+    lines = table(spark, "text string", [(text,) for text in texts])
+    split = lines.withColumn("fields", split_fields(F.col("text"), ";"))
+    assert dict(split.collect()) == {text: expected(text) for text in texts}

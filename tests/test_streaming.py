@@ -138,3 +138,9 @@ def test_batches_cover_every_row_once_in_order(spark):
     positions = [(-(2**63),), (0,), (0,), (2**63 - 1,), (None,)]
     batches = split_into_batches(table(spark, "n bigint", positions), F.col("n"))
     assert [batch.collect() for batch in batches] == [positions[:1], positions[1:3], positions[3:]]
+
+
+def test_the_named_ingest_query_also_takes_a_folder_of_files(spark, tmp_path):
+    write_text_files(tmp_path / "transaction_export", [("a", 1, SALES_HEADER), ("a", 2, ";" * 7)])
+    ledger = incremental.stream_file_ingest(spark, str(tmp_path))
+    assert_same_rows(ledger, [("a", 1, 0, 0, None, None)])
