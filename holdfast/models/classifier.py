@@ -131,11 +131,11 @@ def train_classifier(
 def spread_for_fitting(clients: DataFrame, count: int) -> DataFrame:
     """Lay out ``count`` clients for an iterative fit, in a way that depends on them alone.
 
-    Spark ML samples by partition, so a seed repeats a fit only if the layout is repeated too. The
-    tasks grow with the root of the rows, which weighs the cost of launching them in every pass
-    against the work in each: five for 25,000 clients, a thousand for a billion.
+    Spark ML samples by partition, so a seed repeats a fit only if the layout is repeated too.
+    Every pass launches all tasks anew, so their number grows only with the root of the rows until
+    each holds a million.
     """
-    tasks = max(1, math.ceil(math.sqrt(count / 1_000)))
+    tasks = math.ceil(max(1, math.sqrt(count / 10_000), count / 1_000_000))
     return clients.repartition(tasks, "client_id").sortWithinPartitions("client_id")
 
 
