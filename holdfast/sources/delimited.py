@@ -35,6 +35,10 @@ RATING_FILES = FileFormat(",", schemas.RATINGS)
 
 REJECTION_COLUMNS = ("line_text", "reason", "bad_column")
 
+# Tables with a row per file are broadcast up to this measured size, about a million files. It is
+# generous because the alternative is to shuffle all the raw text.
+FILE_TABLE_BYTES = 256 * 1024 * 1024
+
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Tell a Parquet table from text files by the name of the path or of a file in it."""
@@ -77,15 +81,19 @@ def mark_headers(text: DataFrame) -> DataFrame:
     """
     lines = text.withColumn("line_hash", F.xxhash64("line_text"))
     hashes = _on_first_lines(_with_row_id(lines), "line_hash", "header_hash")
-    lines = lookup_join(lines, hashes, ["file_id"])
+    lines = _join_files(lines, hashes)
     suspects = materialize(_with_row_id(lines.where("line_hash = header_hash")))
-    settled = lookup_join(suspects, _on_first_lines(suspects, "row_id", "header_id"), ["file_id"])
+    settled = _join_files(suspects, _on_first_lines(suspects, "row_id", "header_id"))
     columns = ["file_id", "file_name", "line_text"]
     return settled.selectExpr(*columns, "row_id = header_id AS is_header").unionByName(
         lines.where("line_hash != header_hash").selectExpr(*columns, "false AS is_header")
     )
 
 
+def _join_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return lookup_join(lines, files, ["file_id"], broadcast_bytes=FILE_TABLE_BYTES)
+
+
 def _with_row_id(lines: DataFrame) -> DataFrame:
     return lines.withColumn("row_id", F.monotonically_increasing_id())
 
@@ -107,7 +115,7 @@ def parse_lines(text_lines: DataFrame, file_format: FileFormat) -> DataFrame:
     """
     names = file_format.schema.names
     body = text_lines.where("NOT is_header AND line_text != ''")
-    fields = lookup_join(body, _layouts(text_lines, file_format), ["file_id"]).withColumn(
+    fields = _join_files(body, _layouts(text_lines, file_format)).withColumn(
         "fields", split_fields(F.col("line_text"), file_format.separator)
     )
     texts = fields.withColumns(

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdfast.operators import joins
 from holdfast.schemas import DELIVERED_LINES
-from holdfast.sources import folders
+from holdfast.sources import delimited, folders
 
 
 def table(spark, schema, rows) -> DataFrame:
@@ -78,7 +78,11 @@ def cluster_conditions(spark):
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    with session_settings(spark, settings), patch.object(joins, "BROADCAST_BYTES", 0):
+    with (
+        session_settings(spark, settings),
+        patch.object(joins, "BROADCAST_BYTES", 0),
+        patch.object(delimited, "FILE_TABLE_BYTES", 0),
+    ):
         yield
 
 
