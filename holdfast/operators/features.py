@@ -97,7 +97,8 @@ def snapshot_features(
     The result is backed by a checkpoint, so it is cheap to read more than once.
     """
     snapshots = sorted(snapshots, key=lambda snapshot: snapshot.cutoff)
-    totals = materialize(_client_totals(lines, snapshots, channels))
+    needed = "nr_orders > 0 OR cadence IS DISTINCT FROM previous_cadence"
+    totals = materialize(_client_totals(lines, snapshots, channels).where(needed))
     mean_cadence = constant(_mean_cadences(totals, len(snapshots)), "array<double>")
     features = _active_clients(totals, snapshots).withColumns(
         {
