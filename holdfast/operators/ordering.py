@@ -25,6 +25,7 @@ class OrderedRows:
 
     rows: DataFrame
     groups: tuple[str, ...]
+    ranges: int
 
     def running_totals(self, **terms: Column) -> DataFrame:
         """Add for each term its sum up to and including each row, and over the row's group.
@@ -81,7 +82,9 @@ class OrderedRows:
             .selectExpr("_piece", *handed_over)
         )
         piece = F.min("_row").over(self._within_piece().rowsBetween(*_SO_FAR))
-        rows = self.rows.withColumns({**local, "_piece": piece})
+        # Left to itself the window would hash the ranges, and pile several onto one task.
+        rows = self.rows.repartitionById(self.ranges, "_range")
+        rows = rows.withColumns({**local, "_piece": piece})
         return rows.join(F.broadcast(handovers), "_piece", "left").drop("_piece")
 
 
@@ -97,10 +100,9 @@ def in_order(
     tagged = rows.withColumn("_range", F.spark_partition_id())
     ranged = tagged.repartitionByRange(*keys).sortWithinPartitions(*keys)
     # Range bounds are sampled anew whenever a plan runs; the checkpoint pins them.
-    placed = ranged.withColumns(
-        {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    )
-    return OrderedRows(materialize(placed), tuple(groups))
+    places = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    placed = materialize(ranged.withColumns(places))
+    return OrderedRows(placed, tuple(groups), max(1, placed.rdd.getNumPartitions()))
 
 
 def value_ranks(counts: DataFrame, groups: Sequence[str]) -> DataFrame:

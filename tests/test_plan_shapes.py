@@ -1,6 +1,7 @@
 """Properties of the physical plans that small tables cannot show but large ones depend on."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,7 +57,11 @@ def test_any_number_of_snapshots_takes_one_scan_and_no_join(spark, small_dir, mo
     assert (plan.count("FileScan"), shuffles(plan), plan.count("Join")) == (1, 2, 0)
 
 
-def test_running_totals_shuffle_their_rows_once_after_ordering(spark, as_on_a_cluster):
-    plan = physical_plan(in_order(spark.range(100), ["id"]).running_totals(total=F.col("id")))
-    # The second shuffle is that of the totals per range.
-    assert shuffles(plan) == 2 and "SortMergeJoin" not in plan
+def test_running_totals_shuffle_their_rows_once_and_evenly(spark, as_on_a_cluster):
+    totals = in_order(spark.range(100), ["id"]).running_totals(total=F.col("id"))
+    plan = physical_plan(totals)
+    # The hash shuffle is that of the totals per range.
+    assert (plan.count("Exchange shufflepartitionid"), shuffles(plan)) == (1, 1)
+    assert "SortMergeJoin" not in plan
+    tasks = Counter(row.task for row in totals.withColumn("task", F.spark_partition_id()).collect())
+    assert list(tasks.values()) == [25] * 4
