@@ -6,7 +6,7 @@ A *one-time buyer* has fewer than two purchase days and so no cadence.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import HORIZON_DAYS
@@ -14,16 +14,36 @@ from holdfast.functions.constants import constant_table
 from holdfast.functions.days import BLOCK_DAYS, day_block, distinct_days_in_block, floored_mean_gap
 from holdfast.functions.numbers import MONEY, money_sum, or_zero, ratio
 from holdfast.operators.folds import Snapshot
-from holdfast.operators.lines import before_cutoff, client_purchases, purchase_days, purchase_lines
+from holdfast.operators.lines import before_cutoff, client_purchases, purchase_lines
 from holdfast.operators.ordering import over_summary
 from holdfast.operators.reshape import report_rows
 from holdfast.workspace import materialize
 
 
+def neighbouring_days(lines: DataFrame) -> DataFrame:
+    """Every purchase day of every client, with its ``previous_day`` and its ``next_day``.
+
+    The calendar bounds a client's set of days. Gathering it takes one shuffle, where finding the
+    distinct days and then sorting them in a window takes two.
+    """
+    return (
+        client_purchases(lines)
+        .groupBy("client_id")
+        .agg(F.sort_array(F.collect_set("date_order")).alias("days"))
+        .selectExpr("client_id", "days", "posexplode(days) AS (position, date_order)")
+        .selectExpr(
+            "client_id",
+            "date_order",
+            "get(days, position - 1) AS previous_day",
+            "get(days, position + 1) AS next_day",
+        )
+    )
+
+
 def purchase_gaps(lines: DataFrame) -> DataFrame:
     """Every purchase day of every client, with the days since its previous one."""
-    previous = F.lag("date_order").over(Window.partitionBy("client_id").orderBy("date_order"))
-    return purchase_days(lines).withColumn("gap_days", F.datediff("date_order", previous))
+    gap = F.datediff("date_order", "previous_day")
+    return neighbouring_days(lines).select("client_id", "date_order", gap.alias("gap_days"))
 
 
 def purchase_blocks(lines: DataFrame, block_days: int = BLOCK_DAYS) -> DataFrame:

@@ -7,9 +7,9 @@ from holdfast.config import HORIZON_DAYS
 from holdfast.functions.days import month_number, shift
 from holdfast.functions.lines import ordered_in
 from holdfast.functions.numbers import money_sum, or_zero, ratio
-from holdfast.operators.cadence import merged_blocks, purchase_blocks
+from holdfast.operators.cadence import merged_blocks, neighbouring_days, purchase_blocks
 from holdfast.operators.folds import Snapshot
-from holdfast.operators.lines import before_cutoff, client_purchases, purchase_days
+from holdfast.operators.lines import before_cutoff, client_purchases
 from holdfast.operators.ordering import over_summary
 
 
@@ -144,12 +144,11 @@ def repurchase_survival(lines: DataFrame) -> DataFrame:
     The wait after a client's last purchase is unfinished. It counts as at risk for as long as it
     has lasted; leaving it out would make clients look more loyal than they are.
     """
-    next_day = F.lead("date_order").over(Window.partitionBy("client_id").orderBy("date_order"))
     waits = (
-        purchase_days(lines)
-        .select(
-            F.datediff(next_day, "date_order").alias("gap"),
-            F.when(next_day.isNull(), F.col("date_order")).alias("open_since"),
+        neighbouring_days(lines)
+        .selectExpr(
+            "datediff(next_day, date_order) AS gap",
+            "IF(next_day IS NULL, date_order, NULL) AS open_since",
         )
         .groupBy("gap", "open_since")
         .agg(F.count("*").alias("waits"), F.count("gap").alias("repurchases"))
