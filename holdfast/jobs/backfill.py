@@ -37,7 +37,7 @@ def backfill_features(
     for start in range(0, len(pending), cutoffs_per_pass):
         snapshots = pending[start : start + cutoffs_per_pass]
         features = snapshot_features(lines, snapshots, channels).selectExpr(*schema.names)
-        replace_partitions(features, path, "cutoff")
+        replace_partitions(features.hint("rebalance", "cutoff"), path, "cutoff")
         for cutoff in {snapshot.cutoff for snapshot in snapshots} - done:
             folders.touch(spark, folders.join(markers, cutoff.isoformat()))
     return read_stored(spark, path, schema)

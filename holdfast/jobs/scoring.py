@@ -34,6 +34,7 @@ def refit_and_score(
     horizon: int = HORIZON_DAYS,
     learner: Estimator | None = None,
     channels: Sequence[str] = CHANNELS,
+    threshold: float = SCORE_THRESHOLD,
 ) -> DataFrame:
     """Store a fresh ``model``, and add its scores of today's clients to the table ``scores``.
 
@@ -43,21 +44,22 @@ def refit_and_score(
     fitted, clients = fit_for_today(lines, fold, learner, channels)
     fitted.save(spark, results.locate("model"))
     model = ChurnModel.load(spark, results.locate("model"))
-    return _publish(model, clients, fold.current.cutoff, results)
+    return _publish(flag_at_risk(model.score(clients), threshold), fold.current.cutoff, results)
 
 
-def score_with_stored_model(lines: DataFrame, model_path: str, results: ResultsFolder) -> DataFrame:
+def score_with_stored_model(
+    lines: DataFrame, model_path: str, results: ResultsFolder, threshold: float = SCORE_THRESHOLD
+) -> DataFrame:
     """Add an earlier model's scores of today's clients to the table ``scores``."""
     model = ChurnModel.load(lines.sparkSession, model_path)
     today = newest_fold(lines, model.horizon).current
-    return _publish(model, snapshot_features(lines, [today], model.channels), today.cutoff, results)
+    clients = snapshot_features(lines, [today], model.channels)
+    return _publish(flag_at_risk(model.score(clients), threshold), today.cutoff, results)
 
 
-def _publish(
-    model: ChurnModel, clients: DataFrame, score_date: date, results: ResultsFolder
-) -> DataFrame:
+def _publish(scored: DataFrame, score_date: date, results: ResultsFolder) -> DataFrame:
     """Replace the partition of one ``score_date``, leaving earlier runs alone, and return it."""
-    scores = flag_at_risk(model.score(clients), SCORE_THRESHOLD).selectExpr(
+    scores = scored.selectExpr(
         "client_id", "cutoff AS score_date", "sales_net", "avg_time_purchase", "preds", "at_risk"
     )
     path = results.locate("scores")

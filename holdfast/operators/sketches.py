@@ -14,7 +14,7 @@ from holdfast.functions.numbers import nan_to_null, or_zero
 from holdfast.operators.reshape import stack, with_blank_row
 
 MERGE_LANES = 512
-# A KLL sketch of this size misses a quantile's rank by about 0.02% of the values at worst.
+# A KLL sketch of this size finds a quantile's rank to about 0.02% of the values, 99 times in 100.
 QUANTILE_SKETCH_SIZE = 16_384
 # A theta sketch of 2**14 hashes is exact up to that many ids, and within about 0.8% beyond.
 THETA_SIZE_LOG2 = 14

@@ -36,10 +36,10 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
 
     def data_files(entries: Iterable[Any]) -> Iterator[str]:
         for entry in entries:
-            if entry.isFile():
-                yield entry.getPath().getName()
-            else:
+            if entry.isDirectory():
                 yield from data_files(filter(_is_visible, children(entry.getPath())))
+            elif _is_visible(entry):
+                yield entry.getPath().getName()
 
     return next(data_files(file_system.globStatus(location) or ()), None)
 

@@ -40,7 +40,7 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace the partitions of a Parquet table that ``rows`` fall in, and keep the others."""
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=column)
 
 

@@ -1,4 +1,4 @@
-"""Intermediate results go to the folder that the cluster names, and nowhere else."""
+"""Intermediate results go to the folder that the cluster names, and outlive an executor."""
 
 from types import SimpleNamespace
 
@@ -6,6 +6,7 @@ import pytest
 
 from holdfast.concurrency import map_concurrently
 from holdfast.errors import SetupError
+from holdfast.plans import targeting
 from holdfast.workspace import scratch_folder, shared_folder
 
 
@@ -43,3 +44,15 @@ def test_concurrent_jobs_keep_their_order_and_the_job_description(spark):
     finally:
         context.setJobDescription(None)
     assert seen == [(n, "campaign") for n in range(12)]
+
+
+def test_a_ranking_is_the_same_after_shuffle_output_is_lost(spark, odd_dir, as_on_a_cluster):
+    context, environment = spark._jsc.sc(), spark._jvm.org.apache.spark.SparkEnv.get()
+    first_shuffle = context.newShuffleId()
+    curve = targeting.budget_curve(spark, odd_dir)
+    before = curve.collect()
+    tracker = environment.mapOutputTracker()
+    lost = [n for n in range(first_shuffle, context.newShuffleId()) if tracker.containsShuffle(n)]
+    for shuffle in lost:
+        tracker.unregisterMapOutput(shuffle, 0, environment.blockManager().shuffleServerId())
+    assert lost and sorted(curve.collect()) == sorted(before)
