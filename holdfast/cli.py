@@ -20,6 +20,7 @@ from holdfast.jobs.scoring import refit_and_score, score_with_stored_model
 from holdfast.jobs.studies import profile_transactions, study_threshold
 from holdfast.jobs.training_sets import sets_from_files
 from holdfast.models.classifier import boosted_trees
+from holdfast.operators.lines import discover_channels
 from holdfast.operators.sets import set_sizes
 from holdfast.plans.catalog import named_queries
 from holdfast.session import build_session
@@ -61,7 +62,11 @@ _OPTIONS = {
     "--folds": {"type": int, "default": config.FOLDS},
     "--budget": {"type": int, "default": config.BUDGET},
     "--today": {"action": "store_true", "help": "plan for today's clients, not the held-out ones"},
-    "--channels": {"nargs": "+", "default": config.CHANNELS, "help": "channels that get features"},
+    "--channels": {
+        "nargs": "*",
+        "default": config.CHANNELS,
+        "help": "order channels that get a feature; with no names, all that the lines use",
+    },
     "--trees": {"type": int, "default": config.TREES, "help": "number of boosted trees"},
     "--max-depth": {"type": int, "default": config.MAX_DEPTH, "help": "depth of each tree"},
     "--model": {"help": "score with this stored model instead of fitting one"},
@@ -114,27 +119,26 @@ def _threshold_study(spark: SparkSession, args: argparse.Namespace) -> Report:
 @_command("training-sets", "--input --output --as-of --horizon --channels")
 def _training_sets(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Go from raw sales files to stored train and test sets."""
-    results = ResultsFolder(args.output)
-    sets = sets_from_files(spark, args.input, results, args.as_of, args.horizon, args.channels)
+    results, channels = ResultsFolder(args.output), args.channels or None
+    sets = sets_from_files(spark, args.input, results, args.as_of, args.horizon, channels)
     return {"sets": set_sizes(sets)}
 
 
 @_command("backfill", "--lines --output --horizon --channels --redo")
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Store the features for every first of a month that the table lacks."""
-    lines, table = read_transactions(spark, args.lines), ResultsFolder(args.output)
-    stored = backfill_features(
-        lines, table.locate("features"), args.horizon, args.channels, args.redo
-    )
+    lines, channels = _lines_and_channels(spark, args)
+    table = ResultsFolder(args.output).locate("features")
+    stored = backfill_features(lines, table, args.horizon, channels, args.redo)
     return {"clients per cutoff": stored.groupBy("cutoff").count().orderBy("cutoff")}
 
 
 @_command("backtest", "--lines --output --format --folds --horizon --channels --trees --max-depth")
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Train and judge the classifier on rolling time folds."""
-    lines = read_transactions(spark, args.lines)
+    lines, channels = _lines_and_channels(spark, args)
     learners = {"boosted_trees": boosted_trees(args.trees, args.max_depth)}
-    run = run_backtest(lines, _results(args), args.folds, args.horizon, learners, args.channels)
+    run = run_backtest(lines, _results(args), args.folds, args.horizon, learners, channels)
     return {name: run.tables[name] for name in ("folds", "summary")}
 
 
@@ -144,11 +148,12 @@ def _backtest(spark: SparkSession, args: argparse.Namespace) -> Report:
 )
 def _campaign(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Plan whom to contact within a budget."""
-    ratings, lines = _ratings(spark, args), read_transactions(spark, args.lines)
+    ratings = _ratings(spark, args)
+    lines, channels = _lines_and_channels(spark, args)
     terms = CampaignTerms(args.budget, args.horizon)
     learner = boosted_trees(args.trees, args.max_depth)
     plan = plan_for_today if args.today else run_campaign
-    tables = plan(lines, ratings, _results(args), terms, learner, args.channels)
+    tables = plan(lines, ratings, _results(args), terms, learner, channels)
     shown = ("confusion", "tier_mix", "value_at_budget", "optimal_budget")
     return {name: tables[name] for name in shown if name in tables}
 
@@ -156,12 +161,13 @@ def _campaign(spark: SparkSession, args: argparse.Namespace) -> Report:
 @_command("score", "--lines --output --model --horizon --channels --trees --max-depth")
 def _score(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Score today's active clients and publish the scores."""
-    lines, results = read_transactions(spark, args.lines), ResultsFolder(args.output)
+    lines, channels = _lines_and_channels(spark, args)
+    results = ResultsFolder(args.output)
     if args.model:
         scores = score_with_stored_model(lines, args.model, results)
     else:
         learner = boosted_trees(args.trees, args.max_depth)
-        scores = refit_and_score(lines, results, args.horizon, learner, args.channels)
+        scores = refit_and_score(lines, results, args.horizon, learner, channels)
     return {"clients": scores.groupBy("score_date", "at_risk").count()}
 
 
@@ -206,6 +212,13 @@ def _results(args: argparse.Namespace) -> ResultsFolder:
     return ResultsFolder(args.output, args.format)
 
 
+def _lines_and_channels(
+    spark: SparkSession, args: argparse.Namespace
+) -> tuple[DataFrame, Sequence[str]]:
+    lines = read_transactions(spark, args.lines)
+    return lines, args.channels or discover_channels(lines)
+
+
 def _ratings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if not args.ratings:
         raise SetupError("this command needs --ratings")

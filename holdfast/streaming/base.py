@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.errors import SetupError
 from holdfast.sources import folders
 
 
@@ -39,6 +40,8 @@ class StreamJob(ABC):
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Poll the inbox at an interval such as ``"5 minutes"``, or just work off what is there."""
+        if not folders.exists(self.spark, self.inbox):
+            raise SetupError(f"the inbox {self.inbox} does not exist")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.updates()

@@ -3,9 +3,10 @@
 import pytest
 
 from holdfast.cli import main
+from holdfast.functions.lines import channel_column
 from holdfast.plans.catalog import named_queries
 from tests.builders import write_text_files
-from tests.odd_tables import odd_tables
+from tests.odd_tables import CHANNELS, odd_tables
 
 SMALL_MODEL = "--trees 2 --max-depth 2"
 
@@ -47,6 +48,26 @@ def test_a_command_stores_its_table(spark, paths, tmp_path, command, stored):
     assert spark.read.parquet(str(tmp_path / stored)).count() > 0
 
 
+@pytest.mark.parametrize(
+    ("command", "stored", "channels"),
+    [
+        ("backfill --lines {lines}", "features", {*CHANNELS} - {None}),
+        # In a file, an empty channel is a missing one; one of the unusual lines adds its own.
+        ("training-sets --input {sales_files}", "sets", {*CHANNELS, 'a;"b"'} - {None, ""}),
+    ],
+)
+def test_channels_can_be_taken_from_the_lines(spark, paths, tmp_path, command, stored, channels):
+    assert main([*command.format(**paths).split(), "--channels", "--output", str(tmp_path)]) == 0
+    columns = spark.read.parquet(str(tmp_path / stored)).columns
+    found = {name for name in columns if name.startswith("channel_")}
+    assert found == set(map(channel_column, channels))
+
+
+def test_a_stream_needs_its_inbox(spark, tmp_path, capsys):
+    assert main(f"stream client-state --inbox {tmp_path}/absent --output {tmp_path}".split()) == 1
+    assert "does not exist" in capsys.readouterr().err
+
+
 def test_a_named_query_can_be_shown_and_saved(spark, paths, tmp_path, capsys):
     arguments = f"query split_dates --data {paths['data']} --save-to {tmp_path} --format csv"
     assert main(arguments.split()) == 0
