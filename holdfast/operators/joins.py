@@ -52,13 +52,30 @@ def lookup_join(
 
 
 def measured_bytes(rows: DataFrame) -> int:
-    """About how much memory a table of numbers, dates and text needs as a hash table."""
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, T.StringType)]
+    """About how much memory a table needs as a hash table."""
     fixed = _ROW_OVERHEAD_BYTES + 8 * len(rows.columns)
-    width = " + ".join([f"{fixed}L", *[f"coalesce(octet_length(`{name}`), 0)" for name in texts]])
+    varying = [_varying_bytes(f"`{field.name}`", field.dataType) for field in rows.schema]
+    width = " + ".join([f"{fixed}L", *varying])
     return rows.selectExpr(f"coalesce(sum({width}), 0)").first()[0]
 
 
+def _varying_bytes(value: str, data_type: T.DataType) -> str:
+    """SQL for the bytes that a value takes beyond its eight-byte slot."""
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, T.ArrayType):
+        element = _varying_bytes("element", data_type.elementType)
+        return f"coalesce(aggregate({value}, 16L, (total, element) -> total + 8 + {element}), 0)"
+    if isinstance(data_type, T.MapType):
+        keys = _varying_bytes(f"map_keys({value})", T.ArrayType(data_type.keyType))
+        values = _varying_bytes(f"map_values({value})", T.ArrayType(data_type.valueType))
+        return f"{keys} + {values}"
+    if isinstance(data_type, T.StructType):
+        fields = [_varying_bytes(f"{value}.`{field.name}`", field.dataType) for field in data_type]
+        return " + ".join([str(8 + 8 * len(fields)), *fields])
+    return "0"
+
+
 def _hot_key_hashes(facts: DataFrame, on: Sequence[str], share: float) -> list[int]:
     """Hashes of the keys, null included, that hold at least ``share`` of the rows."""
     hashes = facts.select(F.xxhash64(*on).alias("key"))

@@ -44,6 +44,13 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
     return next(data_files(file_system.globStatus(location) or ()), None)
 
 
+def create(spark: SparkSession, folder: str) -> str:
+    """Make a folder, with any missing parents, and return its full URI."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file; it is an error if the file is already there."""
     file_system, location = _locate(spark, path)
