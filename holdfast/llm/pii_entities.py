@@ -167,7 +167,7 @@ DETECTORS = (
 
 _WORD = re.compile(r"[^\W\d_]+(?:['’-][^\W\d_]{2,})*")
 # Russian surnames whose feminine form adds one letter.
-_FEMININE_SURNAME = re.compile("(?<=ов|ев|ин)а$")
+FEMININE_ENDING = re.compile("(?<=ов|ев|ин)а$")
 
 
 def find_mentions(text: str, detectors: list[Detector], names: bool) -> list[Mention]:
@@ -201,10 +201,10 @@ def _people(text: str) -> Iterator[Mention]:
         for name in parts[:-1]:
             entities.setdefault(name, (f"given_name_{GENDER_OF.get(name, gender)}", name))
         for surname in parts[-1:]:
-            entities.setdefault(surname, ("surname", _FEMININE_SURNAME.sub("", surname)))
+            entities.setdefault(surname, ("surname", FEMININE_ENDING.sub("", surname)))
     for word in words:
-        if entity := entities.get(name := word[0].lower()):
-            yield Mention(word.start(), word.end() - len(name) + len(entity[1]), *entity)
+        if entity := entities.get(word[0].lower()):
+            yield Mention(*word.span(), *entity)
 
 
 def _following_names(text: str, words: list[re.Match]) -> list[str]:

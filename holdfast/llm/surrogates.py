@@ -13,7 +13,13 @@ from dataclasses import dataclass, field
 from functools import cached_property
 from random import Random
 
-from holdfast.llm.pii_entities import GENDER_OF, GIVEN_NAMES, iban_remainder, luhn_remainder
+from holdfast.llm.pii_entities import (
+    FEMININE_ENDING,
+    GENDER_OF,
+    GIVEN_NAMES,
+    iban_remainder,
+    luhn_remainder,
+)
 
 # From this attempt on, formats that allow it grow, so that a crowded one cannot run out.
 _FIRST_WIDER_ATTEMPT = 3
@@ -67,6 +73,8 @@ def shape_of(kind: str, value: str) -> str:
 
 def spell_like(mention: str, kind: str, surrogate: str) -> str:
     """Write a surrogate with the separators and the case of the mention that it replaces."""
+    if kind == "surname" and (ending := FEMININE_ENDING.search(mention.lower())):
+        surrogate += ending[0]
     if kind in _NAME_KINDS:
         return surrogate.upper() if mention.isupper() else surrogate.capitalize()
     if kind in ("email", "ipv4", "ipv6"):
