@@ -41,9 +41,14 @@ class ChainCRF:
 def fit_chain_crf(
     features: np.ndarray, labels: np.ndarray, lengths: np.ndarray, penalty: float
 ) -> ChainCRF:
-    """Maximise the likelihood of the labels, with an L2 ``penalty`` on standardised weights."""
-    if not len(labels):
-        return ChainCRF(np.zeros((3, features.shape[1])))
+    """Maximise the likelihood of the labels, with an L2 ``penalty`` on standardised weights.
+
+    Unless both labels occur, features tell nothing, and the model has only their smoothed odds.
+    """
+    ones = np.count_nonzero(labels)
+    if ones in (0, len(labels)):
+        odds = (ones + 1) / (len(labels) - ones + 1)
+        return ChainCRF(np.zeros((3, features.shape[1])), float(np.log(odds)))
     centre, spread = features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 0.01
     standardised = (features - centre) / spread
 
