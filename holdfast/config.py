@@ -9,10 +9,15 @@ HORIZON_DAYS = 60
 FOLDS = 5
 # Seed of every fitted model.
 SEED = 0
-# Size of the boosted trees. Every level of every tree costs one pass over the train set.
-TREES = 12
-MAX_DEPTH = 3
+# Most trees of a boosted model, their depth and step, and the thresholds tried per feature.
+TREES = 100
+MAX_DEPTH = 6
 LEARNING_RATE = 0.3
+MAX_BINS = 256
+# Fewest clients in a leaf. Spark's boosting has no penalty that would restrain a smaller one.
+MIN_LEAF_CLIENTS = 20
+# Share of the train clients that decide when a further tree no longer helps.
+VALIDATION_SHARE = 0.2
 # A client is at risk when its churn probability is strictly above this.
 SCORE_THRESHOLD = 0.2
 # Days of history that a client's value rests on, and days that it is projected over.
@@ -27,6 +32,8 @@ MODEL_ACCURACY = 0.78
 BUDGET = 100_000
 # Order channels that get a feature column each.
 CHANNELS = ("counter", "phone", "web", "rep", "edi")
+# When channels are taken from the data, more than this many are free text, and an error.
+MAX_CHANNELS = 200
 
 
 @dataclass(frozen=True)

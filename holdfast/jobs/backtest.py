@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 
-from holdfast.config import CHANNELS, FOLDS, HORIZON_DAYS
+from holdfast.config import CHANNELS, FOLDS, HORIZON_DAYS, SCORE_THRESHOLD
 from holdfast.models.backtest import Trial, backtest, report
 from holdfast.operators.metrics import CONFUSION_CELLS, metric_summary, roc_curve
 from holdfast.sources.results import ResultsFolder
@@ -35,12 +35,15 @@ def run_backtest(
     horizon: int = HORIZON_DAYS,
     learners: dict[str, Estimator] | None = None,
     channels: Sequence[str] = CHANNELS,
+    threshold: float = SCORE_THRESHOLD,
+    baseline: bool = False,
 ) -> BacktestRun:
     """Backtest the classifier, and store the metrics per fold with their mean and spread.
 
-    The newest fold's confusion matrix and ROC curve are stored as well.
+    The newest fold's confusion matrix and ROC curve are stored as well. With ``baseline``, each
+    fold also reports what ranking by sales alone achieves.
     """
-    trials = backtest(lines, folds, horizon, learners, channels)
+    trials = backtest(lines, folds, horizon, learners, channels, threshold, baseline)
     tables = {
         "folds": lambda: report(trials),
         "summary": lambda: metric_summary(report(trials)),

@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame
 from holdfast.concurrency import map_concurrently
 from holdfast.config import CHANNELS, FOLDS, HORIZON_DAYS, SCORE_THRESHOLD
 from holdfast.functions.constants import constant_table
-from holdfast.models.classifier import ChurnModel, boosted_trees, random_forest, train_classifier
+from holdfast.models.classifier import (
+    ChurnModel,
+    boosted_trees,
+    random_forest,
+    train_classifier,
+    tree_count,
+)
 from holdfast.operators.features import SNAPSHOT_COLUMNS, snapshot_features
 from holdfast.operators.folds import Fold, latest_purchase, rolling_folds, snapshots_of
 from holdfast.operators.metrics import CONFUSION_CELLS, evaluate
@@ -72,8 +78,12 @@ class FoldSets:
         learners: Mapping[str, Estimator],
         folds: Sequence[Fold] | None = None,
         threshold: float = SCORE_THRESHOLD,
+        baseline: bool = True,
     ) -> list[Trial]:
-        """Fit each named learner afresh on each fold, side by side, and judge all in one pass."""
+        """Fit each named learner afresh on each fold, side by side, and judge all in one pass.
+
+        With ``baseline``, the test clients are ranked a second time, by their sales alone.
+        """
         pairs = list(product(learners, folds or self.folds))
 
         def fit_and_score(number: int) -> tuple[ChurnModel, DataFrame]:
@@ -86,7 +96,7 @@ class FoldSets:
 
         fits = map_concurrently(self._rows.sparkSession, fit_and_score, range(len(pairs)))
         scored = materialize(stack(scores for _, scores in fits))
-        results = _test_figures(scored, threshold)
+        results = _test_figures(scored, threshold, baseline)
         return [
             Trial(
                 fold,
@@ -115,10 +125,12 @@ def backtest(
     learners: Mapping[str, Estimator] | None = None,
     channels: Sequence[str] = CHANNELS,
     threshold: float = SCORE_THRESHOLD,
+    baseline: bool = True,
 ) -> list[Trial]:
     """Try each learner, by default boosted trees, on rolling folds. The newest fold is first."""
     sets = FoldSets(lines, rolling_folds(lines, folds, horizon), channels)
-    return sets.run_trials(learners or {"boosted_trees": boosted_trees()}, threshold=threshold)
+    learners = learners or {"boosted_trees": boosted_trees()}
+    return sets.run_trials(learners, threshold=threshold, baseline=baseline)
 
 
 def compare_families(
@@ -130,10 +142,15 @@ def compare_families(
 
 
 def compare_horizons(lines: DataFrame, horizons: Sequence[int]) -> list[Trial]:
-    """Try the same learner on the newest fold under several definitions of churn."""
+    """Try the same learner on the newest fold under several definitions of churn.
+
+    It is sized on the train set of the longest horizon, whose labels precede all test periods.
+    """
     today = latest_purchase(lines)
     sets = FoldSets(lines, [Fold(today, horizon) for horizon in dict.fromkeys(horizons)])
-    return sets.run_trials({"boosted_trees": boosted_trees()})
+    earliest_train, _ = sets.of(Fold(today, max(horizons)))
+    learner = boosted_trees(tree_count(earliest_train), stop_early=False)
+    return sets.run_trials({"boosted_trees": learner})
 
 
 def tune(
@@ -144,7 +161,8 @@ def tune(
 ) -> tuple[DataFrame, ChurnModel]:
     """Choose depth and learning rate on the second fold, then judge the winner once on the newest.
 
-    Returns a row per setting and the refitted winner. Ties go to the smaller setting.
+    All settings get the number of trees that suits the second fold's train set. Returns a row per
+    setting and the refitted winner. Ties go to the smaller setting.
     """
     newest, older = rolling_folds(lines, 2, horizon)
     sets = FoldSets(lines, [newest, older])
@@ -152,10 +170,12 @@ def tune(
         {"max_depth": depth, "learning_rate": rate}
         for depth, rate in product(sorted(set(depths)), sorted(set(learning_rates)))
     ]
-    validation = sets.run_trials({str(point): boosted_trees(**point) for point in grid}, [older])
+    trees = tree_count(sets.of(older)[0])
+    learners = {str(point): boosted_trees(trees, **point, stop_early=False) for point in grid}
+    validation = sets.run_trials(learners, [older], baseline=False)
     areas = [trial.figures["auroc"] or 0.0 for trial in validation]
     best = grid[areas.index(max(areas))]
-    (holdout,) = sets.run_trials({"boosted_trees": boosted_trees(**best)}, [newest])
+    (holdout,) = sets.run_trials({"boosted_trees": learners[str(best)]}, [newest], baseline=False)
     rows = [
         {
             **point,
@@ -185,11 +205,12 @@ def _describe(name: str, fold: Fold, model: ChurnModel) -> dict[str, Any]:
     }
 
 
-def _test_figures(scored: DataFrame, threshold: float) -> dict[int, dict[str, Any]]:
+def _test_figures(scored: DataFrame, threshold: float, baseline: bool) -> dict[int, dict[str, Any]]:
     """The test figures of each trial that has test clients."""
     rankings = scored.selectExpr(
         "trial", "churn", "stack(2, true, preds, false, -double(sales_net)) AS (by_model, preds)"
     )
+    rankings = rankings if baseline else rankings.where("by_model")
     results = evaluate(rankings, ["trial", "by_model"], threshold).collect()
     baselines = {row.trial: row.auroc for row in results if not row.by_model}
     return {
@@ -198,7 +219,7 @@ def _test_figures(scored: DataFrame, threshold: float) -> dict[int, dict[str, An
             "test_churned": row.churners,
             "test_churn_rate": row.churners / (row.churners + row.non_churners),
             **{name: row[name] for name in (*CONFUSION_CELLS, "balanced_accuracy", "auroc")},
-            "baseline_auroc": baselines[row.trial],
+            "baseline_auroc": baselines.get(row.trial),
         }
         for row in results
         if row.by_model

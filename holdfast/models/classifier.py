@@ -1,7 +1,6 @@
 """Fitting, storing and applying the churn classifier."""
 
 import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
@@ -12,13 +11,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.config import CHANNELS, HORIZON_DAYS, LEARNING_RATE, MAX_DEPTH, SEED, TREES
+from holdfast import config
+from holdfast.config import CHANNELS, HORIZON_DAYS, SEED
 from holdfast.errors import NotEnoughHistoryError
 from holdfast.functions.constants import constant_table
 from holdfast.operators.features import feature_columns
 from holdfast.sources import folders
 from holdfast.workspace import materialize
 
+# The session setting for the number of tasks of a fit, where a caller does not give one.
+FIT_PARTITIONS_SETTING = "spark.holdfast.fit.partitions"
+
+# Boosting stops at the first tree that lowers the validation loss by less than this share.
+_LEAST_IMPROVEMENT = 0.001
 # Declaring both classes keeps a model two-class when its train set holds only one of them.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Spark ML rejects infinite inputs. Trees only compare values, so clipping them loses nothing.
@@ -26,26 +31,33 @@ _LARGEST_INPUT = 1e300
 
 
 def boosted_trees(
-    trees: int = TREES,
-    max_depth: int = MAX_DEPTH,
-    learning_rate: float = LEARNING_RATE,
+    trees: int = config.TREES,
+    max_depth: int = config.MAX_DEPTH,
+    learning_rate: float = config.LEARNING_RATE,
     seed: int = SEED,
+    stop_early: bool = True,
 ) -> GBTClassifier:
-    """The default learner."""
-    return GBTClassifier(
+    """The default learner. With ``stop_early``, ``trees`` is a ceiling: see :func:`tree_count`."""
+    learner = GBTClassifier(
         maxIter=trees,
         maxDepth=max_depth,
         stepSize=learning_rate,
-        minInstancesPerNode=20,
-        maxBins=64,
+        minInstancesPerNode=config.MIN_LEAF_CLIENTS,
+        maxBins=config.MAX_BINS,
+        validationTol=_LEAST_IMPROVEMENT,
         seed=seed,
     )
+    return learner.setValidationIndicatorCol("validates") if stop_early else learner
 
 
 def random_forest(trees: int = 30, max_depth: int = 6, seed: int = SEED) -> RandomForestClassifier:
     """An alternative learner whose trees all grow in the same passes."""
     return RandomForestClassifier(
-        numTrees=trees, maxDepth=max_depth, minInstancesPerNode=10, maxBins=64, seed=seed
+        numTrees=trees,
+        maxDepth=max_depth,
+        minInstancesPerNode=10,
+        maxBins=config.MAX_BINS,
+        seed=seed,
     )
 
 
@@ -58,6 +70,7 @@ class ChurnModel:
     horizon: int
     train_clients: int
     train_churned: int
+    fit_partitions: int | None = None
 
     @property
     def features(self) -> list[str]:
@@ -99,7 +112,7 @@ class ChurnModel:
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
         """Read a model that :meth:`save` stored."""
         manifest = json.loads(spark.read.text(folders.join(path, "manifest")).first().value)
-        facts = {field.name: manifest[field.name] for field in fields(cls)[1:]}
+        facts = {field.name: manifest.get(field.name) for field in fields(cls)[1:]}
         return cls(PipelineModel.load(folders.join(path, "pipeline")), **facts)
 
 
@@ -108,35 +121,61 @@ def train_classifier(
     learner: Estimator | None = None,
     channels: Sequence[str] = CHANNELS,
     horizon: int = HORIZON_DAYS,
+    fit_partitions: int | None = None,
 ) -> ChurnModel:
     """Fit any probabilistic Spark ML classifier, by default :func:`boosted_trees`, to ``churn``.
 
-    It sees the features only, unscaled and unweighted, with missing values as 0.
+    It sees the features only, unscaled and unweighted, with missing values as 0. Boosted trees that
+    stop early are sized first, and then fitted to all the rows. ``fit_partitions`` is the number
+    of tasks; see :func:`default_fit_partitions`.
     """
-    clients, churned = train.agg(F.count("*"), F.count_if("churn")).first()
+    partitions = fit_partitions or default_fit_partitions(train.sparkSession)
+    assembler, examples = _examples(train, channels, partitions)
+    clients, churned = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     if not clients:
         raise NotEnoughHistoryError("the train set is empty: nobody bought in its feature window")
-    features = feature_columns(channels)
-    assembler = VectorAssembler(inputCols=[f"input_{n}" for n in features], outputCol="features")
-    examples = assembler.transform(_with_inputs(spread_for_fitting(train, clients), features))
-    labelled = examples.select(
-        "features", F.col("churn").cast("double").alias("label", metadata=_BINARY_LABEL)
-    )
-    # A fit plans its input several times and ships that plan with every task of every pass.
-    classifier = (learner or boosted_trees()).copy().fit(materialize(labelled))
-    pipeline = PipelineModel([assembler, classifier])
-    return ChurnModel(pipeline, list(channels), horizon, clients, churned)
+    learner = (learner or boosted_trees()).copy()
+    if isinstance(learner, GBTClassifier) and learner.isSet(learner.validationIndicatorCol):
+        learner.setMaxIter(_useful_trees(learner, examples))
+        learner.clear(learner.validationIndicatorCol)
+    pipeline = PipelineModel([assembler, learner.fit(examples)])
+    return ChurnModel(pipeline, list(channels), horizon, clients, churned, partitions)
+
+
+def tree_count(train: DataFrame, channels: Sequence[str] = CHANNELS) -> int:
+    """How many default trees help a fixed share of the train clients, when fitted to the others."""
+    _, examples = _examples(train, channels, default_fit_partitions(train.sparkSession))
+    return _useful_trees(boosted_trees(), examples)
 
 
-def spread_for_fitting(clients: DataFrame, count: int) -> DataFrame:
-    """Lay out ``count`` clients for an iterative fit, in a way that depends on them alone.
+def default_fit_partitions(spark: SparkSession) -> int:
+    """The setting ``spark.holdfast.fit.partitions``, or else the cores of the cluster."""
+    return int(spark.conf.get(FIT_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))
+
+
+def spread_for_fitting(clients: DataFrame, partitions: int) -> DataFrame:
+    """Lay out clients for an iterative fit, in a way that depends on them and the count alone.
 
     Spark ML samples by partition, so a seed repeats a fit only if the layout is repeated too.
-    Every pass launches all tasks anew, so their number grows only with the root of the rows until
-    each holds a million.
     """
-    tasks = math.ceil(max(1, math.sqrt(count / 10_000), count / 1_000_000))
-    return clients.repartition(tasks, "client_id").sortWithinPartitions("client_id")
+    return clients.repartition(partitions, "client_id").sortWithinPartitions("client_id")
+
+
+def _examples(
+    train: DataFrame, channels: Sequence[str], partitions: int
+) -> tuple[VectorAssembler, DataFrame]:
+    features = feature_columns(channels)
+    assembler = VectorAssembler(inputCols=[f"input_{n}" for n in features], outputCol="features")
+    rows = assembler.transform(_with_inputs(spread_for_fitting(train, partitions), features))
+    label = F.col("churn").cast("double").alias("label", metadata=_BINARY_LABEL)
+    validates = F.expr("pmod(xxhash64(client_id), 1000) / 1000") < config.VALIDATION_SHARE
+    # A fit plans its input several times and ships that plan with every task of every pass.
+    return assembler, materialize(rows.select("features", label, validates.alias("validates")))
+
+
+def _useful_trees(learner: GBTClassifier, examples: DataFrame) -> int:
+    can_validate = examples.selectExpr("any(validates) AND any(NOT validates)").first()[0]
+    return learner.copy().fit(examples).getNumTrees if can_validate else 1
 
 
 def _with_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:

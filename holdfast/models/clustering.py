@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import SEED
-from holdfast.models.classifier import spread_for_fitting
+from holdfast.models.classifier import default_fit_partitions, spread_for_fitting
 from holdfast.operators.sets import churn_counts
 from holdfast.workspace import materialize
 
@@ -21,7 +21,11 @@ MEASURES = {
 
 
 def cluster_clients(
-    features: DataFrame, family_counts: DataFrame, clusters: int = 6, seed: int = SEED
+    features: DataFrame,
+    family_counts: DataFrame,
+    clusters: int = 6,
+    seed: int = SEED,
+    fit_partitions: int | None = None,
 ) -> DataFrame:
     """Give each client of a labelled snapshot its k-means ``cluster_no`` over the ``MEASURES``.
 
@@ -50,7 +54,8 @@ def cluster_clients(
     k_means = KMeans(
         k=clusters, seed=seed, maxIter=100, tol=0.005, solver="row", predictionCol="cluster_no"
     )
-    return k_means.fit(spread_for_fitting(points, count)).transform(points).select(*output)
+    partitions = fit_partitions or default_fit_partitions(features.sparkSession)
+    return k_means.fit(spread_for_fitting(points, partitions)).transform(points).select(*output)
 
 
 def cluster_summary(clustered: DataFrame) -> DataFrame:

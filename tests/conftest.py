@@ -22,6 +22,7 @@ def spark():
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
+            "spark.holdfast.fit.partitions": "2",
             "spark.ui.showConsoleProgress": "false",
         },
     )
