@@ -6,22 +6,73 @@ per block before any shuffle, however many they are.
 """
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from dataclasses import dataclass
+from datetime import date
+from functools import total_ordering
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK_DAYS = 64
 
+# The calendar repeats itself after 400 years, which have this many days.
+_CYCLE_DAYS = 146_097
+_SECONDS_PER_DAY = 86_400
 
-def shift(day: date, days: int) -> date:
-    """The date ``days`` later, or earlier if negative."""
-    return day + timedelta(days=days)
 
+@total_ordering
+@dataclass(frozen=True)
+class OutlyingDay:
+    """A day before year 1 or after year 9999, which Spark can hold but Python's ``date`` cannot.
 
-def first_of_next_month(day: date) -> date:
+    Windows reach such days when a line carries a placeholder such as 9999-12-31.
+    """
+
+    ordinal: int
+
+    def toordinal(self) -> int:
+        return self.ordinal
+
+    def __lt__(self, other: "Day") -> bool:
+        return self.ordinal < other.toordinal()
+
+    def __str__(self) -> str:
+        twin = _within_first_cycle(self)
+        return f"{twin.year + (self.ordinal - 1) // _CYCLE_DAYS * 400:+05d}-{twin:%m-%d}"
+
+
+Day = date | OutlyingDay
+
+
+def shift(day: Day, days: int) -> Day:
+    """The day ``days`` later, or earlier if negative."""
+    ordinal = day.toordinal() + days
+    is_ordinary = date.min.toordinal() <= ordinal <= date.max.toordinal()
+    return date.fromordinal(ordinal) if is_ordinary else OutlyingDay(ordinal)
+
+
+def first_of_next_month(day: Day) -> Day:
     """The first day of the month after the one that holds ``day``."""
-    return shift(day.replace(day=28), 4).replace(day=1)
+    in_next_month = shift(day, 32 - _within_first_cycle(day).day)
+    return shift(in_next_month, 1 - _within_first_cycle(in_next_month).day)
+
+
+def day_literal(day: Day) -> Column:
+    """A day as a constant that filters can push into a scan."""
+    return F.expr(f"DATE '{day}'")
+
+
+def calendar_day(value: Column, data_type: T.DataType, pattern: str | None = None) -> Column:
+    """The day of a date, timestamp or text, whatever the session's time zone; null if unreadable.
+
+    A timestamp with a zone is read in UTC. ``pattern`` is a Spark datetime pattern for text.
+    """
+    if isinstance(data_type, T.TimestampType):
+        return F.date_from_unix_date(F.floor(F.unix_seconds(value) / _SECONDS_PER_DAY).cast("int"))
+    if isinstance(data_type, T.StringType) and pattern:
+        return F.try_to_date(value, pattern)
+    return value.try_cast("date")
 
 
 def day_block(day: Column | str, block_days: int = BLOCK_DAYS) -> Column:
@@ -36,7 +87,7 @@ def distinct_days_in_block(day: Column | str) -> Column:
     return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))
 
 
-def period_number(day: str, boundaries: Sequence[date]) -> Column:
+def period_number(day: str, boundaries: Sequence[Day]) -> Column:
     """How many of the ascending ``boundaries`` lie on or before the day, by binary search."""
 
     def search(low: int, high: int) -> str:
@@ -44,7 +95,7 @@ def period_number(day: str, boundaries: Sequence[date]) -> Column:
             return str(low)
         middle = (low + high) // 2
         earlier, later = search(low, middle), search(middle + 1, high)
-        return f"IF({day} < DATE '{boundaries[middle].isoformat()}', {earlier}, {later})"
+        return f"IF({day} < DATE '{boundaries[middle]}', {earlier}, {later})"
 
     return F.expr(search(0, len(boundaries)))
 
@@ -60,3 +111,7 @@ def floored_mean_gap(first: Column | str, last: Column | str, days: Column) -> C
 def month_number(day: Column | str) -> Column:
     """Months since January of year 0, so that differences count calendar months."""
     return F.year(day) * 12 + F.month(day) - 1
+
+
+def _within_first_cycle(day: Day) -> date:
+    return date.fromordinal((day.toordinal() - 1) % _CYCLE_DAYS + 1)

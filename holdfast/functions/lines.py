@@ -3,11 +3,12 @@
 import re
 import zlib
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from holdfast.functions.days import Day, day_literal
+
 
 def is_purchase() -> Column:
     """A positive amount. A zero or missing amount is neither a purchase nor a return."""
@@ -24,10 +25,10 @@ def is_attributed() -> Column:
     return F.expr("client_id IS NOT NULL AND date_order IS NOT NULL")
 
 
-def ordered_in(start: date, end: date) -> Column:
+def ordered_in(start: Day, end: Day) -> Column:
     """The order date lies in the half-open range ``[start, end)``."""
     day = F.col("date_order")
-    return (day >= start) & (day < end)
+    return (day >= day_literal(start)) & (day < day_literal(end))
 
 
 def units() -> Column:

@@ -30,16 +30,16 @@ def backfill_features(
     """
     spark, schema = lines.sparkSession, feature_schema(channels)
     markers = _marker_folder(spark, path, horizon, channels)
-    done = {date.fromisoformat(name) for name in folders.list_names(spark, markers)}
-    settled = done.difference(redo)
-    pending = [s for s in monthly_snapshots(lines, horizon) if s.cutoff not in settled]
+    done = set(folders.list_names(spark, markers))
+    settled = done.difference(map(str, redo))
+    pending = [s for s in monthly_snapshots(lines, horizon) if str(s.cutoff) not in settled]
 
     for start in range(0, len(pending), cutoffs_per_pass):
         snapshots = pending[start : start + cutoffs_per_pass]
         features = snapshot_features(lines, snapshots, channels).selectExpr(*schema.names)
         replace_partitions(features.hint("rebalance", "cutoff"), path, "cutoff")
-        for cutoff in {snapshot.cutoff for snapshot in snapshots} - done:
-            folders.touch(spark, folders.join(markers, cutoff.isoformat()))
+        for cutoff in {str(snapshot.cutoff) for snapshot in snapshots} - done:
+            folders.touch(spark, folders.join(markers, cutoff))
     return read_stored(spark, path, schema)
 
 

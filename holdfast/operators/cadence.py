@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from holdfast.config import HORIZON_DAYS
 from holdfast.functions.constants import constant_table
-from holdfast.functions.days import BLOCK_DAYS, day_block, distinct_days_in_block, floored_mean_gap
+from holdfast.functions.days import (
+    BLOCK_DAYS,
+    day_block,
+    day_literal,
+    distinct_days_in_block,
+    floored_mean_gap,
+)
 from holdfast.functions.numbers import MONEY, money_sum, or_zero, ratio
 from holdfast.operators.folds import Snapshot
 from holdfast.operators.lines import before_cutoff, client_purchases, purchase_lines
@@ -98,7 +104,7 @@ def cadence_at(lines: DataFrame, snapshot: Snapshot) -> DataFrame:
     buyers = client_cadence(before_cutoff(lines, snapshot.cutoff))
     return (
         impute_cadence(buyers.select("client_id", "purchase_days", "cadence", "last_day"))
-        .where(F.col("last_day") >= snapshot.window_start)
+        .where(F.col("last_day") >= day_literal(snapshot.window_start))
         .drop("last_day")
     )
 

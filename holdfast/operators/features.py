@@ -22,7 +22,9 @@ from pyspark.sql import types as T
 from holdfast.config import CHANNELS, HORIZON_DAYS
 from holdfast.functions.constants import constant
 from holdfast.functions.days import (
+    Day,
     day_block,
+    day_literal,
     distinct_days_in_block,
     floored_mean_gap,
     period_number,
@@ -118,7 +120,7 @@ def snapshot_features(
 def snapshot_labels(lines: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     """The rows and labels of :func:`snapshot_features`, without the cost of the features."""
     snapshots = sorted(snapshots, key=lambda snapshot: snapshot.cutoff)
-    earliest = min(snapshot.window_start for snapshot in snapshots)
+    earliest = day_literal(min(snapshot.window_start for snapshot in snapshots))
     totals = _client_totals(lines.where(F.col("date_order") >= earliest), snapshots, channels=())
     return _active_clients(totals, snapshots).select(
         *SNAPSHOT_COLUMNS, "client_id", "cutoff", "churn"
@@ -159,7 +161,7 @@ def _client_totals(
 
 
 def _period_totals(
-    lines: DataFrame, boundaries: Sequence[date], channels: Sequence[str]
+    lines: DataFrame, boundaries: Sequence[Day], channels: Sequence[str]
 ) -> DataFrame:
     """Totals per client and period, with long periods split so that their days can be counted."""
     purchase_day = F.when(is_purchase(), F.col("date_order"))
@@ -181,7 +183,7 @@ def _period_totals(
     )
 
 
-def _routes(snapshots: Sequence[Snapshot], boundaries: Sequence[date]) -> Column:
+def _routes(snapshots: Sequence[Snapshot], boundaries: Sequence[Day]) -> Column:
     """For each period, the snapshots that use it and what for."""
     routes = []
     for end in boundaries:

@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from holdfast.config import FOLDS, HORIZON_DAYS
 from holdfast.errors import NotEnoughHistoryError
-from holdfast.functions.days import first_of_next_month, shift
+from holdfast.functions.days import Day, first_of_next_month, shift
 from holdfast.operators.lines import client_purchases
 
 # Stands in for the latest purchase of lines that hold none. No line is this old, so every period
 # that is derived from it is empty.
-NO_PURCHASE = date(1600, 1, 1)
+NO_PURCHASE = shift(date.min, -1)
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,9 @@ class Snapshot:
     not buy in ``[cutoff, label_end)``; without a ``label_end`` the outcome is still open.
     """
 
-    cutoff: date
+    cutoff: Day
     horizon: int = HORIZON_DAYS
-    label_end: date | None = None
+    label_end: Day | None = None
     fold: int | None = None
     split: str | None = None
 
@@ -45,11 +45,11 @@ class Snapshot:
             raise ValueError(f"the horizon must be at least one day, not {self.horizon}")
 
     @property
-    def window_start(self) -> date:
+    def window_start(self) -> Day:
         return shift(self.cutoff, -self.horizon)
 
     @property
-    def window(self) -> tuple[date, date]:
+    def window(self) -> tuple[Day, Day]:
         return self.window_start, self.cutoff
 
 
@@ -57,7 +57,7 @@ class Snapshot:
 class Fold:
     """A train and a test snapshot that end with the purchases of ``last_purchase``."""
 
-    last_purchase: date
+    last_purchase: Day
     horizon: int = HORIZON_DAYS
     number: int = 0
 
@@ -83,7 +83,7 @@ def snapshots_of(folds: Sequence[Fold]) -> list[Snapshot]:
     return [snapshot for fold in folds for snapshot in (fold.train, fold.test)]
 
 
-def latest_purchase(lines: DataFrame) -> date:
+def latest_purchase(lines: DataFrame) -> Day:
     """The last day on which a known client bought. Later returns do not move it."""
     return client_purchases(lines).agg(F.max("date_order")).first()[0] or NO_PURCHASE
 

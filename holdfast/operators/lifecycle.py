@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.config import HORIZON_DAYS
-from holdfast.functions.days import month_number, shift
+from holdfast.functions.days import day_literal, month_number, shift
 from holdfast.functions.lines import ordered_in
 from holdfast.functions.numbers import money_sum, or_zero, ratio
 from holdfast.operators.cadence import merged_blocks, neighbouring_days, purchase_blocks
@@ -89,7 +89,7 @@ def revenue_bridge(lines: DataFrame, snapshot: Snapshot) -> DataFrame:
         .agg(
             F.sum(F.when(ordered_in(previous_start, snapshot.window_start), amount)).alias("was"),
             F.sum(F.when(ordered_in(*snapshot.window), amount)).alias("now"),
-            F.bool_or(day < previous_start).alias("bought_earlier"),
+            F.bool_or(day < day_literal(previous_start)).alias("bought_earlier"),
         )
     )
     movement = F.expr(

@@ -1,12 +1,13 @@
 """Selecting and encoding sales lines."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.config import MAX_CHANNELS
 from holdfast.errors import SetupError
+from holdfast.functions.days import Day, calendar_day, day_literal
 from holdfast.functions.lines import (
     channel_columns,
     is_attributed,
@@ -17,9 +18,6 @@ from holdfast.functions.lines import (
 from holdfast.operators.joins import lookup_join
 from holdfast.workspace import materialize
 
-# More channels than this cannot sensibly become columns; they are free text that needs a list.
-MAX_DISCOVERED_CHANNELS = 200
-
 
 def parse_order_date(lines: DataFrame, pattern: str | None = None) -> DataFrame:
     """Make a date of ``date_order`` in lines that hold it as text or as a timestamp.
@@ -28,16 +26,16 @@ def parse_order_date(lines: DataFrame, pattern: str | None = None) -> DataFrame:
     """
     given = F.col("date_order")
     unreadable = F.raise_error(F.concat(F.lit("unreadable order date: "), given.cast("string")))
-    parsed = F.coalesce(F.try_to_date(given, pattern), F.when(given.isNotNull(), unreadable))
-    return lines.withColumn("date_order", parsed)
+    parsed = calendar_day(given, lines.schema["date_order"].dataType, pattern)
+    return lines.withColumn("date_order", F.coalesce(parsed, F.when(given.isNotNull(), unreadable)))
 
 
-def before_cutoff(lines: DataFrame, cutoff: date | None) -> DataFrame:
+def before_cutoff(lines: DataFrame, cutoff: Day | None) -> DataFrame:
     """The lines ordered strictly before ``cutoff``; all lines if there is none."""
-    return lines if cutoff is None else lines.where(F.col("date_order") < cutoff)
+    return lines if cutoff is None else lines.where(F.col("date_order") < day_literal(cutoff))
 
 
-def time_window(lines: DataFrame, start: date, end: date) -> DataFrame:
+def time_window(lines: DataFrame, start: Day, end: Day) -> DataFrame:
     """The lines ordered in the half-open range ``[start, end)``."""
     return lines.where(ordered_in(start, end))
 
@@ -72,17 +70,19 @@ def client_universe(lines: DataFrame) -> DataFrame:
     return lines.select("client_id").dropna().distinct()
 
 
-def client_history(lines: DataFrame, clients: DataFrame, cutoff: date) -> DataFrame:
+def client_history(lines: DataFrame, clients: DataFrame, cutoff: Day) -> DataFrame:
     """The lines of the given clients before ``cutoff``. Repeats in ``clients`` do not matter."""
     wanted = materialize(clients.select("client_id").distinct())
     return lookup_join(before_cutoff(lines, cutoff), wanted, ["client_id"], "left_semi")
 
 
-def discover_channels(lines: DataFrame, at_most: int = MAX_DISCOVERED_CHANNELS) -> list[str]:
+def discover_channels(lines: DataFrame, at_most: int = MAX_CHANNELS) -> list[str]:
     """The channels that purchases came by, in order; an error if they are too many for columns."""
     found = purchase_lines(lines).select("order_channel").dropna().distinct().take(at_most + 1)
     if len(found) > at_most:
-        raise SetupError(f"the lines use more than {at_most} channels; list the ones that matter")
+        raise SetupError(
+            f"the lines use more than {at_most} channels; list those that matter or raise the limit"
+        )
     return sorted(row.order_channel for row in found)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.days import day_literal
 from holdfast.functions.numbers import MONEY, money_sum, ratio
 from holdfast.operators.folds import Snapshot
 from holdfast.operators.lines import client_purchases, time_window
@@ -89,7 +90,7 @@ def late_corrections(delivered_lines: DataFrame, snapshot: Snapshot) -> DataFram
 
     Their features were too low on the day. One that ``was_missing`` was not scored at all.
     """
-    known = F.col("load_date") <= snapshot.cutoff
+    known = F.col("load_date") <= day_literal(snapshot.cutoff)
     return (
         time_window(client_purchases(delivered_lines), *snapshot.window)
         .groupBy("client_id")

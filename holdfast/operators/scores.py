@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.config import HORIZON_DAYS, SCORE_THRESHOLD
 from holdfast.functions.constants import constant
-from holdfast.functions.days import period_number, shift
+from holdfast.functions.days import day_literal, period_number, shift
 from holdfast.operators.folds import latest_purchase
 from holdfast.operators.lines import client_purchases, time_window
 from holdfast.operators.metrics import is_at_risk
@@ -32,7 +32,7 @@ def scores_known_on(feed: DataFrame, day: date) -> DataFrame:
     """Each client's score in the latest run up to and including ``day`` that scored it."""
     return (
         valid_scores(feed)
-        .where(F.col("score_date") <= day)
+        .where(F.col("score_date") <= day_literal(day))
         .groupBy("client_id")
         .agg(F.expr("max(struct(score_date, preds)).preds AS preds"))
     )

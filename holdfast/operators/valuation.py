@@ -1,18 +1,18 @@
 """What each active client is worth, and so how much is lost if it churns."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import HORIZON_DAYS, YEAR_DAYS
-from holdfast.functions.days import day_block, distinct_days_in_block, shift
+from holdfast.functions.days import Day, day_block, day_literal, distinct_days_in_block, shift
 from holdfast.functions.lines import is_attributed, is_purchase, ordered_in
-from holdfast.functions.numbers import MONEY, or_zero
+from holdfast.functions.numbers import MONEY, money_sum, or_zero, ratio
 from holdfast.operators.cadence import impute_cadence, with_cadence
 from holdfast.operators.folds import NO_PURCHASE, Fold, Snapshot
 from holdfast.operators.lines import before_cutoff, time_window
+from holdfast.operators.ordering import in_order, over_summary
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,8 @@ class ValuationDates:
 
     fold: Fold
     snapshot: Snapshot
-    history_end: date
-    anchor: date
+    history_end: Day
+    anchor: Day
 
     @classmethod
     def for_today(cls, fold: Fold) -> "ValuationDates":
@@ -59,19 +59,20 @@ def valuation_dates(
         .groupBy("client_id")
         .agg(
             F.max(day).alias("last_line"),
-            F.bool_or(is_purchase() & (day < snapshot.cutoff)).alias("active"),
+            F.bool_or(is_purchase() & (day < day_literal(snapshot.cutoff))).alias("active"),
         )
     )
     anchor = recent.where("active").agg(F.max("last_line")).first()[0]
     return ValuationDates(fold, snapshot, history_end, anchor or NO_PURCHASE)
 
 
-def client_tenure(first_line: Column, anchor: date, year_days: int = YEAR_DAYS) -> Column:
+def client_tenure(first_line: Column, anchor: Day, year_days: int = YEAR_DAYS) -> Column:
     """Days from a client's first line to the anchor: at least one, at most a year."""
-    return F.greatest(F.lit(1), F.least(F.lit(year_days), F.datediff(F.lit(anchor), first_line)))
+    days = F.datediff(day_literal(anchor), first_line)
+    return F.greatest(F.lit(1), F.least(F.lit(year_days), days))
 
 
-def trailing_year_sales(anchor: date, year_days: int = YEAR_DAYS) -> Column:
+def trailing_year_sales(anchor: Day, year_days: int = YEAR_DAYS) -> Column:
     """Aggregate: sales net of returns over the anchor day and the year before it."""
     in_year = ordered_in(shift(anchor, -year_days), shift(anchor, 1))
     return F.sum(F.when(in_year, or_zero("sales_net")))
@@ -86,7 +87,7 @@ def potential_revenue(year_days: int = YEAR_DAYS) -> Column:
 def value_clients(lines: DataFrame, dates: ValuationDates, year_days: int = YEAR_DAYS) -> DataFrame:
     """Tenure, trailing-year sales, cadence and potential revenue of each client of the snapshot."""
     day = F.col("date_order")
-    purchase_day = F.when(is_purchase() & (day < dates.snapshot.cutoff), day)
+    purchase_day = F.when(is_purchase() & (day < day_literal(dates.snapshot.cutoff)), day)
     blocks = (
         before_cutoff(lines.where(is_attributed()), dates.history_end)
         .groupBy("client_id", day_block(day))
@@ -107,7 +108,36 @@ def value_clients(lines: DataFrame, dates: ValuationDates, year_days: int = YEAR
     )
     return (
         impute_cadence(with_cadence(clients))
-        .where(F.col("last_day") >= dates.snapshot.window_start)
+        .where(F.col("last_day") >= day_literal(dates.snapshot.window_start))
         .selectExpr("client_id", "nr_days_client", "sales_last_year", "avg_time_purchase")
         .withColumn("potential_revenue", potential_revenue(year_days))
     )
+
+
+def valuation_hindsight(lines: DataFrame, valued: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Per decile of potential revenue, highest first, what its clients bought in the label period.
+
+    Sales are net of returns. ``captured_share`` is their share in this and all higher deciles.
+    """
+    outcomes = (
+        time_window(lines.where(is_attributed()), snapshot.cutoff, snapshot.label_end)
+        .groupBy("client_id")
+        .agg(money_sum("sales_net").alias("sales"), F.bool_or(is_purchase()).alias("stayed"))
+    )
+    clients = valued.where("potential_revenue IS NOT NULL").select("client_id", "potential_revenue")
+    ranked = in_order(clients, [F.desc("potential_revenue"), "client_id"])
+    sales = F.sum("realised_sales")
+    captured = ratio(sales.over(over_summary("decile")), sales.over(over_summary()))
+    return (
+        ranked.running_totals(place=F.lit(1))
+        .join(outcomes, "client_id", "left")
+        .groupBy(F.expr("int(10 * (place - 1) DIV place_total) + 1").alias("decile"))
+        .agg(
+            F.expr("count(*) AS client_count"),
+            F.expr("count_if(stayed IS NOT TRUE) AS churned"),
+            F.expr("sum(potential_revenue) AS potential_revenue"),
+            money_sum("sales").alias("realised_sales"),
+            F.expr("avg(double(sales)) FILTER (WHERE stayed) AS mean_retained_sales"),
+        )
+        .withColumn("captured_share", captured)
+    )
