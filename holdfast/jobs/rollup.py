@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.days import day_literal
 from holdfast.functions.lines import is_purchase, is_return, units
 from holdfast.functions.numbers import money_sum
 from holdfast.operators.lines import client_activity
@@ -12,30 +13,36 @@ from holdfast.sources.stored_tables import PartitionedTable
 
 _COLUMNS = """
     client_id bigint, date_order date, sales_net decimal(38,4), quantity double,
-    nr_orders bigint, return_count bigint, last_load_date date, order_month date
+    nr_orders bigint, return_count bigint, last_load_date date, order_period date
 """
-_THROUGH = "through-"
+PERIODS = ("day", "week", "month")
 
 
 class DailyRollupTable:
-    """Purchases and returns per client and order date, partitioned by month of order.
+    """Purchases and returns per client and order date, partitioned by ``period`` of order.
 
     A late line adds to the row of its own order date, however old. A merge reads and rewrites only
-    the months that its lines were ordered in.
+    the periods that its lines were ordered in. A table keeps the period that it was started with.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = PartitionedTable(spark, path, _COLUMNS, "order_month", _add_up)
+    def __init__(self, spark: SparkSession, path: str, period: str = "day") -> None:
+        if period not in PERIODS:
+            raise ValueError(f"the period must be one of {PERIODS}, not {period!r}")
+        self.table = PartitionedTable(spark, path, _COLUMNS, "order_period", _add_up)
+        self.period = self.table.facts().get("period", period)
 
     def read(self) -> DataFrame:
         """The rollup of all lines that were merged."""
-        return self.table.read().drop("order_month")
+        return self.table.read().drop("order_period")
 
-    def merge(self, delivered_lines: DataFrame, batch: str) -> bool:
+    def merge(self, delivered_lines: DataFrame, batch: str, **facts: str) -> bool:
         """Add a named batch of lines, unless it was added before; say whether it was new.
 
         Lines have no key and equal ones all count, so only the name can tell a repeat.
         """
+        first_day = F.col("date_order")
+        if self.period != "day":
+            first_day = F.trunc(first_day, self.period)
         rows = client_activity(delivered_lines).select(
             "client_id",
             "date_order",
@@ -44,9 +51,9 @@ class DailyRollupTable:
             is_purchase().cast("bigint").alias("nr_orders"),
             is_return().cast("bigint").alias("return_count"),
             F.col("load_date").alias("last_load_date"),
-            F.trunc("date_order", "month").alias("order_month"),
+            first_day.alias("order_period"),
         )
-        return self.table.merge(rows, batch)
+        return self.table.merge(rows, batch, period=self.period, **facts)
 
     def load_by_month(self, delivered_lines: DataFrame, monthly_from: date) -> None:
         """Merge what was delivered before a date as one batch, then each later month in order.
@@ -55,19 +62,19 @@ class DailyRollupTable:
         was merged. It can thus be repeated after a stop, or once more days have been delivered.
         """
         loaded = F.col("load_date")
-        merged = [name for name in self.table.batches() if name.startswith(_THROUGH)]
         pending = delivered_lines
-        if merged:
-            pending = pending.where(loaded > date.fromisoformat(max(merged).removeprefix(_THROUGH)))
+        if through := self.table.facts().get("through"):
+            pending = pending.where(loaded > day_literal(date.fromisoformat(through)))
         month = F.when(loaded >= monthly_from, F.trunc(loaded, "month"))
         batches = pending.groupBy(month).agg(F.max(loaded).alias("last_day")).collect()
         for last_day in sorted(batch.last_day for batch in batches):
-            self.merge(pending.where(loaded <= last_day), f"{_THROUGH}{last_day}")
-            pending = delivered_lines.where(loaded > last_day)
+            batch = pending.where(loaded <= day_literal(last_day))
+            self.merge(batch, f"through-{last_day}", through=str(last_day))
+            pending = delivered_lines.where(loaded > day_literal(last_day))
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("client_id", "date_order", "order_month").agg(
+    return rows.groupBy("client_id", "date_order", "order_period").agg(
         money_sum("sales_net").alias("sales_net"),
         F.expr("sum(quantity) AS quantity"),
         F.expr("sum(nr_orders) AS nr_orders"),

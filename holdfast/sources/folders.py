@@ -1,6 +1,7 @@
 """Looking at folders through Spark's own file systems, so that any path Spark reads will do."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -51,10 +52,39 @@ def create(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file; it is an error if the file is already there."""
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def touch(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a marker file, which appears whole or not at all; it is an error if it is there."""
+    file_system, location = _locate(spark, path)
+    if not text:
+        file_system.create(location, False).close()
+        return
+    folder, _, name = path.rpartition("/")
+    draft = join(folder, f".{name}.draft")
+    write_text(spark, draft, text)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, in place of an earlier one."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if it is absent."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def _is_visible(entry: Any) -> bool:
@@ -62,5 +92,5 @@ def _is_visible(entry: Any) -> bool:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

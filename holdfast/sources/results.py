@@ -1,5 +1,6 @@
 """Writing result tables and reading them back."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,10 +13,16 @@ from holdfast.operators.reshape import stack
 from holdfast.sources import folders
 from holdfast.workspace import scratch_folder
 
+# Formats whose files hold their own columns and types, even without rows.
+_SELF_DESCRIBING = ("parquet", "orc")
+# Lies beside the files of all other tables, and of partitioned ones.
+_SCHEMA_FILE = "_schema.json"
+
 # Options under which a text format gives back the values that were written.
 _FORMAT_OPTIONS = {
     "csv": {
         "header": "true",
+        "enforceSchema": "false",
         "multiLine": "true",
         "escape": '"',
         "nullValue": r"\N",
@@ -61,10 +68,20 @@ class ResultsFolder:
         rows.write.options(partitionOverwriteMode="static", **options).save(
             self.locate(name), self.file_format, "overwrite", list(partition_by)
         )
-        stored = rows.sparkSession.read.load(
-            self.locate(name), self.file_format, rows.schema, **options
-        )
-        return stored.select(*rows.columns) if partition_by else stored
+        if partition_by or self.file_format not in _SELF_DESCRIBING:
+            schema_file = folders.join(self.locate(name), _SCHEMA_FILE)
+            folders.write_text(rows.sparkSession, schema_file, rows.schema.json())
+        return self.read(rows.sparkSession, name)
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """Open a table by what is stored alone. A CSV header must agree with the stored schema."""
+        reader = spark.read.format(self.file_format)
+        reader = reader.options(**_FORMAT_OPTIONS.get(self.file_format, {}))
+        described = folders.read_text(spark, folders.join(self.locate(name), _SCHEMA_FILE))
+        if described is None:
+            return reader.load(self.locate(name))
+        schema = T.StructType.fromJson(json.loads(described))
+        return reader.schema(schema).load(self.locate(name)).select(*schema.names)
 
     def write_all(
         self, spark: SparkSession, builders: Mapping[str, Callable[[], DataFrame]]

@@ -1,28 +1,39 @@
 """Parquet tables that take changes batch by batch and survive a stop at any moment.
 
 Plain Parquet cannot be updated in place, and overwriting what a job is reading loses it if the job
-dies. So every change is written to a new numbered folder, and counts only once an empty marker
-file names it. Readers never see half a change, and a folder without a marker is written again.
-Each table has one writer at a time. Superseded folders are kept; ``live_folders`` says which ones
-are still read.
+dies. So every change is written to a new numbered folder, and counts only once a marker file of
+that number exists. Readers never see half a change, and a folder without a marker is written again.
+
+The newest marker names all folders that make up the table, so nothing older is ever listed. Each
+table has one writer at a time. Nothing is deleted: ``superseded_folders`` says what may be.
 """
 
+import json
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from dataclasses import asdict, dataclass, field
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from holdfast.errors import SetupError
 from holdfast.sources import folders
 from holdfast.sources.results import empty_table
 
+# Changes are folded into a new full copy once they have grown to this share of it.
+_SHARE_WORTH_FOLDING = 0.25
+
 
-class _Version(NamedTuple):
-    number: int
-    label: str
+@dataclass(frozen=True)
+class _Marker:
+    """A committed version: its ``live`` folders, and ``facts`` that the writer wants to recall."""
+
+    number: int = -1
+    batch: str | None = None
+    live: list[str] = field(default_factory=list)
+    facts: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -31,28 +42,78 @@ class _VersionedTable:
     path: str
     columns: str
 
-    def _versions(self) -> list[_Version]:
-        markers = folders.list_names(self.spark, folders.join(self.path, "_versions"))
-        parts = (marker.partition("-") for marker in markers)
-        return sorted(_Version(int(number), unquote(label)) for number, _, label in parts)
-
-    def _folder(self, number: int) -> str:
-        return folders.join(self.path, f"version={number}")
+    def facts(self) -> dict[str, str]:
+        """The newest value of each fact that was committed with a change."""
+        return self._newest().facts
 
-    def _commit(self, rows: DataFrame, version: _Version, partition_by: Sequence[str] = ()) -> None:
+    def live_folders(self) -> list[str]:
+        """The folders that the current rows are read from."""
+        return [self._locate(name) for name in self._newest().live]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that are no longer read, and may go once earlier readers have finished."""
+        newest, superseded = self._newest(), []
+        live = set(newest.live)
+        partly_live = {name.partition("/")[0] for name in live} - live
+        for version in map(_version_folder, range(newest.number + 1)):
+            if version in partly_live:
+                superseded += [name for name in self._partitions_of(version) if name not in live]
+            elif version not in live:
+                superseded.append(version)
+        return [self._locate(name) for name in superseded]
+
+    def _locate(self, *names: str) -> str:
+        return folders.join(self.path, *names)
+
+    def _marker_file(self, number: int) -> str:
+        return self._locate("_versions", f"{number:06d}.json")
+
+    def _marker(self, number: int) -> _Marker:
+        return _Marker(**json.loads(folders.read_text(self.spark, self._marker_file(number))))
+
+    def _newest(self) -> _Marker:
+        """Markers are numbered without gaps, so bisection finds the last."""
+
+        def is_absent(number: int) -> bool:
+            return not folders.exists(self.spark, self._marker_file(number))
+
+        if is_absent(0):
+            if folders.first_data_file(self.spark, self._locate("_versions")):
+                raise SetupError(f"{self.path} has markers of another layout; build it anew")
+            return _Marker()
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return self._marker(bisect_left(range(beyond), True, beyond // 2 + 1, key=is_absent) - 1)
+
+    def _partitions_of(self, version: str) -> list[str]:
+        names = folders.list_names(self.spark, self._locate(version))
+        return [f"{version}/{name}" for name in names if "=" in name]
+
+    def _write_after(self, last: _Marker, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        version = _version_folder(last.number + 1)
         rows.write.option("partitionOverwriteMode", "static").parquet(
-            self._folder(version.number), mode="overwrite", partitionBy=list(partition_by)
+            self._locate(version), mode="overwrite", partitionBy=list(partition_by)
         )
-        marker = f"{version.number:06d}-{quote(version.label, safe='')}"
-        folders.touch(self.spark, folders.join(self.path, "_versions", marker))
+        return version
+
+    def _commit_after(
+        self, last: _Marker, live: list[str], facts: dict[str, str], batch: str | None = None
+    ) -> None:
+        marker = _Marker(last.number + 1, batch, live, last.facts | facts)
+        folders.touch(self.spark, self._marker_file(marker.number), json.dumps(asdict(marker)))
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+    def _scan(self, names: Sequence[str]) -> DataFrame:
         """The rows below the given folders, with the ``version`` that wrote each."""
         schema = T.StructType.fromDDL(f"{self.columns}, version int")
-        if not paths:
+        if not names:
             return empty_table(self.spark, schema)
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return stored.selectExpr(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*map(self._locate, names)).selectExpr(*schema.names)
+
+
+def _version_folder(number: int) -> str:
+    return f"version={number}"
 
 
 @dataclass(frozen=True)
@@ -67,38 +128,33 @@ class PartitionedTable(_VersionedTable):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._scan(self.live_folders()).drop("version")
+        return self._scan(self._newest().live).drop("version")
 
-    def live_folders(self) -> list[str]:
-        """The newest folder of every partition."""
-        return list(self._partitions(self._versions()).values())
-
-    def batches(self) -> list[str]:
-        """Names of the batches that were merged, in order."""
-        return [version.label for version in self._versions()]
-
-    def merge(self, rows: DataFrame, batch: str) -> bool:
+    def merge(self, rows: DataFrame, batch: str, **facts: str) -> bool:
         """Add a batch, unless one of that name was added before; say whether it was new."""
-        versions = self._versions()
-        if any(version.label == batch for version in versions):
+        last = self._newest()
+        if not self._claim(batch, last):
             return False
-        if versions:
-            values = rows.select(self.partition_column).distinct().collect()
-            touched = {f"{self.partition_column}={value}" for (value,) in values}
-            stored = [path for name, path in self._partitions(versions).items() if name in touched]
-            rows = self._scan(stored).drop("version").unionByName(rows)
+        live = {name.partition("/")[2]: name for name in last.live}
+        if live:
+            values = rows.selectExpr(f"string({self.partition_column})").distinct().collect()
+            touched = live.keys() & {f"{self.partition_column}={value}" for (value,) in values}
+            stored = self._scan([live.pop(partition) for partition in sorted(touched)])
+            rows = stored.drop("version").unionByName(rows)
         # Rebalancing gathers a small partition into one file and spreads a large one over many.
         laid_out = self.combine(rows).hint("rebalance", self.partition_column)
-        self._commit(laid_out, _Version(len(versions), batch), [self.partition_column])
+        version = self._write_after(last, laid_out, [self.partition_column])
+        self._commit_after(last, [*live.values(), *self._partitions_of(version)], facts, batch)
         return True
 
-    def _partitions(self, versions: Sequence[_Version]) -> dict[str, str]:
-        return {
-            name: folders.join(self._folder(version.number), name)
-            for version in versions
-            for name in folders.list_names(self.spark, self._folder(version.number))
-            if name.startswith(f"{self.partition_column}=")
-        }
+    def _claim(self, batch: str, last: _Marker) -> bool:
+        """Note which version a batch is about to become, unless it became the one noted before."""
+        claim = self._locate("_batches", f"batch-{quote(batch, safe='')}")
+        noted = folders.read_text(self.spark, claim)
+        if noted and int(noted) <= last.number and self._marker(int(noted)).batch == batch:
+            return False
+        folders.write_text(self.spark, claim, str(last.number + 1))
+        return True
 
 
 @dataclass(frozen=True)
@@ -107,8 +163,8 @@ class KeyedTable(_VersionedTable):
 
     An upsert writes only the changed rows, and reading picks each key's winner: the row that is
     largest in the ``precedence`` columns, and among those the newest. After ``max_change_sets``
-    upserts, the next one folds everything into a new full copy. A winner that matches the SQL
-    condition ``deleted_when`` takes its key out of the table for good.
+    upserts, the next one folds them into one, and into the full copy only if they have grown large
+    beside it. A winner that matches the SQL condition ``deleted_when`` takes its key out.
     """
 
     key: Sequence[str]
@@ -116,26 +172,26 @@ class KeyedTable(_VersionedTable):
     deleted_when: str = "false"
     max_change_sets: int = 10
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        paths = self.live_folders()
-        stored = self._scan(paths)
-        return stored.drop("version") if len(paths) <= 1 else self._winners(stored)
-
-    def live_folders(self) -> list[str]:
-        """The newest full copy and the changes since."""
-        versions = self._versions()
-        start = max((number for number, label in versions if label == "full"), default=0)
-        return [self._folder(number) for number, _ in versions[start:]]
+    def read(self, select_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``select_keys`` may filter by key columns, ahead of any shuffle."""
+        live = self._newest().live
+        stored = select_keys(self._scan(live))
+        return stored.drop("version") if len(live) <= 1 else self._survivors(stored)
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, **facts: str) -> None:
         """Insert or replace rows. Doing so again with the same rows changes nothing."""
-        number, live = len(self._versions()), self.live_folders()
-        if 0 < len(live) <= self.max_change_sets:
-            self._commit(rows, _Version(number, "changes"))
-        else:
-            everything = self._scan(live).unionByName(rows.withColumn("version", F.lit(number)))
-            self._commit(self._winners(everything), _Version(number, "full"))
+        last = self._newest()
+        kept = last.live
+        if not 0 < len(kept) <= self.max_change_sets:
+            sizes = [folders.size_in_bytes(self.spark, self._locate(name)) for name in kept]
+            kept = kept[:1] if sum(sizes[1:]) < _SHARE_WORTH_FOLDING * sum(sizes[:1]) else []
+            newest = rows.withColumn("version", F.lit(last.number + 1))
+            folded = self._scan(last.live[len(kept) :]).unionByName(newest)
+            rows = self._winners(folded) if kept else self._survivors(folded)
+        self._commit_after(last, [*kept, self._write_after(last, rows)], facts)
+
+    def _survivors(self, rows: DataFrame) -> DataFrame:
+        return self._winners(rows).where(f"NOT ({self.deleted_when})")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         names = [name for name in rows.columns if name != "version"]
@@ -145,5 +201,4 @@ class KeyedTable(_VersionedTable):
             rows.groupBy(*self.key)
             .agg(F.expr(f"max(struct({', '.join(ranking + rest)})) AS winner"))
             .selectExpr(*[name if name in self.key else f"winner.{name}" for name in names])
-            .where(f"NOT ({self.deleted_when})")
         )

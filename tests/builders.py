@@ -95,10 +95,24 @@ def stop_before_marker(number: int):
     """Kill the job when it has written its data and is about to create its n-th marker file."""
     touch, calls = folders.touch, count(1)
 
-    def touch_or_die(spark, path):
+    def touch_or_die(spark, path, text=""):
         if next(calls) == number:
             raise Stopped
-        touch(spark, path)
+        touch(spark, path, text)
+
+    with patch.object(folders, "touch", touch_or_die):
+        yield
+
+
+@contextmanager
+def stop_before_file(name: str):
+    """Kill any job that is about to create the marker file of this name."""
+    touch = folders.touch
+
+    def touch_or_die(spark, path, text=""):
+        if Path(path).name == name:
+            raise Stopped
+        touch(spark, path, text)
 
     with patch.object(folders, "touch", touch_or_die):
         yield

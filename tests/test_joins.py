@@ -37,3 +37,10 @@ def test_hot_and_null_keys_are_spread_over_tasks(facts, lookup, as_on_a_cluster)
 
 def test_long_text_counts_towards_the_size(spark):
     assert measured_bytes(table(spark, "key int, name string", [(1, "é" * 5_000)])) > 10_000
+
+
+@pytest.mark.parametrize(
+    "value", ["sequence(1, 2000)", "array(struct(repeat('x', 10000)))", "map(1, sequence(1, 2000))"]
+)
+def test_nested_values_count_towards_the_size(spark, value):
+    assert measured_bytes(spark.sql(f"SELECT {value} AS value")) > 10_000

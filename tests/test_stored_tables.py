@@ -1,10 +1,13 @@
 """Stored results, and the batch jobs that must be safe to repeat and to resume."""
 
+import shutil
 from datetime import datetime
 from itertools import permutations
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from holdfast.errors import SetupError
 from holdfast.jobs.backfill import backfill_features
@@ -12,6 +15,7 @@ from holdfast.jobs.rating_table import CurrentRatings
 from holdfast.jobs.rollup import DailyRollupTable
 from holdfast.plans import cadence, evaluation, profiling, targeting
 from holdfast.schemas import RATING_EDITS, RATINGS
+from holdfast.sources import folders
 from holdfast.sources.results import ResultsFolder
 from holdfast.sources.stored_tables import KeyedTable
 from tests.builders import Stopped, day, line, lines_table, stop_before_marker, table
@@ -24,10 +28,19 @@ def test_a_result_comes_back_as_it_was_written(spark, tmp_path, file_format):
     rows = lines_table(spark, [line(n, n, 0.0001, 1 / 3, text) for n, text in enumerate(texts)])
     results = ResultsFolder(str(tmp_path / "new" / "folder"), file_format)
     assert_same_rows(results.write("lines", rows), rows)
-    emptied = results.write("lines", rows.limit(0))
+    results.write("lines", rows.limit(0))
+    emptied = ResultsFolder(results.path, file_format).read(spark, "lines")
     assert (emptied.dtypes, emptied.count()) == (rows.dtypes, 0)
 
 
+def test_a_csv_file_that_lost_a_column_is_noticed(spark, tmp_path):
+    results = ResultsFolder(str(tmp_path), "csv")
+    results.write("pairs", table(spark, "a int, b int", []))
+    (tmp_path / "pairs" / "more.csv").write_text("a\n1\n")
+    with pytest.raises(Py4JJavaError, match="CSV header"):
+        results.read(spark, "pairs").collect()
+
+
 def test_published_tables_equal_their_queries_after_two_runs(spark, odd_dir, tmp_path):
     first = targeting.publish_result_tables(spark, odd_dir, output=str(tmp_path)).collect()
     assert_same_rows(targeting.publish_result_tables(spark, odd_dir, output=str(tmp_path)), first)
@@ -68,7 +81,7 @@ def test_a_keyed_table_reads_the_same_before_and_after_folding_its_changes(spark
 
 
 def test_a_merge_rewrites_only_the_months_that_it_touches(spark, tmp_path):
-    rollup = DailyRollupTable(spark, str(tmp_path))
+    rollup = DailyRollupTable(spark, str(tmp_path), "month")
     rollup.merge(lines_table(spark, [line(1, 0), line(1, 40)]), "first")
     late = lines_table(spark, [line(1, 0, loaded=99), line(2, 99, -3)])
     assert rollup.merge(late, "late/one")
@@ -81,7 +94,49 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, tmp_path):
             (2, day(99), 0, 0.0, 0, 1, day(99)),
         ],
     )
-    assert f"{tmp_path}/version=0/order_month=2024-02-01" in rollup.table.live_folders()
+    assert f"{tmp_path}/version=0/order_period=2024-02-01" in rollup.table.live_folders()
+
+
+def test_a_merge_lists_as_little_at_any_age_and_superseded_folders_can_go(spark, tmp_path):
+    rollup, listings = DailyRollupTable(spark, str(tmp_path)), []
+    for number in range(20):
+        with patch.object(folders, "list_names", wraps=folders.list_names) as listed:
+            assert rollup.merge(lines_table(spark, [line(1, 0), line(1, number // 2)]), str(number))
+            rollup.read()
+        listings.append(listed.call_count)
+    assert listings == [1] * 20
+    assert not rollup.merge(lines_table(spark, [line(1, 0)]), "3")
+
+    superseded = rollup.table.superseded_folders()
+    assert f"{tmp_path}/version=3/order_period=2024-01-01" in superseded
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert {str(file.parent) for file in tmp_path.rglob("*.parquet")} == {
+        *rollup.table.live_folders()
+    }
+    expected = [(day(0), 22), *[(day(number), 2) for number in range(1, 10)]]
+    assert_same_rows(rollup.read().select("date_order", "nr_orders"), expected)
+    assert DailyRollupTable(spark, str(tmp_path), "month").period == "day"
+
+
+def test_a_batch_whose_version_went_to_another_is_still_merged(spark, tmp_path):
+    rollup, lines = DailyRollupTable(spark, str(tmp_path)), lines_table(spark, [line(1, 0)])
+    with pytest.raises(Stopped), stop_before_marker(1):
+        rollup.merge(lines, "stopped")
+    assert rollup.merge(lines, "other") and rollup.merge(lines, "stopped")
+    assert rollup.read().first().nr_orders == 2
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, tmp_path):
+    columns = "id bigint, value bigint"
+    stored = KeyedTable(
+        spark, str(tmp_path), columns, ["id"], deleted_when="value < 0", max_change_sets=1
+    )
+    stored.upsert(spark.range(20_000).selectExpr("id", "id AS value"))
+    for change in [(1, -1), (2, 7), (3, 8)]:
+        stored.upsert(table(spark, columns, [change]))
+    assert [Path(folder).name for folder in stored.live_folders()] == ["version=0", "version=3"]
+    assert_same_rows(stored.read().where("id < 5"), [(0, 0), (2, 7), (3, 8), (4, 4)])
 
 
 def test_a_stopped_merge_is_invisible_and_is_done_once_on_resuming(spark, tmp_path):
