@@ -1,5 +1,6 @@
 """Cutting a stored table into the batches in which an incremental job takes it in."""
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -7,16 +8,36 @@ from pyspark.sql import functions as F
 
 BATCHES = 3
 
+# The cuts are chosen among this many distinct positions. They only balance the batches.
+_SAMPLED_POSITIONS = 1000
+
+
+def batch_cuts(rows: DataFrame, position: Column, count: int = BATCHES) -> list[str]:
+    """The positions, as text, at which all batches but the first begin.
+
+    Each batch gets about equally many distinct values of ``position``: a date, number or name.
+    """
+    positions = rows.select(position.alias("position")).dropna().distinct()
+    sample = positions.orderBy(F.xxhash64("position")).limit(_SAMPLED_POSITIONS)
+    values = sorted(row.position for row in sample.collect())
+    places = {len(values) * part // count for part in range(count)} - {0}
+    return [str(values[place]) for place in sorted(places)]
 
-def split_into_batches(rows: DataFrame, position: Column, count: int = BATCHES) -> list[DataFrame]:
-    """Cut a table into equally long spans of an integer ``position``, lowest first.
+
+def cut_at(rows: DataFrame, position: Column, cuts: Sequence[str]) -> list[DataFrame]:
+    """The batches between the cuts, lowest first, each by a filter that a scan can use.
 
     Every row is in exactly one batch, together with all rows of its position. Rows without a
     position are in the last.
     """
-    lowest, highest = rows.agg(F.min(position), F.max(position)).first()
-    if lowest is None:
+    if not cuts:
         return [rows]
-    starts = sorted({lowest + (highest - lowest + 1) * part // count for part in range(count)})
-    earlier = [rows.where(position.between(start, end - 1)) for start, end in pairwise(starts)]
-    return [*earlier, rows.where((position >= starts[-1]) | position.isNull())]
+    starts = [F.lit(cut).cast(rows.select(position).schema[0].dataType) for cut in cuts]
+    between = [(position >= start) & (position < end) for start, end in pairwise(starts)]
+    spans = [position < starts[0], *between, (position >= starts[-1]) | position.isNull()]
+    return [rows.where(span) for span in spans]
+
+
+def split_into_batches(rows: DataFrame, position: Column, count: int = BATCHES) -> list[DataFrame]:
+    """Cut a table into at most ``count`` batches by ascending ``position``."""
+    return cut_at(rows, position, batch_cuts(rows, position, count))

@@ -1,7 +1,8 @@
 """Queries that build a stored table batch by batch, and return it.
 
-The streaming ones replay a stored input through their job's inbox. Give them a new ``output``
-folder; the job that they leave there can then carry on with live deliveries.
+The streaming ones replay a stored input through their job's inbox. Called again with the same
+``output`` folder, they resume where they stopped. The job that they leave there can then carry on
+with live deliveries.
 """
 
 from datetime import date
@@ -10,11 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.config import HORIZON_DAYS
-from holdfast.errors import SetupError
 from holdfast.jobs.rating_table import CurrentRatings
 from holdfast.jobs.rollup import DailyRollupTable
 from holdfast.operators.batches import split_into_batches
-from holdfast.sources import folders
 from holdfast.sources.delimited import is_parquet
 from holdfast.sources.inputs import DataFolder
 from holdfast.sources.results import results_folder
@@ -31,10 +30,14 @@ def daily_rollup_merge(
     data_dir: str,
     *,
     monthly_from: date = date(2025, 9, 1),
+    period: str = "month",
     output: str | None = None,
 ) -> DataFrame:
-    """Keep a stored client-by-day rollup current by merging in each month's deliveries."""
-    rollup = DailyRollupTable(spark, results_folder(spark, output).locate("daily_rollup"))
+    """Keep a stored client-by-day rollup current by merging in each month's deliveries.
+
+    Batches this large suit partitions of a month; for daily ones choose the ``period`` "day".
+    """
+    rollup = DailyRollupTable(spark, results_folder(spark, output).locate("daily_rollup"), period)
     rollup.load_by_month(DataFolder(spark, data_dir).delivered_lines(), monthly_from)
     return rollup.read()
 
@@ -43,7 +46,7 @@ def relationship_upsert(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Keep a stored table of one current rating per client by applying edits and withdrawals."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, output)
     ratings = CurrentRatings(spark, results_folder(spark, output).locate("current_ratings"))
     ratings.start_from(data.ratings())
     for edits in split_into_batches(data.rating_edits(), F.col("update_id")):
@@ -58,8 +61,8 @@ def stream_file_ingest(
     data = DataFolder(spark, data_dir)
     source = data.locate("transaction_export")
     if is_parquet(spark, source):
-        job = FileIngestStream(spark, *_new_stream_folders(spark, output), archived=True)
-        return replay(job, data.sales_file_archive(), F.xxhash64("file_name"))
+        job = FileIngestStream(spark, *_stream_folders(spark, output), archived=True)
+        return replay(job, data.sales_file_archive(), "file_name")
     job = FileIngestStream(spark, source, results_folder(spark, output).path)
     job.catch_up()
     return job.result()
@@ -69,39 +72,36 @@ def stream_client_state(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Keep each client's lifetime totals, last purchase and cadence current from a stream."""
-    job = ClientStateStream(spark, *_new_stream_folders(spark, output))
-    return replay(job, DataFolder(spark, data_dir).delivered_lines(), F.unix_date("load_date"))
+    job = ClientStateStream(spark, *_stream_folders(spark, output))
+    return replay(job, DataFolder(spark, data_dir).delivered_lines(), "load_date")
 
 
 def stream_window_features(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Keep each client's purchases and returns over sliding windows current from a stream."""
-    job = WindowFeatureStream(spark, *_new_stream_folders(spark, output))
-    return replay(job, DataFolder(spark, data_dir).delivered_lines(), F.unix_date("load_date"))
+    job = WindowFeatureStream(spark, *_stream_folders(spark, output))
+    return replay(job, DataFolder(spark, data_dir).delivered_lines(), "load_date")
 
 
 def stream_churn_alerts(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS, output: str | None = None
 ) -> DataFrame:
     """Raise an alert when a client has been silent for the horizon; close it on its return."""
-    job = ChurnAlertStream(spark, *_new_stream_folders(spark, output), horizon)
-    return replay(job, DataFolder(spark, data_dir).delivered_lines(), F.unix_date("load_date"))
+    job = ChurnAlertStream(spark, *_stream_folders(spark, output), horizon)
+    return replay(job, DataFolder(spark, data_dir).delivered_lines(), "load_date")
 
 
 def stream_risk_alerts(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Keep a watch list of rated clients current as high churn scores stream in."""
-    data = DataFolder(spark, data_dir)
-    job = RiskAlertStream(spark, *_new_stream_folders(spark, output), data.ratings())
-    return replay(job, data.score_feed(), F.unix_date("score_date"))
+    data = DataFolder(spark, data_dir, output)
+    job = RiskAlertStream(spark, *_stream_folders(spark, output), data.ratings())
+    return replay(job, data.score_feed(), "score_date")
 
 
-def _new_stream_folders(spark: SparkSession, output: str | None) -> tuple[str, str]:
-    """The inbox and the output folder of a job that has not seen any data yet."""
+def _stream_folders(spark: SparkSession, output: str | None) -> tuple[str, str]:
+    """The inbox and the output folder of a job that is fed by a replay."""
     results = results_folder(spark, output)
-    inbox = results.locate("inbox")
-    if folders.exists(spark, inbox):
-        raise SetupError(f"{inbox} exists; replaying history into it would count it twice")
-    return inbox, results.path
+    return results.locate("inbox"), results.path

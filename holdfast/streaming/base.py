@@ -5,11 +5,14 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from holdfast.errors import SetupError
 from holdfast.sources import folders
 
+# A larger backlog is worked off in several batches, so that a stop loses little work.
+MAX_BATCH_BYTES = 64 * 1024**3
+
 
 class StreamJob(ABC):
     """Reads the files that land in ``inbox`` and keeps tables under ``output`` current.
@@ -25,6 +28,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.inbox = inbox
         self.output = output
+        self.max_batch_bytes = MAX_BATCH_BYTES
 
     @abstractmethod
     def updates(self) -> DataFrame:
@@ -62,4 +66,10 @@ class StreamJob(ABC):
 
     def arrivals(self) -> DataFrame:
         """The Parquet files of the inbox, as a stream with the declared schema."""
-        return self.spark.readStream.schema(self.schema).parquet(self.inbox)
+        return self.reader().schema(self.schema).parquet(self.inbox)
+
+    def reader(self) -> DataStreamReader:
+        """A reader that also looks into subfolders, and takes ``max_batch_bytes`` at a time."""
+        return self.spark.readStream.options(
+            recursiveFileLookup=True, maxBytesPerTrigger=self.max_batch_bytes
+        )

@@ -7,12 +7,13 @@ whatever arrives later. A spell has an ``alert_date`` once the silence after it
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.config import HORIZON_DAYS
-from holdfast.functions.days import shift
+from holdfast.functions.days import day_literal, shift
 from holdfast.operators.cadence import purchase_blocks
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.lines import client_purchases
 from holdfast.schemas import CLIENT_LINES
 from holdfast.sources.stored_tables import KeyedTable
@@ -29,7 +30,8 @@ class ChurnAlertStream(StreamJob):
     """Raises an alert ``horizon`` days after a purchase that no other has followed by then.
 
     The clock is the latest purchase of any client, so a batch also alerts clients that are not in
-    it. Only the rows that a batch changes are written.
+    it. It is committed with the table. A batch shuffles only the spells of its own clients and
+    those that fall due as it moves the clock, and writes only the rows that change.
     """
 
     schema = CLIENT_LINES
@@ -54,22 +56,42 @@ class ChurnAlertStream(StreamJob):
         fresh = purchase_blocks(batch, block_days=self.horizon).selectExpr(
             "client_id", "first_day", "last_day AS last_purchase"
         )
-        known = self.spells.read().selectExpr(
+        fresh = materialize(fresh)
+        latest = fresh.agg(F.max("last_purchase")).first()[0]
+        if latest is None:
+            return
+        previous = date.fromisoformat(self.spells.facts().get("clock", str(latest)))
+        clock = max(previous, latest)
+        buyers = fresh.select("client_id")
+
+        known = self.spells.read(lambda rows: lookup_join(rows, buyers, ["client_id"], "left_semi"))
+        stretches = known.selectExpr(
             "client_id",
             "first_day",
             "last_purchase",
             "struct(first_day, alert_date, won_back_on) AS stored",
-        )
-        stretches = materialize(known.unionByName(fresh, allowMissingColumns=True))
-        clock = stretches.agg(F.max("last_purchase")).first()[0]
-        if clock:
-            self.spells.upsert(_changed_spells(stretches, clock, self.horizon))
+        ).unionByName(fresh, allowMissingColumns=True)
+        changes = _changed_spells(stretches, clock, self.horizon)
+        if clock > previous:
+            changes = changes.unionByName(self._fallen_due(previous, clock, buyers))
+        self.spells.upsert(changes, clock=str(clock))
 
     def result(self) -> DataFrame:
         """One row per alert, with the day on which the client came back if it did."""
         alerts = self.spells.read().where("alert_date IS NOT NULL")
         return alerts.select("client_id", "last_purchase", "alert_date", "won_back_on")
 
+    def _fallen_due(self, previous: date, clock: date, buyers: DataFrame) -> DataFrame:
+        """New alerts for the silent clients whose horizon ran out between the two clocks."""
+        just_due = _is_due(clock, self.horizon) & ~_is_due(previous, self.horizon)
+        spells = self.spells.read(lambda rows: rows.where(just_due))
+        silent = lookup_join(spells, buyers, ["client_id"], "left_anti")
+        return silent.withColumn("alert_date", F.date_add("last_purchase", self.horizon))
+
+
+def _is_due(clock: date, horizon: int) -> Column:
+    return F.col("last_purchase") <= day_literal(shift(clock, -horizon))
+
 
 def _changed_spells(stretches: DataFrame, clock: date, horizon: int) -> DataFrame:
     """Join stored spells and new stretches of purchases into spells; keep what differs from before.
@@ -85,7 +107,7 @@ def _changed_spells(stretches: DataFrame, clock: date, horizon: int) -> DataFram
     newest_first = Window.partitionBy("client_id").orderBy(F.desc("last_purchase"))
     next_start = F.min("first_day").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
     bridged = F.datediff("won_back_on", "last_purchase") <= horizon
-    is_due = F.col("last_purchase") <= shift(clock, -horizon)
+    is_due = _is_due(clock, horizon)
     spells = (
         per_end.withColumn("won_back_on", next_start)
         .withColumn("withdrawn", bridged.eqNullSafe(True))

@@ -29,7 +29,7 @@ class FileIngestStream(StreamJob):
     def updates(self) -> DataFrame:
         if self.archived:
             return self.arrivals()
-        return delimited.with_file_origin(self.spark.readStream.text(self.inbox))
+        return delimited.with_file_origin(self.reader().text(self.inbox))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         find_headers = delimited.archived_lines if self.archived else delimited.mark_headers

@@ -4,18 +4,46 @@ A new job starts with empty tables. Replaying the history through its inbox buil
 same code that will carry on with live deliveries.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
 
-from holdfast.operators.batches import BATCHES, split_into_batches
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.errors import SetupError
+from holdfast.operators.batches import BATCHES, batch_cuts, cut_at
+from holdfast.sources import folders
 from holdfast.streaming.base import StreamJob
 
 
-def replay(job: StreamJob, history: DataFrame, order: Column, batches: int = BATCHES) -> DataFrame:
-    """Deliver all of ``history`` to the job, by ascending integer ``order``; return its result.
+def replay(job: StreamJob, history: DataFrame, order: str, batches: int = BATCHES) -> DataFrame:
+    """Deliver all of ``history`` to the job, by the ascending column ``order``; return its result.
 
-    The job stops after every delivery and resumes from its checkpoint for the next.
+    A stopped replay is finished by calling this again. The cuts between the deliveries are stored
+    first. Each delivery has a fixed folder, is marked once it is whole, and only then is worked
+    off; the job's own checkpoint knows which of its files are done.
     """
-    for delivery in split_into_batches(history, order, batches):
-        delivery.select(*job.schema.names).write.parquet(job.inbox, mode="append")
+    markers = job.locate("replay")
+    delivered = folders.list_names(job.spark, markers)
+    numbered = enumerate(deliveries(job, history, order, batches))
+    parts = {f"history-{number}": rows for number, rows in numbered}
+    pending = [name for name in parts if name not in delivered]
+    for name in pending:
+        parts[name].write.parquet(folders.join(job.inbox, name), mode="overwrite")
+        folders.touch(job.spark, folders.join(markers, name))
+        job.catch_up()
+    if not pending:
         job.catch_up()
     return job.result()
+
+
+def deliveries(
+    job: StreamJob, history: DataFrame, order: str, batches: int = BATCHES
+) -> list[DataFrame]:
+    """The job's columns of the history, cut where the first call for this job cut them."""
+    spark, stored_cuts = job.spark, folders.join(job.locate("replay"), "cuts.json")
+    if not folders.exists(spark, stored_cuts):
+        if folders.exists(spark, job.inbox):
+            raise SetupError(f"{job.inbox} exists; replaying history into it could count it twice")
+        folders.touch(spark, stored_cuts, json.dumps(batch_cuts(history, F.col(order), batches)))
+    cuts = json.loads(folders.read_text(spark, stored_cuts))
+    return [rows.select(*job.schema.names) for rows in cut_at(history, F.col(order), cuts)]

@@ -1,19 +1,35 @@
 """Streaming jobs: their tables after each batch, and after a stop at the worst moment."""
 
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import map_concurrently
 from holdfast.errors import SetupError
 from holdfast.operators.batches import split_into_batches
 from holdfast.plans import incremental, incremental_sql
 from holdfast.sources.inputs import DataFolder
+from holdfast.sources.stored_tables import KeyedTable
+from holdfast.streaming.base import StreamJob
 from holdfast.streaming.churn_alerts import ChurnAlertStream
 from holdfast.streaming.client_state import ClientStateStream
 from holdfast.streaming.file_ingest import FileIngestStream
+from holdfast.streaming.replay import deliveries
 from holdfast.streaming.risk_alerts import RiskAlertStream
 from holdfast.streaming.window_features import WindowFeatureStream
-from tests.builders import Stopped, day, line, lines_table, table, write_text_files
+from tests.builders import (
+    Stopped,
+    day,
+    line,
+    lines_table,
+    physical_plan,
+    stop_before_file,
+    table,
+    write_text_files,
+)
 from tests.comparison import assert_matches_sql, assert_same_rows, open_duckdb
 from tests.odd_tables import SALES_HEADER
 
@@ -28,7 +44,7 @@ def deliver(job, rows) -> None:
     job.catch_up()
 
 
-def stop_after_storing(job) -> None:
+def stop_after_storing(job, catch_up=StreamJob.catch_up) -> None:
     """Run the job so that it dies once its tables are written but before Spark records that."""
     store = job.store
 
@@ -38,7 +54,7 @@ def stop_after_storing(job) -> None:
 
     job.store = store_and_die
     with pytest.raises(StreamingQueryException, match="Stopped"):
-        job.catch_up()
+        catch_up(job)
 
 
 @pytest.mark.parametrize(
@@ -68,6 +84,75 @@ def test_shuffled_deliveries_and_a_stop_change_nothing(
     assert_matches_sql(job.result(), open_duckdb(odd_dir), getattr(incremental_sql, statement))
 
 
+def test_each_named_stream_resumes_its_replay_after_any_stop(spark, odd_dir, tmp_path):
+    names = [name for name in vars(incremental) if name.startswith("stream_")]
+    catch_up = StreamJob.catch_up
+
+    def run(name: str):
+        return getattr(incremental, name)(spark, odd_dir, output=str(tmp_path / name))
+
+    def run_until_stopped(name: str) -> None:
+        with pytest.raises(Stopped):
+            run(name)
+
+    def die_within_the_second_delivery(job) -> None:
+        if not Path(job.inbox, "history-1").exists():
+            return catch_up(job)
+        stop_after_storing(job)
+        raise Stopped
+
+    def die_after_a_delivery(job) -> None:
+        catch_up(job)
+        raise Stopped
+
+    stops = [
+        patch.object(StreamJob, "catch_up", die_after_a_delivery),
+        patch.object(StreamJob, "catch_up", die_within_the_second_delivery),
+        stop_before_file("history-2"),
+    ]
+    for stop in stops:
+        with stop:
+            map_concurrently(spark, run_until_stopped, names)
+    assert len(names) == 5
+    for name, rows in zip(names, map_concurrently(spark, run, names)):
+        assert_matches_sql(rows, open_duckdb(odd_dir), getattr(incremental_sql, name.upper()))
+
+
+def test_the_dates_of_a_delivery_reach_the_scan(spark, small_dir, folders):
+    history = DataFolder(spark, small_dir).delivered_lines()
+    first, middle, last = (
+        physical_plan(rows, "formatted")
+        for rows in deliveries(ClientStateStream(spark, *folders), history, "load_date")
+    )
+    assert all("LessThan(load_date" in plan for plan in (first, middle))
+    assert all("GreaterThanOrEqual(load_date" in plan for plan in (middle, last))
+
+
+@pytest.mark.parametrize("former_clients", [10, 2_000])
+def test_a_small_batch_resolves_few_spells_however_many_are_stored(spark, folders, former_clients):
+    job = ChurnAlertStream(spark, *folders)
+    deliver(job, [line(client, 0) for client in range(100, 100 + former_clients)])
+    deliver(job, [line(1, 100), line(2, 41), line(3, 90)])
+    winners, shuffled = KeyedTable._winners, []
+
+    def count_and_resolve(stored, rows):
+        shuffled.append(rows.count())
+        return winners(stored, rows)
+
+    with patch.object(KeyedTable, "_winners", count_and_resolve):
+        deliver(job, [line(1, 101)])
+    assert shuffled == [1, 1]
+    assert_same_rows(job.result().where("client_id < 100"), [(2, day(41), day(101), None)])
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, folders):
+    job = ClientStateStream(spark, *folders)
+    job.max_batch_bytes = 1
+    lines_table(spark, [line(1, 0)]).coalesce(1).write.parquet(job.inbox)
+    deliver(job, [line(1, 8)])
+    assert (len(job.clients.live_folders()), job.result().first().nr_orders) == (2, 2)
+
+
 def test_alerts_are_raised_closed_corrected_and_withdrawn(spark, folders):
     job = ChurnAlertStream(spark, *folders)
     deliver(job, [line(1, 0), line(2, 59), line(2, 200, -1)])
