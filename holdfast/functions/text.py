@@ -5,6 +5,7 @@ holds those is damaged, so the text is matched against its expected shape before
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ NULL_TOKENS = ("", "NaN", "NA", "NULL")
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
-_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
+_TIME_OF_DAY = " (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_DAY = rf"\A(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:{_TIME_OF_DAY})?\z"
 
 
 def split_fields(line: Column, separator: str) -> Column:
@@ -42,18 +44,33 @@ def present(field: Column) -> Column:
     return F.when(~field.isin(*NULL_TOKENS), field)
 
 
-def parse_day(text: Column) -> Column:
-    """A real ``yyyy-MM-dd`` day, dropping a time of day after it; null for any other text."""
-    return F.when(text.rlike(_DAY), F.substring_index(text, " ", 1).try_cast("date"))
+def parse_day(text: Column, date_formats: Sequence[str] = ()) -> Column:
+    """A real ``yyyy-MM-dd`` day, dropping a time of day after it; null for any other text.
+
+    ``date_formats`` are Spark datetime patterns that the day may have instead.
+    """
+    standard = F.when(text.rlike(_DAY), F.substring_index(text, " ", 1).try_cast("date"))
+    if not date_formats:
+        return standard
+    day_text = F.regexp_replace(text, rf"{_TIME_OF_DAY}\z", "")
+    other = F.coalesce(*[F.try_to_date(day_text, pattern) for pattern in date_formats])
+    return F.coalesce(standard, F.when(F.year(other).between(1, 9999), other))
 
 
-def parse_value(text: Column, data_type: T.DataType) -> Column:
-    """The text as a value of ``data_type``, or null if it does not fit."""
+def parse_value(
+    text: Column, data_type: T.DataType, date_formats: Sequence[str] = (), decimal_mark: str = "."
+) -> Column:
+    """The text as a value of ``data_type``, or null if it does not fit.
+
+    A number may have ``decimal_mark`` in place of its point.
+    """
+    if decimal_mark != "." and isinstance(data_type, T.FractionalType):
+        text = F.replace(text, F.lit(decimal_mark), F.lit("."))
     match data_type:
         case T.StringType():
             return text
         case T.DateType():
-            return parse_day(text)
+            return parse_day(text, date_formats)
         case T.LongType():
             return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
         case T.DecimalType():

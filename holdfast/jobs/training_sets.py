@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.config import CHANNELS, HORIZON_DAYS
+from holdfast.config import CHANNELS, HORIZON_DAYS, MAX_CHANNELS
 from holdfast.operators.lines import before_cutoff, discover_channels
 from holdfast.operators.sets import set_sizes, train_test_sets
-from holdfast.sources.delimited import SALES_FILES, load_files
+from holdfast.sources.delimited import SALES_FILES, FileFormat, load_files
 from holdfast.sources.results import ResultsFolder
 
 log = logging.getLogger(__name__)
@@ -41,14 +41,16 @@ def sets_from_files(
     as_of: date | None = None,
     horizon: int = HORIZON_DAYS,
     channels: Sequence[str] | None = CHANNELS,
+    max_channels: int = MAX_CHANNELS,
+    file_format: FileFormat = SALES_FILES,
 ) -> DataFrame:
     """Load the sales files at ``source`` and store the sets that they give as of a date.
 
     The typed lines and their quarantine go to ``lines``; the sets go to ``sets``, one partition
     per split. ``channels=None`` takes the channels from the lines before the as-of date.
     """
-    loaded = load_files(spark, source, results.locate("lines"), SALES_FILES)
+    loaded = load_files(spark, source, results.locate("lines"), file_format)
     if channels is None:
-        channels = discover_channels(before_cutoff(loaded.accepted(), as_of))
+        channels = discover_channels(before_cutoff(loaded.accepted(), as_of), max_channels)
     sets = prepare_sets(loaded.accepted(), as_of, horizon, channels)
     return results.write("sets", sets, partition_by=["split"])

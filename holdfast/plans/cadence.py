@@ -17,7 +17,7 @@ def churn_threshold_study(
     spark: SparkSession, data_dir: str, *, threshold: int = HORIZON_DAYS, output: str | None = None
 ) -> DataFrame:
     """Store the case for the churn threshold, and return its client and revenue curves."""
-    lines = DataFolder(spark, data_dir).lines()
+    lines = DataFolder(spark, data_dir, output).lines()
     return study_threshold(lines, results_folder(spark, output), threshold)["cadence_curves"]
 
 

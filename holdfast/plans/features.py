@@ -170,7 +170,7 @@ def monthly_feature_backfill(
 ) -> DataFrame:
     """Store the churn features as they stood on the first of every month."""
     table = results_folder(spark, output).locate("features")
-    return backfill_features(DataFolder(spark, data_dir).lines(), table, horizon)
+    return backfill_features(DataFolder(spark, data_dir, output).lines(), table, horizon)
 
 
 def feature_drift(spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS) -> DataFrame:

@@ -4,15 +4,42 @@
 archive of their lines.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.jobs.training_sets import sets_from_files
-from holdfast.sources.delimited import RATING_FILES, SALES_FILES, LoadedFiles, load_files
+from holdfast.operators.joins import lookup_join
+from holdfast.sources.conforming import conform_sales
+from holdfast.sources.delimited import (
+    RATING_FILES,
+    SALES_FILES,
+    FileFormat,
+    LoadedFiles,
+    load_files,
+)
 from holdfast.sources.inputs import DataFolder
+from holdfast.sources.recovery import recover_lines
 from holdfast.sources.results import results_folder
 
+# The other spellings that branch offices use in their exports.
+BRANCH_EXPORTS = replace(
+    SALES_FILES, date_formats=["dd/MM/yyyy"], decimal_mark=",", other_names={"account": "client_id"}
+)
+
+# Where a warehouse's order lines and orders hold each column of the sales lines.
+WAREHOUSE_COLUMNS = {
+    "date_order": "o_orderdate",
+    "date_invoice": "l_shipdate",
+    "product_id": "l_partkey",
+    "client_id": "o_custkey",
+    "sales_net": "IF(l_returnflag = 'R', -l_extendedprice, l_extendedprice)",
+    "quantity": "l_quantity",
+    "order_channel": "NULL",
+    "branch_id": "l_suppkey",
+}
+
 
 def ingest_transaction_files(
     spark: SparkSession, data_dir: str, *, strict: bool = False, output: str | None = None
@@ -31,6 +58,30 @@ def rejected_transaction_lines(
     return _load_sales(spark, data_dir, output, strict=False).quarantined()
 
 
+def recover_rejected_lines(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    lenient_format: FileFormat = BRANCH_EXPORTS,
+    output: str | None = None,
+) -> DataFrame:
+    """Load the quarantined lines that only had another date format, decimal mark or column name."""
+    return recover_lines(_load_sales(spark, data_dir, output, strict=False), lenient_format)
+
+
+def conform_sales_table(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Turn a warehouse's ``lineitem`` and ``orders`` tables into typed sales lines."""
+    data = DataFolder(spark, data_dir)
+    orders = spark.read.parquet(data.locate("orders"))
+    orders = orders.selectExpr("o_orderkey AS l_orderkey", "o_orderdate", "o_custkey")
+    rows = lookup_join(spark.read.parquet(data.locate("lineitem")), orders, ["l_orderkey"])
+    table = results_folder(spark, output).locate("lines")
+    loaded = conform_sales(rows, table, WAREHOUSE_COLUMNS, source_name="lineitem")
+    return loaded.accepted().drop("file_name")
+
+
 def ingest_relationship_files(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from holdfast.plans.features_sql import LINE_COLUMNS, TRAIN_TEST_SETS
 
 # One row per line of ``{archive}`` and column of ``{columns}``, with the field's text and faults.
+# ``{header}`` and ``{field}`` may respell what the file has.
 CHECKED_FIELDS = r"""
 WITH split_lines AS (
     SELECT *, CASE WHEN regexp_full_match(terminated, '(?:' || pattern || ')*') THEN [
@@ -15,14 +16,14 @@ WITH split_lines AS (
         FROM {archive}
     )
 ), cells AS (
-    SELECT body.file_name, body.line_no, body.line_text, body.fields, head.fields AS header,
+    SELECT body.file_name, body.line_no, body.line_text, body.fields, {header} AS header,
            unnest(string_split('{columns}', ', ')) AS name
     FROM split_lines body
     LEFT JOIN (SELECT * FROM split_lines WHERE line_no = 1) head USING (file_name)
     WHERE body.line_no <> 1 AND body.line_text <> ''
 ), texts AS (
     SELECT *, fields[list_position(header, name)] AS field,
-           CASE WHEN field NOT IN ('', 'NaN', 'NA', 'NULL') THEN field END AS text
+           CASE WHEN field NOT IN ('', 'NaN', 'NA', 'NULL') THEN {field} END AS text
     FROM cells
 )
 SELECT file_name, line_no, line_text, name, text, strpos('{columns}', name) AS place,
@@ -45,16 +46,29 @@ SELECT file_name, line_no, line_text, name, text, strpos('{columns}', name) AS p
 FROM texts
 """
 
+AS_WRITTEN = {"header": "head.fields", "field": "field"}
+
 SALES_FIELDS = CHECKED_FIELDS.format(
-    archive="transaction_export", separator=";", columns=LINE_COLUMNS
+    archive="transaction_export", separator=";", columns=LINE_COLUMNS, **AS_WRITTEN
 )
 
 RATING_FIELDS = CHECKED_FIELDS.format(
-    archive="relation_export", separator=",", columns="client_id, quali_relation"
+    archive="relation_export", separator=",", columns="client_id, quali_relation", **AS_WRITTEN
 )
 
-INGEST_TRANSACTION_FILES = f"""
-SELECT file_name,
+RESPELLED_SALES_FIELDS = CHECKED_FIELDS.format(
+    archive="transaction_export",
+    separator=";",
+    columns=LINE_COLUMNS,
+    header="""CASE WHEN list_contains(head.fields, 'client_id') THEN head.fields
+                   ELSE [if(h = 'account', 'client_id', h) FOR h IN head.fields] END""",
+    field=r"""CASE WHEN name LIKE 'date%'
+                       THEN regexp_replace(field, '^(\d\d)/(\d\d)/(\d{4})', '\3-\2-\1')
+                   WHEN name IN ('sales_net', 'quantity') THEN replace(field, ',', '.')
+                   ELSE field END""",
+)
+
+TYPED_VALUES = """
        try_cast((max(text) FILTER (name = 'date_order'))[:10] AS DATE) AS date_order,
        try_cast((max(text) FILTER (name = 'date_invoice'))[:10] AS DATE) AS date_invoice,
        try_cast(max(text) FILTER (name = 'product_id') AS BIGINT) AS product_id,
@@ -63,6 +77,10 @@ SELECT file_name,
        try_cast(max(text) FILTER (name = 'quantity') AS DOUBLE) AS quantity,
        max(text) FILTER (name = 'order_channel') AS order_channel,
        try_cast(max(text) FILTER (name = 'branch_id') AS BIGINT) AS branch_id
+"""
+
+INGEST_TRANSACTION_FILES = f"""
+SELECT file_name, {TYPED_VALUES}
 FROM ({SALES_FIELDS})
 GROUP BY file_name, line_no
 HAVING NOT bool_or(bad_header OR bad_shape OR bad_value)
@@ -79,6 +97,31 @@ GROUP BY file_name, line_no, line_text
 HAVING bool_or(bad_header OR bad_shape OR bad_value)
 """
 
+RECOVER_REJECTED_LINES = f"""
+WITH rejected AS (
+    SELECT DISTINCT file_name, line_no, line_text
+    FROM ({SALES_FIELDS}) WHERE bad_header OR bad_shape OR bad_value
+), readable AS (
+    SELECT file_name, line_no, true AS fits, {TYPED_VALUES}
+    FROM ({RESPELLED_SALES_FIELDS})
+    GROUP BY file_name, line_no
+    HAVING NOT bool_or(bad_header OR bad_shape OR bad_value)
+)
+SELECT file_name, line_text, fits IS NOT NULL AS recovered, {LINE_COLUMNS}
+FROM rejected LEFT JOIN readable USING (file_name, line_no)
+"""
+
+CONFORM_SALES_TABLE = """
+SELECT o_orderdate::DATE AS date_order, l_shipdate::DATE AS date_invoice,
+       l_partkey::BIGINT AS product_id, o_custkey::BIGINT AS client_id,
+       CASE WHEN l_returnflag = 'R' THEN -amount ELSE amount END AS sales_net,
+       CASE WHEN NOT isnan(l_quantity) THEN l_quantity END AS quantity,
+       NULL::VARCHAR AS order_channel, l_suppkey::BIGINT AS branch_id
+FROM (SELECT *, try_cast(l_extendedprice::VARCHAR AS DECIMAL(18, 4)) AS amount FROM lineitem)
+LEFT JOIN orders ON o_orderkey = l_orderkey
+WHERE isinf(l_quantity) IS NOT TRUE AND (amount IS NOT NULL OR isnan(l_extendedprice) IS NOT FALSE)
+"""
+
 INGEST_RELATIONSHIP_FILES = f"""
 SELECT file_name,
        try_cast(max(text) FILTER (name = 'client_id') AS BIGINT) AS client_id,

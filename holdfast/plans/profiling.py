@@ -16,7 +16,7 @@ def transaction_profile_report(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Store a full profile of the sales lines, and return its table of columns."""
-    lines = DataFolder(spark, data_dir).lines()
+    lines = DataFolder(spark, data_dir, output).lines()
     return profile_transactions(lines, results_folder(spark, output))["column_profile"]
 
 

@@ -15,7 +15,7 @@ def client_profile_table(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS, output: str | None = None
 ) -> DataFrame:
     """Store one row per buyer that joins its history with account, branch and product data."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, output)
     profiles = segments.client_profiles(
         data.lines(), data.accounts(), data.products(), data.branches(), horizon
     )
@@ -59,7 +59,7 @@ def churn_pattern_clusters(
     output: str | None = None,
 ) -> DataFrame:
     """Cluster the active clients by behaviour; store each cluster's size, centre and churn rate."""
-    data, results = DataFolder(spark, data_dir), results_folder(spark, output)
+    data, results = DataFolder(spark, data_dir, output), results_folder(spark, output)
     lines = data.lines()
     snapshot = newest_fold(lines, horizon).test
     families = segments.family_counts(lines, data.products(), snapshot)

@@ -6,9 +6,10 @@ is joined to the layout that its own file's header describes. Large files are sp
 like any other text.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,16 +25,25 @@ from holdfast.workspace import materialize
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A kind of delimited file: its separator, and the columns that its header must name."""
+    """A kind of delimited file: its separator, and the columns that its header must name.
+
+    Beside the standard spellings, it may use further ``date_formats``, another ``decimal_mark`` and
+    ``other_names``, each of which stands for a declared column that a header lacks.
+    """
 
     separator: str
     schema: T.StructType
+    date_formats: Sequence[str] = ()
+    decimal_mark: str = "."
+    other_names: Mapping[str, str] = field(default_factory=dict)
 
 
 SALES_FILES = FileFormat(";", schemas.SALES_LINES)
 RATING_FILES = FileFormat(",", schemas.RATINGS)
 
 REJECTION_COLUMNS = ("line_text", "reason", "bad_column")
+# Selects the rows of a loaded table that have values, be it at once or after a recovery.
+IS_TYPED = "status IN ('accepted', 'recovered')"
 
 # Tables with a row per file are broadcast up to this measured size, about a million files. It is
 # generous because the alternative is to shuffle all the raw text.
@@ -106,24 +116,38 @@ def _on_first_lines(lines: DataFrame, column: str, alias: str) -> DataFrame:
 def parse_lines(text_lines: DataFrame, file_format: FileFormat) -> DataFrame:
     """Give each non-empty line below a header its typed values, or the reason why it has none.
 
-    ``status`` is ``accepted`` or ``quarantined``. A quarantined line keeps its text and gets the
-    first ``reason`` that applies:
+    ``status`` is ``accepted`` or ``quarantined``. A quarantined line keeps its text and its header,
+    and gets the first ``reason`` that applies:
 
     * ``bad_header``: its file has no header that names each declared column exactly once;
     * ``bad_shape``: its quoting is broken, or it has more or fewer fields than the header;
     * ``bad_value``: the field of ``bad_column`` does not fit that column's type.
     """
-    names = file_format.schema.names
     body = text_lines.where("NOT is_header AND line_text != ''")
-    fields = _join_files(body, _layouts(text_lines, file_format)).withColumn(
-        "fields", split_fields(F.col("line_text"), file_format.separator)
-    )
+    headers = text_lines.where("is_header").selectExpr("file_id", "line_text AS header_text")
+    layouts = materialize(_with_layout(headers, file_format))
+    return _parse_fields(_join_files(body, layouts), file_format)
+
+
+def parse_again(quarantined: DataFrame, file_format: FileFormat) -> DataFrame:
+    """:func:`parse_lines` for quarantined lines, each under the header that it was stored with.
+
+    Those that fit now have the status ``recovered``, and keep their text.
+    """
+    lines = quarantined.select("file_name", "line_text", "header_text")
+    return _parse_fields(_with_layout(lines, file_format), file_format, again=True)
+
+
+def _parse_fields(lines: DataFrame, file_format: FileFormat, again: bool = False) -> DataFrame:
+    names = file_format.schema.names
+    spellings = (file_format.date_formats, file_format.decimal_mark)
+    fields = lines.withColumn("fields", split_fields(F.col("line_text"), file_format.separator))
     texts = fields.withColumns(
         {f"{name}_text": present(F.get("fields", F.col(f"{name}_index"))) for name in names}
     )
     values = texts.withColumns(
         {
-            column.name: parse_value(F.col(f"{column.name}_text"), column.dataType)
+            column.name: parse_value(F.col(f"{column.name}_text"), column.dataType, *spellings)
             for column in file_format.schema
         }
     )
@@ -135,31 +159,37 @@ def parse_lines(text_lines: DataFrame, file_format: FileFormat) -> DataFrame:
                     WHEN unfit IS NOT NULL THEN 'bad_value' END"""
         ),
     )
+    status = "recovered" if again else "accepted"
     return checked.selectExpr(
         "file_name",
         *[f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in names],
-        "IF(reason IS NULL, NULL, line_text) AS line_text",
+        "line_text" if again else "IF(reason IS NULL, NULL, line_text) AS line_text",
         "reason",
         "IF(reason = 'bad_value', unfit, NULL) AS bad_column",
-        "IF(reason IS NULL, 'accepted', 'quarantined') AS status",
+        "IF(reason IS NULL, NULL, header_text) AS header_text",
+        f"IF(reason IS NULL, '{status}', 'quarantined') AS status",
     )
 
 
-def _layouts(text_lines: DataFrame, file_format: FileFormat) -> DataFrame:
-    """One row per file with a usable header: its field count and the index of each column."""
+def _with_layout(rows: DataFrame, file_format: FileFormat) -> DataFrame:
+    """Add each column's index in ``header_text`` and, if that is usable, its ``field_count``."""
     names = file_format.schema.names
-    headers = text_lines.where("is_header").select(
-        "file_id", split_fields(F.col("line_text"), file_format.separator).alias("header")
-    )
+    rows = rows.withColumn("header", split_fields(F.col("header_text"), file_format.separator))
+    for other, name in file_format.other_names.items():
+        rows = rows.withColumn("header", _renamed(F.col("header"), other, name))
     named_once = " AND ".join(
         f"size(array_remove(header, '{name}')) = size(header) - 1" for name in names
     )
-    layouts = headers.selectExpr(
-        "file_id",
+    return rows.selectExpr(
+        "* EXCEPT (header)",
         f"IF({named_once}, size(header), NULL) AS field_count",
         *[f"int(array_position(header, '{name}')) - 1 AS {name}_index" for name in names],
     )
-    return materialize(layouts).where("field_count IS NOT NULL")
+
+
+def _renamed(header: Column, other: str, name: str) -> Column:
+    renamed = F.transform(header, lambda given: F.when(given == other, name).otherwise(given))
+    return F.when(F.array_contains(header, name), header).otherwise(renamed)
 
 
 def _first_unfit_column(names: list[str]) -> Column:
@@ -167,6 +197,11 @@ def _first_unfit_column(names: list[str]) -> Column:
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
+def describe_rejection(line: Row) -> str:
+    """One quarantined line, for an error message."""
+    return f"{line.file_name} has {line.reason} at {line.line_text[:200]!r}"
+
+
 def require_readable(parsed: DataFrame, column: str) -> DataFrame:
     """Return the parsed lines, unless one of them was rejected for its value of ``column``."""
     parsed = materialize(parsed)
@@ -180,7 +215,7 @@ def require_readable(parsed: DataFrame, column: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class LoadedFiles:
-    """A typed table and its quarantine, stored as the two ``status`` partitions of one folder.
+    """A typed table and its quarantine, stored as the ``status`` partitions of one folder.
 
     A single write fills both, so every line is parsed once and the two never disagree.
     """
@@ -190,17 +225,26 @@ class LoadedFiles:
     file_format: FileFormat
 
     def replace(self, parsed: DataFrame) -> None:
-        """Store the output of :func:`parse_lines` in place of an earlier load, and nothing else."""
-        for name in folders.list_names(self.spark, self.path):
+        """Store the output of :func:`parse_lines` in place of an earlier load, and nothing else.
+
+        A load of which no line can be read is an error if it would replace one that had some.
+        """
+        earlier = folders.list_names(self.spark, self.path)
+        for name in earlier:
             if not name.startswith(("status=", "_", ".")):
                 raise SetupError(f"{self.path} holds {name}, which is not part of an earlier load")
+        had_lines = {"status=accepted", "status=recovered"}.intersection(earlier)
+        if had_lines and parsed.where(IS_TYPED).isEmpty() and (culprit := parsed.first()):
+            raise UnreadableValueError(
+                f"no line can be read, so {self.path} is kept; {describe_rejection(culprit)}"
+            )
         parsed.write.option("partitionOverwriteMode", "static").parquet(
             self.path, mode="overwrite", partitionBy="status"
         )
 
     def lines(self) -> DataFrame:
         """Accepted and quarantined lines together, with the columns of :func:`parse_lines`."""
-        described_by = ("file_name", *REJECTION_COLUMNS, "status")
+        described_by = ("file_name", *REJECTION_COLUMNS, "header_text", "status")
         schema = T.StructType(
             [*self.file_format.schema, *[T.StructField(n, T.StringType()) for n in described_by]]
         )
@@ -209,7 +253,7 @@ class LoadedFiles:
     def accepted(self) -> DataFrame:
         """The typed table."""
         names = self.file_format.schema.names
-        return self.lines().where("status = 'accepted'").select("file_name", *names)
+        return self.lines().where(IS_TYPED).select("file_name", *names)
 
     def quarantined(self) -> DataFrame:
         """The lines that were set aside, with the reason."""

@@ -2,21 +2,25 @@
 
 import logging
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from holdfast import schemas
-from holdfast.errors import SetupError
+from holdfast.errors import SetupError, UnreadableValueError
 from holdfast.sources import folders
 from holdfast.sources.delimited import (
+    IS_TYPED,
     RATING_FILES,
     REJECTION_COLUMNS,
     SALES_FILES,
     FileFormat,
+    describe_rejection,
     is_parquet,
     load_files,
 )
+from holdfast.sources.results import ResultsFolder
 from holdfast.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -29,36 +33,60 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     """
     rows = spark.read.parquet(path)
     if {"status", *REJECTION_COLUMNS} <= set(rows.columns):
-        rows = rows.where("status = 'accepted'")
+        rows = rows.where(IS_TYPED)
     return schemas.conform(rows, schema, path)
 
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Sales lines from a Parquet table, or from semicolon-separated files with headers."""
-    return _read_table_or_files(spark, path, SALES_FILES)
+def read_transactions(
+    spark: SparkSession,
+    path: str,
+    output: str | None = None,
+    file_format: FileFormat = SALES_FILES,
+) -> DataFrame:
+    """Sales lines from a Parquet table, or from semicolon-separated files with headers.
+
+    Lines of files that do not fit go to ``rejected_lines`` in the results folder ``output``. It is
+    an error if there are lines and none of them fits.
+    """
+    return _read_table_or_files(spark, path, file_format, output, "rejected_lines")
 
 
-def read_relationships(spark: SparkSession, path: str) -> DataFrame:
-    """Client ratings from a Parquet table, or from comma-separated files with headers."""
-    return _read_table_or_files(spark, path, RATING_FILES)
+def read_relationships(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+    """Client ratings, like :func:`read_transactions`; files are separated by commas."""
+    return _read_table_or_files(spark, path, RATING_FILES, output, "rejected_ratings")
 
 
-def _read_table_or_files(spark: SparkSession, path: str, file_format: FileFormat) -> DataFrame:
+def _read_table_or_files(
+    spark: SparkSession, path: str, file_format: FileFormat, output: str | None, quarantine: str
+) -> DataFrame:
     if is_parquet(spark, path):
         return read_table(spark, path, file_format.schema)
     # Jobs scan their input more than once, so text is parsed into a columnar table first.
     loaded = load_files(spark, path, scratch_folder(spark, "loaded"), file_format)
-    if rejected := loaded.quarantined().count():
-        log.warning("%d lines of %s were set aside in %s", rejected, path, loaded.path)
+    rejected, kept_in = loaded.quarantined(), loaded.path
+    if output:
+        results = ResultsFolder(output)
+        rejected, kept_in = results.write(quarantine, rejected), results.locate(quarantine)
+    if count := rejected.count():
+        if loaded.accepted().isEmpty():
+            raise UnreadableValueError(
+                f"none of the {count} lines of {path} can be read; "
+                f"{describe_rejection(rejected.first())}"
+            )
+        log.warning("%d lines of %s were set aside in %s", count, path, kept_in)
     return loaded.accepted().drop("file_name")
 
 
 @dataclass(frozen=True)
 class DataFolder:
-    """A folder that holds each input under its usual name, as ``NAME[.parquet|.csv]``."""
+    """A folder that holds each input under its usual name, as ``NAME[.parquet|.csv]``.
+
+    Text files are loaded once. Their rejected lines are stored under ``output``, if that is given.
+    """
 
     spark: SparkSession
     path: str
+    output: str | None = None
 
     def locate(self, name: str) -> str:
         """The path of the input of that name."""
@@ -70,7 +98,7 @@ class DataFolder:
 
     def lines(self) -> DataFrame:
         """The sales lines."""
-        return read_transactions(self.spark, self.locate("transaction_lines"))
+        return self._lines
 
     def delivered_lines(self) -> DataFrame:
         """The sales lines with their ``load_date``."""
@@ -78,7 +106,7 @@ class DataFolder:
 
     def ratings(self) -> DataFrame:
         """The sales force's ratings of its clients."""
-        return read_relationships(self.spark, self.locate("client_relations"))
+        return self._ratings
 
     def rating_edits(self) -> DataFrame:
         """Edits and withdrawals of ratings."""
@@ -104,5 +132,13 @@ class DataFolder:
         """The numbered text lines of archived sales files."""
         return self._table("transaction_export", schemas.FILE_ARCHIVE)
 
+    @cached_property
+    def _lines(self) -> DataFrame:
+        return read_transactions(self.spark, self.locate("transaction_lines"), self.output)
+
+    @cached_property
+    def _ratings(self) -> DataFrame:
+        return read_relationships(self.spark, self.locate("client_relations"), self.output)
+
     def _table(self, name: str, schema: T.StructType) -> DataFrame:
         return read_table(self.spark, self.locate(name), schema)

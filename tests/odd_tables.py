@@ -7,10 +7,12 @@ gaps of exactly 60 and 61 days, tied scores and deliberately damaged file lines.
 import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from holdfast import schemas
@@ -25,6 +27,18 @@ SCHEMAS = {
     "branch_directory": schemas.BRANCHES,
     "transaction_export": schemas.FILE_ARCHIVE,
     "relation_export": schemas.FILE_ARCHIVE,
+    "orders": T.StructType()
+    .add("o_orderkey", T.LongType())
+    .add("o_custkey", T.IntegerType())
+    .add("o_orderdate", T.TimestampNTZType()),
+    "lineitem": T.StructType()
+    .add("l_orderkey", T.LongType())
+    .add("l_partkey", T.ShortType())
+    .add("l_suppkey", T.LongType())
+    .add("l_quantity", T.DoubleType())
+    .add("l_extendedprice", T.DoubleType())
+    .add("l_returnflag", T.StringType())
+    .add("l_shipdate", T.TimestampNTZType()),
 }
 
 FIRST_DAY, LAST_DAY = date(2024, 2, 27), date(2025, 10, 31)
@@ -112,6 +126,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "branch_directory": [(1, "north"), (2, None), (3, "south"), (50, "east")],
         "transaction_export": _sales_files(rng, lines),
         "relation_export": _rating_files(),
+        "orders": [(1, 7, datetime(2024, 1, 1, 23, 59)), (2, None, None)],
+        "lineitem": _order_lines(),
     }
 
 
@@ -196,6 +212,12 @@ def _sales_files(rng: random.Random, lines: list[tuple]) -> list[tuple]:
         "misnamed.csv": [SALES_HEADER.upper(), ";;;;;;;", '"'],
         "broken header.csv": ['"' + SALES_HEADER, ";;;;;;;"],
         "blank header.csv": ["", SALES_HEADER],
+        "branch.csv": [
+            SALES_HEADER.replace("client_id", "account"),
+            *["17/03/2024;01/02/2024 10:30:00;1;2;3,5;0,5;a,b;4"] * 2,
+            *[f"{text};;;;;;;" for text in ("31/02/2024", "1/2/2024", "01/02/24", " 01/02/2024")],
+            ";;;;1.234,5;;;",
+        ],
         "header only.csv": [SALES_HEADER, ""],
     }
     for number in range(3):
@@ -206,6 +228,12 @@ def _sales_files(rng: random.Random, lines: list[tuple]) -> list[tuple]:
     return [*_numbered(files), ("headless.csv", 2, ";;;;;;;")]
 
 
+def _order_lines() -> list[tuple]:
+    amounts = [1.00005, -2.00015, 0.00004, 99999999999999.98, 1e14, NAN, float("inf"), None]
+    cases = product([1, 2, 3], [1.5, NAN, float("-inf"), None], amounts, ["R", "r", None])
+    return [(order, 1, None, *values, datetime(1969, 12, 31, 0, 1)) for order, *values in cases]
+
+
 def _rating_files() -> list[tuple]:
     return _numbered(
         {

@@ -2,19 +2,23 @@
 
 import csv
 import gzip
+from datetime import UTC, datetime
+from decimal import Decimal
 from itertools import product
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from holdfast.errors import SetupError, UnreadableValueError
+from holdfast.errors import SchemaError, SetupError, UnreadableValueError
 from holdfast.functions.text import split_fields
 from holdfast.operators.lines import parse_order_date
-from holdfast.plans import ingest
+from holdfast.plans import cadence, ingest
+from holdfast.sources.conforming import conform_sales
 from holdfast.sources.delimited import RATING_FILES, SALES_FILES, load_files
 from holdfast.sources.inputs import DataFolder, read_relationships, read_transactions
-from tests.builders import day, session_settings, table, write_text_files
+from holdfast.sources.recovery import recover_lines
+from tests.builders import Stopped, day, session_settings, stop_before_file, table, write_text_files
 from tests.comparison import assert_same_rows
 from tests.odd_tables import DAMAGED_LINES, SALES_HEADER, UNUSUAL_LINES, odd_tables
 
@@ -110,6 +114,59 @@ def test_files_can_be_named_by_a_pattern_and_rejections_are_logged(spark, tmp_pa
     assert "1 lines of" in caplog.text
 
 
+def test_a_file_with_the_wrong_separator_fails_and_keeps_the_earlier_results(spark, tmp_path):
+    source, output = tmp_path / "transaction_lines", str(tmp_path / "out")
+    sales_folder(source, ["2024-01-01;;;1;5;;;", "2024-01-09;;;1;5;;;", "x"])
+    curves = cadence.churn_threshold_study(spark, str(tmp_path), output=output).collect()
+    loaded = load_files(spark, str(source), f"{output}/lines", SALES_FILES)
+    assert_same_rows(spark.read.parquet(f"{output}/rejected_lines").select("line_text"), [("x",)])
+
+    (source / "a.csv").write_text((source / "a.csv").read_text().replace(";", ","))
+    with pytest.raises(UnreadableValueError, match="none of the 3 lines.*bad_header"):
+        cadence.churn_threshold_study(spark, str(tmp_path), output=output)
+    with pytest.raises(UnreadableValueError, match="is kept"):
+        load_files(spark, str(source), loaded.path, SALES_FILES)
+    assert spark.read.parquet(f"{output}/cadence_curves").collect() == curves != []
+    assert loaded.accepted().count() == 2
+
+
+def test_text_is_loaded_once_per_data_folder(spark, tmp_path):
+    sales_folder(tmp_path / "transaction_lines", [";;;1;;;;"])
+    data = DataFolder(spark, str(tmp_path))
+    assert data.lines() is data.lines()
+
+
+def test_a_recovery_can_be_stopped_and_repeated(spark, tmp_path):
+    texts = ["2024-03-16;;;1;1;;;", *["17/03/2024;;;2;2,5;;;"] * 2, "31/02/2024;;;3;3;;;"]
+    loaded = load_files(spark, sales_folder(tmp_path / "in", texts), f"{tmp_path}/out", SALES_FILES)
+    for marker in ("written-0", "applied-0"):
+        with pytest.raises(Stopped), stop_before_file(marker):
+            recover_lines(loaded, ingest.BRANCH_EXPORTS)
+    outcome = recover_lines(loaded, ingest.BRANCH_EXPORTS).select("line_text", "recovered")
+    assert_same_rows(outcome, zip(texts[1:], [True, True, False]))
+    assert_same_rows(
+        read_transactions(spark, loaded.path).select("date_order", "sales_net"),
+        [(day("2024-03-16"), 1), *[(day("2024-03-17"), Decimal("2.5"))] * 2],
+    )
+    assert_same_rows(loaded.quarantined().select("line_text"), [(texts[3],)])
+
+
+def test_other_names_and_types_become_sales_lines(spark, tmp_path, as_on_a_cluster):
+    columns = "ordered string, date_invoice timestamp, client_id int, sales_net double"
+    night = datetime(2024, 3, 18, 0, 30, tzinfo=UTC)
+    rows = [("17.03.2024", night, 1, -1.00005), ("soon", None, 2, 1.0), (None, None, 3, 1e14)]
+    absent = dict.fromkeys(["product_id", "quantity", "order_channel", "branch_id"], "NULL")
+    source, mapping = table(spark, columns, rows), {"date_order": "ordered", **absent}
+    loaded = conform_sales(source, str(tmp_path), mapping, "dd.MM.yyyy")
+    assert_same_rows(
+        read_transactions(spark, str(tmp_path)).drop(*absent),
+        [(day("2024-03-17"), day("2024-03-18"), 1, Decimal("-1.0001"))],
+    )
+    assert_same_rows(loaded.quarantined().select("bad_column"), [("date_order",), ("sales_net",)])
+    with pytest.raises(SchemaError, match="date_order is missing"):
+        conform_sales(source, str(tmp_path), absent)
+
+
 def test_order_dates_are_parsed_by_a_pattern_or_fail_the_job(spark):
     lines = table(spark, "date_order string", [("17/03/2024",), (None,)])
     assert_same_rows(parse_order_date(lines, "dd/MM/yyyy"), [(day("2024-03-17"),), (None,)])
