@@ -16,21 +16,32 @@ from holdfast.operators.tiers import expected_values
 from holdfast.workspace import materialize
 
 
-def budget_curve(targets: DataFrame) -> DataFrame:
+def budget_curve(targets: DataFrame, budget: int | None = None) -> DataFrame:
     """Rank the rows of ``expected_values`` by return per cost, and accumulate along that order.
 
-    Adds ``priority`` from 1, ``cost_sum``, ``expected_value_sum`` and ``return_per_cost_sum``.
+    Adds ``priority`` from 1, ``cost_sum``, ``expected_value_sum`` and ``return_per_cost_sum``. With
+    a ``budget``, only the :func:`contact_list` is accumulated and returned.
     """
-    order = [F.desc("return_per_cost"), "client_id", "client_rank"]
-    curve = in_order(targets, order).running_totals(
+    ranked = in_order(targets, [F.desc("return_per_cost"), "client_id", "client_rank"])
+    if budget is not None:
+        ranked = ranked.until(F.col("cost_intervention"), budget)
+    curve = ranked.running_totals(
         priority=F.lit(1),
         cost_sum=F.col("cost_intervention"),
         expected_value_sum=F.col("expected_value"),
         return_per_cost_sum=F.col("return_per_cost"),
     )
-    return curve.selectExpr(
+    curve = curve.selectExpr(
         "priority", *targets.columns, "cost_sum", "expected_value_sum", "return_per_cost_sum"
     )
+    return curve if budget is None else contact_list(curve, budget)
+
+
+def worthwhile_contacts(targets: DataFrame) -> DataFrame:
+    """Of the rows of ``expected_values``, each client's most valuable, if it is worth its cost."""
+    best = F.min_by(F.struct("*"), F.expr("struct(-expected_value, client_rank, quali_relation)"))
+    paying = targets.where("expected_value > 0")
+    return paying.groupBy("client_id").agg(best.alias("best")).select("best.*")
 
 
 def is_contacted(budget: int = BUDGET) -> Column:

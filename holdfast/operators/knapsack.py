@@ -1,24 +1,25 @@
-"""The most valuable set of contacts that a budget allows: an exact multiple-choice knapsack.
+"""The most valuable set of contacts that a budget allows: a multiple-choice knapsack.
 
 Each client is contacted at most once, at one of the costs that its ratings give it.
 
 1. Spark solves the relaxed problem. A client's offers become upgrades of falling return per cost,
    and all clients' upgrades are bought in that order until one does not fit. Its return per cost
-   is the *price* of money, and the selection so far is the best there is for what it spends.
-2. That leaves less than one contact's cost unspent. If the dearest contact costs ``C`` times the
-   costs' common divisor, some best selection differs from this one in fewer than ``2 C`` clients:
-   among more changes, some always cancel out in cost, and undoing those cannot lose value. For
-   each change in cost, only the ``2 C`` most valuable changes can therefore matter. Spark picks
-   them out, and a small dynamic program combines them.
-
-What is collected in step 2 depends on the tiers' costs only, not on the clients or the budget.
+   is the *price* of money. No selection beats this one by more than the *gap*, the price of what
+   is left unspent. With a large budget the gap is within any tolerance, and that is the end.
+2. Changing a client's offer has a *loss*: what its extra cost is worth at that price, less the
+   value that it adds. A better selection makes changes whose losses add up to less than the gap.
+   And if the dearest contact costs ``C`` times the costs' common divisor, fewer than ``2 C``
+   changes suffice, since among more some always cancel out in cost. Spark picks out the changes
+   that pass both tests, and a small dynamic program combines them.
+
+What is collected in step 2 is bounded by the tiers' costs, whatever the clients or the budget.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -28,19 +29,26 @@ from holdfast.operators.ordering import in_order
 from holdfast.workspace import materialize
 
 
-def best_value_contacts(curve: DataFrame, budget: int = BUDGET) -> DataFrame:
-    """The rows of a budget curve with the most value in all at a cost strictly below the budget."""
+def best_value_contacts(
+    curve: DataFrame, budget: int = BUDGET, tolerance: float = 1e-9
+) -> DataFrame:
+    """The rows of a budget curve with the most value in all at a cost strictly below the budget.
+
+    Their value falls short of the best possible by at most the share ``tolerance``.
+    """
     offers = materialize(_offers(curve, budget))
     upgrades = materialize(_upgrades(offers))
     fits = F.col("spend") < budget
-    spent, price = upgrades.agg(
-        F.max(F.when(fits, F.col("spend")).otherwise(0)), F.max(F.when(~fits, F.col("rate")))
+    spent, value, price = upgrades.agg(
+        F.max(F.when(fits, F.col("spend")).otherwise(0)),
+        F.sum(F.when(fits, F.col("rate") * F.col("extra_cost")).otherwise(0)),
+        F.max(F.when(~fits, F.col("rate"))),
     ).first()
 
     bought = upgrades.where(fits).groupBy("client_id").agg(F.max("cost").alias("chosen_cost"))
     clients = offers.join(bought, "client_id", "left").fillna(0, "chosen_cost")
-    if price is not None:
-        changes = _best_changes(_promising_changes(clients), budget - 1 - spent, price)
+    if price is not None and price * (budget - 1 - spent) > tolerance * value:
+        changes = _improvements(clients, budget - 1 - spent, price, tolerance * value)
         new_costs = F.map_from_arrays(
             constant([change.client_id for change in changes], "array<bigint>"),
             constant([change.cost for change in changes], "array<int>"),
@@ -103,12 +111,12 @@ def _upgrades(offers: DataFrame) -> DataFrame:
     return (
         in_order(steps, [F.desc("rate"), "client_id"])
         .running_totals(spend=F.col("extra_cost"))
-        .select("client_id", "cost", "rate", "spend")
+        .select("client_id", "cost", "extra_cost", "rate", "spend")
     )
 
 
-def _promising_changes(clients: DataFrame) -> list[Row]:
-    """For each ``extra_cost``, the few switches of offer that a best selection might need."""
+def _improvements(clients: DataFrame, unspent: int, price: float, negligible: float) -> list[Row]:
+    """The switches of offer that make the most of the unspent money."""
     changes = materialize(
         clients.selectExpr(
             "client_id",
@@ -116,46 +124,59 @@ def _promising_changes(clients: DataFrame) -> list[Row]:
             "inline(offers)",
         )
         .where("cost != chosen.cost")
-        .selectExpr(
-            "client_id",
-            "cost",
-            "cost - chosen.cost AS extra_cost",
-            "value - chosen.value AS extra_value",
-        )
+        .withColumn("extra_cost", F.expr("cost - chosen.cost"))
+        .withColumn("loss", price * F.col("extra_cost") - F.expr("value - chosen.value"))
+        .where(F.col("loss") < price * unspent - negligible)
+        .select("loss", "client_id", "cost", "extra_cost")
     )
     steps = [abs(row.extra_cost) for row in changes.select("extra_cost").distinct().collect()]
-    needed = 2 * max(steps) // math.gcd(*steps)
-    best_first = Window.partitionBy("extra_cost").orderBy(F.desc("extra_value"), "client_id")
-    ranked = changes.withColumn("place", F.row_number().over(best_first))
-    return ranked.where(F.col("place") <= needed).collect()
-
+    if not steps:
+        return []
+    unit = math.gcd(*steps)
+    ranked = in_order(changes, ["loss", "client_id"], ["extra_cost"]).running_totals(place=F.lit(1))
+    promising = ranked.where(F.col("place") <= 2 * max(steps) // unit).collect()
+    return _best_exchange(sorted(promising), unspent - unspent % unit, price, negligible)
 
-class _Exchange(NamedTuple):
-    """Changes to several clients, with what they add in all."""
 
-    extra_cost: int
-    extra_value: float
-    changes: tuple[Row, ...]
+def _best_exchange(
+    changes: Sequence[Row], unspent: int, price: float, negligible: float
+) -> list[Row]:
+    """At most one change per client, leaving the smallest gap. The changes come by rising loss.
 
-
-def _best_changes(changes: Sequence[Row], unspent: int, price: float) -> tuple[Row, ...]:
-    """At most one change per client, adding the most value for no more than ``unspent``."""
+    The frontier holds the best exchange for each extra cost. An exchange is a node in a tree, with
+    its last change and the node that it extends; node 0 changes nothing.
+    """
     by_client = defaultdict(list)
-    for change in sorted(changes):
-        by_client[change.client_id].append(change)
+    for number, change in enumerate(changes):
+        by_client[change.client_id].append(number)
 
-    frontier = [_Exchange(0, 0.0, ())]
+    costs, losses, nodes = np.zeros(1, np.int64), np.zeros(1), np.zeros(1, np.int64)
+    tree, node_count = [np.zeros((1, 2), np.int64)], 1
+    best, gap = 0, price * unspent
     for options in by_client.values():
-        extended = [
-            _Exchange(cost + option.extra_cost, value + option.extra_value, (*made, option))
-            for cost, value, made in frontier
-            for option in options
-        ]
-        # No change earns more than the price, which bounds what an exchange can still become.
-        hopeful = [e for e in extended if e.extra_value + price * (unspent - e.extra_cost) > 0]
-        candidates = sorted(frontier + hopeful, key=lambda e: (e.extra_cost, -e.extra_value))
-        frontier = candidates[:1]
-        for exchange in candidates:
-            if exchange.extra_value > frontier[-1].extra_value:
-                frontier.append(exchange)
-    return [exchange for exchange in frontier if exchange.extra_cost <= unspent][-1].changes
+        if changes[options[0]].loss >= gap - negligible or gap <= negligible:
+            break
+        made = np.repeat([-1, *options], len(nodes))
+        costs = np.concatenate([costs, *(costs + changes[n].extra_cost for n in options)])
+        losses = np.concatenate([losses, *(losses + changes[n].loss for n in options)])
+        kept = np.flatnonzero(losses < gap - negligible)
+        kept = kept[np.lexsort((losses[kept], costs[kept]))]
+        gaps = losses[kept] + price * (unspent - costs[kept])
+        # An exchange is pointless if a cheaper one adds as much value.
+        useful = gaps < np.minimum.accumulate(np.r_[np.inf, gaps[:-1]])
+        kept, gaps = kept[useful], gaps[useful]
+        costs, losses, made, nodes = costs[kept], losses[kept], made[kept], nodes[kept % len(nodes)]
+
+        new = np.flatnonzero(made >= 0)
+        tree.append(np.column_stack([made[new], nodes[new]]))
+        nodes[new] = node_count + np.arange(len(new))
+        node_count += len(new)
+        dearest = np.searchsorted(costs, unspent, side="right") - 1
+        if dearest >= 0 and gaps[dearest] < gap:
+            best, gap = nodes[dearest], gaps[dearest]
+
+    exchange, tree = [], np.concatenate(tree)
+    while best:
+        number, best = tree[best]
+        exchange.append(changes[number])
+    return exchange

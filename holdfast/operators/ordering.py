@@ -8,6 +8,7 @@ lies in one range, accumulates on its own and then adds the totals of the pieces
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -47,6 +48,20 @@ class OrderedRows:
             *[f"coalesce(_{name}_group, _{name}_piece) AS {name}_total" for name in terms],
         )
 
+    def until(self, term: Column, total: float) -> "OrderedRows":
+        """Drop the ranges before which a term that is never negative has reached ``total``.
+
+        Running totals of the remaining rows stay the same. The order must have no groups.
+        """
+        if self.groups:
+            raise ValueError("only an order without groups can be cut short")
+        if self.ranges == 1:
+            return self
+        sums = dict(self.rows.groupBy("_range").agg(F.sum(term)).collect())
+        reached = accumulate(sums.get(number, 0) for number in range(self.ranges - 1))
+        needed = 1 + sum(so_far < total for so_far in reached)
+        return replace(self, rows=self.rows.where(F.col("_range") < needed), ranges=needed)
+
     def with_next(self, name: str, value: Column) -> "OrderedRows":
         """Add ``value``, which must not be null, as it is on the next row of the group."""
         rows = self._combine(

@@ -6,11 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators import features
+from holdfast.operators import features, ordering
 from holdfast.operators.folds import rolling_folds, snapshots_of
 from holdfast.operators.ordering import in_order
 from holdfast.plans.catalog import named_queries
 from holdfast.sources.inputs import DataFolder
+from holdfast.workspace import materialize
 from tests.builders import physical_plan
 
 
@@ -57,9 +58,19 @@ def test_any_number_of_snapshots_takes_one_scan_and_no_join(spark, small_dir, mo
     assert (plan.count("FileScan"), shuffles(plan), plan.count("Join")) == (1, 2, 0)
 
 
-def test_running_totals_shuffle_their_rows_once_and_evenly(spark, as_on_a_cluster):
+def test_running_totals_take_a_sort_and_one_even_shuffle(spark, as_on_a_cluster, monkeypatch):
+    checkpointed = []
+
+    def note_plan(rows):
+        checkpointed.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(ordering, "materialize", note_plan)
     totals = in_order(spark.range(100), ["id"]).running_totals(total=F.col("id"))
     plan = physical_plan(totals)
+    assert [re.findall(r"Exchange (\w+)", before) for before in checkpointed] == [
+        ["rangepartitioning"]
+    ]
     # The hash shuffle is that of the totals per range.
     assert (plan.count("Exchange shufflepartitionid"), shuffles(plan)) == (1, 1)
     assert "SortMergeJoin" not in plan

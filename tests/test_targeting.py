@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from holdfast.config import TierRule
@@ -166,6 +167,31 @@ def test_the_knapsack_is_exact(spark, costs, clients, limit):
     assert_is_best_selection(chosen, offers, limit)
 
 
+def test_the_knapsack_copes_with_costs_that_share_no_divisor(spark):
+    rng, limit = random.Random(1), 100_000
+    costs = rng.choices((29, 99, 101, 249, 1201), k=6_000)
+    offers = ranked_offers([(n, cost, cost * rng.uniform(1, 1.2)) for n, cost in enumerate(costs)])
+    best = np.zeros(limit)
+    for *_, cost, value in offers:
+        best[cost:] = np.maximum(best[cost:], best[:-cost] + value)
+    chosen = best_value_contacts(table(spark, OFFER, offers), limit).collect()
+    assert sum(row.cost_intervention for row in chosen) < limit
+    assert sum(row.expected_value for row in chosen) == pytest.approx(best[-1], rel=1e-8)
+
+
+def test_a_curve_within_a_budget_skips_the_ranges_beyond_it(spark, as_on_a_cluster):
+    targets = spark.range(400).selectExpr(
+        "id AS client_id",
+        "'' AS client_rank",
+        "10 AS cost_intervention",
+        "double(id) AS expected_value",
+        "id / 10 AS return_per_cost",
+    )
+    head = budget.budget_curve(targets, budget=1_500)
+    assert_same_rows(head, budget.contact_list(budget.budget_curve(targets), 1_500))
+    assert (head.count(), head.rdd.getNumPartitions()) == (149, 2)
+
+
 def test_the_knapsack_drops_the_best_rate_if_that_makes_room(spark):
     offers = ranked_offers([(1, 25, 100.0), (2, 400, 1_000.0)])
     assert best_value_contacts(table(spark, OFFER, offers), 401).collect() == [offers[1]]
