@@ -1,21 +1,26 @@
 """From sales lines and ratings to a list of clients that sales should contact."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast import config
 from holdfast.concurrency import side_by_side
 from holdfast.config import TierRule
+from holdfast.errors import SetupError
 from holdfast.jobs.backtest import quality_tables
 from holdfast.jobs.scoring import fit_for_today
 from holdfast.models.backtest import FoldSets
-from holdfast.models.classifier import boosted_trees
+from holdfast.models.classifier import ChurnModel, boosted_trees
 from holdfast.operators import budget, tiers
 from holdfast.operators.folds import newest_fold
+from holdfast.operators.metrics import flag_at_risk
+from holdfast.operators.ratings import attach_ratings
 from holdfast.operators.valuation import ValuationDates, valuation_dates, value_clients
+from holdfast.sources import folders
 from holdfast.sources.results import ResultsFolder
 
 PLAN_COLUMNS = (
@@ -44,6 +49,10 @@ class CampaignTerms:
     model_accuracy: float = config.MODEL_ACCURACY
     score_threshold: float = config.SCORE_THRESHOLD
 
+    def __post_init__(self) -> None:
+        if not 0 < self.model_accuracy <= 1:
+            raise ValueError(f"the model's accuracy must lie in (0, 1], not {self.model_accuracy}")
+
     def price_contacts(self, clients: DataFrame) -> DataFrame:
         """Tier the rows of a risk and value table, and value a contact with those that get one."""
         tiered = tiers.assign_tiers(clients, self.rules)
@@ -64,19 +73,24 @@ def run_campaign(
     """Train, score, value, tier and rank the newest test clients; return the stored tables.
 
     ``budget_curve`` holds every targetable client and ``contact_list`` those that the budget pays
-    for. The other tables say how good the model is and what this or a better budget brings in.
+    for. Other tables say how good the model is and what this or a better budget brings in. The
+    ``model`` and its ``scored_clients`` are kept, to explain the list or to :func:`replan` it.
     """
-    dates = valuation_dates(lines, terms.horizon)
+    spark, dates = lines.sparkSession, valuation_dates(lines, terms.horizon)
     learners = {"campaign": learner or boosted_trees()}
     (trial,), valued = side_by_side(
-        lines.sparkSession,
+        spark,
         lambda: FoldSets(lines, [dates.fold], channels).run_trials(
-            learners, threshold=terms.score_threshold
+            learners, threshold=terms.score_threshold, baseline=False
         ),
         lambda: value_clients(lines, dates),
     )
-    clients = tiers.risk_value_table(valued, trial.scored, ratings)
-    return _store_plan(clients, results, terms, quality_tables(trial))
+    plan, quality = side_by_side(
+        spark,
+        lambda: _store_campaign(trial.model, trial.test, valued, ratings, results, terms),
+        lambda: results.write_all(spark, quality_tables(trial)),
+    )
+    return plan | quality
 
 
 def plan_for_today(
@@ -89,7 +103,8 @@ def plan_for_today(
 ) -> dict[str, DataFrame]:
     """Like :func:`run_campaign`, but for the clients that can still be kept: those active today.
 
-    The model learns from the newest known outcomes, so none are left to judge it by.
+    The model learns from the newest known outcomes, so none are left to judge it by. As sales acts
+    on this plan, it has each client once at most, and only if the contact is worth its cost.
     """
     fold = newest_fold(lines, terms.horizon)
     (model, features), valued = side_by_side(
@@ -97,26 +112,76 @@ def plan_for_today(
         lambda: fit_for_today(lines, fold, learner, channels),
         lambda: value_clients(lines, ValuationDates.for_today(fold)),
     )
-    clients = tiers.risk_value_table(valued, model.score(features), ratings)
-    return _store_plan(clients, results, terms, {})
+    return _store_campaign(model, features, valued, ratings, results, terms, for_today=True)
 
 
-def _store_plan(
-    clients: DataFrame,
+def replan(
+    spark: SparkSession, campaign: ResultsFolder, results: ResultsFolder, terms: CampaignTerms
+) -> dict[str, DataFrame]:
+    """Plan a stored campaign again under other terms, without refitting or reading sales lines.
+
+    The new plan goes to another folder. Its ``plan_changes`` give each scored client's spend and
+    value in both plans, and say whether it is ``kept``, ``dropped``, ``added`` or in ``none``.
+    """
+    if not folders.exists(spark, campaign.locate("contact_list")):
+        raise SetupError(f"{campaign.path} holds no campaign")
+    if results.locate("contact_list") == campaign.locate("contact_list"):
+        raise SetupError("the new plan needs a folder of its own, so that the first is kept")
+    scored = campaign.read(spark, "scored_clients")
+    for_today = scored.where("churn IS NOT NULL").isEmpty()
+    tables = _store_plan(campaign.read(spark, "rated_clients"), results, terms, for_today)
+
+    def per_client(contacts: DataFrame, plan: str) -> DataFrame:
+        return contacts.groupBy("client_id").agg(
+            F.sum("cost_intervention").alias(f"{plan}_spend"),
+            F.sum("expected_value").alias(f"{plan}_value"),
+        )
+
+    clients = scored.select("client_id", "churn", "preds", "potential_revenue")
+    change = """CASE WHEN old_spend > 0 THEN IF(new_spend > 0, 'kept', 'dropped')
+                     ELSE IF(new_spend > 0, 'added', 'none') END"""
+    changes = (
+        flag_at_risk(clients, terms.score_threshold)
+        .join(per_client(campaign.read(spark, "contact_list"), "old"), "client_id", "left")
+        .join(per_client(tables["contact_list"], "new"), "client_id", "left")
+        .fillna(0, ["old_spend", "old_value", "new_spend", "new_value"])
+        .withColumn("plan_change", F.expr(change))
+    )
+    return tables | {"plan_changes": results.write("plan_changes", changes)}
+
+
+def _store_campaign(
+    model: ChurnModel,
+    features: DataFrame,
+    valued: DataFrame,
+    ratings: DataFrame,
     results: ResultsFolder,
     terms: CampaignTerms,
-    model_tables: Mapping[str, Callable[[], DataFrame]],
+    for_today: bool = False,
 ) -> dict[str, DataFrame]:
-    ranked = budget.budget_curve(terms.price_contacts(clients)).selectExpr(*PLAN_COLUMNS)
-    curve = results.write(
-        "budget_curve", ranked.withColumn("contacted", budget.is_contacted(terms.budget))
-    )
+    def score_and_plan() -> dict[str, DataFrame]:
+        scored = model.score(features.select("client_id", "cutoff", *model.features, "churn"))
+        scored = scored.join(valued.select("client_id", "potential_revenue"), "client_id", "left")
+        scored = results.write("scored_clients", flag_at_risk(scored, terms.score_threshold))
+        rated = attach_ratings(scored.select("client_id", "preds", "potential_revenue"), ratings)
+        return _store_plan(results.write("rated_clients", rated), results, terms, for_today)
+
+    spark, model_path = features.sparkSession, results.locate("model")
+    return side_by_side(spark, score_and_plan, lambda: model.save(spark, model_path))[0]
+
+
+def _store_plan(
+    clients: DataFrame, results: ResultsFolder, terms: CampaignTerms, for_today: bool
+) -> dict[str, DataFrame]:
+    targets = terms.price_contacts(clients)
+    ranked = budget.budget_curve(budget.worthwhile_contacts(targets) if for_today else targets)
+    contacted = budget.is_contacted(terms.budget).alias("contacted")
+    curve = results.write("budget_curve", ranked.select(*PLAN_COLUMNS, contacted))
     contacts = budget.contact_list(curve, terms.budget)
     reports = {
         "contact_list": lambda: contacts,
         "tier_mix": lambda: budget.tier_mix(contacts),
         "value_at_budget": lambda: budget.value_at_budgets(curve, [terms.budget]),
         "optimal_budget": lambda: budget.optimal_budget(curve),
-        **model_tables,
     }
     return {"budget_curve": curve, **results.write_all(clients.sparkSession, reports)}

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.config import CHANNELS, HORIZON_DAYS, SCORE_THRESHOLD
+from holdfast.functions.days import day_literal
+from holdfast.jobs.promotion import load_model
 from holdfast.models.classifier import ChurnModel, train_classifier
-from holdfast.operators.features import snapshot_features
+from holdfast.models.explanations import risk_reasons
+from holdfast.operators.features import feature_snapshot, snapshot_features
 from holdfast.operators.folds import Fold, newest_fold
 from holdfast.operators.metrics import flag_at_risk
 from holdfast.operators.sets import split_rows
@@ -51,12 +54,21 @@ def score_with_stored_model(
     lines: DataFrame, model_path: str, results: ResultsFolder, threshold: float = SCORE_THRESHOLD
 ) -> DataFrame:
     """Add an earlier model's scores of today's clients to the table ``scores``."""
-    model = ChurnModel.load(lines.sparkSession, model_path)
+    model = load_model(lines.sparkSession, model_path)
     today = newest_fold(lines, model.horizon).current
     clients = snapshot_features(lines, [today], model.channels)
     return _publish(flag_at_risk(model.score(clients), threshold), today.cutoff, results)
 
 
+def explain_stored_model(
+    lines: DataFrame, model_path: str, reasons: int = 3, threshold: float = SCORE_THRESHOLD
+) -> DataFrame:
+    """The reasons behind the scores that :func:`score_with_stored_model` gives."""
+    model = load_model(lines.sparkSession, model_path)
+    clients = feature_snapshot(lines, horizon=model.horizon, channels=model.channels)
+    return risk_reasons(model, clients, reasons, threshold)
+
+
 def _publish(scored: DataFrame, score_date: date, results: ResultsFolder) -> DataFrame:
     """Replace the partition of one ``score_date``, leaving earlier runs alone, and return it."""
     scores = scored.selectExpr(
@@ -65,4 +77,4 @@ def _publish(scored: DataFrame, score_date: date, results: ResultsFolder) -> Dat
     path = results.locate("scores")
     replace_partitions(scores, path, "score_date")
     stored = read_stored(scores.sparkSession, path, scores.schema)
-    return stored.where(F.col("score_date") == score_date)
+    return stored.where(F.col("score_date") == day_literal(score_date))

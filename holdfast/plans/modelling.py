@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.config import FOLDS, HORIZON_DAYS
+from holdfast.errors import SetupError
 from holdfast.jobs.backtest import run_backtest
-from holdfast.jobs.scoring import fit_for_today, refit_and_score
+from holdfast.jobs.promotion import ModelStore, promote_winners
+from holdfast.jobs.scoring import explain_stored_model, fit_for_today, refit_and_score
 from holdfast.models import backtest
 from holdfast.models.classifier import train_classifier
 from holdfast.models.explanations import risk_reasons
@@ -26,7 +28,7 @@ def train_churn_model(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS, output: str | None = None
 ) -> DataFrame:
     """Fit and store the churn classifier, and report which features it relies on."""
-    lines = DataFolder(spark, data_dir).lines()
+    lines = DataFolder(spark, data_dir, output).lines()
     train = snapshot_features(lines, [newest_fold(lines, horizon).train])
     model = train_classifier(train, horizon=horizon)
     model.save(spark, results_folder(spark, output).locate("model"))
@@ -51,15 +53,25 @@ def score_current_clients(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS, output: str | None = None
 ) -> DataFrame:
     """Score today's active clients with a freshly stored model, and publish the scores."""
-    lines = DataFolder(spark, data_dir).lines()
+    lines = DataFolder(spark, data_dir, output).lines()
     return refit_and_score(lines, results_folder(spark, output), horizon)
 
 
 def churn_risk_explanations(
-    spark: SparkSession, data_dir: str, *, reasons: int = 3, horizon: int = HORIZON_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    reasons: int = 3,
+    horizon: int = HORIZON_DAYS,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Tell sales, for each client at risk today, which features raise its score most."""
+    """Tell sales, for each client at risk today, which features raise its score most.
+
+    The scores are those of the model stored at ``model_path``, or else of a fresh one.
+    """
     lines = DataFolder(spark, data_dir).lines()
+    if model_path:
+        return explain_stored_model(lines, model_path, reasons)
     model, clients = fit_for_today(lines, newest_fold(lines, horizon))
     return risk_reasons(model, clients, reasons)
 
@@ -73,7 +85,7 @@ def churn_backtest(
     output: str | None = None,
 ) -> DataFrame:
     """Train and judge a fresh classifier on each rolling fold, and store the results."""
-    lines = DataFolder(spark, data_dir).lines()
+    lines = DataFolder(spark, data_dir, output).lines()
     run = run_backtest(lines, results_folder(spark, output), folds, horizon)
     return run.tables["folds"].select("fold", *_SET_SIZES, *CONFUSION_CELLS, *_METRICS)
 
@@ -82,10 +94,26 @@ def backtest_summary(
     spark: SparkSession, data_dir: str, *, folds: int = FOLDS, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
     """Say how good and how steady the classifier is: its metrics' mean and spread over folds."""
-    trials = backtest.backtest(DataFolder(spark, data_dir).lines(), folds, horizon)
+    trials = backtest.backtest(DataFolder(spark, data_dir).lines(), folds, horizon, baseline=False)
     return metric_summary(backtest.report(trials)).withColumnRenamed("run_count", "fold_count")
 
 
+def churn_model_promotion(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folds: int = FOLDS,
+    horizon: int = HORIZON_DAYS,
+    output: str | None = None,
+) -> DataFrame:
+    """Retrain fold by fold, and replace the model in service only when the new one does better."""
+    store = ModelStore(spark, results_folder(spark, output).locate("models"))
+    if folds > 1 and store.in_service():
+        raise SetupError(f"{store.path} has a model in service; challenge it with one fold only")
+    trials = backtest.backtest(DataFolder(spark, data_dir, output).lines(), folds, horizon)
+    return promote_winners(trials, store)
+
+
 def model_family_comparison(
     spark: SparkSession, data_dir: str, *, folds: int = FOLDS, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
@@ -120,6 +148,7 @@ def tuned_churn_model(
     output: str | None = None,
 ) -> DataFrame:
     """Choose depth and learning rate on an older fold, then judge and store the winner."""
-    settings, model = backtest.tune(DataFolder(spark, data_dir).lines(), depths, learning_rates)
+    lines = DataFolder(spark, data_dir, output).lines()
+    settings, model = backtest.tune(lines, depths, learning_rates)
     model.save(spark, results_folder(spark, output).locate("model"))
     return settings

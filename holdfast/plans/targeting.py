@@ -1,37 +1,68 @@
 """Queries that value the clients and decide whom sales should contact.
 
-``retention_campaign`` and ``current_contact_plan`` train their own model. The others take each
-client's score from the score feed, as it stood at the newest test cutoff.
+``retention_campaign``, ``replan_stored_campaign`` and ``current_contact_plan`` train their own
+model. The others take each client's score from the score feed, as of the newest test cutoff.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-
-from holdfast.config import HORIZON_DAYS, TIER_QUANTILE
-from holdfast.jobs.campaign import STANDARD_TERMS, CampaignTerms, plan_for_today, run_campaign
-from holdfast.operators import budget, tiers
-from holdfast.operators.cadence import cadence_curves
+from pyspark.sql import functions as F
+
+from holdfast.config import HORIZON_DAYS, TIER_QUANTILE, TIER_RULES
+from holdfast.jobs.campaign import (
+    STANDARD_TERMS,
+    CampaignTerms,
+    plan_for_today,
+    replan,
+    run_campaign,
+)
+from holdfast.operators import budget, metrics, tiers
+from holdfast.operators.cadence import cadence_curves, client_cadence
 from holdfast.operators.knapsack import best_value_contacts
 from holdfast.operators.lines import client_history
-from holdfast.operators.scores import scores_known_on
+from holdfast.operators.scores import scores_known_on, scores_with_outcomes
 from holdfast.operators.segments import main_branches
 from holdfast.operators.sets import active_clients
 from holdfast.operators.sketches import approx_quantiles
-from holdfast.operators.valuation import valuation_dates, value_clients
-from holdfast.plans import cadence, evaluation
+from holdfast.operators.valuation import valuation_dates, valuation_hindsight, value_clients
 from holdfast.sources.inputs import DataFolder
-from holdfast.sources.results import results_folder, table_sizes
+from holdfast.sources.results import ResultsFolder, results_folder, table_sizes
 from holdfast.workspace import materialize
 
 _CONTACT = ("priority", "client_id", "client_rank")
+_CURVE = (
+    *_CONTACT,
+    "cost_intervention",
+    "expected_value",
+    "return_per_cost",
+    "cost_sum",
+    "expected_value_sum",
+    "return_per_cost_sum",
+)
+
+# A more cautious campaign: other limits and costs for the tiers, lower hopes and less money.
+_REVISED_TIERS = ((12_000, 60), (12_000, 120), (8_000, 40), (8_000, 300), (5_000, 200))
+REVISED_TERMS = CampaignTerms(
+    budget=80_000,
+    rules=tuple(
+        replace(rule, limit=limit, cost=cost)
+        for rule, (limit, cost) in zip(TIER_RULES, _REVISED_TIERS)
+    ),
+    gain_factor=0.4,
+    model_accuracy=0.7,
+    score_threshold=0.3,
+)
 
 
 class _FeedCampaign:
     """The stages of a campaign that is planned from the score feed."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, terms: CampaignTerms) -> None:
-        self.data = DataFolder(spark, data_dir)
+    def __init__(
+        self, spark: SparkSession, data_dir: str, terms: CampaignTerms, output: str | None = None
+    ) -> None:
+        self.data = DataFolder(spark, data_dir, output)
         self.terms = terms
         self.lines = self.data.lines()
         self.dates = valuation_dates(self.lines, terms.horizon)
@@ -52,7 +83,7 @@ class _FeedCampaign:
         return budget.budget_curve(self.targets())
 
     def contacts(self) -> DataFrame:
-        return budget.contact_list(self.curve(), self.terms.budget)
+        return budget.budget_curve(self.targets(), self.terms.budget)
 
 
 def retention_campaign(
@@ -63,11 +94,25 @@ def retention_campaign(
     output: str | None = None,
 ) -> DataFrame:
     """Go from sales lines and ratings to a stored contact plan: train, score, value and rank."""
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, output)
     stored = run_campaign(data.lines(), data.ratings(), results_folder(spark, output), terms)
     return stored["budget_curve"]
 
 
+def replan_stored_campaign(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    terms: CampaignTerms = STANDARD_TERMS,
+    new_terms: CampaignTerms = REVISED_TERMS,
+    output: str | None = None,
+) -> DataFrame:
+    """Store a campaign, plan it again under edited terms, and show whom sales must add or drop."""
+    first = results_folder(spark, output)
+    retention_campaign(spark, data_dir, terms=terms, output=first.path)
+    return replan(spark, first, ResultsFolder(first.locate("replanned")), new_terms)["plan_changes"]
+
+
 def current_contact_plan(
     spark: SparkSession,
     data_dir: str,
@@ -75,8 +120,8 @@ def current_contact_plan(
     terms: CampaignTerms = STANDARD_TERMS,
     output: str | None = None,
 ) -> DataFrame:
-    """Store a contact plan for today's active clients, whose outcome is still open."""
-    data = DataFolder(spark, data_dir)
+    """Store a plan that contacts today's active clients, each once and only where it pays."""
+    data = DataFolder(spark, data_dir, output)
     stored = plan_for_today(data.lines(), data.ratings(), results_folder(spark, output), terms)
     return stored["budget_curve"]
 
@@ -99,6 +144,15 @@ def client_potential_revenue(
     return value_clients(lines, valuation_dates(lines, horizon, stop_at_cutoff))
 
 
+def potential_revenue_hindsight(
+    spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS
+) -> DataFrame:
+    """Check whether the clients valued highest really brought the most sales afterwards."""
+    lines = DataFolder(spark, data_dir).lines()
+    dates = valuation_dates(lines, horizon)
+    return valuation_hindsight(lines, value_clients(lines, dates), dates.snapshot)
+
+
 def risk_value_table(
     spark: SparkSession, data_dir: str, *, terms: CampaignTerms = STANDARD_TERMS
 ) -> DataFrame:
@@ -164,16 +218,7 @@ def budget_curve(
     spark: SparkSession, data_dir: str, *, terms: CampaignTerms = STANDARD_TERMS
 ) -> DataFrame:
     """Rank all possible contacts by return per cost, and accumulate spend and expected value."""
-    curve = _FeedCampaign(spark, data_dir, terms).curve()
-    return curve.selectExpr(
-        *_CONTACT,
-        "cost_intervention",
-        "expected_value",
-        "return_per_cost",
-        "cost_sum",
-        "expected_value_sum",
-        "return_per_cost_sum",
-    )
+    return _FeedCampaign(spark, data_dir, terms).curve().select(*_CURVE)
 
 
 def contact_list(
@@ -225,10 +270,18 @@ def campaign_sensitivity(
 
 
 def best_value_contact_list(
-    spark: SparkSession, data_dir: str, *, terms: CampaignTerms = STANDARD_TERMS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    terms: CampaignTerms = STANDARD_TERMS,
+    tolerance: float = 5e-5,
 ) -> DataFrame:
-    """Choose the set of clients with the greatest total expected value within the budget."""
-    return best_value_contacts(_FeedCampaign(spark, data_dir, terms).curve(), terms.budget)
+    """Choose the set of clients with the greatest total expected value within the budget.
+
+    The search stops once no other set can be better by more than the share ``tolerance``.
+    """
+    curve = _FeedCampaign(spark, data_dir, terms).curve()
+    return best_value_contacts(curve, terms.budget, tolerance)
 
 
 def branch_contact_lists(
@@ -239,7 +292,7 @@ def branch_contact_lists(
     output: str | None = None,
 ) -> DataFrame:
     """Hand the contact list out to the clients' main branches, and store it by branch."""
-    campaign = _FeedCampaign(spark, data_dir, terms)
+    campaign = _FeedCampaign(spark, data_dir, terms, output)
     contacts = materialize(campaign.contacts().select(*_CONTACT, "cost_intervention"))
     history = client_history(campaign.lines, contacts, campaign.snapshot.cutoff)
     lists = budget.branch_lists(contacts, main_branches(history))
@@ -264,13 +317,16 @@ def publish_result_tables(
     spark: SparkSession, data_dir: str, *, file_format: str = "parquet", output: str | None = None
 ) -> DataFrame:
     """Store the confusion, ROC, cadence and budget tables, and confirm what was written."""
+    campaign = _FeedCampaign(spark, data_dir, STANDARD_TERMS, output)
+    outcomes = materialize(scores_with_outcomes(campaign.data.score_feed(), campaign.lines))
+    newest_run = outcomes.where(F.col("score_date") == outcomes.agg(F.max("score_date")).scalar())
     stored = results_folder(spark, output, file_format).write_all(
         spark,
         {
-            "confusion": lambda: evaluation.confusion_by_run(spark, data_dir),
-            "roc": lambda: evaluation.roc_curve_points(spark, data_dir),
-            "cadence": lambda: cadence_curves(cadence.client_cadence(spark, data_dir)),
-            "budget": lambda: budget_curve(spark, data_dir),
+            "confusion": lambda: metrics.confusion_matrix(outcomes, ["score_date"]),
+            "roc": lambda: metrics.roc_curve(newest_run),
+            "cadence": lambda: cadence_curves(client_cadence(campaign.lines)),
+            "budget": lambda: campaign.curve().select(*_CURVE),
         },
     )
     return table_sizes(stored)

@@ -34,6 +34,28 @@ SELECT client_id, nr_days_client, sales_last_year, avg_time_purchase,
 FROM clients JOIN ({IMPUTED_CADENCE}) USING (client_id)
 """
 
+POTENTIAL_REVENUE_HINDSIGHT = f"""
+WITH ranked AS (
+    SELECT client_id, potential_revenue,
+           row_number() OVER (ORDER BY potential_revenue DESC, client_id) - 1 AS place,
+           count(*) OVER () AS clients
+    FROM ({CLIENT_POTENTIAL_REVENUE}) WHERE potential_revenue IS NOT NULL
+), outcomes AS (
+    SELECT client_id, sum(sales_net) AS sales, max(sales_net) > 0 AS stayed
+    FROM transaction_lines WHERE date_order BETWEEN {TEST_CUTOFF} AND {LATEST_PURCHASE}
+    GROUP BY client_id
+), deciles AS (
+    SELECT (10 * place // clients + 1)::INT AS decile, count(*) AS client_count,
+           count(*) FILTER (stayed IS NOT TRUE) AS churned,
+           sum(potential_revenue) AS potential_revenue, coalesce(sum(sales), 0) AS realised_sales,
+           avg(sales::DOUBLE) FILTER (stayed) AS mean_retained_sales
+    FROM ranked LEFT JOIN outcomes USING (client_id) GROUP BY decile
+)
+SELECT *, (sum(realised_sales) OVER (ORDER BY decile))::DOUBLE
+          / nullif(sum(realised_sales) OVER (), 0)::DOUBLE AS captured_share
+FROM deciles
+"""
+
 RISK_VALUE_TABLE = f"""
 SELECT client_id, quali_relation, preds, potential_revenue, preds > 0.2 AS at_risk
 FROM ({CLIENT_POTENTIAL_REVENUE})

@@ -1,6 +1,7 @@
 """The fitted models: their accuracy on held-out clients, and what they promise beyond that."""
 
 import math
+from dataclasses import replace
 from itertools import accumulate
 
 import numpy as np
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import NotEnoughHistoryError
 from holdfast.jobs.campaign import CampaignTerms
+from holdfast.jobs.promotion import ModelStore, load_model, promote_winners
 from holdfast.jobs.scoring import score_with_stored_model
-from holdfast.models.backtest import backtest
+from holdfast.models.backtest import backtest, tune
 from holdfast.models.classifier import ChurnModel, boosted_trees, random_forest, train_classifier
 from holdfast.models.clustering import MEASURES, cluster_clients
 from holdfast.models.explanations import feature_contributions, risk_reasons
+from holdfast.operators.folds import newest_fold
 from holdfast.operators.lines import before_cutoff
 from holdfast.operators.sets import split_rows, train_test_sets
 from holdfast.plans import features_sql, modelling, segments, segments_sql, targeting, targeting_sql
@@ -74,6 +77,16 @@ def test_a_fit_does_not_depend_on_how_its_input_is_partitioned(sets, model):
     assert_same_rows(again.score(sets[1]), model.score(sets[1]))
 
 
+def test_boosting_stops_early_and_then_learns_from_all_rows(spark, sets, tmp_path):
+    model = train_classifier(sets[0], boosted_trees(max_depth=3), fit_partitions=3)
+    trees = model.classifier.getNumTrees
+    fixed = train_classifier(sets[0], boosted_trees(trees, 3, stop_early=False), fit_partitions=3)
+    assert 1 < trees < 100
+    assert_same_rows(model.score(sets[1]), fixed.score(sets[1]))
+    model.save(spark, str(tmp_path))
+    assert ChurnModel.load(spark, str(tmp_path)).fit_partitions == 3
+
+
 def test_a_stored_model_scores_like_the_fitted_one(spark, sets, model, tmp_path):
     model.save(spark, str(tmp_path))
     loaded = ChurnModel.load(spark, str(tmp_path))
@@ -184,6 +197,71 @@ def test_tuning_judges_and_stores_only_the_winner(spark, medium_dir, tmp_path):
     assert (stored.getMaxDepth(), stored.getStepSize()) == winner[:2]
 
 
+def test_the_newest_test_labels_change_no_tuned_setting(spark, small_dir):
+    lines = DataFolder(spark, small_dir).lines()
+    in_label = F.col("date_order") >= newest_fold(lines).test.cutoff
+    relabelled = lines.withColumn("client_id", F.col("client_id") + in_label.cast("int"))
+    (first, model), (second, again) = (tune(rows, (1, 2), (0.3,)) for rows in (lines, relabelled))
+    assert_same_rows(first.drop("holdout_auroc"), second.drop("holdout_auroc"))
+    assert model.classifier.getNumTrees == again.classifier.getNumTrees
+    assert first.where("chosen").first() != second.where("chosen").first()
+
+
+def test_a_model_stays_in_service_until_a_better_one_comes(spark, small_dir, tmp_path):
+    lines, store = DataFolder(spark, small_dir).lines(), ModelStore(spark, str(tmp_path))
+    newest, middle, oldest = backtest(lines, folds=3, learners={"small": small_trees()})
+    wrong = train_classifier(oldest.train.withColumn("churn", ~F.col("churn")), small_trees())
+    test = middle.model.score(newest.test).toPandas()
+    defence = float(area_under_curve(test.preds, test.churn))
+    loser = replace(newest, figures={**newest.figures, "auroc": defence - 0.01})
+    decisions = promote_winners([loser, middle, replace(oldest, model=wrong)], store)
+    assert_same_rows(
+        decisions.select("fold", "incumbent_fold", "promoted"),
+        [(2, None, True), (1, 2, True), (0, 1, False)],
+    )
+    assert decisions.where("fold = 0").first().incumbent_auroc == pytest.approx(defence)
+    in_service = load_model(spark, store.path)
+    assert_same_rows(in_service.score(newest.test), middle.model.score(newest.test))
+
+
+def test_a_stored_campaign_is_planned_again_under_new_terms(spark, small_dir, tmp_path):
+    terms, new_terms = CampaignTerms(budget=3_000), replace(targeting.REVISED_TERMS, budget=2_500)
+    changes = targeting.replan_stored_campaign(
+        spark, small_dir, terms=terms, new_terms=new_terms, output=str(tmp_path)
+    ).collect()
+    scored = spark.read.parquet(f"{tmp_path}/scored_clients")
+    reloaded = ChurnModel.load(spark, f"{tmp_path}/model").score(scored.drop("preds"))
+    scores = [(row.client_id, row.preds) for row in changes]
+    assert_same_rows(reloaded.select("client_id", "preds"), scores)
+
+    clients, offers = {row.client_id: row for row in changes}, []
+    for client_id, rating in DataFolder(spark, small_dir).ratings().collect():
+        for rule in new_terms.rules if client_id in clients else ():
+            revenue, preds = clients[client_id].potential_revenue, clients[client_id].preds
+            if rule.rating == rating and (revenue < rule.limit) == (rule.side == "below"):
+                offers.append((-0.4 * preds * revenue / rule.cost, client_id, rule.cost))
+    offers.sort()
+    chosen = [offer for offer, n in zip(offers, accumulate(o[2] for o in offers)) if n < 2_500]
+    first = {row.client_id for row in spark.read.parquet(f"{tmp_path}/contact_list").collect()}
+    names = [["none", "added"], ["dropped", "kept"]]
+    for row in changes:
+        assert row.new_spend == sum(cost for _, client, cost in chosen if client == row.client_id)
+        assert row.plan_change == names[row.client_id in first][row.new_spend > 0]
+        assert row.at_risk == (row.preds > 0.3)
+    assert len({row.plan_change for row in changes}) == 4
+
+
+def test_a_stored_model_explains_the_scores_that_it_published(spark, small_dir, model, tmp_path):
+    results = ResultsFolder(str(tmp_path))
+    model.save(spark, path := results.locate("model"))
+    scores = score_with_stored_model(DataFolder(spark, small_dir).lines(), path, results)
+    reasons = modelling.churn_risk_explanations(spark, small_dir, model_path=path)
+    assert_same_rows(
+        reasons.select("client_id", "preds").distinct(),
+        scores.where("at_risk").select("client_id", "preds"),
+    )
+
+
 def test_a_scoring_run_replaces_only_its_own_date(spark, small_dir, tmp_path):
     today = modelling.score_current_clients(spark, small_dir, output=str(tmp_path)).collect()
     snapshot = open_duckdb(small_dir).sql(features_sql.FEATURE_SNAPSHOT)
@@ -249,8 +327,12 @@ def test_the_campaign_ranks_all_targets_and_stores_its_reports(spark, odd_dir, t
 def test_the_plan_for_today_uses_the_scores_and_values_of_today(spark, small_dir):
     plan = targeting.current_contact_plan(spark, small_dir)
     expected = open_duckdb(small_dir).sql(targeting_sql.TARGETABLE_CURRENT_CLIENTS)
-    assert_same_rows(plan.select(expected.columns), expected.fetchall())
     scores = modelling.score_current_clients(spark, small_dir).select("client_id", "preds")
+    offers = expected.df().merge(scores.toPandas())
+    offers["value"] = offers.eval("0.5 * preds * potential_revenue - cost_intervention / 0.78")
+    best = offers[offers.value > 0].groupby("client_id").value.max()
+    assert_same_rows(plan.select("client_id", "expected_value"), best.items())
+    assert 0 < len(best) < offers.client_id.nunique() < len(offers)
     assert set(plan.select(scores.columns).collect()) <= set(scores.collect())
 
 
