@@ -5,28 +5,42 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast import config, schemas
 from holdfast.errors import HoldfastError, SetupError
 from holdfast.jobs.backfill import backfill_features
 from holdfast.jobs.backtest import run_backtest
-from holdfast.jobs.campaign import CampaignTerms, plan_for_today, run_campaign
+from holdfast.jobs.campaign import CampaignTerms, plan_for_today, replan, run_campaign
+from holdfast.jobs.promotion import ModelStore, load_model, promote_winners
 from holdfast.jobs.rating_table import CurrentRatings
-from holdfast.jobs.rollup import DailyRollupTable
-from holdfast.jobs.scoring import refit_and_score, score_with_stored_model
+from holdfast.jobs.rollup import PERIODS, DailyRollupTable
+from holdfast.jobs.scoring import explain_stored_model, refit_and_score, score_with_stored_model
 from holdfast.jobs.studies import profile_transactions, study_threshold
 from holdfast.jobs.training_sets import sets_from_files
-from holdfast.models.classifier import boosted_trees
+from holdfast.models.backtest import backtest
+from holdfast.models.classifier import FIT_PARTITIONS_SETTING, boosted_trees
+from holdfast.models.explanations import risk_reasons
 from holdfast.operators.lines import discover_channels
 from holdfast.operators.sets import set_sizes
 from holdfast.plans.catalog import named_queries
 from holdfast.session import build_session
-from holdfast.sources.delimited import RATING_FILES, SALES_FILES, load_files
+from holdfast.sources.conforming import conform_sales
+from holdfast.sources.delimited import (
+    RATING_FILES,
+    SALES_FILES,
+    FileFormat,
+    LoadedFiles,
+    load_files,
+)
 from holdfast.sources.inputs import read_relationships, read_table, read_transactions
+from holdfast.sources.recovery import recover_lines
 from holdfast.sources.results import ResultsFolder
+from holdfast.streaming.base import MAX_BATCH_BYTES
 from holdfast.streaming.churn_alerts import ChurnAlertStream
 from holdfast.streaming.client_state import ClientStateStream
 from holdfast.streaming.file_ingest import FileIngestStream
@@ -45,6 +59,28 @@ _STREAMS = {
     "risk-alerts": RiskAlertStream,
 }
 
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals or name not in schemas.SALES_LINES.names:
+        raise argparse.ArgumentTypeError(f"expected a column of sales lines and '=', not {text!r}")
+    return name, value
+
+
+def _tier(text: str) -> config.TierRule:
+    try:
+        rating, side, limit, cost, name = text.split(":", 4)
+        return config.TierRule(rating, side, float(limit), int(cost), name)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is no tier: {error}") from error
+
+
+def _share(text: str) -> float:
+    if not 0 < float(text) <= 1:
+        raise argparse.ArgumentTypeError(f"{text} is not above 0 and at most 1")
+    return float(text)
+
+
 _OPTIONS = {
     "--lines": {"required": True, "help": "sales lines: Parquet, or ;-separated files"},
     "--ratings": {"help": "client ratings: Parquet, or ,-separated files"},
@@ -67,15 +103,68 @@ _OPTIONS = {
         "default": config.CHANNELS,
         "help": "order channels that get a feature; with no names, all that the lines use",
     },
-    "--trees": {"type": int, "default": config.TREES, "help": "number of boosted trees"},
+    "--max-channels": {
+        "type": int,
+        "default": config.MAX_CHANNELS,
+        "help": "fail if the lines use more channels than this",
+    },
+    "--date-format": {
+        "action": "append",
+        "default": [],
+        "help": "Spark datetime pattern of dates held as text, such as dd/MM/yyyy",
+    },
+    "--decimal-mark": {"default": ".", "help": "what files may have in place of the point"},
+    "--column": {
+        "type": _assignment,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=SOURCE",
+        "help": "where the input has a column of the sales lines, such as client_id=account",
+    },
+    "--tier": {
+        "type": _tier,
+        "action": "append",
+        "metavar": "RATING:below|from:LIMIT:COST:NAME",
+        "help": "a sales tier; those given replace the standard ones",
+    },
+    "--gain-factor": {
+        "type": _share,
+        "default": config.GAIN_FACTOR,
+        "help": "share of the revenue at risk that a contact saves",
+    },
+    "--model-accuracy": {
+        "type": _share,
+        "default": config.MODEL_ACCURACY,
+        "help": "what contact costs are divided by",
+    },
+    "--score-threshold": {
+        "type": float,
+        "default": config.SCORE_THRESHOLD,
+        "help": "churn probability above which a client is at risk",
+    },
+    "--campaign": {"required": True, "help": "results folder of an earlier campaign"},
+    "--table": {"required": True, "help": "Parquet table with other column names or types"},
+    "--reasons": {"type": int, "default": 3, "help": "reasons given per client"},
+    "--baseline": {"action": "store_true", "help": "also judge a ranking by sales alone"},
+    "--period": {"default": "day", "choices": PERIODS, "help": "partitions of a new rollup"},
+    "--max-batch-bytes": {"type": int, "default": MAX_BATCH_BYTES, "help": "input per batch"},
+    "--fit-partitions": {"type": int, "help": "tasks per fit; by default one per core"},
+    "--no-early-stop": {"action": "store_true", "help": "fit all the trees, useful or not"},
+    "--trees": {"type": int, "default": config.TREES, "help": "most boosted trees"},
     "--max-depth": {"type": int, "default": config.MAX_DEPTH, "help": "depth of each tree"},
-    "--model": {"help": "score with this stored model instead of fitting one"},
+    "--model": {"help": "use this stored model, or the one in service in this store"},
     "--batch": {"required": True, "help": "name of the delivery; each is merged only once"},
     "--every": {"help": "keep polling at this interval, such as '5 minutes'"},
     "stream": {"choices": list(_STREAMS)},
     "name": {"metavar": "NAME", "choices": list(named_queries()), "help": "see 'queries'"},
 }
 
+_SPELLINGS = "--date-format --decimal-mark --column"
+_LINES = f"--lines --output {_SPELLINGS}"
+_FEATURES = "--horizon --channels --max-channels"
+_LEARNER = f"{_FEATURES} --trees --max-depth --no-early-stop --fit-partitions"
+_TERMS = "--budget --tier --gain-factor --model-accuracy --score-threshold"
+
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -87,15 +176,33 @@ def _command(name: str, options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("load-sales", "--input --output --strict")
+@_command("load-sales", f"--input --output --strict {_SPELLINGS}")
 def _load_sales(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Load sales files into a typed table with a quarantine."""
     table = ResultsFolder(args.output).locate("lines")
     strict_column = "date_order" if args.strict else None
-    loaded = load_files(spark, args.input, table, SALES_FILES, strict_column)
+    loaded = load_files(spark, args.input, table, _sales_format(args), strict_column)
     return {"lines": loaded.lines().groupBy("status", "reason").count()}
 
 
+@_command("recover-sales", f"--output {_SPELLINGS}")
+def _recover_sales(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Read the quarantine of an earlier load-sales again, allowing further spellings."""
+    loaded = LoadedFiles(spark, ResultsFolder(args.output).locate("lines"), SALES_FILES)
+    return {"lines": recover_lines(loaded, _sales_format(args)).groupBy("recovered").count()}
+
+
+@_command("conform-sales", "--table --output --column --date-format")
+def _conform_sales(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Make typed sales lines of a Parquet table; a --column may be any SQL expression."""
+    if len(args.date_format) > 1:
+        raise SetupError("a table takes one --date-format only")
+    rows, table = spark.read.parquet(args.table), ResultsFolder(args.output).locate("lines")
+    date_format = next(iter(args.date_format), None)
+    loaded = conform_sales(rows, table, dict(args.column), date_format, args.table)
+    return {"lines": loaded.lines().groupBy("status", "bad_column").count()}
+
+
 @_command("load-ratings", "--input --output")
 def _load_ratings(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Load rating files into a typed table with a quarantine."""
@@ -104,27 +211,35 @@ def _load_ratings(spark: SparkSession, args: argparse.Namespace) -> Report:
     return {"lines": loaded.lines().groupBy("status", "reason").count()}
 
 
-@_command("profile", "--lines --output --format")
+@_command("profile", f"{_LINES} --format")
 def _profile(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Profile the sales lines."""
-    return profile_transactions(read_transactions(spark, args.lines), _results(args))
+    return profile_transactions(_lines(spark, args), _results(args))
 
 
-@_command("threshold-study", "--lines --output --format --horizon")
+@_command("threshold-study", f"{_LINES} --format --horizon")
 def _threshold_study(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Show how many clients and how much revenue a churn threshold covers."""
-    return study_threshold(read_transactions(spark, args.lines), _results(args), args.horizon)
+    return study_threshold(_lines(spark, args), _results(args), args.horizon)
 
 
-@_command("training-sets", "--input --output --as-of --horizon --channels")
+@_command("training-sets", f"--input --output --as-of {_SPELLINGS} {_FEATURES}")
 def _training_sets(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Go from raw sales files to stored train and test sets."""
-    results, channels = ResultsFolder(args.output), args.channels or None
-    sets = sets_from_files(spark, args.input, results, args.as_of, args.horizon, channels)
+    sets = sets_from_files(
+        spark,
+        args.input,
+        ResultsFolder(args.output),
+        args.as_of,
+        args.horizon,
+        args.channels or None,
+        args.max_channels,
+        _sales_format(args),
+    )
     return {"sets": set_sizes(sets)}
 
 
-@_command("backfill", "--lines --output --horizon --channels --redo")
+@_command("backfill", f"{_LINES} {_FEATURES} --redo")
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Store the features for every first of a month that the table lacks."""
     lines, channels = _lines_and_channels(spark, args)
@@ -133,48 +248,87 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> Report:
     return {"clients per cutoff": stored.groupBy("cutoff").count().orderBy("cutoff")}
 
 
-@_command("backtest", "--lines --output --format --folds --horizon --channels --trees --max-depth")
+@_command("backtest", f"{_LINES} --format --folds {_LEARNER} --score-threshold --baseline")
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Train and judge the classifier on rolling time folds."""
     lines, channels = _lines_and_channels(spark, args)
-    learners = {"boosted_trees": boosted_trees(args.trees, args.max_depth)}
-    run = run_backtest(lines, _results(args), args.folds, args.horizon, learners, channels)
+    learners = {"boosted_trees": _learner(spark, args)}
+    judging = {"threshold": args.score_threshold, "baseline": args.baseline}
+    run = run_backtest(
+        lines, _results(args), args.folds, args.horizon, learners, channels, **judging
+    )
     return {name: run.tables[name] for name in ("folds", "summary")}
 
 
-@_command(
-    "campaign",
-    "--lines --ratings --output --format --budget --today --horizon --channels --trees --max-depth",
-)
+@_command("campaign", f"{_LINES} --ratings --format --today {_TERMS} {_LEARNER}")
 def _campaign(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Plan whom to contact within a budget."""
     ratings = _ratings(spark, args)
     lines, channels = _lines_and_channels(spark, args)
-    terms = CampaignTerms(args.budget, args.horizon)
-    learner = boosted_trees(args.trees, args.max_depth)
+    terms = replace(_terms(args), horizon=args.horizon)
+    learner = _learner(spark, args)
     plan = plan_for_today if args.today else run_campaign
     tables = plan(lines, ratings, _results(args), terms, learner, channels)
     shown = ("confusion", "tier_mix", "value_at_budget", "optimal_budget")
     return {name: tables[name] for name in shown if name in tables}
 
 
-@_command("score", "--lines --output --model --horizon --channels --trees --max-depth")
+@_command("replan", f"--campaign --output --format {_TERMS}")
+def _replan(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Plan a stored campaign again under other terms, and list whom to add or drop."""
+    tables = replan(spark, ResultsFolder(args.campaign, args.format), _results(args), _terms(args))
+    changes = tables["plan_changes"].groupBy("plan_change").count()
+    return {"plan_changes": changes, "value_at_budget": tables["value_at_budget"]}
+
+
+@_command("explain-campaign", "--campaign --format --reasons")
+def _explain_campaign(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Add to a stored campaign the reasons that its model gives for each contact."""
+    campaign = ResultsFolder(args.campaign, args.format)
+    contacted = campaign.read(spark, "scored_clients").join(
+        campaign.read(spark, "contact_list"), "client_id", "left_semi"
+    )
+    model = load_model(spark, campaign.locate("model"))
+    reasons = risk_reasons(model, contacted, args.reasons, threshold=0)
+    return {"reasons": campaign.write("reasons", reasons)}
+
+
+@_command("explain", f"{_LINES} --format --model --reasons --score-threshold")
+def _explain(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Give the reasons for a stored model's scores of today's clients at risk."""
+    if not args.model:
+        raise SetupError("this command needs --model")
+    lines = _lines(spark, args)
+    reasons = explain_stored_model(lines, args.model, args.reasons, args.score_threshold)
+    return {"reasons": _results(args).write("reasons", reasons)}
+
+
+@_command("promote", f"{_LINES} {_LEARNER}")
+def _promote(spark: SparkSession, args: argparse.Namespace) -> Report:
+    """Fit a new model, and put it in service if it beats the current one on the latest outcomes."""
+    lines, channels = _lines_and_channels(spark, args)
+    trials = backtest(lines, 1, args.horizon, {"candidate": _learner(spark, args)}, channels)
+    store = ModelStore(spark, ResultsFolder(args.output).locate("models"))
+    return {"decision": promote_winners(trials, store)}
+
+
+@_command("score", f"{_LINES} --model {_LEARNER} --score-threshold")
 def _score(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Score today's active clients and publish the scores."""
     lines, channels = _lines_and_channels(spark, args)
-    results = ResultsFolder(args.output)
+    results, threshold = ResultsFolder(args.output), args.score_threshold
     if args.model:
-        scores = score_with_stored_model(lines, args.model, results)
+        scores = score_with_stored_model(lines, args.model, results, threshold)
     else:
-        learner = boosted_trees(args.trees, args.max_depth)
-        scores = refit_and_score(lines, results, args.horizon, learner, channels)
+        learner = _learner(spark, args)
+        scores = refit_and_score(lines, results, args.horizon, learner, channels, threshold)
     return {"clients": scores.groupBy("score_date", "at_risk").count()}
 
 
-@_command("merge-rollup", "--lines --output --batch")
+@_command("merge-rollup", "--lines --output --batch --period")
 def _merge_rollup(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Merge one Parquet delivery of sales lines into the stored client-by-day rollup."""
-    rollup = DailyRollupTable(spark, ResultsFolder(args.output).locate("daily_rollup"))
+    rollup = DailyRollupTable(spark, ResultsFolder(args.output).locate("daily_rollup"), args.period)
     if not rollup.merge(read_table(spark, args.lines, schemas.DELIVERED_LINES), args.batch):
         print(f"batch {args.batch} was merged before; nothing changed")
     return {}
@@ -190,11 +344,12 @@ def _apply_edits(spark: SparkSession, args: argparse.Namespace) -> Report:
     return {}
 
 
-@_command("stream", "stream --inbox --output --every --ratings")
+@_command("stream", "stream --inbox --output --every --ratings --max-batch-bytes")
 def _stream(spark: SparkSession, args: argparse.Namespace) -> Report:
     """Work off the files that have landed in an inbox, or keep watching it."""
     static_inputs = [_ratings(spark, args)] if args.stream == "risk-alerts" else []
     job = _STREAMS[args.stream](spark, args.inbox, args.output, *static_inputs)
+    job.max_batch_bytes = args.max_batch_bytes
     job.start(args.every).awaitTermination()
     return {args.stream: job.result()}
 
@@ -212,17 +367,46 @@ def _results(args: argparse.Namespace) -> ResultsFolder:
     return ResultsFolder(args.output, args.format)
 
 
+def _terms(args: argparse.Namespace) -> CampaignTerms:
+    return CampaignTerms(
+        budget=args.budget,
+        rules=args.tier or config.TIER_RULES,
+        gain_factor=args.gain_factor,
+        model_accuracy=args.model_accuracy,
+        score_threshold=args.score_threshold,
+    )
+
+
+def _learner(spark: SparkSession, args: argparse.Namespace) -> Estimator:
+    if args.fit_partitions:
+        spark.conf.set(FIT_PARTITIONS_SETTING, args.fit_partitions)
+    return boosted_trees(args.trees, args.max_depth, stop_early=not args.no_early_stop)
+
+
+def _sales_format(args: argparse.Namespace) -> FileFormat:
+    return replace(
+        SALES_FILES,
+        date_formats=args.date_format,
+        decimal_mark=args.decimal_mark,
+        other_names={source: name for name, source in args.column},
+    )
+
+
+def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_transactions(spark, args.lines, args.output, _sales_format(args))
+
+
 def _lines_and_channels(
     spark: SparkSession, args: argparse.Namespace
 ) -> tuple[DataFrame, Sequence[str]]:
-    lines = read_transactions(spark, args.lines)
-    return lines, args.channels or discover_channels(lines)
+    lines = _lines(spark, args)
+    return lines, args.channels or discover_channels(lines, args.max_channels)
 
 
 def _ratings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if not args.ratings:
         raise SetupError("this command needs --ratings")
-    return read_relationships(spark, args.ratings)
+    return read_relationships(spark, args.ratings, args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,5 +1,7 @@
 """Every command runs from its arguments to its stored results."""
 
+import shlex
+
 import pytest
 
 from holdfast.cli import main
@@ -37,7 +39,9 @@ def paths(odd_dir, tmp_path_factory):
         ("campaign --lines {sales_files} --ratings {rating_files} " + SMALL_MODEL, "contact_list"),
         ("campaign --today --lines {lines} --ratings {rating_files} " + SMALL_MODEL, "tier_mix"),
         ("score --lines {lines} " + SMALL_MODEL, "scores"),
-        ("merge-rollup --lines {lines} --batch first", "daily_rollup"),
+        ("promote --lines {lines} " + SMALL_MODEL, "models/model-1/pipeline/stages/1_*/data"),
+        ("conform-sales --table {lines} --column date_order=load_date", "lines"),
+        ("merge-rollup --lines {lines} --batch first --period month", "daily_rollup"),
         ("apply-edits --edits {edits} --ratings {rating_files}", "current_ratings"),
         ("stream files --inbox {sales_files}", "lines"),
     ],
@@ -63,6 +67,33 @@ def test_channels_can_be_taken_from_the_lines(spark, paths, tmp_path, command, s
     assert found == set(map(channel_column, channels))
 
 
+def test_a_quarantine_is_worked_through_with_further_spellings(spark, paths, tmp_path):
+    assert main(f"load-sales --input {paths['sales_files']} --output {tmp_path}".split()) == 0
+    spellings = "--date-format dd/MM/yyyy --decimal-mark , --column client_id=account"
+    assert main(f"recover-sales --output {tmp_path} {spellings}".split()) == 0
+    lines = spark.read.parquet(f"{tmp_path}/lines").where("file_name = 'branch.csv'")
+    assert dict(lines.groupBy("status").count().collect()) == {"recovered": 2, "quarantined": 5}
+
+
+def test_a_campaign_takes_its_terms_and_can_be_replanned_and_explained(spark, paths, tmp_path):
+    inputs = f"--lines {paths['lines']} --ratings {paths['data']}/client_relations.parquet"
+    first, second = tmp_path / "first", tmp_path / "second"
+    commands = [
+        f"campaign {inputs} --output {first} {SMALL_MODEL} --tier 'Agreeable client:from:0:7:All'",
+        f"replan --campaign {first} --output {second} --tier 'Difficult client:from:0:9:Hard' "
+        "--gain-factor 0.25 --model-accuracy 0.9 --budget 28",
+        f"explain-campaign --campaign {first}",
+        f"explain --lines {paths['lines']} --model {first}/model --output {second}",
+    ]
+    assert [main(shlex.split(command)) for command in commands] == [0] * 4
+    old, new = (spark.read.parquet(f"{path}/contact_list").collect() for path in (first, second))
+    assert {(row.client_rank, row.cost_intervention) for row in old} == {("All", 7)}
+    values = [0.25 * row.preds * row.potential_revenue - 10 for row in new]
+    assert len(new) == 3 and [row.expected_value for row in new] == pytest.approx(values)
+    explained = spark.read.parquet(f"{first}/reasons").collect()
+    assert {row.client_id for row in explained} == {row.client_id for row in old}
+
+
 def test_a_stream_needs_its_inbox(spark, tmp_path, capsys):
     assert main(f"stream client-state --inbox {tmp_path}/absent --output {tmp_path}".split()) == 1
     assert "does not exist" in capsys.readouterr().err
