@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from holdfast.functions.constants import constant
 from holdfast.llm.columns import restore, set_aside
 from holdfast.llm.packing_plan import Placement, plan_packing
-from holdfast.operators.joins import lookup_join
 from holdfast.workspace import materialize
 
 _SMALLEST_BUCKET = 64
@@ -72,6 +71,7 @@ def _ranked(rows: DataFrame, histogram: dict[int, int], capacity: int) -> DataFr
     rows = rows.withColumn("bucket", F.pmod(spread, buckets[F.col("length").cast("int")]))
     keys = ["length", "bucket"]
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")
-    firsts = materialize(rows.groupBy(keys).count().select(*keys, earlier.alias("earlier")))
+    firsts = rows.groupBy(keys).count().select(*keys, earlier.alias("earlier"))
     rows = rows.withColumn("rank", F.row_number().over(Window.partitionBy(keys).orderBy("order")))
-    return lookup_join(rows, firsts, keys, "inner").withColumn("rank", F.expr("earlier + rank - 1"))
+    # The join reuses the window's partitions, so the pieces are shuffled only once.
+    return rows.join(firsts, keys).withColumn("rank", F.expr("earlier + rank - 1"))

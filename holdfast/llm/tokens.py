@@ -14,9 +14,6 @@ from tokenizers import Tokenizer
 from holdfast.llm.tasks import Columns, map_batches
 from holdfast.llm.texts import TextBlock, ranges, run_sums, slices_by_bytes, starts_of
 
-# Token ids are stored as little-endian unsigned 32-bit numbers.
-ID_TYPE = np.dtype("<u4")
-
 _CACHED_WORDS = 1 << 21
 _CACHED_IDS = 1 << 23
 _WORDS_PER_CALL = 4096
@@ -24,13 +21,18 @@ _SPACING_PROBE = " It's  one\tline,\r\n\nand 2 more\x0b(words)\x0c. "
 
 
 def tokenize_pieces(
-    docs: DataFrame, tokenizer_file: str, piece_tokens: int = 2048, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str,
+    piece_tokens: int = 2048,
+    end_id: int = 0,
+    id_bytes: int = 4,
 ) -> DataFrame:
     """A row for each piece of each document: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``.
 
     A document is its text's ids, with no special tokens added, and then ``end_id``. Only one that
-    is longer than ``piece_tokens`` is cut. ``ids`` holds bytes of :data:`ID_TYPE`. A null or empty
-    text gives the one id; rows with a null or repeated ``doc_id`` each give their own pieces.
+    is longer than ``piece_tokens`` is cut. ``ids`` holds little-endian unsigned numbers of
+    ``id_bytes`` each; an id too large for that fails the job. A null or empty text gives the one
+    id, and rows with a null or repeated ``doc_id`` each give their own pieces.
 
     ``tokenizer_file`` is a ``tokenizers`` JSON file. It is read here and sent to the executors.
     """
@@ -42,6 +44,9 @@ def tokenize_pieces(
             for part in slices_by_bytes(batch["text"]):
                 ids, counts = encoder.encode(batch["text"][part])
                 ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+                if int(ids.max()) >> 8 * id_bytes:
+                    raise ValueError(f"token id {ids.max()} does not fit {id_bytes} bytes")
+                ids = ids.astype(f"<u{id_bytes}")
                 pieces = -(-counts // piece_tokens)
                 rows = np.repeat(np.arange(len(counts)), pieces)
                 numbers = ranges(np.zeros_like(pieces), pieces)
@@ -70,7 +75,7 @@ class Encoder:
         whole, _ = self._encode_each([_SPACING_PROBE])
         self._by_word = np.array_equal(whole, self._encode_each(_SPACING_PROBE.split())[0])
         self._words = np.zeros(cached_words, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
-        self._ids = np.empty(cached_ids, ID_TYPE)
+        self._ids = np.empty(cached_ids, np.uint32)
         self._id_limit = cached_ids
         self._used = 0
 
@@ -116,7 +121,7 @@ class Encoder:
             )
         ]
         counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        return np.fromiter(chain.from_iterable(lists), ID_TYPE, counts.sum()), counts
+        return np.fromiter(chain.from_iterable(lists), np.uint32, counts.sum()), counts
 
 
 @lru_cache(maxsize=1)

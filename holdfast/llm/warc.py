@@ -153,14 +153,14 @@ def _record_of(page: dict, date: str) -> tuple[dict[str, object], bytes]:
     http_head = _HTTP_HEAD % len(page["payload"])
     if not original:
         return headers, http_head + page["payload"]
-    reference = {
+    revisited = {
         "WARC-Profile": _SAME_PAYLOAD,
         "WARC-Refers-To": record_id(original),
         "WARC-Refers-To-Target-URI": target(original),
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": original["page_id"],
     }
-    return headers | reference, http_head
+    return headers | revisited, http_head
 
 
 def _members(path: str, length: int, start: int, end: int) -> Iterator[Member]:

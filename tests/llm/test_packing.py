@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from holdfast.llm.packing import assemble_sequences, pack_pieces
 from holdfast.llm.packing_plan import linear_groups, plan_packing
 from holdfast.llm.queries import tokenizer_path
-from holdfast.llm.tokens import ID_TYPE, Encoder, tokenize_pieces
+from holdfast.llm.tokens import Encoder, tokenize_pieces
 from tests.builders import table
 from tests.llm import corpus
 
@@ -80,7 +80,7 @@ def test_documents_can_be_read_back_from_their_sequences(spark, as_on_a_cluster)
     rng = random.Random(2)
     texts = [corpus.prose(rng, rng.randint(1, 4), rng.randint(1, 15)) for _ in range(120)]
     rows = list(enumerate([*texts, *corpus.ODD_TEXTS, "a " * 63, "a " * 64]))
-    pieces = tokenize_pieces(corpus.documents(spark, rows), tokenizer_path(), piece_tokens=64)
+    pieces = tokenize_pieces(corpus.documents(spark, rows), tokenizer_path(), 64, id_bytes=2)
     placed = pack_pieces(pieces, capacity=64)
     sequences = assemble_sequences(placed).collect()
     places = placed.select("sequence_id", "offset", "length").collect()
@@ -88,7 +88,7 @@ def test_documents_can_be_read_back_from_their_sequences(spark, as_on_a_cluster)
 
     found = {}
     for sequence in sequences:
-        ids = np.frombuffer(sequence.ids, ID_TYPE).tolist()
+        ids = np.frombuffer(sequence.ids, "<u2").tolist()
         assert len(ids) == sequence.n_tokens
         for offset, doc_id, start, length in sequence.spans:
             found[doc_id, start] = ids[offset : offset + length]

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from holdfast.concurrency import map_concurrently
@@ -67,6 +68,17 @@ def test_the_sample_embeddings_are_searched_with_high_recall(spark, medium_dir):
     assert len(found) == len(wanted) and len(wanted & set(found)) >= 0.95 * len(wanted)
 
 
+def test_the_checksum_of_each_piece_is_that_of_its_ids(spark, small_dir):
+    tokenizer, expected = Tokenizer.from_file(queries.tokenizer_path()), []
+    for row in queries.read_table(spark, small_dir, "documents").collect():
+        ids = np.array([*tokenizer.encode(row.text, add_special_tokens=False).ids, 0], "<u4")
+        for piece, start in enumerate(range(0, len(ids), 2048)):
+            run = ids[start : start + 2048]
+            expected.append((row.doc_id, piece, start, len(run), zlib.crc32(run)))
+    pieces = queries.packed_pieces(spark, small_dir)
+    assert_same_rows(pieces.drop("sequence_id", "offset"), expected)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, small_dir, tmp_path):
     rng = random.Random(1)
     passage, paragraph = corpus.prose(rng, 3), corpus.prose(rng, 1, 200)
