@@ -54,10 +54,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the pieces of every row, each copy on its own, in sequences. Null texts are empty.
 
-    The result is the layout: where each run of a document's tokens goes, and its checksum.
+    A row holds a piece's token ids, two bytes each, with its sequence and its offset there.
     """
-    pieces = tokenize_pieces(docs, queries.tokenizer_path(), queries.SEQUENCE_TOKENS)
-    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    pieces = tokenize_pieces(docs, queries.tokenizer_path(), queries.SEQUENCE_TOKENS, id_bytes=2)
     return pack_pieces(pieces, queries.SEQUENCE_TOKENS)
 
 
