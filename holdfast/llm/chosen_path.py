@@ -20,7 +20,7 @@ from holdfast.operators.joins import lookup_join
 from holdfast.workspace import materialize
 
 # A node that is too large is split in this many independent ways, to make up for lost pairs.
-_BRANCHES = 4
+_BRANCHES = 6
 # After this many splits, what is still too large counts as dense and is compared in full.
 _SPLITS = 10
 
@@ -47,18 +47,18 @@ class ChosenPath:
 
     @property
     def root_steps(self) -> int:
-        """Steps before the first shuffle: a third of the pairs at the threshold survive them."""
-        return self._steps_survived_by(1 / 3)
+        """Steps before the first shuffle: 40% of the pairs at the threshold survive them."""
+        return self._steps_survived_by(0.4)
 
     @property
     def split_steps(self) -> int:
         """Steps of each branch of a later split: half of the pairs at the threshold survive."""
-        return self._steps_survived_by(1 / 2)
+        return self._steps_survived_by(0.5)
 
     @property
     def dense_similarity(self) -> float:
-        """The mean similarity from which a split no longer halves the pairs of a node."""
-        return (2 * _BRANCHES) ** (-1 / self.split_steps)
+        """The mean similarity from which a split no longer saves a quarter of a node's pairs."""
+        return (0.75 / _BRANCHES) ** (1 / self.split_steps)
 
     @cached_property
     def least_agreement(self) -> int:
@@ -84,7 +84,7 @@ class ChosenPath:
         return np.array([math.comb(n, k) * p**k * (1.0 - p) ** (n - k) for k in range(n + 1)])
 
     def _steps_survived_by(self, share: float) -> int:
-        return max(steps for steps in range(1, 13) if self.threshold**steps >= share)
+        return max(steps for steps in range(1, 9) if self.threshold**steps >= share)
 
 
 def grow_trees(sets: DataFrame, settings: ChosenPath) -> tuple[DataFrame, DataFrame | None]:

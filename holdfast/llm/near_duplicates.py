@@ -1,9 +1,11 @@
 """Grouping documents whose sets of word shingles are nearly the same.
 
 Documents with equal sets are first reduced to one. Chosen-path trees over the MinHash signatures
-of the distinct sets then propose small groups, in which all sets are compared in full. Only a
-spanning forest of each group's links leaves its task, so links never grow with the square of a
-group's size.
+of the distinct sets then propose small nodes, in which all promising sets are compared in full.
+Nodes that different trees form around the same document are merged into one *crowd* for that. Only
+a spanning forest of each crowd's links leaves its task, so links never grow with the square of its
+size. A crowd too large for a task is compared with its pivot, and only what that does not link is
+compared with the other members, block by block.
 """
 
 from fractions import Fraction
@@ -81,23 +83,29 @@ def _similarity_links(texts: DataFrame, sketches: DataFrame, settings: ChosenPat
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
     weight = F.least(weight, F.lit(max(1, settings.leaf_size // 4))).alias("weight")
     leaves, dense = grow_trees(sketches.select("doc_id", "signature", "bits", weight), settings)
-    groups = materialize(_promising_groups(leaves, settings.least_agreement))
-    if dense is None:
-        return _compare(groups, _full_sets(texts, groups, settings), settings.threshold)
-
-    crowds = materialize(_crowds(dense))
-    candidates = groups.select("doc_id").union(crowds.select("doc_id"))
-    sets = _full_sets(texts, candidates, settings)
-    crowds = materialize(_compare_with_pivots(crowds, sets, settings.threshold))
-    groups = groups.unionByName(_tiles(crowds, settings.leaf_size))
-    pivot_links = crowds.where("is_core").selectExpr("doc_id", "pivot_id AS other_id")
+    nodes = _promising_parts(leaves, settings.least_agreement)
+    if dense is not None:
+        nodes = nodes.unionByName(dense.select(nodes.columns))
+    crowds = materialize(_crowds(materialize(nodes)))
+    sets = _full_sets(texts, crowds, settings)
+
+    sizes = crowds.groupBy("pivot_id").agg(F.sum("weight").alias("size"))
+    large = materialize(sizes.where(F.col("size") > settings.leaf_size).drop("size"))
+    as_groups = ("pivot_id AS group_id", "doc_id")
+    if not large.count():
+        return _compare(crowds.selectExpr(*as_groups), sets, settings.threshold)
+    crowds = lookup_join(crowds, large.withColumn("is_large", F.lit(True)), ["pivot_id"])
+    sifted = materialize(_compare_with_pivots(crowds.where("is_large"), sets, settings.threshold))
+    groups = crowds.where("is_large IS NULL").selectExpr(*as_groups)
+    groups = groups.unionByName(_tiles(sifted, settings.leaf_size))
+    pivot_links = sifted.where("is_core").selectExpr("doc_id", "pivot_id AS other_id")
     return _compare(groups, sets, settings.threshold).unionByName(pivot_links)
 
 
-def _promising_groups(leaves: DataFrame, least_agreement: int) -> DataFrame:
-    """Compare all signatures in each leaf, and keep the groups that close signatures connect.
+def _promising_parts(leaves: DataFrame, least_agreement: int) -> DataFrame:
+    """Compare all signatures in each leaf, and keep the parts that close signatures connect.
 
-    A group is named after its members, so one that many trees find is compared only once.
+    A part's ``node`` is named after its members, so one that many trees find is kept only once.
     """
 
     def screen_leaves(batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
@@ -117,10 +125,11 @@ def _promising_groups(leaves: DataFrame, least_agreement: int) -> DataFrame:
         names = np.zeros(len(ids), np.uint64)
         np.add.at(names, roots, scramble(ids.view(np.uint64)))
         grouped = np.bincount(roots)[roots] > 1
-        return names[roots[grouped]].view(np.int64), ids[grouped]
+        return names[roots[grouped]].view(np.int64), ids[grouped], batch["weight"].filter(grouped)
 
-    members = leaves.select("node", "doc_id", "signature")
-    return map_groups(members, "node", screen_leaves, "group_id long, doc_id long").distinct()
+    members = leaves.select("node", "doc_id", "weight", "signature")
+    schema = "node long, doc_id long, weight long"
+    return map_groups(members, "node", screen_leaves, schema).distinct()
 
 
 def _full_sets(texts: DataFrame, candidates: DataFrame, settings: ChosenPath) -> DataFrame:
@@ -135,15 +144,15 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, settings: ChosenPath) ->
     return materialize(needed.select("doc_id", shingles.alias("shingles")))
 
 
-def _crowds(dense: DataFrame) -> DataFrame:
-    """Name each dense node after its most typical member, the one that is in the most of them.
+def _crowds(nodes: DataFrame) -> DataFrame:
+    """Name each node after its most typical member, the one that is in the most of them.
 
     The nodes that one family of copies forms in different trees thereby merge into a crowd.
     """
-    seated = dense.withColumn("seats", F.count("*").over(Window.partitionBy("doc_id")))
+    seated = nodes.withColumn("seats", F.count("*").over(Window.partitionBy("doc_id")))
     pivot = F.expr("min_by(doc_id, struct(-seats, doc_id)) AS pivot_id")
     pivots = materialize(seated.groupBy("node").agg(pivot))
-    return lookup_join(dense, pivots, ["node"]).select("pivot_id", "doc_id", "weight").distinct()
+    return lookup_join(nodes, pivots, ["node"]).select("pivot_id", "doc_id", "weight").distinct()
 
 
 def _compare_with_pivots(crowds: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
