@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from holdfast.llm.texts import slices_by_bytes
 
 _PACKAGE_PARENT = str(Path(__file__).resolve().parents[2])
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Iterable[np.ndarray | pa.Array | list]
 
@@ -21,8 +22,11 @@ Columns = Iterable[np.ndarray | pa.Array | list]
 def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers find this package where the session found it, and keep each to one core.
 
-    That is enough on one machine or a shared disk. Elsewhere, ship it with ``--py-files``.
+    That is enough on one machine or a shared disk. Elsewhere, ship it with ``--py-files``. Unless
+    the session says otherwise, batches are also kept small, since rows of text can be long.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
     environment = spark.sparkContext.environment
     environment.setdefault("TOKENIZERS_PARALLELISM", "false")
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
