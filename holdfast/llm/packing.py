@@ -1,5 +1,7 @@
 """Packing pieces of documents into training sequences with little padding."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +16,10 @@ _BUCKETS_PER_TASK = 4
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, groups: int = 192, large_share: float = 0.25
+    pieces: DataFrame,
+    capacity: int = 2048,
+    groups: int = 192,
+    large_shares: Sequence[float] = (0.2, 0.4),
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
@@ -25,8 +30,8 @@ def pack_pieces(
     counts. Each piece then finds its place by its rank among those of its length. Ranks follow a
     hash of the id, so a sequence mixes unrelated documents.
     """
-    if groups < 1 or not 0 < large_share < 1:
-        raise ValueError("there must be a group, and large_share must lie between 0 and 1")
+    if groups < 1 or not all(0 < share < 1 for share in large_shares):
+        raise ValueError("there must be a group, and large_shares must lie between 0 and 1")
     order = F.xxhash64("doc_id", "piece")
     rows = materialize(set_aside(pieces, length=F.col("length").cast("long"), order=order))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -34,7 +39,7 @@ def pack_pieces(
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
 
-    placements = plan_packing(histogram, capacity, groups, large_share)
+    placements = plan_packing(histogram, capacity, groups, large_shares)
     schema = pa.schema([(name, pa.int64()) for name in Placement._fields])
     plan = pa.Table.from_pylist([placement._asdict() for placement in placements], schema)
     # The plan has a few rows per length, however many pieces there are.

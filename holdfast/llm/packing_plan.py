@@ -6,7 +6,7 @@ therefore depend on the sequence length, not on the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import deque
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -35,14 +35,24 @@ class _Batch(NamedTuple):
 
 
 def plan_packing(
-    histogram: Mapping[int, int], capacity: int, groups: int, large_share: float
+    histogram: Mapping[int, int], capacity: int, groups: int, large_shares: Sequence[float]
 ) -> list[Placement]:
     """Place all pieces, given how many there are of each length.
 
-    Pieces longer than ``large_share`` of a sequence are sorted into ``groups`` groups of equally
-    many, and rounded up to their group's longest. The best mix of configurations of those few sizes
-    is then filled with the actual pieces. All other pieces follow by best fit, longest first.
+    Large pieces are sorted into ``groups`` groups of equally many, and rounded up to their group's
+    longest. The best mix of configurations of those few sizes is then filled with the actual
+    pieces. All other pieces follow by best fit, longest first.
+
+    Counting more pieces as large optimises more of them but loses more to rounding. So each of the
+    ``large_shares`` of a sequence is tried as the limit, and the plan with fewest sequences wins.
     """
+    plans = [_grouped_plan(histogram, capacity, groups, share) for share in large_shares]
+    return min(plans, key=lambda plan: plan.sequences).placements
+
+
+def _grouped_plan(
+    histogram: Mapping[int, int], capacity: int, groups: int, large_share: float
+) -> "_Plan":
     plan = _Plan(histogram, capacity)
     large = {size: n for size, n in histogram.items() if large_share * capacity < size < capacity}
     if members := linear_groups(large, groups):
@@ -52,7 +62,7 @@ def plan_packing(
             plan.substitute([members[number] for number in configuration], uses)
     for length in sorted(histogram, reverse=True):
         plan.best_fit(length)
-    return plan.placements
+    return plan
 
 
 def linear_groups(histogram: Mapping[int, int], groups: int) -> list[deque[tuple[int, int]]]:
@@ -78,7 +88,7 @@ class _Plan:
         self._capacity = capacity
         self._unplaced = dict(histogram)
         self._batches: list[_Batch] = []
-        self._sequences = 0
+        self.sequences = 0
 
     def substitute(self, configuration: list[deque[tuple[int, int]]], uses: int) -> None:
         """Open ``uses`` sequences, and give each the next piece of each of the groups."""
@@ -109,8 +119,8 @@ class _Plan:
             self._keep(*self._place(batch, length, min(batch.count, pieces // each), each))
 
     def _open(self, count: int) -> _Batch:
-        self._sequences += count
-        return _Batch(self._capacity, self._sequences - count, count)
+        self.sequences += count
+        return _Batch(self._capacity, self.sequences - count, count)
 
     def _place(self, batch: _Batch, length: int, count: int, each: int) -> tuple[_Batch, _Batch]:
         """Add pieces to the first ``count`` sequences of a batch; return those and the others."""

@@ -34,7 +34,7 @@ def sequences_used(places, capacity: int) -> int:
 
 
 def planned_sequences(lengths, capacity: int, groups: int = 192) -> int:
-    plan = plan_packing(Counter(lengths), capacity, groups, large_share=0.2)
+    plan = plan_packing(Counter(lengths), capacity, groups, large_shares=[0.2])
     slots = [(run, n) for run in plan for n in range(run.pieces)]
     ranks = [(length, rank) for length, count in Counter(lengths).items() for rank in range(count)]
     assert sorted((run.length, run.first_rank + n) for run, n in slots) == sorted(ranks)
