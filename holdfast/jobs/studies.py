@@ -21,7 +21,7 @@ def profile_transactions(lines: DataFrame, results: ResultsFolder) -> dict[str,
             "column_profile": lambda: profiling.column_profile(lines, entities),
             "earliest_lines": lambda: profiling.earliest_rows(lines),
             "numeric_summary": lambda: profiling.numeric_summary(numbers),
-            "return_line_share": lambda: profiling.return_line_share(lines),
+            "return_line_share": lambda: profiling.return_line_share(lines, numbers["sales_net"]),
             "channel_counts": lambda: profiling.value_counts(lines, "order_channel"),
             "top_entities": lambda: profiling.top_entities(entities),
         },

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdfast.functions.lines import is_purchase, is_return
-from holdfast.functions.numbers import nan_to_null, ratio
+from holdfast.functions.numbers import nan_to_null, or_zero, ratio
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.ordering import exact_quantile, over_summary, value_ranks
 from holdfast.operators.reshape import report_rows, stack, with_blank_row
@@ -96,10 +96,17 @@ def numeric_summary(counted: ColumnCounts) -> DataFrame:
     )
 
 
-def return_line_share(lines: DataFrame) -> DataFrame:
-    """One row: how many of all sales lines are purchases, returns or neither."""
-    total, purchases, returns = F.count("*"), F.count_if(is_purchase()), F.count_if(is_return())
-    return lines.agg(
+def return_line_share(lines: DataFrame, amounts: DataFrame | None = None) -> DataFrame:
+    """One row: how many of all sales lines are purchases, returns or neither.
+
+    Given the :func:`value_counts` of their ``amounts``, no column of the lines is read.
+    """
+    rows, copies, total = lines, F.lit(1), F.count("*")
+    if amounts is not None:
+        rows = amounts.withColumnRenamed("value", "sales_net")
+        copies, total = F.col("row_count"), F.lit(lines.count()).cast("bigint")
+    purchases, returns = (or_zero(F.sum(F.when(s, copies))) for s in (is_purchase(), is_return()))
+    return rows.agg(
         total.alias("line_count"),
         purchases.alias("purchase_lines"),
         returns.alias("return_lines"),
