@@ -8,9 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import SetupError
+from holdfast.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_BYTES_PER_TASK = 8 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the cluster names for checkpoints.
@@ -39,3 +42,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and checkpoint them, for results that are read more than once."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_compact(rows: DataFrame) -> DataFrame:
+    """:func:`materialize`, to be read by only as many tasks as its size and the cores call for.
+
+    A checkpoint otherwise keeps all partitions of its shuffle, however little a filter has left.
+    """
+    spark, stored = rows.sparkSession, materialize(rows)
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    tasks = folders.size_in_bytes(spark, folder) // _BYTES_PER_TASK
+    return stored.coalesce(max(tasks, spark.sparkContext.defaultParallelism))

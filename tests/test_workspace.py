@@ -7,7 +7,7 @@ import pytest
 from holdfast.concurrency import map_concurrently
 from holdfast.errors import SetupError
 from holdfast.plans import targeting
-from holdfast.workspace import scratch_folder, shared_folder
+from holdfast.workspace import materialize_compact, scratch_folder, shared_folder
 
 
 def stand_in_session(master: str, settings: dict):
@@ -56,3 +56,9 @@ def test_a_ranking_is_the_same_after_shuffle_output_is_lost(spark, odd_dir, as_o
     for shuffle in lost:
         tracker.unregisterMapOutput(shuffle, 0, environment.blockManager().shuffleServerId())
     assert lost and sorted(curve.collect()) == sorted(before)
+
+
+def test_a_small_checkpoint_is_read_by_one_task_per_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    stored = materialize_compact(spark.range(0, 100, 1, 3 * cores))
+    assert (stored.count(), stored.rdd.getNumPartitions()) == (100, cores)
