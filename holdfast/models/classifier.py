@@ -88,7 +88,7 @@ class ChurnModel:
             settings[self.classifier.leafCol] = leaf_column
             added.append(vector_to_array(F.col(leaf_column)).alias(leaf_column))
         scored = self.pipeline.transform(_with_inputs(rows, self.features), settings)
-        return scored.select(*rows.columns, *added)
+        return scored.select(*[name for name in rows.columns if name != "preds"], *added)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the gain of all splits."""
