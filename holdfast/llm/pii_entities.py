@@ -123,7 +123,7 @@ DETECTORS = (
     Detector(
         "secret",
         "AKIA|gh[opsu]_|sk-|xox[abp]-",
-        r"(?a)\b(?:AKIA|gh[opsu]_|sk-|xox[abp]-)((?=[\w-]*[0-9A-Z])[\w-]{16,})",
+        r"(?a)\b(?:AKIA|gh[opsu]_|sk-|xox[abp]-)((?=[\w-]{0,64}[0-9A-Z])[\w-]{16,})",
         str,
     ),
     Detector(
