@@ -28,7 +28,8 @@ class ChainCRF:
 
     def evidence(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """What labelling each item 1 adds to the score."""
-        parts = self.weights @ features.T
+        # Unlike a BLAS product, this does not depend on where in a batch an item lies.
+        parts = np.einsum("kf,nf->kn", self.weights, features.astype(float, copy=False))
         return self.bias + np.take_along_axis(parts, _neighbourhoods(lengths), axis=1).sum(axis=0)
 
     def marginals(self, features: np.ndarray, lengths: np.ndarray) -> np.ndarray:

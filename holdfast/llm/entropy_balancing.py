@@ -45,7 +45,8 @@ def balanced_rates(
     sources = sources.select("source_key", "words", "target")
     tilts = np.zeros(len(stratum_targets))
     if np.count_nonzero(stratum_targets) > 1:
-        tilts = _minimise_dual(sources, stratum_targets, cap, slack)
+        # Rounding removes the trace that the order of the additions leaves.
+        tilts = _minimise_dual(sources, stratum_targets, cap, slack).round(6)
 
     def rate_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -114,7 +115,7 @@ def _uncapped_rates(
     factors, scales = np.exp(tilts), np.zeros(len(words))
     capped = np.zeros(words.shape, bool)
     while True:
-        slope = np.where(capped, 0, words) @ factors
+        slope = np.where(capped, 0, words * factors).sum(axis=1)
         needed = targets - cap * (words * capped).sum(axis=1)
         scales = np.maximum(scales, np.divide(needed, slope, scales.copy(), where=slope > 0))
         rates = np.outer(scales, factors)
