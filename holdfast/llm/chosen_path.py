@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.shingles import SIGNATURE_TOKENS
 from holdfast.operators.joins import lookup_join
-from holdfast.workspace import materialize
+from holdfast.workspace import materialize_compact
 
 # A node that is too large is split in this many independent ways, to make up for lost pairs.
 _BRANCHES = 6
@@ -102,7 +102,7 @@ def grow_trees(sets: DataFrame, settings: ChosenPath) -> tuple[DataFrame, DataFr
         leaves.append(members.where("is_leaf").drop("is_leaf"))
         large = members.where("NOT is_leaf").drop("is_leaf")
         is_dense = (_mean_similarity() >= settings.dense_similarity) | F.lit(splits == _SPLITS)
-        nodes = materialize(large.groupBy("node").agg(is_dense.alias("is_dense")))
+        nodes = materialize_compact(large.groupBy("node").agg(is_dense.alias("is_dense")))
         any_dense, any_loose = nodes.selectExpr("any(is_dense)", "any(NOT is_dense)").first()
         if any_dense:
             large = lookup_join(large, nodes, ["node"])
@@ -129,9 +129,9 @@ def _members_of_shared_nodes(frontier: DataFrame, sets: DataFrame, leaf_size: in
     sizes = frontier.groupBy("node").agg(
         F.count("*").alias("members"), (F.sum("weight") <= leaf_size).alias("is_leaf")
     )
-    shared = materialize(sizes.where("members > 1").drop("members"))
+    shared = materialize_compact(sizes.where("members > 1").drop("members"))
     members = lookup_join(frontier.drop("weight"), shared, ["node"], "inner")
-    return materialize(members.join(sets, ["doc_id", "bits"]))
+    return materialize_compact(members.join(sets, ["doc_id", "bits"]))
 
 
 def _mean_similarity() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.tasks import Columns, map_batches
 from holdfast.operators.joins import lookup_join
-from holdfast.workspace import materialize
+from holdfast.workspace import materialize_compact
 
 LINKS_PER_TASK = 1_000_000
 
@@ -22,11 +22,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     to stars. Stars of different tasks are then merged by alternating large-star and small-star
     steps (Kiveris et al., 2014), in which no task needs a whole component or neighbourhood.
     """
-    links = materialize(links.toDF("vertex", "root").where("vertex != root"))
+    links = materialize_compact(links.toDF("vertex", "root").where("vertex != root"))
     tasks = max(1, math.ceil(links.count() / links_per_task))
-    stars = materialize(map_batches(links.repartition(tasks), _contract, "vertex long, root long"))
+    stars = map_batches(links.repartition(tasks), _contract, "vertex long, root long")
+    stars = materialize_compact(stars)
     while tasks > 1 and not _are_disjoint_stars(stars):
-        stars = materialize(_small_star(materialize(_large_star(stars))))
+        stars = materialize_compact(_small_star(materialize_compact(_large_star(stars))))
     return stars
 
 
@@ -51,7 +52,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _with_smallest_root(links: DataFrame, of: str) -> DataFrame:
     """Add the ``smallest`` vertex that one end of each link points to, if it points to any."""
     smallest = links.groupBy(F.col("vertex").alias(of)).agg(F.min("root").alias("smallest"))
-    return lookup_join(links, materialize(smallest), [of])
+    return lookup_join(links, materialize_compact(smallest), [of])
 
 
 def _large_star(links: DataFrame) -> DataFrame:

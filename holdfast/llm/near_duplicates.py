@@ -23,7 +23,7 @@ from holdfast.llm.shingles import SKETCH_FIELDS, overlaps, shingle_sets, sketch_
 from holdfast.llm.tasks import Columns, list_array, map_groups, text_function
 from holdfast.llm.texts import scramble
 from holdfast.operators.joins import lookup_join
-from holdfast.workspace import materialize
+from holdfast.workspace import materialize_compact
 
 _SET_KEY = ["set_hash", "set_check"]
 # A long document takes the room of several in a leaf, which bounds the memory of a comparison.
@@ -46,9 +46,9 @@ def near_duplicate_groups(docs: DataFrame, settings: ChosenPath = ChosenPath())
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = texts.select("doc_id", text_function(sketch, SKETCH_FIELDS)("text").alias("sketch"))
-    sketches = materialize(sketches.select("doc_id", "sketch.*"))
+    sketches = materialize_compact(sketches.select("doc_id", "sketch.*"))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    distinct_sets = materialize(
+    distinct_sets = materialize_compact(
         linkable.groupBy(*_SET_KEY, "n_shingles", "signature", "bits").agg(
             F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
         )
@@ -68,7 +68,7 @@ def drop_near_duplicates(docs: DataFrame, settings: ChosenPath = ChosenPath()) -
     """The rows that :func:`near_duplicate_groups` keeps; of several with one id, only one."""
     groups = near_duplicate_groups(docs, settings).where("doc_id IS NOT NULL")
     verdicts = groups.groupBy("doc_id", "kept").count()
-    affected = materialize(verdicts.where("NOT kept OR count > 1").drop("count"))
+    affected = materialize_compact(verdicts.where("NOT kept OR count > 1").drop("count"))
     rows = set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     remaining = lookup_join(rows, affected.select("doc_id"), ["doc_id"], "left_anti")
     if affected.where("kept").count():
@@ -86,16 +86,17 @@ def _similarity_links(texts: DataFrame, sketches: DataFrame, settings: ChosenPat
     nodes = _promising_parts(leaves, settings.least_agreement)
     if dense is not None:
         nodes = nodes.unionByName(dense.select(nodes.columns))
-    crowds = materialize(_crowds(materialize(nodes)))
+    crowds = materialize_compact(_crowds(materialize_compact(nodes)))
     sets = _full_sets(texts, crowds, settings)
 
     sizes = crowds.groupBy("pivot_id").agg(F.sum("weight").alias("size"))
-    large = materialize(sizes.where(F.col("size") > settings.leaf_size).drop("size"))
+    large = materialize_compact(sizes.where(F.col("size") > settings.leaf_size).drop("size"))
     as_groups = ("pivot_id AS group_id", "doc_id")
     if not large.count():
         return _compare(crowds.selectExpr(*as_groups), sets, settings.threshold)
     crowds = lookup_join(crowds, large.withColumn("is_large", F.lit(True)), ["pivot_id"])
-    sifted = materialize(_compare_with_pivots(crowds.where("is_large"), sets, settings.threshold))
+    sifted = _compare_with_pivots(crowds.where("is_large"), sets, settings.threshold)
+    sifted = materialize_compact(sifted)
     groups = crowds.where("is_large IS NULL").selectExpr(*as_groups)
     groups = groups.unionByName(_tiles(sifted, settings.leaf_size))
     pivot_links = sifted.where("is_core").selectExpr("doc_id", "pivot_id AS other_id")
@@ -141,7 +142,7 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, settings: ChosenPath) ->
 
     needed = lookup_join(texts, candidates.select("doc_id"), ["doc_id"], "left_semi").distinct()
     shingles = text_function(shingle, "array<long>")("text")
-    return materialize(needed.select("doc_id", shingles.alias("shingles")))
+    return materialize_compact(needed.select("doc_id", shingles.alias("shingles")))
 
 
 def _crowds(nodes: DataFrame) -> DataFrame:
@@ -151,7 +152,7 @@ def _crowds(nodes: DataFrame) -> DataFrame:
     """
     seated = nodes.withColumn("seats", F.count("*").over(Window.partitionBy("doc_id")))
     pivot = F.expr("min_by(doc_id, struct(-seats, doc_id)) AS pivot_id")
-    pivots = materialize(seated.groupBy("node").agg(pivot))
+    pivots = materialize_compact(seated.groupBy("node").agg(pivot))
     return lookup_join(nodes, pivots, ["node"]).select("pivot_id", "doc_id", "weight").distinct()
 
 
@@ -159,7 +160,7 @@ def _compare_with_pivots(crowds: DataFrame, sets: DataFrame, threshold: float) -
     """Mark the core of each crowd: the members that one comparison links with its pivot."""
     members = lookup_join(sets, crowds, ["doc_id"], "inner")
     pivots = members.where("doc_id = pivot_id").selectExpr("pivot_id", "shingles AS pivot_set")
-    compared = lookup_join(members, materialize(pivots), ["pivot_id"], "inner")
+    compared = lookup_join(members, materialize_compact(pivots), ["pivot_id"], "inner")
     shared = F.size(F.array_intersect("shingles", "pivot_set")).cast("long")
     sizes = F.size("shingles").cast("long") + F.size("pivot_set")
     is_core = _are_similar(shared, sizes, threshold).alias("is_core")
@@ -172,7 +173,8 @@ def _tiles(crowds: DataFrame, block_size: int) -> DataFrame:
         F.expr(f"ceil(sum(if(is_core, 0, weight)) / {block_size}) AS fringe"),
         F.expr(f"ceil(sum(if(is_core, weight, 0)) / {block_size}) AS core"),
     )
-    blocks = lookup_join(crowds, materialize(counts.where("fringe > 0")), ["pivot_id"], "inner")
+    counts = materialize_compact(counts.where("fringe > 0"))
+    blocks = lookup_join(crowds, counts, ["pivot_id"], "inner")
     return blocks.selectExpr(
         "pivot_id",
         "doc_id",
