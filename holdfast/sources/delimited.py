@@ -86,31 +86,42 @@ def with_file_origin(text: DataFrame) -> DataFrame:
 def mark_headers(text: DataFrame) -> DataFrame:
     """Find the first line of every file among the rows of :func:`with_file_origin`.
 
-    Row ids give the order of lines within one scan but differ between scans. So the first scan
-    notes only a hash of each header, and the few lines with that hash are then told apart.
+    Row ids give the order of lines within one scan but differ between scans. So one scan finds
+    each header and counts its copies, and the caller's scan skips all lines that equal it. To count
+    before it knows the header, the first scan counts every line without a digit, of which there
+    are few. Only a header with a digit takes a further scan.
     """
-    lines = text.withColumn("line_hash", F.xxhash64("line_text"))
-    hashes = _on_first_lines(_with_row_id(lines), "line_hash", "header_hash")
-    lines = _join_files(lines, hashes)
-    suspects = materialize(_with_row_id(lines.where("line_hash = header_hash")))
-    settled = _join_files(suspects, _on_first_lines(suspects, "row_id", "header_id"))
-    columns = ["file_id", "file_name", "line_text"]
-    return settled.selectExpr(*columns, "row_id = header_id AS is_header").unionByName(
-        lines.where("line_hash != header_hash").selectExpr(*columns, "false AS is_header")
+    lines, line = text.withColumn("line_hash", F.xxhash64("line_text")), F.col("line_text")
+    headers = _first_lines(lines, F.when(~line.rlike("[0-9]"), line))
+    if headers.where("header IS NULL").count():
+        suspects = _join_files(lines, headers.select("file_id", "header_hash"))
+        headers = _first_lines(suspects.where("line_hash = header_hash"), line)
+    copies = (
+        headers.withColumn("start", F.expr("explode(sequence(1, copies, 1000))"))
+        .withColumn("copy", F.expr("explode(sequence(start, least(start + 999, copies)))"))
+        .selectExpr("file_id", "file_name", "header AS line_text", "copy = 1 AS is_header")
     )
+    others = _join_files(text, headers.select("file_id", "header")).where("line_text != header")
+    return copies.union(others.select("file_id", "file_name", "line_text", F.lit(False)))
 
 
 def _join_files(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lookup_join(lines, files, ["file_id"], broadcast_bytes=FILE_TABLE_BYTES)
 
 
-def _with_row_id(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("row_id", F.monotonically_increasing_id())
-
-
-def _on_first_lines(lines: DataFrame, column: str, alias: str) -> DataFrame:
-    firsts = lines.where("in_first_block").groupBy("file_id")
-    return materialize(firsts.agg(F.min_by(column, "row_id").alias(alias)))
+def _first_lines(lines: DataFrame, counted_text: Column) -> DataFrame:
+    """Each file's first line: its hash and, if ``counted_text`` has it, its text and copies."""
+    kinds = (
+        lines.withColumn("place", F.expr("IF(in_first_block, monotonically_increasing_id(), NULL)"))
+        .groupBy("file_id", "file_name", counted_text.alias("header"))
+        .agg(
+            F.expr("min(place) AS place"),
+            F.expr("min_by(line_hash, place) AS header_hash"),
+            F.expr("count(*) AS copies"),
+        )
+    )
+    first = F.min_by(F.struct(*kinds.columns), "place").alias("first")
+    return materialize(kinds.groupBy("file_id").agg(first).select("first.*"))
 
 
 def parse_lines(text_lines: DataFrame, file_format: FileFormat) -> DataFrame:

@@ -14,11 +14,21 @@ from holdfast.errors import SchemaError, SetupError, UnreadableValueError
 from holdfast.functions.text import split_fields
 from holdfast.operators.lines import parse_order_date
 from holdfast.plans import cadence, ingest
+from holdfast.sources import delimited
 from holdfast.sources.conforming import conform_sales
 from holdfast.sources.delimited import RATING_FILES, SALES_FILES, load_files
 from holdfast.sources.inputs import DataFolder, read_relationships, read_transactions
 from holdfast.sources.recovery import recover_lines
-from tests.builders import Stopped, day, session_settings, stop_before_file, table, write_text_files
+from holdfast.workspace import materialize
+from tests.builders import (
+    Stopped,
+    day,
+    physical_plan,
+    session_settings,
+    stop_before_file,
+    table,
+    write_text_files,
+)
 from tests.comparison import assert_same_rows
 from tests.odd_tables import DAMAGED_LINES, SALES_HEADER, UNUSUAL_LINES, odd_tables
 
@@ -53,6 +63,23 @@ def test_files_split_over_tasks_load_like_their_archive(
     assert_same_rows(from_files.lines(), from_archive.lines().where("file_name != 'headless.csv'"))
 
 
+@pytest.mark.parametrize(("extra_column", "scans"), [("note", 2), ("note2", 3)])
+def test_text_is_scanned_for_headers_and_then_parsed(
+    spark, tmp_path, monkeypatch, extra_column, scans
+):
+    plans = []
+
+    def note_plan(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(delimited, "materialize", note_plan)
+    (tmp_path / "r.csv").write_text(f"client_id,quali_relation,{extra_column}\n1,a,\n,b,\n" * 1500)
+    parsed = delimited.parse_lines(delimited.read_text_lines(spark, str(tmp_path)), RATING_FILES)
+    assert "".join([*plans, physical_plan(parsed)]).count("FileScan") == scans
+    assert_same_rows(parsed.groupBy("status").count(), [("accepted", 3000), ("quarantined", 1499)])
+
+
 def test_files_of_the_same_name_keep_their_own_headers(spark, tmp_path):
     write_text_files(tmp_path / "north", [("r.csv", 1, "client_id,quali_relation\r\n1,2\r")])
     write_text_files(tmp_path / "south", [("r.csv", 1, "﻿quali_relation,client_id\n3,4")])
