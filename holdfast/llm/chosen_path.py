@@ -8,7 +8,7 @@ are taken between two shuffles.
 
 import math
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import count
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.shingles import SIGNATURE_TOKENS
 from holdfast.operators.joins import lookup_join
+from holdfast.operators.reshape import stack
 from holdfast.workspace import materialize_compact
 
 # A node that is too large is split in this many independent ways, to make up for lost pairs.
@@ -91,16 +92,19 @@ def grow_trees(sets: DataFrame, settings: ChosenPath) -> tuple[DataFrame, DataFr
     """The members of the leaves and, if there are any, of the dense nodes.
 
     ``sets`` has ``doc_id``, ``signature``, ``bits`` and ``weight``, the room that a set takes in a
-    leaf; the results add ``node``. A node is dense if it is too large for a leaf and its members
-    are so alike that splitting would not part them. Nodes with one member are left out.
+    leaf. The results add ``node``, and only the leaves keep the signatures. A node is dense if it
+    is too large for a leaf and its members are so alike that splitting would not part them. Nodes
+    with one member, which most are, are left out before any signature is shuffled.
     """
     leaves, dense = [], []
     roots = sets.withColumn("node", F.lit(settings.seed))
     frontier = _branch(roots, settings.trees, settings.root_steps)
     for splits in count():
-        members = _members_of_shared_nodes(frontier, sets, settings.leaf_size)
+        members = _members_of_shared_nodes(frontier, settings.leaf_size)
         leaves.append(members.where("is_leaf").drop("is_leaf"))
         large = members.where("NOT is_leaf").drop("is_leaf")
+        if not large.count():
+            break
         is_dense = (_mean_similarity() >= settings.dense_similarity) | F.lit(splits == _SPLITS)
         nodes = materialize_compact(large.groupBy("node").agg(is_dense.alias("is_dense")))
         any_dense, any_loose = nodes.selectExpr("any(is_dense)", "any(NOT is_dense)").first()
@@ -110,8 +114,8 @@ def grow_trees(sets: DataFrame, settings: ChosenPath) -> tuple[DataFrame, DataFr
             large = large.where("NOT is_dense")
         if not any_loose:
             break
-        frontier = _branch(large, _BRANCHES, settings.split_steps)
-    return _union(leaves), _union(dense) if dense else None
+        frontier = _branch(_with_signatures(large, sets), _BRANCHES, settings.split_steps)
+    return _with_signatures(stack(leaves), sets), stack(dense) if dense else None
 
 
 def _branch(members: DataFrame, ways: int, steps: int) -> DataFrame:
@@ -124,14 +128,16 @@ def _branch(members: DataFrame, ways: int, steps: int) -> DataFrame:
     return members.select("node", "doc_id", "bits", "weight")
 
 
-def _members_of_shared_nodes(frontier: DataFrame, sets: DataFrame, leaf_size: int) -> DataFrame:
-    """Most nodes have one member, so signatures are attached only after those are gone."""
+def _members_of_shared_nodes(frontier: DataFrame, leaf_size: int) -> DataFrame:
     sizes = frontier.groupBy("node").agg(
         F.count("*").alias("members"), (F.sum("weight") <= leaf_size).alias("is_leaf")
     )
     shared = materialize_compact(sizes.where("members > 1").drop("members"))
-    members = lookup_join(frontier.drop("weight"), shared, ["node"], "inner")
-    return materialize_compact(members.join(sets, ["doc_id", "bits"]))
+    return materialize_compact(lookup_join(frontier, shared, ["node"], "inner"))
+
+
+def _with_signatures(members: DataFrame, sets: DataFrame) -> DataFrame:
+    return lookup_join(sets.drop("weight"), members, ["doc_id", "bits"], "inner")
 
 
 def _mean_similarity() -> Column:
@@ -139,7 +145,3 @@ def _mean_similarity() -> Column:
     ones = [f"double(sum(getbit(bits, {place})))" for place in range(64)]
     differing = f"aggregate(array({', '.join(ones)}), 0D, (pairs, n) -> pairs + n * (count(*) - n))"
     return F.expr(f"1 - try_divide(4 * {differing} / 64, double(count(*)) * (count(*) - 1))")
-
-
-def _union(tables: list[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), tables)

@@ -13,9 +13,10 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import side_by_side
 from holdfast.llm.chosen_path import ChosenPath, grow_trees
 from holdfast.llm.columns import restore, set_aside
 from holdfast.llm.components import connected_components, smallest_reachable
@@ -86,8 +87,13 @@ def _similarity_links(texts: DataFrame, sketches: DataFrame, settings: ChosenPat
     nodes = _promising_parts(leaves, settings.least_agreement)
     if dense is not None:
         nodes = nodes.unionByName(dense.select(nodes.columns))
-    crowds = materialize_compact(_crowds(materialize_compact(nodes)))
-    sets = _full_sets(texts, crowds, settings)
+    candidates = nodes.groupBy("doc_id", "weight").agg(F.collect_set("node").alias("nodes"))
+    candidates = materialize_compact(candidates)
+    crowds, sets = side_by_side(
+        texts.sparkSession,
+        lambda: materialize_compact(_crowds(candidates)),
+        lambda: _full_sets(texts, candidates, settings),
+    )
 
     sizes = crowds.groupBy("pivot_id").agg(F.sum("weight").alias("size"))
     large = materialize_compact(sizes.where(F.col("size") > settings.leaf_size).drop("size"))
@@ -106,7 +112,7 @@ def _similarity_links(texts: DataFrame, sketches: DataFrame, settings: ChosenPat
 def _promising_parts(leaves: DataFrame, least_agreement: int) -> DataFrame:
     """Compare all signatures in each leaf, and keep the parts that close signatures connect.
 
-    A part's ``node`` is named after its members, so one that many trees find is kept only once.
+    A part's ``node`` is named after its members, so one that many trees find counts only once.
     """
 
     def screen_leaves(batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
@@ -129,8 +135,7 @@ def _promising_parts(leaves: DataFrame, least_agreement: int) -> DataFrame:
         return names[roots[grouped]].view(np.int64), ids[grouped], batch["weight"].filter(grouped)
 
     members = leaves.select("node", "doc_id", "weight", "signature")
-    schema = "node long, doc_id long, weight long"
-    return map_groups(members, "node", screen_leaves, schema).distinct()
+    return map_groups(members, "node", screen_leaves, "node long, doc_id long, weight long")
 
 
 def _full_sets(texts: DataFrame, candidates: DataFrame, settings: ChosenPath) -> DataFrame:
@@ -140,19 +145,21 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, settings: ChosenPath) ->
         shingles, counts = shingle_sets(block, settings.shingle_words)
         return list_array(shingles.view(np.int64), counts)
 
-    needed = lookup_join(texts, candidates.select("doc_id"), ["doc_id"], "left_semi").distinct()
+    needed = lookup_join(texts, candidates.select("doc_id"), ["doc_id"], "left_semi")
     shingles = text_function(shingle, "array<long>")("text")
-    return materialize_compact(needed.select("doc_id", shingles.alias("shingles")))
+    sets = materialize_compact(needed.select("doc_id", shingles.alias("shingles")))
+    has_repeated_ids = sets.count() > candidates.count()
+    return materialize_compact(sets.distinct()) if has_repeated_ids else sets
 
 
-def _crowds(nodes: DataFrame) -> DataFrame:
+def _crowds(candidates: DataFrame) -> DataFrame:
     """Name each node after its most typical member, the one that is in the most of them.
 
     The nodes that one family of copies forms in different trees thereby merge into a crowd.
     """
-    seated = nodes.withColumn("seats", F.count("*").over(Window.partitionBy("doc_id")))
+    nodes = candidates.withColumn("seats", F.size("nodes")).withColumn("node", F.explode("nodes"))
     pivot = F.expr("min_by(doc_id, struct(-seats, doc_id)) AS pivot_id")
-    pivots = materialize_compact(seated.groupBy("node").agg(pivot))
+    pivots = materialize_compact(nodes.groupBy("node").agg(pivot))
     return lookup_join(nodes, pivots, ["node"]).select("pivot_id", "doc_id", "weight").distinct()
 
 
