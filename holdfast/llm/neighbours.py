@@ -13,6 +13,8 @@ from holdfast.llm.tasks import matrix, prepare_workers
 from holdfast.workspace import materialize
 
 _MATCHES = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+# Bounds the memory of a search, even if most of a shard ties for the last place.
+_QUERIES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,7 @@ class Search:
     projections: int = 8
     leaf_size: int = 64
     shard_rows: int = 16_384
-    block_rows: int = 1024
+    block_rows: int = 16_384
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -60,8 +62,12 @@ def nearest_neighbours(
         query_ids, query_vectors = _arrays(asked)
         shape = (settings.projections, settings.leaf_size, settings.seed)
         tree = ProjectedTree(*_arrays(indexed), *shape)
-        best, _ = tree.search(query_ids, query_vectors, k, settings.confidence)
-        return pa.table([query_ids[best.queries], best.ids, best.scores], schema=_MATCHES)
+        found = []
+        for first in range(0, len(query_ids), _QUERIES_AT_ONCE):
+            ids = query_ids[part := slice(first, first + _QUERIES_AT_ONCE)]
+            best, _ = tree.search(ids, query_vectors[part], k, settings.confidence)
+            found.append(pa.table([ids[best.queries], best.ids, best.scores], schema=_MATCHES))
+        return pa.concat_tables(found)
 
     prepare_workers(vectors.sparkSession)
     queries, vectors = materialize(_usable(queries)), materialize(_usable(vectors))
