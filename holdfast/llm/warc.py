@@ -113,7 +113,8 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
     starts = f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start"
     splits = files.selectExpr("path", "length", starts)
     splits = splits.withColumn("end", F.least(F.col("start") + split_bytes, "length"))
-    return map_batches(splits.repartition(max(1, splits.count())), read_ranges, RECORD_COLUMNS)
+    one_per_task = splits.repartitionByRange(max(1, splits.count()), "path", "start")
+    return map_batches(one_per_task, read_ranges, RECORD_COLUMNS)
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
