@@ -4,8 +4,8 @@ Documents with equal sets are first reduced to one. Chosen-path trees over the M
 of the distinct sets then propose small nodes, in which all promising sets are compared in full.
 Nodes that different trees form around the same document are merged into one *crowd* for that. Only
 a spanning forest of each crowd's links leaves its task, so links never grow with the square of its
-size. A crowd too large for a task is compared with its pivot, and only what that does not link is
-compared with the other members, block by block.
+size. A crowd too large for a task is compared with its pivot, and rid of the members that cannot
+have a link. Only those that neither step settles are compared with the others, block by block.
 """
 
 from fractions import Fraction
@@ -27,6 +27,7 @@ from holdfast.operators.joins import lookup_join
 from holdfast.workspace import materialize_compact
 
 _SET_KEY = ["set_hash", "set_check"]
+_MEMBER = ("pivot_id", "doc_id", "weight")
 # A long document takes the room of several in a leaf, which bounds the memory of a comparison.
 _SHINGLES_PER_PLACE = 4096
 
@@ -103,9 +104,11 @@ def _similarity_links(texts: DataFrame, sketches: DataFrame, settings: ChosenPat
     crowds = lookup_join(crowds, large.withColumn("is_large", F.lit(True)), ["pivot_id"])
     sifted = _compare_with_pivots(crowds.where("is_large"), sets, settings.threshold)
     sifted = materialize_compact(sifted)
+    roots = connected_components(sifted.where("is_linked").select("doc_id", "pivot_id"))
+    pivot_links = roots.toDF("doc_id", "other_id")
+    unsettled = materialize_compact(_core_and_fringe(sifted, pivot_links, settings.threshold))
     groups = crowds.where("is_large IS NULL").selectExpr(*as_groups)
-    groups = groups.unionByName(_tiles(sifted, settings.leaf_size))
-    pivot_links = sifted.where("is_core").selectExpr("doc_id", "pivot_id AS other_id")
+    groups = groups.unionByName(_tiles(unsettled, settings.leaf_size))
     return _compare(groups, sets, settings.threshold).unionByName(pivot_links)
 
 
@@ -160,18 +163,51 @@ def _crowds(candidates: DataFrame) -> DataFrame:
     nodes = candidates.withColumn("seats", F.size("nodes")).withColumn("node", F.explode("nodes"))
     pivot = F.expr("min_by(doc_id, struct(-seats, doc_id)) AS pivot_id")
     pivots = materialize_compact(nodes.groupBy("node").agg(pivot))
-    return lookup_join(nodes, pivots, ["node"]).select("pivot_id", "doc_id", "weight").distinct()
+    return lookup_join(nodes, pivots, ["node"]).select(*_MEMBER).distinct()
 
 
 def _compare_with_pivots(crowds: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Mark the core of each crowd: the members that one comparison links with its pivot."""
+    """Mark the members that one comparison links with their crowd's pivot.
+
+    Each member also gets its ``size`` and its ``novel`` shingles, those that the pivot lacks.
+    """
     members = lookup_join(sets, crowds, ["doc_id"], "inner")
     pivots = members.where("doc_id = pivot_id").selectExpr("pivot_id", "shingles AS pivot_set")
     compared = lookup_join(members, materialize_compact(pivots), ["pivot_id"], "inner")
-    shared = F.size(F.array_intersect("shingles", "pivot_set")).cast("long")
-    sizes = F.size("shingles").cast("long") + F.size("pivot_set")
-    is_core = _are_similar(shared, sizes, threshold).alias("is_core")
-    return compared.select("pivot_id", "doc_id", "weight", is_core)
+    compared = compared.withColumn("novel", F.array_except("shingles", "pivot_set"))
+    size = F.size("shingles").cast("long")
+    is_linked = _are_similar(size - F.size("novel"), size + F.size("pivot_set"), threshold)
+    return compared.select(*_MEMBER, is_linked.alias("is_linked"), size.alias("size"), "novel")
+
+
+def _core_and_fringe(crowds: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """Mark each crowd's core, its largest part that pivots already connect, and drop outliers.
+
+    An outlier would miss the threshold even with the best conceivable partner: one that has all its
+    shingles but those that no other member has, and is as small as the crowd allows. That test is
+    exact, and settles the copies of a template with many fields in linear time.
+    """
+    crowds = lookup_join(crowds, roots, ["doc_id"]).selectExpr(
+        "*",
+        "coalesce(other_id, if(is_linked, doc_id, NULL)) AS root",
+        "xxhash64(pivot_id, doc_id, novel) AS member",
+    )
+    unique = (
+        crowds.select("pivot_id", "member", F.explode("novel").alias("shingle"))
+        .groupBy("pivot_id", "shingle")
+        .agg(F.min("member").alias("member"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("member")
+        .agg(F.count("*").alias("unique_shingles"))
+    )
+    per_crowd = crowds.groupBy("pivot_id").agg(
+        F.min("size").alias("smallest"), F.mode("root", deterministic=True).alias("core_root")
+    )
+    bounded = lookup_join(crowds.drop("novel"), materialize_compact(unique), ["member"])
+    bounded = lookup_join(bounded, materialize_compact(per_crowd), ["pivot_id"])
+    shareable = F.expr("size - coalesce(unique_shingles, 0)")
+    can_link = _are_similar(shareable, F.col("size") + F.greatest(shareable, "smallest"), threshold)
+    return bounded.where(can_link).selectExpr(*_MEMBER, "root <=> core_root AS is_core")
 
 
 def _tiles(crowds: DataFrame, block_size: int) -> DataFrame:

@@ -55,7 +55,7 @@ NO_NOTICES = [
     "She studied at MIT and wrote about the GNU General Public License.",
     "This file is not licensed under the MIT License.",
     "It was released under pressure. Apache License 2.0 is a long text.",
-    "The driver's licence was suspended.",
+    "The pilot's licence was suspended.",
     " ".join(reversed(MIT)),
     *corpus.ODD_TEXTS,
 ]

@@ -4,10 +4,12 @@ import random
 import string
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.llm import near_duplicates
 from holdfast.llm.chosen_path import ChosenPath, grow_trees
 from holdfast.llm.components import connected_components
 from holdfast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -84,6 +86,22 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark, as_on_a_cluster):
     assert_same_rows(groups, expected)
 
 
+def test_a_large_family_around_one_template_is_settled_in_linear_time(spark):
+    rng = random.Random(4)
+    template = corpus.random_words(rng, 150)
+    rows = [(0, " ".join(template))]
+    for doc_id in range(1, 400):
+        fields = (20, 60, 100) if doc_id % 2 else (rng.randrange(150),)
+        words = [f"field{doc_id}" if n in fields else word for n, word in enumerate(template)]
+        rows.append((doc_id, " ".join(words)))
+    with patch.object(near_duplicates, "_tiles", wraps=near_duplicates._tiles) as tiles:
+        docs = corpus.documents(spark, rows)
+        groups = near_duplicate_groups(docs, ChosenPath(0.85, leaf_size=32))
+    assert_same_rows(groups, brute_force(rows, 0.85))
+    # A pivot's own shingles are not counted, so one member of each crowd may stay undecided.
+    assert tiles.call_args.args[0].where("NOT is_core AND doc_id != pivot_id").isEmpty()
+
+
 def test_a_shared_passage_is_split_into_small_leaves(spark):
     rng = random.Random(2)
     passage = corpus.random_words(rng, 50)
