@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from holdfast.concurrency import map_concurrently
 from holdfast.config import HORIZON_DAYS
 from holdfast.operators import cadence, profiling
 from holdfast.sources.results import ResultsFolder
@@ -12,8 +11,8 @@ from holdfast.workspace import materialize
 def profile_transactions(lines: DataFrame, results: ResultsFolder) -> dict[str, DataFrame]:
     """Store a profile of the sales lines, and return its tables by name."""
     spark, numeric = lines.sparkSession, profiling.numeric_columns(lines)
-    lazy_counts = profiling.column_counts(lines, numeric).values()
-    numbers = dict(zip(numeric, map_concurrently(spark, materialize, lazy_counts)))
+    counts = profiling.stored_column_counts(lines, [*numeric, "order_channel"])
+    numbers = {name: counts[name] for name in numeric}
     entities = {name: numbers[name] for name in profiling.ENTITY_COLUMNS}
     return results.write_all(
         spark,
@@ -22,7 +21,7 @@ def profile_transactions(lines: DataFrame, results: ResultsFolder) -> dict[str,
             "earliest_lines": lambda: profiling.earliest_rows(lines),
             "numeric_summary": lambda: profiling.numeric_summary(numbers),
             "return_line_share": lambda: profiling.return_line_share(lines, numbers["sales_net"]),
-            "channel_counts": lambda: profiling.value_counts(lines, "order_channel"),
+            "channel_counts": lambda: counts["order_channel"],
             "top_entities": lambda: profiling.top_entities(entities),
         },
     )

@@ -4,7 +4,7 @@ Most of these work on counts per value rather than on rows, so that a job which
 them counts each column once.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,17 @@ def column_counts(rows: DataFrame, columns: Iterable[str]) -> ColumnCounts:
     return {column: value_counts(rows, column) for column in columns}
 
 
+def stored_column_counts(rows: DataFrame, columns: Sequence[str]) -> ColumnCounts:
+    """:func:`column_counts` from a single scan, checkpointed for jobs that use them many times."""
+    names = [f"value_{number}" for number in range(len(columns))]
+    values = without_nan(rows.select(*columns).toDF(*names))
+    counts = materialize(values.groupingSets([[name] for name in names], *names).count())
+    return {
+        column: counts.selectExpr(f"{name} AS value", "count AS row_count").dropna(subset="value")
+        for column, name in zip(columns, names)
+    }
+
+
 def earliest_rows(rows: DataFrame, count: int = 10, by: str = "date_order") -> DataFrame:
     """The first rows in order of ``by``, numbered from 1. The other columns break ties."""
     order = [F.asc_nulls_last(name) for name in dict.fromkeys([by, *rows.columns])]

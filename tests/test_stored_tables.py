@@ -64,6 +64,9 @@ def test_the_profile_stores_all_its_tables(spark, odd_dir, tmp_path):
         "channel_counts": 9,
         "top_entities": 4 + 30 + 20,
     }
+    for name in ("numeric_summary", "return_line_share", "top_entities"):
+        on_its_own = getattr(profiling, name)(spark, odd_dir)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), on_its_own)
 
 
 def test_a_keyed_table_reads_the_same_before_and_after_folding_its_changes(spark, tmp_path):
