@@ -29,6 +29,8 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, "4m")
     environment = spark.sparkContext.environment
     environment.setdefault("TOKENIZERS_PARALLELISM", "false")
+    # Arrow and numpy then reuse each other's freed memory.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if _PACKAGE_PARENT not in folders:
         environment["PYTHONPATH"] = os.pathsep.join([*folders, _PACKAGE_PARENT])

@@ -1,9 +1,11 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,8 @@ from holdfast.llm.texts import TextBlock, ranges, run_sums, slices_by_bytes, sta
 
 _CACHED_WORDS = 1 << 21
 _CACHED_IDS = 1 << 23
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 1024
+_IDLE_SECONDS = 3
 _SPACING_PROBE = " It's  one\tline,\r\n\nand 2 more\x0b(words)\x0c. "
 
 
@@ -38,22 +41,24 @@ def tokenize_pieces(
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_bytes())
 
+    def cut(encoder: Encoder, batch: pa.RecordBatch) -> Columns:
+        ids, counts = encoder.encode(batch["text"])
+        ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
+        if int(ids.max()) >> 8 * id_bytes:
+            raise ValueError(f"token id {ids.max()} does not fit {id_bytes} bytes")
+        pieces = -(-counts // piece_tokens)
+        rows = np.repeat(np.arange(len(counts)), pieces)
+        numbers = ranges(np.zeros_like(pieces), pieces)
+        starts = numbers * piece_tokens
+        lengths = np.minimum(counts[rows] - starts, piece_tokens)
+        runs = np.split(ids.astype(f"<u{id_bytes}"), np.cumsum(lengths)[:-1])
+        return batch["doc_id"].take(rows), numbers, starts, lengths, [run.tobytes() for run in runs]
+
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = _encoder(definition.value)
-        for batch in batches:
-            for part in slices_by_bytes(batch["text"]):
-                ids, counts = encoder.encode(batch["text"][part])
-                ids, counts = np.insert(ids, np.cumsum(counts), end_id), counts + 1
-                if int(ids.max()) >> 8 * id_bytes:
-                    raise ValueError(f"token id {ids.max()} does not fit {id_bytes} bytes")
-                ids = ids.astype(f"<u{id_bytes}")
-                pieces = -(-counts // piece_tokens)
-                rows = np.repeat(np.arange(len(counts)), pieces)
-                numbers = ranges(np.zeros_like(pieces), pieces)
-                starts = numbers * piece_tokens
-                lengths = np.minimum(counts[rows] - starts, piece_tokens)
-                encoded = [run.tobytes() for run in np.split(ids, np.cumsum(lengths)[:-1])]
-                yield batch["doc_id"][part].take(rows), numbers, starts, lengths, encoded
+        with _shared_encoder(definition.value) as encoder:
+            for batch in batches:
+                for part in slices_by_bytes(batch["text"]):
+                    yield cut(encoder, batch[part])
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), tokenize, schema)
@@ -75,7 +80,8 @@ class Encoder:
         whole, _ = self._encode_each([_SPACING_PROBE])
         self._by_word = np.array_equal(whole, self._encode_each(_SPACING_PROBE.split())[0])
         self._words = np.zeros(cached_words, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
-        self._ids = np.empty(cached_ids, np.uint32)
+        largest_id = max(self._tokenizer.get_vocab().values())
+        self._ids = np.empty(cached_ids, np.min_scalar_type(largest_id))
         self._id_limit = cached_ids
         self._used = 0
 
@@ -95,7 +101,8 @@ class Encoder:
         words = [block.raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
         entries[missed] = self._learn(words, new).take(numbers)
         counts = entries["count"].astype(np.int64)
-        return self._ids[ranges(entries["start"], counts)], run_sums(counts, block.words.counts)
+        ids = self._ids[ranges(entries["start"], counts)].astype(np.uint32)
+        return ids, run_sums(counts, block.words.counts)
 
     def _learn(self, words: list[str], hashes: np.ndarray) -> np.ndarray:
         ids, counts = self._encode_each(words)
@@ -124,7 +131,19 @@ class Encoder:
         return np.fromiter(chain.from_iterable(lists), np.uint32, counts.sum()), counts
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> Encoder:
-    """One encoder for all tasks that a Python worker runs."""
-    return Encoder(definition)
+_latest_encoder = lru_cache(maxsize=1)(Encoder)
+_pending_releases: list[Timer] = []
+
+
+@contextmanager
+def _shared_encoder(definition: bytes) -> Iterator[Encoder]:
+    """One encoder for the consecutive tasks of a Python worker, released soon after the last."""
+    while _pending_releases:
+        _pending_releases.pop().cancel()
+    try:
+        yield _latest_encoder(definition)
+    finally:
+        release = Timer(_IDLE_SECONDS, _latest_encoder.cache_clear)
+        release.daemon = True
+        release.start()
+        _pending_releases.append(release)
