@@ -1,6 +1,6 @@
 """The sentences that licence notices are made of, and the rules that name a licence from them.
 
-Patterns match normalised sentences: lower case, American spelling of "license", one space between
+Patterns match normalised sentences: lower case, "license" in any language, one space between
 words, no punctuation but the point in a version number, and no word for "version" before a number.
 """
 
@@ -32,11 +32,18 @@ _GNU = {
 }
 # The Creative Commons licences, longest name first, and their versions.
 _CC_TERMS = {
-    "BY": "(?:by|attribution)",
-    "NC": "(?:nc|non ?commercial)",
-    "ND": "(?:nd|no ?deriv(?:s|atives|ative works))",
-    "SA": "(?:sa|share ?alike)",
+    "BY": "(?:by|attribution|namensnennung|atribución|reconocimiento)",
+    "NC": "(?:nc|non ?commercial|nicht ?kommerziell|pas d utilisation commerciale|no ?comercial)",
+    "ND": (
+        "(?:nd|no ?deriv(?:s|atives|ative works)|keine ?bearbeitung(?:en)?|pas de modification"
+        "|sin ?(?:derivadas|obra ?derivada))"
+    ),
+    "SA": (
+        "(?:sa|share ?alike|weitergabe unter gleichen bedingungen"
+        "|partage dans les mêmes conditions|compartir ?igual)"
+    ),
 }
+_CC_NAME = "(?:cc|creative commons|(?:https? )?(?:www )?creativecommons org licenses)"
 _CC = {
     "BY-NC-ND": "non_commercial",
     "BY-NC-SA": "non_commercial",
@@ -56,22 +63,36 @@ _NAMED = (
     ("ISC", "permissive", "isc(?: license)?"),
     ("Zlib", "permissive", "zlib(?: license)?"),
     ("BSL-1.0", "permissive", r"(?:boost software license|bsl 1\.0)"),
+    ("0BSD", "permissive", "(?:0bsd|bsd zero clause|zero clause bsd)"),
+    ("Artistic-2.0", "permissive", r"artistic (?:license )?2(?:\.0)?"),
+    ("ODC-By-1.0", "permissive", "(?:open data commons attribution license|odc by)"),
     ("MPL-2.0", "copyleft", r"(?:mozilla public license|mpl) 2(?:\.0)?"),
     ("MPL-1.1", "copyleft", r"(?:mozilla public license|mpl) 1\.1"),
     ("EPL-2.0", "copyleft", r"(?:eclipse public license|epl) 2(?:\.0)?"),
     ("EPL-1.0", "copyleft", r"(?:eclipse public license|epl) 1(?:\.0)?"),
+    ("CDDL-1.0", "copyleft", r"(?:common development and distribution license|cddl) 1\.0"),
+    ("EUPL-1.2", "copyleft", r"(?:european union public license|eupl) 1\.2"),
+    ("OFL-1.1", "copyleft", r"(?:sil open font license|ofl) 1\.1"),
+    ("SSPL-1.0", "copyleft", "(?:server side public license|sspl)"),
     ("ODbL-1.0", "copyleft", "(?:open database license|odbl)"),
+    ("PolyForm-Noncommercial-1.0.0", "non_commercial", "polyform noncommercial"),
+    ("PDDL-1.0", "public_domain", "(?:public domain dedication and license|pddl)"),
     ("CC0-1.0", "public_domain", "(?:creative commons )?(?:cc0|cc zero)"),
     ("Unlicense", "public_domain", "unlicense"),
 )
 
-# The words that grant a licence whose name follows.
-_GRANT = (
+# The words that grant a licence whose name follows: in English, German, French and Spanish.
+_GRANTS = (
     "(?:(?:licensed|released|distributed|published|available|provided|offered|shared|modify it)"
     "(?: to you)? under|subject to|governed by|covered by|spdx license identifier|^license)"
-    "(?: the terms(?: and conditions)? of)?(?: either)?(?: the| an?)?"
+    "(?: the terms(?: and conditions)? of)?(?: either)?(?: the| an?)?",
+    "(?:lizenziert|veröffentlicht|steht|stehen|ist) unter(?: der| einer)?(?: license)?",
+    "(?:(?:(?:publié|distribué|placé|disponible)e?s?|mise? à disposition) )?"
+    "(?:sous|selon)(?: les termes de)?(?: la| une)? license",
+    "(?:(?:está|(?:publicad|distribuid)[oa]s?|disponible) )?bajo(?: la| una)? license",
 )
-_DENIAL = f"(?:not|never|no longer)(?: be| been)? {_GRANT}"
+_GRANT = f"(?:{'|'.join(_GRANTS)})"
+_DENIAL = rf"(?:not|cannot|\w+n t|never|no longer|pas|no)(?: be| been)? {_GRANT}"
 
 # Identifiers of known sentences, or of the clauses that one is built from, with their wording.
 # Where two match at one place, the earlier one wins.
@@ -81,9 +102,7 @@ SENTENCES = {
     **{name.lower(): wording for name, _, wording in _NAMED},
     **{name.lower(): wording for name, (wording, _) in _GNU.items()},
     **{
-        f"cc-{name.lower()}": " ".join(
-            ["(?:cc|creative commons)", *(_CC_TERMS[term] for term in name.split("-"))]
-        )
+        f"cc-{name.lower()}": " ".join([_CC_NAME, *(_CC_TERMS[term] for term in name.split("-"))])
         for name in _CC
     },
     **{f"v{number}": number.replace(".", r"\.") for number in ("1.2", "1.3", "2.1", "2.5")},
@@ -118,7 +137,9 @@ KEYWORDS = (
     "licenc",
     "gpl",
     "gfdl",
+    "lizenz",
     "under",
+    "unter",
     "subject",
     "governed",
     "covered",

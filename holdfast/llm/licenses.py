@@ -21,6 +21,7 @@ from holdfast.llm.license_rules import (
 _SENTENCE_END = r"[.!?](?<!\bv\.)(?<!\bver\.)\s|\n[^\p{L}\p{N}\n]*+\n"
 # Replacements that normalise a lower-case sentence, in order.
 _NORMALISATION = (
+    (r"lizenz\b|licencia\b", "license"),
     ("licenc", "licens"),
     (r"(?<=\d)\+", " or later"),
     (r"(?<!\d)\.|\.(?!\d)|[^\p{L}\p{N}. ]+", " "),
@@ -37,7 +38,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     Each sentence is normalised and mapped to identifiers of known wordings. The ordered rules of
     :mod:`holdfast.llm.license_rules` then match runs of identifiers, which ``license_evidence``
     lists. So wrapping, comment marks and case do not matter, while a licence that is only
-    mentioned, or denied, does not count.
+    mentioned, or denied, does not count. Grants may be in English, German, French or Spanish.
 
     ``licenses`` is sorted, and holds SPDX identifiers where the notice is that precise. The
     category is the most restrictive one granted; failing that ``proprietary`` if all rights are

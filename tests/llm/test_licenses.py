@@ -49,12 +49,35 @@ NOTICES = {
     BSD + ADVERTISING + ENDORSEMENT: (["All-Rights-Reserved", "BSD-4-Clause"], "permissive"),
     "This work is dedicated to the public domain.": (["Public-Domain"], "public_domain"),
     "Tous droits réservés.": (["All-Rights-Reserved"], "proprietary"),
+    "Lizenziert unter einer Creative Commons Namensnennung - Nicht-kommerziell 4.0 Lizenz.": (
+        ["CC-BY-NC-4.0"],
+        "non_commercial",
+    ),
+    "Mise à disposition selon les termes de la Licence CC Attribution - Pas de Modification": (
+        ["CC-BY-ND"],
+        "no_derivatives",
+    ),
+    "Esta obra está bajo una Licencia Creative Commons Atribución-CompartirIgual 4.0.": (
+        ["CC-BY-SA-4.0"],
+        "copyleft",
+    ),
+    "Der Code steht unter der MIT-Lizenz.": (["MIT"], "permissive"),
+    "Licensed under https://creativecommons.org/licenses/by-nc-sa/3.0/": (
+        ["CC-BY-NC-SA-3.0"],
+        "non_commercial",
+    ),
+    "SPDX-License-Identifier: 0BSD OR EUPL-1.2": (["0BSD", "EUPL-1.2"], "copyleft"),
+    "It is licensed under the SIL Open Font License, Version 1.1.": (["OFL-1.1"], "copyleft"),
     "filler and more. " * 5_000 + "Released under CC0.": (["CC0-1.0"], "public_domain"),
 }
 NO_NOTICES = [
     "She studied at MIT and wrote about the GNU General Public License.",
     "This file is not licensed under the MIT License.",
     "It was released under pressure. Apache License 2.0 is a long text.",
+    "This isn't licensed under the MIT License, and cannot be distributed under the GPL.",
+    "Der Code steht nicht unter der MIT-Lizenz.",
+    "Ce texte n'est pas publié sous licence MIT.",
+    "Esta obra no está bajo licencia MIT.",
     "The pilot's licence was suspended.",
     " ".join(reversed(MIT)),
     *corpus.ODD_TEXTS,
