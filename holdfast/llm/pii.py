@@ -25,9 +25,10 @@ _REWRITTEN_TYPE = pa.struct([("text", pa.string()), ("spans", pa.list_(_SPAN))])
 def replace_personal_data(docs: DataFrame, key: bytes, max_attempts: int = 32) -> DataFrame:
     """Rewrite ``text`` with a surrogate for each entity, and list their places in ``pii_spans``.
 
-    Entities are e-mail and IP addresses, phone, card, account and social security numbers,
-    credentials, and people whom a title or a common given name introduces. A surrogate has its
-    entity's type, format, script and gender, and cannot be traced back without ``key``.
+    Entities are street, e-mail, IP and hardware addresses, phone, card, account and social security
+    numbers, credentials, and people who have a title or a common given name or who introduce
+    themselves. A surrogate has its entity's type, format, script and gender, and cannot be traced
+    back without ``key``.
 
     An entity gets the same surrogate in every document and spelling, and a surname on its own the
     same as within the full name. Distinct entities get distinct surrogates, none of which is an

@@ -30,8 +30,27 @@ TITLES = {
     **dict.fromkeys(("Dr", "Prof"), "unknown"),
 }
 
+# Phrases with which people give their own name.
+_INTRODUCTION = (
+    "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут"
+)
+
 # An RE2 pattern that every text with a name matches.
-NAME_HINT = "|".join([*(name.title() for name in GENDER_OF), *TITLES])
+NAME_HINT = "|".join([*(name.title() for name in GENDER_OF), *TITLES, _INTRODUCTION])
+
+# Words for a street in English, German, French and Spanish, and those that link it with its name.
+_STREET_EN = "Street|Avenue|Road|Lane|Boulevard"
+_STREET_DE = "straße|strasse|gasse|allee"
+_STREET_FR = "rue|avenue|boulevard|impasse"
+_STREET_ES = "[Cc]alle|[Aa]venida"
+_PARTICLES = "de la|des|del|de|du"
+# The parts of a lower-case address that say nothing about where it is.
+STREET_WORDS = re.compile(
+    rf"((?:\b(?:{_STREET_EN.lower()}|{_STREET_FR}|{_STREET_ES}|{_PARTICLES})|{_STREET_DE})\b)"
+)
+_PROPER = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{2,24}"
+_STREET_NAME = rf"(?:(?:{_PARTICLES}) )?{_PROPER}(?: {_PROPER}){{0,2}}"
+_HOUSE = "[1-9][0-9]{0,4}"
 
 
 class Mention(NamedTuple):
@@ -86,6 +105,10 @@ def _phone(text: str) -> str | None:
     return digits if 7 <= len(digits := _digits(text)) <= 14 else None
 
 
+def _mac(text: str) -> str:
+    return re.sub("[:-]", "", text).lower()
+
+
 def _ipv4(text: str) -> str | None:
     parts = [int(part) for part in text.split(".")]
     return ".".join(map(str, parts)) if max(parts) < 256 else None
@@ -99,6 +122,9 @@ def _ipv6(text: str) -> str | None:
     return str(address) if _digits(text) else None
 
 
+# How the access keys of widely used services begin.
+_KEY_PREFIXES = "AKIA|AIza|gh[opsu]_|github_pat_|glpat-|sk-|[rs]k_live_|xox[abp]-"
+
 # Where two mentions overlap, that of the earlier detector wins.
 DETECTORS = (
     Detector(
@@ -107,6 +133,7 @@ DETECTORS = (
         r"PRIVATE KEY-----\s++([A-Za-z0-9+/=\s]{40,}+)-----END",
         lambda text: "".join(text.split()),
     ),
+    Detector("secret", "://[^ /]*:[^ /]*@", r"(?a)://[\w.%+-]{0,64}:([\w.%+!$*~-]{6,128})@", str),
     Detector(
         "email",
         "@",
@@ -122,10 +149,11 @@ DETECTORS = (
     ),
     Detector(
         "secret",
-        "AKIA|gh[opsu]_|sk-|xox[abp]-",
-        r"(?a)\b(?:AKIA|gh[opsu]_|sk-|xox[abp]-)((?=[\w-]{0,64}[0-9A-Z])[\w-]{16,})",
+        _KEY_PREFIXES,
+        rf"(?a)\b(?:{_KEY_PREFIXES})((?=[\w-]{{0,64}}[0-9A-Z])[\w-]{{16,}})",
         str,
     ),
+    Detector("secret", "eyJ", r"(?a)(?<![\w-])(eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,})", str),
     Detector(
         "iban",
         "[A-Z]{2}[0-9]{2}",
@@ -144,6 +172,13 @@ DETECTORS = (
         r"(?ai)(?<![\w:])([0-9a-f]{4}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4})\b",
         _ipv6,
     ),
+    Detector(
+        "mac",
+        "(?:[:-][0-9a-fA-F]{2}){5}",
+        r"(?ai)\b(?<!\b[0-9a-f]{2}[:-])"
+        r"([0-9a-f]{2}([:-])(?:[0-9a-f]{2}\2){4}[0-9a-f]{2})\b(?!\2\w)",
+        _mac,
+    ),
     Detector(
         "card",
         "[0-9]{4}[ -]?[0-9]{4}[ -]?[0-9]{2}",
@@ -163,6 +198,20 @@ DETECTORS = (
         r"(?a)(?<!\w)\+(?:[17]|\d{3}(?=[ .-])|\d\d)[ .-]?(\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){1,4})\b",
         _phone,
     ),
+    Detector("street", _STREET_EN, rf"\b({_HOUSE} {_STREET_NAME} (?:{_STREET_EN}))\b", str.lower),
+    Detector("street", _STREET_DE, rf"\b({_PROPER}(?:{_STREET_DE}) {_HOUSE})\b", str.lower),
+    Detector(
+        "street",
+        f"[0-9],? (?:{_STREET_FR}) ",
+        rf"\b({_HOUSE},? (?:{_STREET_FR}) {_STREET_NAME})\b",
+        str.lower,
+    ),
+    Detector(
+        "street",
+        _STREET_ES,
+        rf"\b((?:{_STREET_ES}) {_STREET_NAME},? {_HOUSE})\b",
+        str.lower,
+    ),
 )
 
 _WORD = re.compile(r"[^\W\d_]+(?:['’-][^\W\d_]{2,})*")
@@ -187,15 +236,18 @@ def find_mentions(text: str, detectors: list[Detector], names: bool) -> list[Men
 
 
 def _people(text: str) -> Iterator[Mention]:
-    """Every use of a word that some title or known given name in the text shows to be a name."""
+    """Every use of a word that a title, known given name or introduction shows to be a name."""
     words = [word for word in _WORD.finditer(text) if word[0][0].isupper() or word[0] in TITLES]
+    introduced = {phrase.end() for phrase in re.finditer(rf"\b(?:{_INTRODUCTION}) ", text)}
     entities: dict[str, tuple[str, str]] = {}
     for place, first in enumerate(words):
         if first[0] in TITLES:
             gender, parts = TITLES[first[0]], _following_names(text, words[place : place + 4])
-        elif first[0].istitle() and first[0].lower() in GENDER_OF:
+        elif first[0].istitle() and (first[0].lower() in GENDER_OF or first.start() in introduced):
             given, others = first[0].lower(), _following_names(text, words[place : place + 3])
-            gender, parts = GENDER_OF[given], [given, *others] if others else []
+            gender, parts = GENDER_OF.get(given, "unknown"), [given, *others] if others else []
+            if first.start() in introduced:
+                entities.setdefault(given, (f"given_name_{gender}", given))
         else:
             continue
         for name in parts[:-1]:
@@ -213,7 +265,8 @@ def _following_names(text: str, words: list[re.Match]) -> list[str]:
     for before, word in zip(words, words[1:]):
         gaps = (" ", ". ") if before[0] in TITLES else (" ",)
         is_name = word[0] != before[0] and word[0] not in TITLES and not word[0].isupper()
-        if not is_name or text[before.end() : word.start()] not in gaps:
+        is_place = word[0] in ("Street", "Avenue", "Road") and before[0] not in TITLES
+        if not is_name or is_place or text[before.end() : word.start()] not in gaps:
             break
         names.append(word[0].lower())
     return names

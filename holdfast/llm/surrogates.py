@@ -7,6 +7,7 @@ therefore be settled without any personal data being shuffled or stored.
 
 import hmac
 import ipaddress
+import re
 import string
 import unicodedata
 from dataclasses import dataclass, field
@@ -17,6 +18,7 @@ from holdfast.llm.pii_entities import (
     FEMININE_ENDING,
     GENDER_OF,
     GIVEN_NAMES,
+    STREET_WORDS,
     iban_remainder,
     luhn_remainder,
 )
@@ -41,6 +43,8 @@ _SOUNDS = {
     "CYRILLIC": ("бвгдзклмнпрстф", "аеиоу"),
     "GREEK": ("βγδζθκλμνπρτφχ", "αεηιο"),
 }
+# The signs of a street address's shape: consonant, vowel and digit.
+_STREET_ALPHABETS = dict(zip("CVD", (*_SOUNDS["LATIN"], "123456789")))
 _NAME_KINDS = ("given_name_female", "given_name_male", "given_name_unknown", "surname")
 _ENDINGS = {
     "LATIN": ("na", "rt", "n", "r"),
@@ -50,6 +54,8 @@ _ENDINGS = {
 # Networks that stand-in addresses come from: private, then reserved, then any.
 _IPV4_NETWORKS = ("10.0.0.0/8", "240.0.0.0/4", "0.0.0.0/0")
 _IPV6_NETWORK = "2001:db8::/32"
+# Hardware addresses that begin like this belong to no manufacturer.
+_LOCAL_MAC_PREFIX = "02"
 
 
 def shape_of(kind: str, value: str) -> str:
@@ -60,6 +66,10 @@ def shape_of(kind: str, value: str) -> str:
     if kind == "email":
         local, _, domain = value.partition("@")
         return _template(f"{local}@{domain.partition('.')[0]}")
+    if kind == "street":
+        parts = STREET_WORDS.split(value)
+        parts[::2] = map(_sound_template, parts[::2])
+        return "".join(parts)
     if kind == "card":
         return f"{value[0]} {len(value)}"
     if kind == "iban":
@@ -68,7 +78,7 @@ def shape_of(kind: str, value: str) -> str:
         for sign in "xX":
             if set(value) <= set(_ALPHABETS[sign]):
                 return sign * len(value)
-    return "" if kind in ("ipv4", "ipv6") else _template(value)
+    return "" if kind in ("ipv4", "ipv6", "mac") else _template(value)
 
 
 def spell_like(mention: str, kind: str, surrogate: str) -> str:
@@ -79,7 +89,10 @@ def spell_like(mention: str, kind: str, surrogate: str) -> str:
         return surrogate.upper() if mention.isupper() else surrogate.capitalize()
     if kind in ("email", "ipv4", "ipv6"):
         return surrogate.upper() if mention.isupper() else surrogate
-    signs = iter(surrogate)
+    if kind == "street":
+        words = zip(mention.split(" "), surrogate.split(" "))
+        return " ".join(new.capitalize() if old[0].isupper() else new for old, new in words)
+    signs = iter(surrogate.upper() if kind == "mac" and mention.isupper() else surrogate)
     if kind == "secret":
         return "".join(sign if sign.isspace() else next(signs) for sign in mention)
     return "".join(next(signs) if sign.isalnum() else sign for sign in mention)
@@ -118,6 +131,12 @@ class Surrogates:
                 return _address(_IPV4_NETWORKS[min(attempt // _FIRST_WIDER_ATTEMPT, 2)], random)
             case "ipv6":
                 return _address(_IPV6_NETWORK, random)
+            case "mac":
+                return _LOCAL_MAC_PREFIX + _fill("x" * 10, random)
+            case "street":
+                sign, growth = ("C", "CV") if "C" in shape else ("D", "D")
+                widened = shape.replace(sign, growth * wider + sign, 1)
+                return _fill(widened, random, _STREET_ALPHABETS)
             case "phone" | "ssn" | "secret":
                 return _fill(shape, random)
         return _name(head, int(rest) + wider, _ENDINGS[head][_NAME_KINDS.index(kind)], random)
@@ -145,8 +164,14 @@ def _template(value: str) -> str:
     return "".join(map(sign, value))
 
 
-def _fill(template: str, random: Random) -> str:
-    return "".join(random.choice(_ALPHABETS.get(sign, sign)) for sign in template)
+def _sound_template(value: str) -> str:
+    """Digits as ``D``, and each word as alternating ``C`` and ``V``, which can be pronounced."""
+    words = re.sub(r"[^\W\d_]+", lambda word: ("CV" * len(word[0]))[: len(word[0])], value)
+    return re.sub("[0-9]", "D", words)
+
+
+def _fill(template: str, random: Random, alphabets: dict[str, str] = _ALPHABETS) -> str:
+    return "".join(random.choice(alphabets.get(sign, sign)) for sign in template)
 
 
 def _address(network: str, random: Random) -> str:
