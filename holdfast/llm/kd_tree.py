@@ -19,6 +19,8 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
         terms = ((value / 2) ** power / math.factorial(power) for power in range(degrees // 2))
         return math.exp(-value / 2) * sum(terms)
 
+    if probability == 1:
+        return math.inf
     low, high = 0.0, 20.0 * degrees + 100
     while high - low > 1e-9:
         middle = (low + high) / 2

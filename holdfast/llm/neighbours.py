@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, among any number of embeddings."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,8 @@ class Search:
     """How to index and search.
 
     ``confidence`` is the least probability with which each true neighbour is found, and so the
-    least expected recall. A task holds about ``shard_rows`` vectors and ``block_rows`` queries.
+    least expected recall; at 1 every vector is verified. A task holds about ``shard_rows`` vectors
+    and ``block_rows`` queries.
     """
 
     confidence: float = 0.95
@@ -33,8 +34,8 @@ class Search:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 < self.confidence < 1:
-            raise ValueError(f"confidence must lie between 0 and 1, not {self.confidence}")
+        if not 0 < self.confidence <= 1:
+            raise ValueError(f"confidence must lie in (0, 1], not {self.confidence}")
         if self.projections < 2 or self.projections % 2:
             raise ValueError(f"projections must be a positive even number, not {self.projections}")
 
@@ -83,6 +84,19 @@ def nearest_neighbours(
     return ranked.where(F.col("rank") <= k)
 
 
+def measure_recall(
+    queries: DataFrame, vectors: DataFrame, k: int, settings: Search = Search()
+) -> float | None:
+    """The share of the true neighbours that these settings find; None if there are none.
+
+    The truth comes from verifying every vector, so a few thousand queries are the usual input.
+    """
+    pair = ["query_id", "vec_id"]
+    found = nearest_neighbours(queries, vectors, k, settings).select(*pair, F.lit(1).alias("hit"))
+    truth = nearest_neighbours(queries, vectors, k, replace(settings, confidence=1))
+    return truth.join(found, pair, "left").selectExpr("try_divide(count(hit), count(*))").first()[0]
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding")

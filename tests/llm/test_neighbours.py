@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from holdfast.llm.kd_tree import ProjectedTree, chi_square_quantile
-from holdfast.llm.neighbours import Search, nearest_neighbours
+from holdfast.llm.neighbours import Search, measure_recall, nearest_neighbours
 from tests.builders import table
 from tests.comparison import assert_same_rows
 from tests.llm import corpus
@@ -59,3 +59,13 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     vectors = corpus.with_clashing_columns(vectors)
     found = nearest_neighbours(vectors.where("vec_id = 1 OR vec_id >= 10"), vectors, 20)
     assert_same_rows(found, [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)])
+
+
+def test_the_measured_recall_is_that_against_all_inner_products(spark):
+    vectors = np.random.default_rng(3).normal(size=(600, 12)).astype(np.float32)
+    rows = table(spark, VECTORS, enumerate(vectors.tolist()))
+    asked, hasty = rows.where("vec_id % 20 = 0"), Search(0.05, projections=2, leaf_size=4)
+    pairs = nearest_neighbours(asked, rows, 5, hasty).select("query_id", "vec_id").collect()
+    expected = recall(pairs, vectors.astype(float), np.arange(0, 600, 20), 5)
+    assert measure_recall(asked, rows, 5, hasty) == pytest.approx(expected) and expected < 0.9
+    assert measure_recall(asked, rows.limit(0), 5) is None
