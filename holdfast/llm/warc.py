@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import SetupError
+from holdfast.llm.columns import restore, set_aside
 from holdfast.llm.tasks import Columns, map_batches
 from holdfast.llm.warc_format import Archive, Member, encode_record, split_message
 from holdfast.operators.joins import lookup_join
@@ -117,6 +118,24 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -> Da
     return map_batches(one_per_task, read_ranges, RECORD_COLUMNS)
 
 
+def resolve_revisits(records: DataFrame) -> DataFrame:
+    """The rows of :func:`read_warc`, with each revisit given the ``payload`` that it stands for.
+
+    That is the payload of a response with the same stated digest, or null if ``records`` has none.
+    Other rows stay as they are, and only payloads that are revisited are ever copied. ``records``
+    is read several times, so store it first.
+    """
+    digest = F.col("headers")["warc-payload-digest"]
+    rows = set_aside(records, kind=F.col("record_type"), digest=digest, body=F.col("payload"))
+    is_revisit = F.col("kind").eqNullSafe("revisit")
+    revisits = rows.where(is_revisit).drop("body")
+    wanted = materialize(revisits.select("digest").distinct())
+    responses = lookup_join(rows.where("kind = 'response'"), wanted, ["digest"], "left_semi")
+    bodies = materialize(responses.groupBy("digest").agg(F.min("body").alias("body")))
+    resolved = rows.where(~is_revisit).unionByName(lookup_join(revisits, bodies, ["digest"]))
+    return restore(resolved, records, payload=F.col("body"))
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Give each page that revisits another the ``original``'s id and URL."""
     pages = pages.selectExpr(

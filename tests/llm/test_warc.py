@@ -7,7 +7,7 @@ import random
 import pytest
 
 from holdfast.errors import SetupError
-from holdfast.llm.warc import read_warc, write_warc
+from holdfast.llm.warc import read_warc, resolve_revisits, write_warc
 from holdfast.llm.warc_format import Archive, encode_record
 from tests.builders import table
 from tests.comparison import assert_same_rows
@@ -88,3 +88,13 @@ def test_an_archive_is_plain_gzip_and_a_url_cannot_add_headers(spark, tmp_path):
     assert content.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n")
     assert b"\r\nWARC-Target-URI: http://example.com/%C3%A9%0D%0AWARC-Type:%20x\r\n" in content
     assert content.endswith(b"Content-Length: 3\r\n\r\n<p>\r\n\r\n")
+
+
+def test_revisits_get_their_payload_back_unless_its_response_is_missing(spark, tmp_path):
+    texts = [None, "short", "short", *["é" * 80] * 3, *["b" * 100] * 2]
+    write_warc(table(spark, PAGES, [(n, None, t) for n, t in enumerate(texts)]), f"{tmp_path}/out")
+    records = corpus.with_clashing_columns(read_warc(spark, f"{tmp_path}/out"))
+    found = resolve_revisits(records.where("headers['page-id'] != '6'")).collect()
+    payloads = {int(row.headers["page-id"]): row.payload for row in found}
+    assert payloads == {n: (text or "").encode() for n, text in enumerate(texts[:6])} | {7: None}
+    assert len(found) == 7 and corpus.clashing_values(found) == {corpus.CLASHING}
