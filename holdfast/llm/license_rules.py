@@ -151,6 +151,8 @@ KEYWORDS = (
     "droits",
     "vorbehalten",
 )
+# One of these is in every single sentence that a rule needs.
+SENTENCE_KEYWORDS = (*KEYWORDS, "advertising", "apache", "endorse", "misrepresented", "verbatim")
 
 
 def _versioned(number: str) -> str:

@@ -12,6 +12,7 @@ from holdfast.llm.license_rules import (
     GRANTED_RULES,
     KEYWORDS,
     RESERVED,
+    SENTENCE_KEYWORDS,
     SENTENCES,
     TEXT_RULES,
     Rule,
@@ -45,8 +46,10 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     reserved, and otherwise ``none``, as for a null or empty text. Rows are judged one by one, with
     no shuffle, so other columns and repeated rows play no part.
     """
-    text = F.col("text")
-    sequence = F.when(_has_keyword(text), _identifier_sequence(text)).otherwise("")
+    sequence = let(
+        F.lower("text"),
+        lambda text: F.when(_has_any(text, KEYWORDS), _identifier_sequence(text)).otherwise(""),
+    )
     rows = set_aside(docs, matches=let(sequence, _matches))
     matches = F.col("matches")
     categories = [*CATEGORIES, RESERVED.category]
@@ -60,14 +63,13 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     )
 
 
-def _has_keyword(text: Column) -> Column:
-    """A cheap test that spares most texts the work on sentences."""
-    keywords = F.lit(list(KEYWORDS))
-    return let(F.lower(text), lambda lower: F.exists(keywords, lambda word: lower.contains(word)))
+def _has_any(text: Column, keywords: Sequence[str]) -> Column:
+    """A cheap test that spares most texts, and most sentences of the others, all further work."""
+    return F.exists(F.lit(list(keywords)), lambda word: text.contains(word))
 
 
 def _identifier_sequence(text: Column) -> Column:
-    """The identifiers of all sentences, in order, each followed by a space."""
+    """The identifiers of all sentences of a lower-case text, in order, each followed by a space."""
     known = rf"(?<!\S)(?:{_any_of(SENTENCES.values())})(?!\S)"
     names = constant(list(SENTENCES), "array<string>")
 
@@ -79,10 +81,15 @@ def _identifier_sequence(text: Column) -> Column:
             sentence = F.regexp_replace(sentence, pattern, replacement)
         parts = F.split(F.regexp_replace(F.trim(sentence), known, "|$0|"), r" ?\|(?: \|)? ?")
         parts = F.filter(parts, lambda part: part != "")
-        return F.array_append(F.transform(parts, identifier), _FULL_STOP)
+        identifiers = F.array_append(F.transform(parts, identifier), _FULL_STOP)
+        return F.array_join(identifiers, " ", _OTHER_WORDS)
+
+    def screen(sentence: Column) -> Column:
+        unknown = f"{_OTHER_WORDS} {_FULL_STOP}"
+        return F.when(_has_any(sentence, SENTENCE_KEYWORDS), identify(sentence)).otherwise(unknown)
 
-    identifiers = F.flatten(F.transform(F.split(F.lower(text), _SENTENCE_END), identify))
-    return F.concat(F.array_join(identifiers, " ", _OTHER_WORDS), F.lit(" "))
+    sentences = F.transform(F.split(text, _SENTENCE_END), screen)
+    return F.concat(F.array_join(sentences, " "), F.lit(" "))
 
 
 def _matches(sequence: Column) -> Column:

@@ -61,6 +61,14 @@ NOTICES = {
         ["CC-BY-SA-4.0"],
         "copyleft",
     ),
+    "Permission is granted to anyone to use this software for any purpose. Some terms apply. "
+    "1. The origin of this software must not be misrepresented.": (["Zlib"], "permissive"),
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n"
+    "Everyone is permitted to copy and distribute verbatim copies.": (["GPL-3.0-only"], "copyleft"),
+    "Apache 2.0\n\nTERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION": (
+        ["Apache-2.0"],
+        "permissive",
+    ),
     "Der Code steht unter der MIT-Lizenz.": (["MIT"], "permissive"),
     "Licensed under https://creativecommons.org/licenses/by-nc-sa/3.0/": (
         ["CC-BY-NC-SA-3.0"],
