@@ -45,12 +45,13 @@ class Matches:
         order = order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
         return Matches(queries[order], ids[order], scores[order])
 
-    def kth_scores(self, queries: int, k: int) -> np.ndarray:
-        """Of matches in order, each query's ``k``-th score; minus infinity if it has fewer."""
+    def kth(self, queries: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Of matches in order, each query's ``k``-th score and id; minus infinity with fewer."""
         counts = np.bincount(self.queries, minlength=queries)
-        scores = np.full(queries, -np.inf)
-        scores[counts == k] = self.scores[np.cumsum(counts)[counts == k] - 1]
-        return scores
+        scores, ids = np.full(queries, -np.inf), np.zeros(queries, np.int64)
+        last = np.cumsum(counts)[counts == k] - 1
+        scores[counts == k], ids[counts == k] = self.scores[last], self.ids[last]
+        return scores, ids
 
 
 class ProjectedTree:
@@ -90,7 +91,7 @@ class ProjectedTree:
         best = Matches(np.empty(0, int), np.empty(0, np.int64), np.empty(0))
         verified = np.zeros(len(queries), np.int64)
         for number in range(rounds.max() + 1):
-            kth = best.kth_scores(len(queries), k)
+            kth, kth_ids = best.kth(len(queries), k)
             kth_distance = 2 - 2 * kth / (norms * self._radius)
             due = (rounds == number) & (gaps <= quantile * (kth_distance + 1e-12))
             found = [best]
@@ -99,7 +100,9 @@ class ProjectedTree:
                 verified[asking] += len(ids)
                 # Unlike a BLAS product, this gives equal vectors equal scores wherever they lie.
                 scores = np.einsum("qd,vd->qv", queries[asking], vectors)
-                better = (scores >= kth[asking, None]) & (query_ids[asking, None] != ids)
+                wins_tie = (scores == kth[asking, None]) & (ids < kth_ids[asking, None])
+                better = (scores > kth[asking, None]) | wins_tie
+                better &= query_ids[asking, None] != ids
                 rows, columns = np.nonzero(better)
                 found.append(Matches(asking[rows], ids[columns], scores[better]))
             best = Matches.best_of(found, k)

@@ -36,6 +36,13 @@ def test_the_search_of_clustered_vectors_stops_early_and_still_finds_them():
     assert verified.mean() < 0.15 * len(vectors)
 
 
+def test_of_many_copies_those_with_the_smallest_ids_are_found_in_whichever_leaf():
+    ids, vectors = np.random.default_rng(4).permutation(500) - 250, np.ones((500, 6))
+    tree = ProjectedTree(ids, vectors, projections=4, leaf_size=8, seed=0)
+    best, _ = tree.search(np.array([-249]), vectors[:1], k=4, confidence=0.95)
+    assert best.ids.tolist() == [-250, -248, -247, -246]
+
+
 def test_shards_and_blocks_give_the_largest_inner_products(spark):
     rng = np.random.default_rng(2)
     vectors = (rng.normal(size=(1500, 24)) * rng.uniform(0.5, 2, (1500, 1))).astype(np.float32)
