@@ -35,6 +35,7 @@ from holdfast.functions.numbers import MONEY, ratio
 from holdfast.operators.folds import Snapshot, latest_purchase
 from holdfast.operators.lines import before_cutoff, client_activity
 from holdfast.operators.totals import PURCHASE_MEASURES, purchase_totals, shares_of_history
+from holdfast.session import scans_split
 from holdfast.workspace import materialize
 
 # Columns that say which snapshot a row belongs to.
@@ -43,6 +44,11 @@ SNAPSHOT_COLUMNS = ("horizon_days", "fold", "split")
 _WINDOW_MEASURES = (*PURCHASE_MEASURES, "returns")
 _HISTORY_MEASURES = (*_WINDOW_MEASURES, "purchase_days")
 
+# Spark sizes tasks by compressed bytes, but totals take ten to twenty-five times as much memory
+# once they are hashed, handed to their snapshots and sorted. So tasks are sized by lines instead.
+_LINES_PER_CLIENT_TASK = 500_000
+_LINES_PER_SCAN_TASK = 2_000_000
+
 
 def feature_types(channels: Sequence[str] = CHANNELS) -> dict[str, str]:
     """The model's inputs with their types, in order."""
@@ -100,7 +106,9 @@ def snapshot_features(
     """
     snapshots = sorted(snapshots, key=lambda snapshot: snapshot.cutoff)
     needed = "nr_orders > 0 OR cadence IS DISTINCT FROM previous_cadence"
-    totals = materialize(_client_totals(lines, snapshots, channels).where(needed))
+    line_count = lines.count()
+    with scans_split(lines.sparkSession, line_count // _LINES_PER_SCAN_TASK):
+        totals = materialize(_client_totals(lines, line_count, snapshots, channels).where(needed))
     mean_cadence = constant(_mean_cadences(totals, len(snapshots)), "array<double>")
     features = _active_clients(totals, snapshots).withColumns(
         {
@@ -121,20 +129,22 @@ def snapshot_labels(lines: DataFrame, snapshots: Sequence[Snapshot]) -> DataFram
     """The rows and labels of :func:`snapshot_features`, without the cost of the features."""
     snapshots = sorted(snapshots, key=lambda snapshot: snapshot.cutoff)
     earliest = day_literal(min(snapshot.window_start for snapshot in snapshots))
-    totals = _client_totals(lines.where(F.col("date_order") >= earliest), snapshots, channels=())
+    recent = lines.where(F.col("date_order") >= earliest)
+    totals = _client_totals(recent, recent.count(), snapshots, channels=())
     return _active_clients(totals, snapshots).select(
         *SNAPSHOT_COLUMNS, "client_id", "cutoff", "churn"
     )
 
 
 def _client_totals(
-    lines: DataFrame, snapshots: Sequence[Snapshot], channels: Sequence[str]
+    lines: DataFrame, line_count: int, snapshots: Sequence[Snapshot], channels: Sequence[str]
 ) -> DataFrame:
     """Window and history totals for each client and each snapshot that its lines reach."""
     boundaries = sorted({day for s in snapshots for day in (*s.window, s.label_end) if day})
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     routed = (
         _period_totals(lines, boundaries, channels)
-        .repartition("client_id")
+        .repartition(max(cores, line_count // _LINES_PER_CLIENT_TASK), "client_id")
         .select("*", F.inline(_routes(snapshots, boundaries)[F.col("period")]))
     )
     in_window = [*_WINDOW_MEASURES, *channel_columns(channels)]

@@ -1,6 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -29,6 +31,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
+_scan_tasks_lock = RLock()
+
 
 def build_session(
     app_name: str = "holdfast", settings: Mapping[str, str] | None = None
@@ -36,3 +41,22 @@ def build_session(
     """Start or join a session. The master and its resources are left to ``spark-submit``."""
     conf = SparkConf().setAll(list({**DEFAULT_SETTINGS, **(settings or {})}.items()))
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def scans_split(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Have the file scans that run in a ``with`` block take about ``tasks`` tasks, or more.
+
+    Spark offers this only as a setting of the session, so threads that change it take turns.
+    """
+    with _scan_tasks_lock:
+        before = spark.conf.get(_SCAN_TASKS_SETTING, None)
+        usual = int(before or spark.sparkContext.defaultParallelism)
+        spark.conf.set(_SCAN_TASKS_SETTING, max(tasks, usual))
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(_SCAN_TASKS_SETTING)
+            else:
+                spark.conf.set(_SCAN_TASKS_SETTING, before)
