@@ -14,14 +14,17 @@ CONCURRENT_JOBS = 10
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = CONCURRENT_JOBS,
 ) -> list[Result]:
-    """Run ``action`` on every item from a pool of threads; results keep the items' order.
+    """Run ``action`` on every item from ``at_once`` threads; results keep the items' order.
 
     A model fit or a small write is a chain of short stages that leaves most of a cluster idle.
     The threads inherit the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Each call gets its own wrapper, and with it its own copy of the caller's properties.
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in pending]

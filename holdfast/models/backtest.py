@@ -17,6 +17,8 @@ from holdfast.functions.constants import constant_table
 from holdfast.models.classifier import (
     ChurnModel,
     boosted_trees,
+    fits_at_once,
+    prepare_examples,
     random_forest,
     train_classifier,
     tree_count,
@@ -36,6 +38,8 @@ _REPORT_COLUMNS = """
     tn bigint, fp bigint, fn bigint, tp bigint,
     balanced_accuracy double, auroc double, baseline_auroc double
 """
+# Each writing task opens a file per set, so it takes the rows of several small feature tasks.
+_FEATURE_TASKS_PER_WRITER = 8
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,9 @@ class FoldSets:
         if len(self.folds) > 1:
             # As partitions of a table, each set is read without scanning those of the other folds.
             scratch = ResultsFolder(scratch_folder(lines.sparkSession, "folds"))
-            self._rows = scratch.write("sets", self._rows, partition_by=SNAPSHOT_COLUMNS)
+            cores = lines.sparkSession.sparkContext.defaultParallelism
+            writers = max(cores, self._rows.rdd.getNumPartitions() // _FEATURE_TASKS_PER_WRITER)
+            self._rows = scratch.write("sets", self._rows.coalesce(writers), SNAPSHOT_COLUMNS)
 
     def of(self, fold: Fold) -> tuple[DataFrame, DataFrame]:
         """The train and the test set of one fold."""
@@ -82,21 +88,27 @@ class FoldSets:
     ) -> list[Trial]:
         """Fit each named learner afresh on each fold, side by side, and judge all in one pass.
 
-        With ``baseline``, the test clients are ranked a second time, by their sales alone.
+        A fold's train set is prepared once for all learners, and fewer fits run at once when the
+        sets are large. With ``baseline``, each fold's test clients are also ranked by sales alone.
         """
-        pairs = list(product(learners, folds or self.folds))
+        spark, folds = self._rows.sparkSession, folds or self.folds
+        pairs = list(product(learners, folds))
+        examples = map_concurrently(
+            spark, lambda fold: prepare_examples(self.of(fold)[0], self.channels), folds
+        )
 
         def fit_and_score(number: int) -> tuple[ChurnModel, DataFrame]:
             name, fold = pairs[number]
-            train, test = self.of(fold)
+            train, test = examples[folds.index(fold)], self.of(fold)[1]
             model = train_classifier(train, learners[name], self.channels, fold.horizon)
             return model, model.score(test).selectExpr(
                 f"{number} AS trial", "client_id", "churn", "preds", "sales_net"
             )
 
-        fits = map_concurrently(self._rows.sparkSession, fit_and_score, range(len(pairs)))
+        at_once = fits_at_once(spark, max(train.clients for train in examples))
+        fits = map_concurrently(spark, fit_and_score, range(len(pairs)), at_once)
         scored = materialize(stack(scores for _, scores in fits))
-        results = _test_figures(scored, threshold, baseline)
+        results = _test_figures(scored, len(folds), threshold, baseline)
         return [
             Trial(
                 fold,
@@ -205,12 +217,17 @@ def _describe(name: str, fold: Fold, model: ChurnModel) -> dict[str, Any]:
     }
 
 
-def _test_figures(scored: DataFrame, threshold: float, baseline: bool) -> dict[int, dict[str, Any]]:
-    """The test figures of each trial that has test clients."""
+def _test_figures(
+    scored: DataFrame, fold_count: int, threshold: float, baseline: bool
+) -> dict[int, dict[str, Any]]:
+    """The test figures of each trial that has test clients.
+
+    Every learner goes through the same folds, so the first one's trials give all the baselines.
+    """
     rankings = scored.selectExpr(
         "trial", "churn", "stack(2, true, preds, false, -double(sales_net)) AS (by_model, preds)"
     )
-    rankings = rankings if baseline else rankings.where("by_model")
+    rankings = rankings.where(f"by_model OR trial < {fold_count if baseline else 0}")
     results = evaluate(rankings, ["trial", "by_model"], threshold).collect()
     baselines = {row.trial: row.auroc for row in results if not row.by_model}
     return {
@@ -219,7 +236,7 @@ def _test_figures(scored: DataFrame, threshold: float, baseline: bool) -> dict[i
             "test_churned": row.churners,
             "test_churn_rate": row.churners / (row.churners + row.non_churners),
             **{name: row[name] for name in (*CONFUSION_CELLS, "balanced_accuracy", "auroc")},
-            "baseline_auroc": baselines.get(row.trial),
+            "baseline_auroc": baselines.get(row.trial % fold_count),
         }
         for row in results
         if row.by_model

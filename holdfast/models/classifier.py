@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import config
+from holdfast.concurrency import CONCURRENT_JOBS
 from holdfast.config import CHANNELS, HORIZON_DAYS, SEED
 from holdfast.errors import NotEnoughHistoryError
 from holdfast.functions.constants import constant_table
@@ -28,6 +29,9 @@ _LEAST_IMPROVEMENT = 0.001
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 # Spark ML rejects infinite inputs. Trees only compare values, so clipping them loses nothing.
 _LARGEST_INPUT = 1e300
+# A running fit caches a few hundred bytes per client, and rereads from disk in every pass what
+# does not fit in memory. This many clients take about a third of a gigabyte.
+_CACHED_CLIENTS_PER_CORE = 1_500_000
 
 
 def boosted_trees(
@@ -116,8 +120,37 @@ class ChurnModel:
         return cls(PipelineModel.load(folders.join(path, "pipeline")), **facts)
 
 
+@dataclass(frozen=True)
+class Examples:
+    """A train set that is ready for any number of fits. Made by :func:`prepare_examples`."""
+
+    rows: DataFrame
+    assembler: VectorAssembler
+    channels: Sequence[str]
+    partitions: int
+    clients: int
+    churned: int
+    validating: int
+
+
+def prepare_examples(
+    train: DataFrame, channels: Sequence[str] = CHANNELS, fit_partitions: int | None = None
+) -> Examples:
+    """Lay out a train set for fitting, turn its features into vectors, and count its clients."""
+    partitions = fit_partitions or default_fit_partitions(train.sparkSession)
+    features = feature_columns(channels)
+    assembler = VectorAssembler(inputCols=[f"input_{n}" for n in features], outputCol="features")
+    rows = assembler.transform(_with_inputs(spread_for_fitting(train, partitions), features))
+    label = F.col("churn").cast("double").alias("label", metadata=_BINARY_LABEL)
+    validates = F.expr("pmod(xxhash64(client_id), 1000) / 1000") < config.VALIDATION_SHARE
+    # A fit plans its input several times and ships that plan with every task of every pass.
+    rows = materialize(rows.select("features", label, validates.alias("validates")))
+    counts = rows.selectExpr("count(*)", "count_if(label = 1)", "count_if(validates)").first()
+    return Examples(rows, assembler, list(channels), partitions, *counts)
+
+
 def train_classifier(
-    train: DataFrame,
+    train: DataFrame | Examples,
     learner: Estimator | None = None,
     channels: Sequence[str] = CHANNELS,
     horizon: int = HORIZON_DAYS,
@@ -127,25 +160,31 @@ def train_classifier(
 
     It sees the features only, unscaled and unweighted, with missing values as 0. Boosted trees that
     stop early are sized first, and then fitted to all the rows. ``fit_partitions`` is the number
-    of tasks; see :func:`default_fit_partitions`.
+    of tasks; see :func:`default_fit_partitions`. :class:`Examples` bring their own number of tasks
+    and their own channels.
     """
-    partitions = fit_partitions or default_fit_partitions(train.sparkSession)
-    assembler, examples = _examples(train, channels, partitions)
-    clients, churned = examples.selectExpr("count(*)", "count_if(label = 1)").first()
-    if not clients:
+    is_prepared = isinstance(train, Examples)
+    examples = train if is_prepared else prepare_examples(train, channels, fit_partitions)
+    if not examples.clients:
         raise NotEnoughHistoryError("the train set is empty: nobody bought in its feature window")
     learner = (learner or boosted_trees()).copy()
     if isinstance(learner, GBTClassifier) and learner.isSet(learner.validationIndicatorCol):
         learner.setMaxIter(_useful_trees(learner, examples))
         learner.clear(learner.validationIndicatorCol)
-    pipeline = PipelineModel([assembler, learner.fit(examples)])
-    return ChurnModel(pipeline, list(channels), horizon, clients, churned, partitions)
+    pipeline = PipelineModel([examples.assembler, learner.fit(examples.rows)])
+    sizes = examples.clients, examples.churned, examples.partitions
+    return ChurnModel(pipeline, list(examples.channels), horizon, *sizes)
 
 
 def tree_count(train: DataFrame, channels: Sequence[str] = CHANNELS) -> int:
     """How many default trees help a fixed share of the train clients, when fitted to the others."""
-    _, examples = _examples(train, channels, default_fit_partitions(train.sparkSession))
-    return _useful_trees(boosted_trees(), examples)
+    return _useful_trees(boosted_trees(), prepare_examples(train, channels))
+
+
+def fits_at_once(spark: SparkSession, clients: int) -> int:
+    """How many fits to that many clients each can run side by side and still stay in memory."""
+    room = spark.sparkContext.defaultParallelism * _CACHED_CLIENTS_PER_CORE
+    return max(1, min(CONCURRENT_JOBS, room // max(clients, 1)))
 
 
 def default_fit_partitions(spark: SparkSession) -> int:
@@ -161,21 +200,9 @@ def spread_for_fitting(clients: DataFrame, partitions: int) -> DataFrame:
     return clients.repartition(partitions, "client_id").sortWithinPartitions("client_id")
 
 
-def _examples(
-    train: DataFrame, channels: Sequence[str], partitions: int
-) -> tuple[VectorAssembler, DataFrame]:
-    features = feature_columns(channels)
-    assembler = VectorAssembler(inputCols=[f"input_{n}" for n in features], outputCol="features")
-    rows = assembler.transform(_with_inputs(spread_for_fitting(train, partitions), features))
-    label = F.col("churn").cast("double").alias("label", metadata=_BINARY_LABEL)
-    validates = F.expr("pmod(xxhash64(client_id), 1000) / 1000") < config.VALIDATION_SHARE
-    # A fit plans its input several times and ships that plan with every task of every pass.
-    return assembler, materialize(rows.select("features", label, validates.alias("validates")))
-
-
-def _useful_trees(learner: GBTClassifier, examples: DataFrame) -> int:
-    can_validate = examples.selectExpr("any(validates) AND any(NOT validates)").first()[0]
-    return learner.copy().fit(examples).getNumTrees if can_validate else 1
+def _useful_trees(learner: GBTClassifier, examples: Examples) -> int:
+    can_validate = 0 < examples.validating < examples.clients
+    return learner.copy().fit(examples.rows).getNumTrees if can_validate else 1
 
 
 def _with_inputs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
