@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.jobs.backfill import backfill_features
 from holdfast.operators import features
+from holdfast.operators.sets import rolling_fold_sets
 from holdfast.session import scans_split
 from holdfast.workspace import materialize
 from tests.builders import Stopped, line, lines_table
@@ -72,3 +73,11 @@ def test_a_failed_scan_leaves_the_session_as_it_was(spark, cores):
             raise Stopped
         assert spark.conf.get(SCAN_TASKS) == str(2 * cores)
     assert spark.conf.get(SCAN_TASKS, None) is None
+
+
+def test_fold_sets_are_the_same_from_many_tasks_as_from_few(spark, cores, task_loads, monkeypatch):
+    lines = random_buyers(spark, 3 * cores)
+    from_many = rolling_fold_sets(lines, folds=2)
+    monkeypatch.setattr(features, "_LINES_PER_CLIENT_TASK", lines.count())
+    assert_same_rows(from_many, rolling_fold_sets(lines, folds=2))
+    assert [len(loads) for loads in task_loads] == [3 * cores, cores]
