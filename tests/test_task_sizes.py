@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.jobs.backfill import backfill_features
 from holdfast.operators import features
 from holdfast.operators.sets import rolling_fold_sets
+from holdfast.plans import modelling
 from holdfast.session import scans_split
 from holdfast.workspace import materialize
 from tests.builders import Stopped, line, lines_table
@@ -29,6 +30,13 @@ def cores(spark):
     return spark.sparkContext.defaultParallelism
 
 
+@pytest.fixture
+def data_dir(spark, cores, tmp_path):
+    """A folder whose lines fill three small tasks per core."""
+    random_buyers(spark, 3 * cores).write.parquet(f"{tmp_path}/transaction_lines.parquet")
+    return str(tmp_path)
+
+
 @pytest.fixture
 def task_loads(monkeypatch):
     """Makes tasks small, and notes for each pass how many clients each of its tasks totalled."""
@@ -81,3 +89,8 @@ def test_fold_sets_are_the_same_from_many_tasks_as_from_few(spark, cores, task_l
     monkeypatch.setattr(features, "_LINES_PER_CLIENT_TASK", lines.count())
     assert_same_rows(from_many, rolling_fold_sets(lines, folds=2))
     assert [len(loads) for loads in task_loads] == [3 * cores, cores]
+
+
+def test_a_backtest_builds_its_sets_in_small_tasks(spark, cores, data_dir, task_loads):
+    assert modelling.churn_backtest(spark, data_dir, folds=2).count() == 2
+    assert [len(loads) for loads in task_loads] == [3 * cores]
