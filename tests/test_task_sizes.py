@@ -94,3 +94,8 @@ def test_fold_sets_are_the_same_from_many_tasks_as_from_few(spark, cores, task_l
 def test_a_backtest_builds_its_sets_in_small_tasks(spark, cores, data_dir, task_loads):
     assert modelling.churn_backtest(spark, data_dir, folds=2).count() == 2
     assert [len(loads) for loads in task_loads] == [3 * cores]
+
+
+def test_a_promotion_builds_its_sets_in_small_tasks(spark, cores, data_dir, task_loads):
+    assert modelling.churn_model_promotion(spark, data_dir, folds=1).first().promoted
+    assert [len(loads) for loads in task_loads] == [3 * cores]
