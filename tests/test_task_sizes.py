@@ -99,3 +99,8 @@ def test_a_backtest_builds_its_sets_in_small_tasks(spark, cores, data_dir, task_
 def test_a_promotion_builds_its_sets_in_small_tasks(spark, cores, data_dir, task_loads):
     assert modelling.churn_model_promotion(spark, data_dir, folds=1).first().promoted
     assert [len(loads) for loads in task_loads] == [3 * cores]
+
+
+def test_a_summary_builds_its_sets_in_small_tasks(spark, cores, data_dir, task_loads):
+    assert modelling.backtest_summary(spark, data_dir, folds=1).first().fold_count == 1
+    assert [len(loads) for loads in task_loads] == [3 * cores]
