@@ -12,7 +12,8 @@ The work thus grows with the number of snapshots, not with its square, and nothi
 after a cutoff reaches that snapshot's features.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,7 +36,7 @@ from holdfast.functions.numbers import MONEY, ratio
 from holdfast.operators.folds import Snapshot, latest_purchase
 from holdfast.operators.lines import before_cutoff, client_activity
 from holdfast.operators.totals import PURCHASE_MEASURES, purchase_totals, shares_of_history
-from holdfast.session import scans_split
+from holdfast.session import scans_split, shuffles_split
 from holdfast.workspace import materialize
 
 # Columns that say which snapshot a row belongs to.
@@ -106,8 +107,7 @@ def snapshot_features(
     """
     snapshots = sorted(snapshots, key=lambda snapshot: snapshot.cutoff)
     needed = "nr_orders > 0 OR cadence IS DISTINCT FROM previous_cadence"
-    line_count = lines.count()
-    with scans_split(lines.sparkSession, line_count // _LINES_PER_SCAN_TASK):
+    with _tasks_sized_by(lines) as line_count:
         totals = materialize(_client_totals(lines, line_count, snapshots, channels).where(needed))
     mean_cadence = constant(_mean_cadences(totals, len(snapshots)), "array<double>")
     features = _active_clients(totals, snapshots).withColumns(
@@ -130,12 +130,23 @@ def snapshot_labels(lines: DataFrame, snapshots: Sequence[Snapshot]) -> DataFram
     snapshots = sorted(snapshots, key=lambda snapshot: snapshot.cutoff)
     earliest = day_literal(min(snapshot.window_start for snapshot in snapshots))
     recent = lines.where(F.col("date_order") >= earliest)
-    totals = _client_totals(recent, recent.count(), snapshots, channels=())
+    with _tasks_sized_by(recent) as line_count:
+        buyers = _client_totals(recent, line_count, snapshots, channels=()).where("nr_orders > 0")
+        totals = materialize(buyers.select("client_id", "snapshot", "nr_orders", "bought_again"))
     return _active_clients(totals, snapshots).select(
         *SNAPSHOT_COLUMNS, "client_id", "cutoff", "churn"
     )
 
 
+@contextmanager
+def _tasks_sized_by(lines: DataFrame) -> Iterator[int]:
+    """Count the lines, and split both their scan and the merge of its totals by that number."""
+    spark, line_count = lines.sparkSession, lines.count()
+    tasks = line_count // _LINES_PER_SCAN_TASK
+    with scans_split(spark, tasks), shuffles_split(spark, tasks):
+        yield line_count
+
+
 def _client_totals(
     lines: DataFrame, line_count: int, snapshots: Sequence[Snapshot], channels: Sequence[str]
 ) -> DataFrame:

@@ -32,7 +32,10 @@ DEFAULT_SETTINGS = {
 }
 
 _SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
-_scan_tasks_lock = RLock()
+_SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
+_ADAPTIVE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MERGE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
+_settings_lock = RLock()
 
 
 def build_session(
@@ -49,14 +52,38 @@ def scans_split(spark: SparkSession, tasks: int) -> Iterator[None]:
 
     Spark offers this only as a setting of the session, so threads that change it take turns.
     """
-    with _scan_tasks_lock:
-        before = spark.conf.get(_SCAN_TASKS_SETTING, None)
-        usual = int(before or spark.sparkContext.defaultParallelism)
-        spark.conf.set(_SCAN_TASKS_SETTING, max(tasks, usual))
-        try:
+    with _settings_lock:
+        usual = spark.conf.get(_SCAN_TASKS_SETTING, None) or spark.sparkContext.defaultParallelism
+        with _changed_settings(spark, {_SCAN_TASKS_SETTING: max(tasks, int(usual))}):
             yield
-        finally:
-            if before is None:
-                spark.conf.unset(_SCAN_TASKS_SETTING)
+
+
+@contextmanager
+def shuffles_split(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Have the shuffles that run in a ``with`` block take ``tasks`` tasks, or more.
+
+    Unlike ``repartition``, this lets an aggregation reduce its rows before it shuffles them. Spark
+    is kept from merging the tasks again, as it would go by their compressed size. Nothing changes
+    if it makes that many anyway to fill the cores. Threads take turns, as in :func:`scans_split`.
+    """
+    with _settings_lock:
+        conf, cores = spark.conf, spark.sparkContext.defaultParallelism
+        usual = int(conf.get(_ADAPTIVE_TASKS_SETTING, None) or conf.get(_SHUFFLE_TASKS_SETTING))
+        settings = {_SHUFFLE_TASKS_SETTING: max(tasks, usual), _MERGE_TASKS_SETTING: False}
+        with _changed_settings(spark, settings if tasks > min(usual, cores) else {}):
+            yield
+
+
+@contextmanager
+def _changed_settings(spark: SparkSession, settings: Mapping[str, int | bool]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
             else:
-                spark.conf.set(_SCAN_TASKS_SETTING, before)
+                spark.conf.set(name, value)

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from holdfast.jobs.backfill import backfill_features
 from holdfast.operators import features
-from holdfast.operators.sets import rolling_fold_sets
+from holdfast.operators.sets import fold_summary, rolling_fold_sets
 from holdfast.plans import modelling
-from holdfast.session import scans_split
+from holdfast.session import scans_split, shuffles_split
 from holdfast.workspace import materialize
-from tests.builders import Stopped, line, lines_table
+from tests.builders import Stopped, line, lines_table, session_settings
 from tests.comparison import assert_same_rows
 
 SCAN_TASKS = "spark.sql.files.minPartitionNum"
+SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+MERGE_TASKS = "spark.sql.adaptive.coalescePartitions.enabled"
 LINES_PER_CLIENT = 6
 CLIENTS_PER_TASK = 30
 
@@ -25,6 +27,11 @@ def random_buyers(spark, tasks):
     return lines_table(spark, [line(client, draw(0, 300), draw(1, 50)) for client in clients])
 
 
+def shuffle_tasks(spark):
+    """How many tasks merge a small aggregation under the session's present settings."""
+    return spark.range(1000).groupBy(F.col("id") % 500).count().rdd.getNumPartitions()
+
+
 @pytest.fixture
 def cores(spark):
     return spark.sparkContext.defaultParallelism
@@ -53,6 +60,22 @@ def task_loads(monkeypatch):
     return loads
 
 
+@pytest.fixture
+def stage_sizes(spark, request):
+    """Tells how many tasks each stage has run that the test has started so far."""
+    context = spark.sparkContext
+    tracker = context.statusTracker()
+
+    def sizes():
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.name))
+        stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        return [stage.numCompletedTasks for stage in stages if stage]
+
+    context.setLocalProperty("spark.jobGroup.id", request.node.name)
+    yield sizes
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_a_backfill_of_more_lines_takes_more_tasks(spark, cores, task_loads, tmp_path):
     for tasks in (cores, 4 * cores):
         backfill_features(random_buyers(spark, tasks), str(tmp_path / str(tasks)))
@@ -104,3 +127,31 @@ def test_a_promotion_builds_its_sets_in_small_tasks(spark, cores, data_dir, task
 def test_a_summary_builds_its_sets_in_small_tasks(spark, cores, data_dir, task_loads):
     assert modelling.backtest_summary(spark, data_dir, folds=1).first().fold_count == 1
     assert [len(loads) for loads in task_loads] == [3 * cores]
+
+
+@pytest.mark.parametrize("build", [rolling_fold_sets, fold_summary])
+def test_more_lines_take_more_tasks_to_merge(spark, cores, build, stage_sizes, monkeypatch):
+    tasks = 2 * cores + 9
+    lines = random_buyers(spark, tasks)
+    from_few = materialize(build(lines, folds=2))
+    most_before = max(stage_sizes())
+    monkeypatch.setattr(features, "_LINES_PER_SCAN_TASK", CLIENTS_PER_TASK * LINES_PER_CLIENT)
+    assert_same_rows(build(lines, folds=2), from_few)
+    assert most_before < max(stage_sizes()) <= tasks
+
+
+def test_split_shuffles_never_take_fewer_tasks_than_the_session_asks_for(spark, cores):
+    with session_settings(spark, {SHUFFLE_TASKS: 3 * cores}):
+        with shuffles_split(spark, 2 * cores):
+            assert shuffle_tasks(spark) == 3 * cores
+        with shuffles_split(spark, 4 * cores):
+            assert shuffle_tasks(spark) == 4 * cores
+        with shuffles_split(spark, cores):
+            assert shuffle_tasks(spark) == 1
+
+
+def test_a_failed_shuffle_leaves_the_session_as_it_was(spark, cores):
+    before = {name: spark.conf.get(name, None) for name in (SHUFFLE_TASKS, MERGE_TASKS)}
+    with pytest.raises(Stopped), shuffles_split(spark, 100 * cores):
+        raise Stopped
+    assert {name: spark.conf.get(name, None) for name in before} == before
