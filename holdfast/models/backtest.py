@@ -25,7 +25,7 @@ from holdfast.models.classifier import (
 )
 from holdfast.operators.features import SNAPSHOT_COLUMNS, snapshot_features
 from holdfast.operators.folds import Fold, latest_purchase, rolling_folds, snapshots_of
-from holdfast.operators.metrics import CONFUSION_CELLS, evaluate
+from holdfast.operators.metrics import CONFUSION_CELLS, evaluate, rankings_split
 from holdfast.operators.reshape import stack
 from holdfast.operators.sets import split_rows
 from holdfast.sources.results import ResultsFolder
@@ -228,7 +228,8 @@ def _test_figures(
         "trial", "churn", "stack(2, true, preds, false, -double(sales_net)) AS (by_model, preds)"
     )
     rankings = rankings.where(f"by_model OR trial < {fold_count if baseline else 0}")
-    results = evaluate(rankings, ["trial", "by_model"], threshold).collect()
+    with rankings_split(scored.sparkSession, rankings.count()):
+        results = evaluate(rankings, ["trial", "by_model"], threshold).collect()
     baselines = {row.trial: row.auroc for row in results if not row.by_model}
     return {
         row.trial: {

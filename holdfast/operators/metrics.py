@@ -5,19 +5,29 @@ All functions take a table with a score in ``preds`` and a boolean ``churn``. Wh
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.config import SCORE_THRESHOLD
 from holdfast.functions.numbers import or_zero, ratio
 from holdfast.operators.ordering import OrderedRows, in_order, over_summary
 from holdfast.operators.reshape import as_long_table
+from holdfast.session import shuffles_split
 from holdfast.workspace import materialize
 
 # The cells of the confusion matrix, churn being the positive class.
 CONFUSION_CELLS = ("tn", "fp", "fn", "tp")
 
+# Scores can all differ, and each then takes a row in a task's hash table and in its sort.
+_SCORES_PER_TASK = 500_000
+
+
+def rankings_split(spark: SparkSession, scores: int) -> AbstractContextManager[None]:
+    """Give the rankings that run in a ``with`` block enough tasks for that many scores."""
+    return shuffles_split(spark, scores // _SCORES_PER_TASK)
+
 
 def is_at_risk(threshold: float = SCORE_THRESHOLD, score: str = "preds") -> Column:
     """The score is strictly above the threshold."""
