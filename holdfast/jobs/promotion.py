@@ -9,7 +9,7 @@ from holdfast.errors import SetupError
 from holdfast.functions.constants import constant_table
 from holdfast.models.backtest import Trial
 from holdfast.models.classifier import ChurnModel
-from holdfast.operators.metrics import evaluate
+from holdfast.operators.metrics import evaluate, rankings_split
 from holdfast.sources import folders
 
 _DECISIONS = """
@@ -78,4 +78,5 @@ def promote_winners(trials: list[Trial], store: ModelStore) -> DataFrame:
 def _auroc_of(incumbent: ChurnModel, trial: Trial) -> float | None:
     if (incumbent.features, incumbent.horizon) != (trial.model.features, trial.model.horizon):
         raise SetupError("the model in service has another horizon or other channels")
-    return evaluate(incumbent.score(trial.test)).first().auroc
+    with rankings_split(trial.test.sparkSession, trial.figures["test_clients"]):
+        return evaluate(incumbent.score(trial.test)).first().auroc

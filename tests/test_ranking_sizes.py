@@ -4,6 +4,7 @@ from random import Random
 
 import pytest
 
+from holdfast.jobs.promotion import ModelStore, promote_winners
 from holdfast.models.backtest import backtest
 from holdfast.models.classifier import boosted_trees
 from holdfast.operators import metrics
@@ -44,3 +45,11 @@ def ranking_tasks(trials, monkeypatch):
 def test_trials_and_their_baselines_are_judged_in_small_tasks(lines, trials, ranking_tasks):
     assert [trial.figures for trial in run_trials(lines)] == [trial.figures for trial in trials]
     assert ranking_tasks == [2 * sum(trial.test.count() for trial in trials) // 50]
+
+
+def test_an_incumbent_is_judged_in_small_tasks(spark, trials, ranking_tasks, tmp_path):
+    newest, older = trials
+    decision = promote_winners(trials, ModelStore(spark, str(tmp_path))).where("fold = 0").first()
+    assert ranking_tasks == [newest.test.count() // 50]
+    from_few = metrics.evaluate(older.model.score(newest.test)).first()
+    assert decision.incumbent_auroc == from_few.auroc
