@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from holdfast.config import CHANNELS, FOLDS, HORIZON_DAYS, SCORE_THRESHOLD
 from holdfast.models.backtest import Trial, backtest, report
-from holdfast.operators.metrics import CONFUSION_CELLS, metric_summary, roc_curve
+from holdfast.operators.metrics import CONFUSION_CELLS, metric_summary, rankings_split, roc_curve
 from holdfast.sources.results import ResultsFolder
 
 
@@ -24,7 +24,7 @@ def quality_tables(trial: Trial) -> dict[str, Callable[[], DataFrame]]:
     """Builders of one trial's confusion matrix and ROC curve."""
     return {
         "confusion": lambda: report([trial]).select(*CONFUSION_CELLS, "balanced_accuracy"),
-        "roc": lambda: roc_curve(trial.scored),
+        "roc": lambda: _roc_of(trial),
     }
 
 
@@ -50,3 +50,8 @@ def run_backtest(
         **quality_tables(trials[0]),
     }
     return BacktestRun(trials, results.write_all(lines.sparkSession, tables))
+
+
+def _roc_of(trial: Trial) -> DataFrame:
+    with rankings_split(trial.scored.sparkSession, trial.figures["test_clients"]):
+        return roc_curve(trial.scored)

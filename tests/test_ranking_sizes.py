@@ -4,12 +4,14 @@ from random import Random
 
 import pytest
 
+from holdfast.jobs.backtest import quality_tables
 from holdfast.jobs.promotion import ModelStore, promote_winners
 from holdfast.models.backtest import backtest
 from holdfast.models.classifier import boosted_trees
 from holdfast.operators import metrics
 from holdfast.operators.ordering import in_order
 from tests.builders import line, lines_table
+from tests.comparison import assert_same_rows
 
 
 def run_trials(lines):
@@ -47,6 +49,12 @@ def test_trials_and_their_baselines_are_judged_in_small_tasks(lines, trials, ran
     assert ranking_tasks == [2 * sum(trial.test.count() for trial in trials) // 50]
 
 
+def test_a_roc_curve_is_drawn_in_small_tasks(trials, ranking_tasks):
+    from_many = quality_tables(trials[0])["roc"]()
+    assert ranking_tasks == [trials[0].test.count() // 50]
+    assert_same_rows(from_many, metrics.roc_curve(trials[0].scored))
+
+
 def test_an_incumbent_is_judged_in_small_tasks(spark, trials, ranking_tasks, tmp_path):
     newest, older = trials
     decision = promote_winners(trials, ModelStore(spark, str(tmp_path))).where("fold = 0").first()
