repeated_line_report: size its tasks by the stored lines

Symptom: On large inputs the report spilled to disk, because each task held more lines as the table grew.
Evidence: Counting copies removes almost nothing (8,557,522 lines in, 8,522,080 out), so the scan, the count and the window each hold all they read, in a number of tasks that the session fixed.
Fix: Run the scan and the shuffles in one task per 8 MB of source files, a size Spark knows without a scan. Copies are still counted before the first shuffle, so a much repeated line stays cheap.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 840 -> 748 s, shuffle 6.06 -> 6.23 GB, spill 1.90 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 805 -> 134 MB; at 6 GB of input CPU 4342 -> 3814 s, shuffle 36.75 -> 39.59 GB, spill 13.30 -> 0.00 GB, read 6.60 -> 6.60 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 805 -> 252 MB; with hot keys, at 1 GB of input CPU 827 -> 757 s, shuffle 5.96 -> 6.12 GB, spill 1.42 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 25 -> 5 s, peak JVM execution memory of a task 839 -> 134 MB.

@@ -12,6 +12,11 @@ from holdfast.operators.lines import client_purchases, time_window
 from holdfast.operators.ordering import over_summary
 from holdfast.operators.reshape import report_rows, stack
 from holdfast.schemas import SALES_LINES
+from holdfast.session import scans_split, shuffles_split, source_bytes
+from holdfast.workspace import materialize_compact
+
+# Lines take ten to twenty times their stored size once they are hashed or sorted.
+_STORED_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def repeated_lines(delivered_lines: DataFrame) -> DataFrame:
@@ -19,13 +24,16 @@ def repeated_lines(delivered_lines: DataFrame) -> DataFrame:
 
     A line is *resent* if an earlier delivery held its equal, and otherwise *doubled* if it is not
     the first copy within its own delivery.
+
+    Most lines have no equal, so every task holds about all the lines that it reads. The report is
+    therefore computed at once, in as many tasks as the size of the stored lines calls for.
     """
     content = SALES_LINES.names
     # Counting first leaves the window one row per delivery, however many copies a line has.
     copies = delivered_lines.groupBy(*content, "load_date").agg(F.count("*").alias("copies"))
     resent = F.col("load_date") > F.min("load_date").over(Window.partitionBy(*content))
     surplus = F.expr("sales_net * CAST(IF(resent, copies, copies - 1) AS decimal(19,0))")
-    return (
+    report = (
         copies.withColumn("resent", resent)
         .groupBy("load_date")
         .agg(
@@ -35,6 +43,10 @@ def repeated_lines(delivered_lines: DataFrame) -> DataFrame:
             money_sum(surplus.cast(MONEY)).alias("surplus_sales_net"),
         )
     )
+    spark = delivered_lines.sparkSession
+    tasks = source_bytes(delivered_lines) // _STORED_BYTES_PER_TASK
+    with scans_split(spark, tasks), shuffles_split(spark, tasks):
+        return materialize_compact(report)
 
 
 def key_coverage(lines: DataFrame, key: str, lookups: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from threading import RLock
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -46,6 +46,15 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the stored tables behind ``rows``, as far as Spark knows it without a scan."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sources = map(leaves.apply, range(leaves.size()))
+    sizes = [leaf.stats().sizeInBytes() for leaf in sources if leaf.nodeName() == "LogicalRelation"]
+    return sum(size for size in sizes if size < unknown)
+
+
 @contextmanager
 def scans_split(spark: SparkSession, tasks: int) -> Iterator[None]:
     """Have the file scans that run in a ``with`` block take about ``tasks`` tasks, or more.

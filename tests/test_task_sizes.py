@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.jobs.backfill import backfill_features
-from holdfast.operators import features
+from holdfast.operators import features, quality
 from holdfast.operators.sets import fold_summary, rolling_fold_sets
 from holdfast.plans import modelling
-from holdfast.session import scans_split, shuffles_split
+from holdfast.session import scans_split, shuffles_split, source_bytes
 from holdfast.workspace import materialize
 from tests.builders import Stopped, line, lines_table, session_settings
 from tests.comparison import assert_same_rows
@@ -140,6 +140,34 @@ def test_more_lines_take_more_tasks_to_merge(spark, cores, build, stage_sizes, m
     assert most_before < max(stage_sizes()) <= tasks
 
 
+def test_repeats_among_more_lines_are_found_in_more_tasks(
+    spark, cores, stage_sizes, monkeypatch, tmp_path
+):
+    tasks = 2 * cores + 9
+    buyers = random_buyers(spark, tasks)
+    writer = buyers.union(buyers).write.option("maxRecordsPerFile", 4 * CLIENTS_PER_TASK)
+    writer.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    from_few = quality.repeated_lines(lines).collect()
+    assert max(stage_sizes()) < tasks
+
+    monkeypatch.setattr(quality, "_STORED_BYTES_PER_TASK", source_bytes(lines) // tasks)
+    assert_same_rows(quality.repeated_lines(lines), from_few)
+    # The scan, the count of copies and the window each hold the lines.
+    assert sum(size >= tasks for size in stage_sizes()) >= 3
+
+
+def test_only_stored_tables_have_a_size_and_it_takes_no_job(spark, stage_sizes, tmp_path):
+    in_memory = random_buyers(spark, 1)
+    in_memory.write.parquet(str(tmp_path / "lines"))
+    stored = spark.read.parquet(str(tmp_path / "lines"))
+    size = sum(file.stat().st_size for file in tmp_path.glob("lines/*.parquet"))
+    stages = len(stage_sizes())
+    tables = [in_memory, stored, stored.join(in_memory, "client_id")]
+    assert [source_bytes(rows) for rows in tables] == [0, size, size]
+    assert len(stage_sizes()) == stages
+
+
 def test_split_shuffles_never_take_fewer_tasks_than_the_session_asks_for(spark, cores):
     with session_settings(spark, {SHUFFLE_TASKS: 3 * cores}):
         with shuffles_split(spark, 2 * cores):
