@@ -130,21 +130,31 @@ class PartitionedTable(_VersionedTable):
         """The current rows."""
         return self._scan(self._newest().live).drop("version")
 
-    def merge(self, rows: DataFrame, batch: str, **facts: str) -> bool:
-        """Add a batch, unless one of that name was added before; say whether it was new."""
+    def merge(
+        self, rows: DataFrame, batch: str, partitions: DataFrame | None = None, **facts: str
+    ) -> bool:
+        """Add a batch, unless one of that name was added before; say whether it was new.
+
+        Finding the partitions that ``rows`` touch takes a pass over them. A caller that knows them
+        saves it by giving ``partitions``, a table with the same values in the partition column.
+        """
         last = self._newest()
         if not self._claim(batch, last):
             return False
         live = {name.partition("/")[2]: name for name in last.live}
         if live:
-            values = rows.selectExpr(f"string({self.partition_column})").distinct().collect()
+            listed = rows if partitions is None else partitions
+            values = listed.selectExpr(f"string({self.partition_column})").distinct().collect()
             touched = live.keys() & {f"{self.partition_column}={value}" for (value,) in values}
             stored = self._scan([live.pop(partition) for partition in sorted(touched)])
             rows = stored.drop("version").unionByName(rows)
         # Rebalancing gathers a small partition into one file and spreads a large one over many.
         laid_out = self.combine(rows).hint("rebalance", self.partition_column)
         version = self._write_after(last, laid_out, [self.partition_column])
-        self._commit_after(last, [*live.values(), *self._partitions_of(version)], facts, batch)
+        written = self._partitions_of(version)
+        if partitions is not None and any(name.partition("/")[2] in live for name in written):
+            raise ValueError(f"batch {batch} touches a stored partition that was not listed")
+        self._commit_after(last, [*live.values(), *written], facts, batch)
         return True
 
     def _claim(self, batch: str, last: _Marker) -> bool:

@@ -1,9 +1,10 @@
 """Each client's purchases and returns over sliding windows, kept current from a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.config import HORIZON_DAYS
+from holdfast.functions.constants import constant_table
 from holdfast.functions.lines import is_attributed, is_purchase, is_return
 from holdfast.functions.numbers import money_sum, ratio
 from holdfast.operators.lines import client_activity
@@ -55,8 +56,16 @@ class WindowFeatureStream(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         too_late = (F.datediff("load_date", "date_order") > self.lateness_days).eqNullSafe(True)
         side_table = folders.join(self.locate("late_lines"), f"batch={batch_id}")
-        batch.where(too_late).write.parquet(side_table, mode="overwrite")
-        self.windows.merge(self._in_windows(batch.where(~too_late)), str(batch_id))
+        # The pass that sets late lines aside also notes the order days of those that count. They
+        # tell which windows the batch touches.
+        counted_day = F.when(~too_late & (is_purchase() | is_return()), F.unix_date("date_order"))
+        seen = Observation()
+        watched = batch.observe(seen, F.collect_set(counted_day).alias("days"))
+        watched.where(too_late).write.parquet(side_table, mode="overwrite")
+        days = constant_table(self.spark, [{"day": day} for day in seen.get["days"]], "day int")
+        self.windows.merge(
+            self._in_windows(batch.where(~too_late)), str(batch_id), self._with_window_start(days)
+        )
 
     def result(self) -> DataFrame:
         """One row per client and window with a purchase or a return, open windows included."""
@@ -76,19 +85,22 @@ class WindowFeatureStream(StreamJob):
 
     def _in_windows(self, lines: DataFrame) -> DataFrame:
         """Each line once per window that holds it. Whole days keep time zones out of it."""
-        day = F.unix_date("date_order")
+        activity = client_activity(lines).withColumn("day", F.unix_date("date_order"))
+        return self._with_window_start(activity).select(
+            "client_id",
+            "window_start",
+            F.when(is_purchase(), F.col("sales_net")).alias("sales_net"),
+            is_purchase().cast("bigint").alias("nr_orders"),
+            is_return().cast("bigint").alias("return_count"),
+        )
+
+    def _with_window_start(self, rows: DataFrame) -> DataFrame:
+        """Each row once per window that holds its ``day``, which is counted from 1970-01-01."""
+        day = F.col("day")
         latest_start = day - F.pmod(day, F.lit(self.slide_days))
         starts = F.sequence(latest_start, day - self.window_days + 1, F.lit(-self.slide_days))
-        return (
-            client_activity(lines)
-            .withColumn("start", F.explode(starts))
-            .select(
-                "client_id",
-                F.date_from_unix_date("start").alias("window_start"),
-                F.when(is_purchase(), F.col("sales_net")).alias("sales_net"),
-                is_purchase().cast("bigint").alias("nr_orders"),
-                is_return().cast("bigint").alias("return_count"),
-            )
+        return rows.withColumn("start", F.explode(starts)).withColumn(
+            "window_start", F.date_from_unix_date("start")
         )
 
 

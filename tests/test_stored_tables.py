@@ -17,7 +17,7 @@ from holdfast.plans import cadence, evaluation, profiling, targeting
 from holdfast.schemas import RATING_EDITS, RATINGS
 from holdfast.sources import folders
 from holdfast.sources.results import ResultsFolder
-from holdfast.sources.stored_tables import KeyedTable
+from holdfast.sources.stored_tables import KeyedTable, PartitionedTable
 from tests.builders import Stopped, day, line, lines_table, stop_before_marker, table
 from tests.comparison import assert_same_rows
 
@@ -69,6 +69,19 @@ def test_the_profile_stores_all_its_tables(spark, odd_dir, tmp_path):
         assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}"), on_its_own)
 
 
+def test_a_merge_that_lists_too_few_partitions_changes_nothing(spark, tmp_path):
+    columns = "id int, day date"
+    stored = PartitionedTable(spark, str(tmp_path), columns, "day", lambda rows: rows.distinct())
+    first = table(spark, columns, [(1, day(0)), (1, day(1))])
+    second = table(spark, columns, [(2, day(0)), (2, day(1))])
+    stored.merge(first, "first")
+    with pytest.raises(ValueError, match="not listed"):
+        stored.merge(second, "second", table(spark, "day date", [(day(0),)]))
+    assert_same_rows(stored.read(), first)
+    assert stored.merge(second, "second", second.select("day"))
+    assert_same_rows(stored.read(), first.union(second))
+
+
 def test_a_keyed_table_reads_the_same_before_and_after_folding_its_changes(spark, tmp_path):
     columns = "id int, value int"
     stored = KeyedTable(

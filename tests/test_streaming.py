@@ -1,5 +1,6 @@
 """Streaming jobs: their tables after each batch, and after a stop at the worst moment."""
 
+from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
@@ -185,6 +186,44 @@ def test_lines_that_come_too_late_go_to_the_side_table(spark, folders):
     )
 
 
+def test_a_batch_is_read_once_for_its_late_lines_and_once_for_its_windows(spark, folders):
+    job = WindowFeatureStream(spark, *folders)
+    deliver(job, [line(1, 0)])
+    rows = [line(client, 1) for client in range(10)]
+    lines_table(spark, rows).write.parquet(job.inbox, mode="append")
+    query = job.start()
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * len(rows)
+
+
+def test_lines_that_do_not_count_rewrite_no_window(spark, folders):
+    job = WindowFeatureStream(spark, *folders)
+    deliver(job, [line(1, 0)])
+    stored, totals = job.windows.live_folders(), job.result().collect()
+    too_late = [line(1, 0, loaded=31), line(1, 0, loaded=31), line(1, 0, None, loaded=31)]
+    for rows in ([], too_late, [line(None, 0), line(1, None), line(1, 0, 0), line(1, 0, None)]):
+        deliver(job, rows)
+        assert job.windows.live_folders() == stored
+    assert_same_rows(job.result(), totals)
+    assert_same_rows(job.late_lines(), too_late)
+
+
+@pytest.mark.parametrize(("window_days", "slide_days"), [(60, 30), (10, 7)])
+def test_repeated_and_odd_lines_add_to_their_stored_windows(
+    spark, tmp_path, window_days, slide_days
+):
+    def totals(name: str, *batches):
+        paths = f"{tmp_path}/{name}-inbox", f"{tmp_path}/{name}"
+        job = WindowFeatureStream(spark, *paths, window_days, slide_days)
+        for rows in batches:
+            deliver(job, rows)
+        return job.result().selectExpr("to_json(struct(*))").collect()
+
+    never_loaded = (*line(2, 200)[:-1], None)
+    rows = [line(1, date.min), line(1, "1969-12-31", -5), line(1, date.max), never_loaded]
+    assert_same_rows(totals("apart", rows, rows), totals("together", rows + rows))
+
+
 def test_text_files_are_loaded_once_as_they_land(spark, tmp_path, folders):
     # The bad line is made up for the test.
     def land(name: str, header: str, text: str) -> None:
