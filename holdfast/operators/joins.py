@@ -24,6 +24,7 @@ def lookup_join(
     on: Sequence[str],
     how: str = "left",
     broadcast_bytes: int | None = None,
+    totals_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to ``lookup`` without sending all rows of a key to one task.
 
@@ -32,7 +33,9 @@ def lookup_join(
     copied to each. ``how`` is any join type that is driven by the facts: ``inner``, ``left``,
     ``left_semi`` or ``left_anti``.
 
-    Both inputs may be read twice, so materialize any that is costly to compute.
+    Both inputs may be read twice, so materialize any that is costly to compute. Facts that are the
+    ``totals_of`` other rows need not be: the frequent keys are then looked for among those rows,
+    since no key has more totals than rows.
     """
     limit = BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
     if measured_bytes(lookup) <= limit:
@@ -40,7 +43,8 @@ def lookup_join(
 
     tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = _SALTS_PER_TASK * tasks
-    is_hot = F.xxhash64(*on).isin(_hot_key_hashes(facts, on, share=1 / (2 * tasks)))
+    searched = facts if totals_of is None else totals_of
+    is_hot = F.xxhash64(*on).isin(_hot_key_hashes(searched, on, share=1 / (2 * tasks)))
     # The partition id tells identical rows apart and, unlike a random salt, survives a retry.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))

@@ -10,7 +10,7 @@ from holdfast.operators.folds import Snapshot
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.lines import client_activity, client_purchases, time_window
 from holdfast.operators.sets import active_clients, churn_counts, churned_after
-from holdfast.workspace import materialize
+from holdfast.workspace import materialize, materialize_compact
 
 # Labels of a group without a value, and of a column that a subtotal spans.
 UNKNOWN = "(unknown)"
@@ -29,9 +29,15 @@ def main_branches(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_product_family(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``product_family``, null where the catalogue gives none."""
-    return lookup_join(lines, products.select("product_id", "product_family"), ["product_id"])
+def with_product_family(
+    lines: DataFrame, products: DataFrame, totals_of: DataFrame | None = None
+) -> DataFrame:
+    """Add ``product_family``, null where the catalogue gives none.
+
+    Lines that are the ``totals_of`` others are computed only once, however large the catalogue.
+    """
+    families = products.select("product_id", "product_family")
+    return lookup_join(lines, families, ["product_id"], totals_of=totals_of)
 
 
 def family_counts(lines: DataFrame, products: DataFrame, snapshot: Snapshot) -> DataFrame:
@@ -67,7 +73,7 @@ def client_profiles(
         "min(struct(-revenue, product_family)) FILTER (WHERE product_family IS NOT NULL)"
     )
     buyers = (
-        with_product_family(by_product, products)
+        with_product_family(by_product, products, totals_of=purchases)
         .groupBy("client_id", "product_family")
         .agg(*history, F.expr("count(product_id) AS product_count"))
         .groupBy("client_id")
@@ -80,8 +86,7 @@ def client_profiles(
     homes = lookup_join(
         main_branches(lines), branches.select("branch_id", "sales_area"), ["branch_id"]
     )
-    today = purchases.agg(F.max("date_order")).scalar()
-    return (
+    profiles = materialize_compact(
         buyers.join(homes, "client_id", "left")
         .join(accounts.select("client_id", "trade", "size_band"), "client_id", "left")
         .selectExpr(
@@ -96,8 +101,9 @@ def client_profiles(
             "revenue",
             "product_count",
         )
-        .withColumn("churn", F.datediff(today, "last_purchase") > horizon)
     )
+    today = profiles.agg(F.max("last_purchase")).scalar()
+    return profiles.withColumn("churn", F.datediff(today, "last_purchase") > horizon)
 
 
 def churn_by_segment(lines: DataFrame, accounts: DataFrame, snapshot: Snapshot) -> DataFrame:
